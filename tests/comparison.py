@@ -24,9 +24,11 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder: str | Path) -> None:
     """Equal names, types and rows; equal order too if the statement ends in an `order by`."""
-    actual, expected = result.toArrow(), connect(folder).execute(sql).to_arrow_table()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    with connect(folder) as connection:
+        expected = connection.sql(sql).to_arrow_table()
     assert _layout(actual) == _layout(expected)
     assert actual.num_rows == expected.num_rows
     if not re.search(r"order by (?:[^()]|\(\w+\))*\Z", sql):

@@ -3,13 +3,14 @@
 Each name is a vector of its sales per day, and a pair's count is the dot product of two vectors.
 The best pairs are found exactly, yet without listing pairs:
 
-1. A name's weight is its vector's squared length. No pair counts more than the square root of the
-   product of its weights (Cauchy-Schwarz).
-2. The best pairs among the heaviest names set a bar.
-3. Names too light to reach the bar are dropped. The rest are compared block against block, each
-   task multiplying two small matrices and returning only its own best pairs.
+1. The best pairs among the best-selling names set a bar.
+2. Names that cannot reach the bar with any partner are dropped, most of them on their total sales
+   alone, before any vector is built. Usually only the best sellers remain, and the search is over.
+3. Otherwise the rest are compared block against block, each task multiplying two small matrices
+   and returning only its own best pairs.
 """
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -17,13 +18,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.totals import product_totals, totals
+from tillworks.operators.joins import lookup
+from tillworks.operators.totals import as_totals, product_totals, totals
 from tillworks.runtime import checkpoint, shuffle_partitions
 
 BLOCK_NAMES = 512
 
 _PAIRS = "product_a string, product_b string, co_occurrence_days bigint"
-_WEIGHT = "decimal(38,0)"
 
 
 def cross_sell_pairs(
@@ -41,52 +42,70 @@ def cross_sell_pairs(
     the tasks and has no effect on the result.
     """
     min_count = max(min_count, 1)
-    vectors = checkpoint(_day_vectors(sales, products, distinct_days))
     best_in_tile = _tile_search(k, min_count)
+    named = products.select("producto_id", "producto").dropna()
+    volumes = checkpoint(
+        totals(product_totals(sales, named), "producto").select("producto", "transactions")
+    )
+
+    def vectors_of(names: DataFrame) -> DataFrame:
+        ids = checkpoint(named.join(names, "producto", "left_semi"))
+        return checkpoint(_day_vectors(sales, ids, distinct_days))
 
     def best_pairs(tiles: DataFrame) -> DataFrame:
         found = tiles.groupBy("row_block", "column_block").applyInPandas(best_in_tile, _PAIRS)
         return found.orderBy(F.desc("co_occurrence_days"), "product_a", "product_b").limit(k)
 
-    heaviest = vectors.orderBy(F.desc("weight"), "producto").limit(block_names)
-    provisional = checkpoint(best_pairs(_tiles(heaviest.withColumn("leads", F.lit(True)), 1, 1)))
-
-    # A pair that beats or is the k-th provisional one has a member that `leads`: either one heavier
-    # than the bar, or one exactly as heavy whose name can still win the tie.
-    weight, best = F.col("weight"), provisional.take(k)
-    if len(best) == k:
-        bar, wins_tie = best[-1].co_occurrence_days, F.col("producto") <= best[-1].product_a
-    else:
-        bar, wins_tie = min_count, F.lit(True)
-    leads = (weight > bar) | ((weight == bar) & wins_tie)
-    top_weight = int(vectors.agg(F.max(weight)).first()[0] or 1)
-    needed = bar if distinct_days else bar * bar // top_weight
-    contenders = vectors.where(weight >= F.lit(str(needed)).cast(_WEIGHT))
-    contenders = contenders.withColumn("leads", leads)
+    seeds = vectors_of(volumes.orderBy(F.desc("transactions"), "producto").limit(block_names))
+    provisional = checkpoint(best_pairs(_tiles(seeds.withColumn("leads", F.lit(True)), 1, 1)))
+    best = provisional.take(k)
+    bar = best[-1].co_occurrence_days if len(best) == k else min_count
+
+    # A pair counts at most one member's sales times the other's busiest day. That is at most `peak`
+    # for a best seller, and at most its sales for any other name.
+    peak, fewest = seeds.agg(F.max(F.array_max("counts")), F.min("transactions")).first()
+    busiest_day = 1 if distinct_days or not peak else max(peak, fewest)
+    hopefuls = volumes.where(F.col("transactions") >= bar // busiest_day)
+    if hopefuls.count() <= block_names:
+        return provisional
 
+    last_name = best[-1].product_a if len(best) == k else None
+    contenders = _contenders(vectors_of(hopefuls), bar, last_name, distinct_days)
     names, leaders = contenders.agg(F.count("*"), F.count_if("leads")).first()
-    if names <= block_names or not leaders:
+    if not leaders:
         return provisional
-    tiles = _tiles(contenders, -(-leaders // block_names), -(-names // block_names))
+    tiles = _tiles(contenders, math.ceil(leaders / block_names), math.ceil(names / block_names))
     # A fixed number of partitions, because a tile's work far exceeds its size in bytes.
     partitions = shuffle_partitions(sales.sparkSession)
     return best_pairs(tiles.repartition(partitions, "row_block", "column_block"))
 
 
-def _day_vectors(sales: DataFrame, products: DataFrame, distinct_days: bool) -> DataFrame:
-    """One sparse vector per name; the calendar bounds its length."""
-    named = products.where(F.col("producto").isNotNull())
-    daily = totals(product_totals(sales, named, "fecha"), "producto", "fecha")
+def _day_vectors(sales: DataFrame, ids: DataFrame, distinct_days: bool) -> DataFrame:
+    """One sparse vector per name, no longer than the calendar; `weight` is its squared length."""
+    chosen = lookup(as_totals(sales), ids, "producto_id", spread_by="fecha", how="inner")
     count = F.lit(1).cast("bigint") if distinct_days else F.col("transactions")
     entry = F.struct(F.unix_date("fecha").alias("days"), count.alias("counts"))
-    return (
-        daily.groupBy("producto")
-        .agg(
-            F.collect_list(entry).alias("entries"),
-            F.sum((count * count).cast(_WEIGHT)).alias("weight"),
-        )
-        .select("producto", "weight", "entries.days", "entries.counts")
-    )
+    return totals(
+        totals(chosen, "producto", "fecha"),
+        "producto",
+        entries=F.collect_list(entry),
+        weight=F.sum(count.cast("decimal(19,0)") * count),
+    ).select("producto", "transactions", "weight", "entries.days", "entries.counts")
+
+
+def _contenders(
+    vectors: DataFrame, bar: int, last_name: str | None, distinct_days: bool
+) -> DataFrame:
+    """The names that can reach the bar; every pair that can be listed has a member that `leads`.
+
+    No pair counts more than the higher of its weights (Cauchy-Schwarz). So one member is heavier
+    than the bar, or exactly as heavy with a name that can still win the tie against `last_name`.
+    """
+    weight = F.col("weight")
+    wins_tie = F.lit(True) if last_name is None else F.col("producto") <= last_name
+    if distinct_days:
+        vectors = vectors.where(weight >= bar)
+    return vectors.withColumn("leads", (weight > bar) | ((weight == bar) & wins_tie))
 
 
 def _tiles(vectors: DataFrame, row_blocks: int, column_blocks: int) -> DataFrame:

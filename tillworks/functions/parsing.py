@@ -2,17 +2,18 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, LongType
 
 from tillworks.schemas import MONEY
 
 # Spark's casts accept much more than these ('NaN', '1d', a bare date, tabs), so they come first.
 _TIME = r"^ *(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d *\z"
 _NUMBER = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
-_SHORT_NUMBER = r"^-?\d{1,15}(?:\.\d{1,3})?\z"
 _INTEGER = r"^[+-]?\d+\z"
 
-# Holds every number below 10^15 in size, with the one digit that decides its rounding to cents.
-_THOUSANDTHS = "decimal(18,3)"
+# The usual spellings, which are sure to be in range and can be cast directly.
+_PLAIN_AMOUNT = r"^\d{1,15}+\.\d++\z"
+_PLAIN_COUNT = r"^\d{1,15}+\z"
 
 
 def parse_time(text: Column) -> Column:
@@ -22,12 +23,12 @@ def parse_time(text: Column) -> Column:
 
 def parse_money(text: Column) -> Column:
     """A decimal number below 10^15 in size, rounded half away from zero to cents."""
-    return _thousandths(text).cast(MONEY)
+    return _parse_number(text, _PLAIN_AMOUNT, MONEY)
 
 
 def parse_quantity(text: Column) -> Column:
     """A decimal number below 10^15 in size, truncated toward zero."""
-    return _thousandths(text).cast("bigint")
+    return _parse_number(text, _PLAIN_COUNT, LongType())
 
 
 def parse_id(text: Column) -> Column:
@@ -35,14 +36,15 @@ def parse_id(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
-def _thousandths(text: Column) -> Column:
-    """The number cut, not rounded, after its third decimal, so that nothing is rounded twice."""
-    digits = F.regexp_replace(text, r"^[^1-9eE]*|[. ]|[eE].*", "")
-    decimals = F.length(F.regexp_extract(text, r"\.(\d*)", 1))
-    exponent = F.coalesce(F.regexp_extract(text, r"[eE](\S*)", 1).try_cast("double"), F.lit(0))
-    # Nineteen digits are already too many for the cast, which then gives null.
-    kept = F.least(F.greatest(F.length(digits) - decimals + exponent + 3, F.lit(0)), F.lit(19))
-    sign = F.when(F.ltrim(text).startswith("-"), "-0").otherwise("0")
-    shortened = F.concat(sign, F.rpad(digits, kept.cast("int"), "0"), F.lit("e-3"))
-    readable = F.when(text.rlike(_SHORT_NUMBER), text).when(text.rlike(_NUMBER), shortened)
-    return readable.try_cast(_THOUSANDTHS)
+def _parse_number(text: Column, plain: str, kind: DataType) -> Column:
+    # The wide decimal holds just the numbers below 10^15, but rounds at its last place. Only 18
+    # significant digits matter, and a zero as the 19th keeps that rounding from reaching them.
+    guarded = F.regexp_replace(text, r"^(?<kept>[^1-9eE]*+(?:\d\.?){18})\d", "${kept}0")
+    # Extreme sizes are settled as doubles: expanding an exponent like e-99999999 takes minutes.
+    size = F.abs(text.try_cast("double"))
+    return (
+        F.when(text.rlike(plain), text.try_cast(kind))
+        .when(~text.rlike(_NUMBER) | (size > 1e15), None)
+        .when(size < 0.001, F.lit(0).cast(kind))
+        .otherwise(guarded.try_cast("decimal(37,22)").cast(kind))
+    )

@@ -32,7 +32,7 @@ def unusual_sale_scores(fact: DataFrame, products: DataFrame) -> DataFrame:
     The reason is the aspect with the highest partial score; it is null below a score of 5. Sales
     without a product id are compared with each other.
     """
-    habits = checkpoint(_habits(fact, products))
+    habits = _with_hour_scores(checkpoint(_habits(fact, products)))
     sales = lookup(fact, habits, "producto_id", spread_by="venta_id", match_nulls=True)
     price, quantity = F.col("precio_unit").cast("double"), F.col("cantidad")
     paid_share = F.try_divide(F.col("total").cast("double"), price * quantity)
@@ -40,7 +40,7 @@ def unusual_sale_scores(fact: DataFrame, products: DataFrame) -> DataFrame:
         "price": (F.log(price) - F.col("price_centre")) / F.col("price_spread"),
         "quantity": (F.log(quantity) - F.col("quantity_centre")) / F.col("quantity_spread"),
         "total": F.log(paid_share) / _TOTAL_SPREAD,
-        "hour": _hour_deviation(habits),
+        "hour": F.get("hour_scores", "hora"),
     }
     # The logarithm of a non-positive value is null, which `least` skips.
     partial = {
@@ -83,11 +83,15 @@ def _habits(fact: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _hour_deviation(habits: DataFrame) -> Column:
-    """The distance at which a normal density is as far below its peak as the sale's hour is."""
+def _with_hour_scores(habits: DataFrame) -> DataFrame:
+    """Score each hour by the distance at which a normal density is as far below its peak."""
     overall = habits.agg(*[F.sum(F.col("hour_sales")[hour]) for hour in range(24)]).first()
     smoothed = [(sales or 0) + 1 for sales in overall]
-    prior = [_HOUR_PRIOR_SALES * sales / sum(smoothed) for sales in smoothed]
-    at_hour = F.get("hour_sales", "hora") + F.get(F.lit(prior), "hora")
-    at_peak = F.greatest(*[F.col("hour_sales")[hour] + prior[hour] for hour in range(24)])
-    return F.sqrt(2 * F.log(at_peak / at_hour))
+    prior = F.lit([_HOUR_PRIOR_SALES * sales / sum(smoothed) for sales in smoothed])
+    peak = F.array_max("hour_sales")
+    scores = F.transform("hour_sales", lambda sales: F.sqrt(2 * F.log(peak / sales)))
+    return (
+        habits.withColumn("hour_sales", F.zip_with("hour_sales", prior, lambda own, add: own + add))
+        .withColumn("hour_scores", scores)
+        .drop("hour_sales")
+    )

@@ -47,7 +47,8 @@ def hourly_traffic_forecast(fact: DataFrame) -> DataFrame:
         return (seen + _PRIOR_SALES) / (usual + _PRIOR_SALES)
 
     season = level(YEAR_DAYS, TEST_DAYS) / level(YEAR_DAYS + TEST_DAYS, LEVEL_DAYS)
-    predicted = F.col("usual") * level(TEST_DAYS, LEVEL_DAYS) * F.coalesce(season, F.lit(1))
+    recent = level(TEST_DAYS, LEVEL_DAYS)
+    predicted = F.col("usual") * F.coalesce(recent, F.lit(1)) * F.coalesce(season, F.lit(1))
     return (
         patterned.withColumn("predicted", predicted)
         .where((age < TEST_DAYS) & F.col("baseline").isNotNull())

@@ -1,15 +1,24 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
-It never adds to the number of links, and long chains shrink geometrically.
+It never adds to the number of links, and long chains shrink geometrically. Between the steps each
+task also contracts the links that it happens to hold, which thins out dense clusters early.
 """
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import with_group_values
 from tillworks.runtime import checkpoint, staging
 
+# A task contracts this many Arrow batches at a time, which bounds its memory.
+_BATCHES_AT_ONCE = 50
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each `node` of a two-column table of links its `component`: the lowest node it reaches.
@@ -17,13 +26,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links have no direction and may repeat. A node that is linked only to itself gets no row.
     """
     one, other = links.columns
-    edges = links.where(F.col(one) != F.col(other)).select(
-        F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
-    )
+    edges = _contract_within_tasks(links.where(F.col(one) != F.col(other)))
     with staging(links.sparkSession) as park:
-        edges = park(edges.distinct())
+        edges = park(_contract_within_tasks(edges.distinct()))
         while not _is_star_forest(edges):
-            edges = park(_small_star(park(_large_star(edges))))
+            edges = park(_contract_within_tasks(_small_star(park(_large_star(edges)))))
         nodes = F.explode(F.array("high", "low")).alias("node")
         return checkpoint(edges.select(nodes, F.col("low").alias("component")).distinct())
 
@@ -36,12 +43,10 @@ def _neighbours(edges: DataFrame) -> DataFrame:
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node with a lower neighbour has no other neighbour."""
-    nodes = (
-        _neighbours(edges)
-        .groupBy("node")
-        .agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree"))
-    )
-    return nodes.where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
+    lowest, highest = F.min("neighbour"), F.max("neighbour")
+    unsettled = (lowest < F.col("node")) & (lowest < highest)
+    nodes = _neighbours(edges).groupBy("node").agg(unsettled.alias("unsettled"))
+    return nodes.where("unsettled").isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -59,3 +64,22 @@ def _small_star(edges: DataFrame) -> DataFrame:
     below = with_group_values(edges, ["high"], spread_by="low", lowest=("min", "low"))
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return below.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
+
+
+def _contract_within_tasks(links: DataFrame) -> DataFrame:
+    """Replace each chunk of links by stars, from `high` to `low`, that connect the same nodes."""
+    edges = links.toDF("high", "low")
+
+    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk in batched(batches, _BATCHES_AT_ONCE):
+            nodes, ends = np.unique(pd.concat(chunk).to_numpy().ravel(), return_inverse=True)
+            ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
+            while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+                np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+                while (root[root] != root).any():
+                    root = root[root]
+                ends = root[ends]
+            is_leaf = root != np.arange(len(nodes))
+            yield pd.DataFrame({"high": nodes[is_leaf], "low": nodes[root[is_leaf]]})
+
+    return edges.mapInPandas(contract, edges.schema)

@@ -10,6 +10,8 @@ from tillworks.runtime import checkpoint, shuffle_partitions
 
 # This many of the most frequent keys are salted, so no other key has over 0.1% of the rows.
 HOT_KEYS = 1000
+# Salts land on partitions at random, so it takes several for each to fill them evenly.
+_SALTS_PER_PARTITION = 8
 
 
 def join_matching_nulls(
@@ -48,6 +50,15 @@ def lookup(
     return rows.join(table, keys, how).drop("_salt")
 
 
+def in_key_range(other: DataFrame, key: str) -> Column:
+    """Whether `key` lies between its lowest and highest value in `other`.
+
+    Ids rise over time, so as a filter before a join this lets the scan skip most older files.
+    """
+    lowest, highest = other.agg(F.min(key), F.max(key)).first()
+    return F.lit(False) if lowest is None else F.col(key).between(lowest, highest)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's uncompressed size is within the session's broadcast threshold."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -90,19 +101,22 @@ def _salt(spread_by: str, ways: Column) -> Column:
 def _salt_hot_keys(
     rows: DataFrame, table: DataFrame, key: str, spread_by: str
 ) -> tuple[DataFrame, DataFrame]:
-    # Hashes stand for the keys, which bounds the broadcast whatever their length.
+    # Hashes stand for the keys, which bounds the broadcast whatever their length. Each key gets
+    # salts in proportion to its rows.
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    share = F.col("count") / F.sum("count").over(Window.partitionBy())
     hot = checkpoint(
         rows.groupBy(F.xxhash64(key).alias("_hot"))
         .count()
         .orderBy(F.desc("count"), "_hot")
         .limit(HOT_KEYS)
-        .select("_hot")
+        .select("_hot", F.ceil(share * salts).cast("int").alias("_ways"))
     )
-    ways = F.when(F.col("_hot").isNull(), 1).otherwise(shuffle_partitions(rows.sparkSession))
+    ways = F.coalesce("_ways", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(hot), F.xxhash64(key) == F.col("_hot"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot")
+        return marked.withColumn("_salt", salt).drop("_hot", "_ways")
 
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
     return salted(rows, _salt(spread_by, ways)), salted(table, every_salt)

@@ -10,7 +10,7 @@ from tillworks.functions.money import or_zero
 from tillworks.operators.components import connected_components
 from tillworks.operators.joins import with_group_values
 from tillworks.operators.totals import product_totals, totals
-from tillworks.runtime import checkpoint
+from tillworks.runtime import checkpoint, shuffle_partitions
 
 
 def product_name_groups(raw: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def product_name_groups(raw: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("line_count"))
         .withColumn("form", plain_form(F.col("producto")))
     )
-    groups = connected_components(typo_links(names.select("form").distinct()))
+    groups = connected_components(typo_links(names.select("form")))
     members = names.join(groups, F.col("form") == F.col("node"), "left").select(
         "producto", "line_count", F.coalesce("component", "form").alias("group")
     )
@@ -52,27 +52,25 @@ def plain_form(name: Column) -> Column:
 
 
 def typo_links(forms: DataFrame) -> DataFrame:
-    """Links that connect the distinct texts in `form` that are one non-digit edit apart.
+    """Links that connect the texts in `form` that are one non-digit edit apart.
 
     Two texts are one edit apart if deleting a character from one gives the other, or if deleting
     the same position from both gives equal texts. Deletions first meet by a fingerprint that costs
     constant time each, so long names stay cheap; only those that meet are spelled out and compared.
     """
+    # A fixed number of partitions, because every character is about to become a row.
+    forms = forms.repartition(shuffle_partitions(forms.sparkSession), "form").distinct()
     forms = checkpoint(forms.withColumn("form_id", F.monotonically_increasing_id()))
-    same_print = Window.partitionBy("fingerprint")
-    has_partner = F.min("form_id").over(same_print) < F.max("form_id").over(same_print)
     position = F.col("position")
     without = F.when(position == 0, F.col("form")).otherwise(
         F.overlay("form", F.lit(""), position, 1)
     )
-    # The alphabet bounds both windows: their members differ in one character.
+    # These windows hold texts that differ in one character, so the alphabet bounds them.
     same_rest = Window.partitionBy("fingerprint", "rest")
     same_slot = Window.partitionBy("fingerprint", "rest", "position")
     shorter = F.max(F.when(position == 0, F.col("form"))).over(same_rest)
     return (
-        _deletions(forms)
-        .withColumn("has_partner", has_partner)
-        .where("has_partner")
+        _with_a_counterpart(_deletions(forms))
         .join(forms, "form_id")
         .withColumn("rest", without)
         .withColumn("partners", F.array(shorter, F.min("form").over(same_slot)))
@@ -148,5 +146,23 @@ def _deletions(forms: DataFrame) -> DataFrame:
             "form_id",
             "position",
             F.when(position == 0, whole).otherwise(deleted).alias("fingerprint"),
+            F.col("chars")[position].eqNullSafe(F.get("chars", position - 1)).alias("repeats"),
         )
     )
+
+
+def _with_a_counterpart(deletions: DataFrame) -> DataFrame:
+    """The deletions whose fingerprint is also that of a whole text or of the same position."""
+
+    def shared(*keys: str) -> Column:
+        group = Window.partitionBy(*keys)
+        return F.min("form_id").over(group) < F.max("form_id").over(group)
+
+    # Deleting any letter of a run gives the same text, so the first stands for all.
+    gives_a_text = (F.min("position").over(Window.partitionBy("fingerprint")) == 0) & ~F.col("repeats")
+    return (
+        deletions.withColumn("matched", shared("fingerprint"))
+        .where("matched")
+        .withColumn("matched", gives_a_text | shared("fingerprint", "position"))
+        .where("matched")
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.cleaning import dedupe_first
-from tillworks.operators.joins import join_matching_nulls
+from tillworks.operators.joins import in_key_range, join_matching_nulls
 from tillworks.operators.modelling import first_sales, number_products, sales_fact
 
 
@@ -17,17 +17,8 @@ def new_products(clean: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def feed_fact(clean: DataFrame, products: DataFrame) -> DataFrame:
-    """Fact rows for the clean sales that have an id and so can be merged.
-
-    A stored dimension may list a name several times; its lowest id is used. Null and unknown
-    names give a null id.
-    """
-    ids = (
-        products.where(F.col("producto").isNotNull())
-        .groupBy("producto")
-        .agg(F.min("producto_id").alias("producto_id"))
-    )
-    return sales_fact(clean.where(F.col("venta_id").isNotNull()), ids)
+    """Fact rows for the clean sales that have an id to merge on. A null name matches no product."""
+    return sales_fact(clean.dropna(subset=["venta_id"]), products.dropna(subset=["producto"]))
 
 
 def winning_supplier_changes(changes: DataFrame) -> DataFrame:
@@ -40,6 +31,12 @@ def with_merge_action(
     merged: DataFrame, before: DataFrame, changes: DataFrame, key: str
 ) -> DataFrame:
     """Label each merged row's `action` as 'kept', 'inserted' or 'updated'."""
-    existing = before.select(key, F.lit("updated").alias("action"))
+    in_reach = in_key_range(changes, key)
+    existing = before.where(in_reach).select(key, F.lit("updated").alias("action"))
     changed = changes.select(key).join(existing, key, "left").fillna({"action": "inserted"})
-    return merged.join(changed, key, "left").fillna({"action": "kept"})
+    return (
+        merged.where(in_reach)
+        .join(changed, key, "left")
+        .unionByName(merged.where(~in_reach), allowMissingColumns=True)
+        .fillna({"action": "kept"})
+    )

@@ -39,8 +39,8 @@ def supplier_dimension(master: DataFrame) -> DataFrame:
 
 
 def sales_fact(clean: DataFrame, products: DataFrame) -> DataFrame:
-    """The ten fact columns. `products` has each name once; an unknown name gives a null id."""
-    ids = products.select("producto", "producto_id")
+    """The ten fact columns. A name listed twice gives its lowest id, an unknown name a null id."""
+    ids = products.groupBy("producto").agg(F.min("producto_id").alias("producto_id"))
     keyed = lookup(clean, ids, "producto", spread_by="venta_id", match_nulls=True)
     return keyed.select(*schemas.FACT.names)
 

@@ -12,6 +12,7 @@ from tillworks import schemas
 from tillworks.analytics.summaries import daily_summary
 from tillworks.functions.calendar import date_of
 from tillworks.operators import merging
+from tillworks.operators.joins import in_key_range
 from tillworks.plans.load import CleanSales, store_clean_sales
 from tillworks.runtime import checkpoint, concurrently
 from tillworks.sources.tables import FACT, PRODUCTS, STAR, SUPPLIERS, Tables
@@ -71,7 +72,8 @@ def merge_sales(draft: Draft, clean: DataFrame, products: DataFrame) -> DataFram
     Only the months that a feed sale belongs to, or used to belong to, are rewritten.
     """
     feed = checkpoint(merging.feed_fact(clean, products))
-    upsert(draft, FACT, feed, scope=_with_replaced(feed, draft.read(FACT)))
+    months = FACT.partitions_of(_with_replaced(feed, draft.read(FACT)))
+    upsert(draft, FACT, feed, partitions=months)
     return feed
 
 
@@ -90,11 +92,12 @@ def refresh_daily_summary(draft: Draft, fact: DataFrame, clean: DataFrame) -> Da
     # The calendar bounds this broadcast.
     on_those_days = fact.join(F.broadcast(touched), sale_date == F.col("fecha"), "left_semi")
     current = on_those_days.join(feed, "venta_id", "left_anti").unionByName(feed)
-    upsert(draft, DAILY_SUMMARY, daily_summary(current), scope=touched)
+    upsert(draft, DAILY_SUMMARY, daily_summary(current), replacing=touched)
     return touched
 
 
 def _with_replaced(feed: DataFrame, fact: DataFrame) -> DataFrame:
     """The id and time of every feed sale and of every stored sale that it replaces."""
-    new, stored = (sales.select("venta_id", "fecha_hora") for sales in (feed, fact))
+    new = feed.select("venta_id", "fecha_hora")
+    stored = fact.where(in_key_range(feed, "venta_id")).select(*new.columns)
     return new.unionByName(stored.join(new, "venta_id", "left_semi"))

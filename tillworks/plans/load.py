@@ -59,20 +59,22 @@ def run_load(
     source: str,
     output: str,
     *,
+    supplier_source: str | None = None,
     strict: bool = False,
     database: str = DEFAULT_DATABASE,
     run_id: str | None = None,
     on_stored: Callable[[str], None] | None = None,
 ) -> LoadResult:
-    """Load `ventas_raw` and `dim_proveedores` from `source` into the warehouse at `output`.
+    """Load `ventas_raw` from the folder `source` into the warehouse at `output`.
 
+    The supplier master, `dim_proveedores`, comes from `supplier_source` or else from `source`.
     Star and extracts replace their predecessors together, and only if every step succeeds. After a
     stop, run the load again; with the same `run_id` it keeps the tables that it had finished.
     """
-    inputs = Tables(spark, source)
+    raw, master = Tables(spark, source).raw, Tables(spark, supplier_source or source).suppliers
     with Warehouse(spark, output).publishing(run_id, on_stored) as draft:
-        clean = store_clean_sales(draft, inputs.raw, strict)
-        loaded_rows = store_star(draft, clean, inputs.suppliers)
+        clean = store_clean_sales(draft, raw, strict)
+        loaded_rows = store_star(draft, clean, master)
         store_extracts(draft, clean.rows, draft.read(PRODUCTS), draft.read(SUPPLIERS))
     publish_star(Tables(spark, output), database)
     return LoadResult(clean, loaded_rows, load_summary(clean.rows))

@@ -28,12 +28,12 @@ class Question(NamedTuple):
 
 _BY_TIME = ("by_hour",)
 _BY_PRODUCT = ("by_product_month", "products")
-_BY_PRODUCT_DAY = ("by_product_day", "products")
+_BY_SALE = ("fact", "products")
 
 # The slowest come first, so that the quick ones fill the cluster around them.
 QUESTIONS = (
-    Question(cross_sell.cross_sell_pairs, _BY_PRODUCT_DAY, "co_occurrence_days"),
-    Question(products.product_performance, _BY_PRODUCT_DAY, "total_revenue"),
+    Question(cross_sell.cross_sell_pairs, _BY_SALE, "co_occurrence_days"),
+    Question(products.product_performance, _BY_SALE, "total_revenue"),
     Question(products.product_abc, _BY_PRODUCT),
     Question(products.product_rank_in_category, _BY_PRODUCT),
     Question(suppliers.supplier_revenue, (*_BY_PRODUCT, "suppliers")),
@@ -54,20 +54,20 @@ QUESTIONS = (
 def run_report(spark: SparkSession, star: str, output: str) -> DataFrame:
     """Publish every question's full result at `output`, as a table named after the question.
 
-    The fact is read twice in all, into summaries that the questions share. Returns each stored
-    result's row count and control total.
+    Fourteen questions share two small summaries of the fact; only the two that need a product's
+    selling days read it themselves. Returns each stored result's row count and control total.
     """
     tables = Tables(spark, star)
     with staging(spark) as park, Warehouse(spark, output).publishing() as draft:
         by_hour = totals(tables.fact, "fecha", "hora", "dia_sem", "mes", "semana")
-        by_product_day = totals(tables.fact, "producto_id", "fecha", "mes")
-        by_hour, by_product_day = concurrently(
-            spark, [partial(park, by_hour), partial(park, by_product_day)]
+        by_product_month = totals(tables.fact, "producto_id", "mes").drop("min_ticket", "max_ticket")
+        by_hour, by_product_month = concurrently(
+            spark, [partial(park, by_hour), partial(park, by_product_month)]
         )
         inputs = {
             "by_hour": by_hour,
-            "by_product_day": by_product_day,
-            "by_product_month": park(totals(by_product_day, "producto_id", "mes")),
+            "by_product_month": by_product_month,
+            "fact": tables.fact,
             "products": tables.products,
             "suppliers": tables.suppliers,
         }

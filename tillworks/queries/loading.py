@@ -1,6 +1,7 @@
 """Building, storing, publishing and exporting the star."""
 
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,8 @@ _KEYED_SALES = "clean join catalogue on clean.producto is not distinct from cata
 
 def etl_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, model, store, publish and export the raw feed, and return the load's summary."""
-    return reported(load.run_load(spark, data_dir, new_warehouse(spark).location).summary)
+    output = new_warehouse(spark).location
+    return reported(load.run_load(spark, data_dir, output, database="tillworks_trial").summary)
 
 
 ETL_FULL_RUN_SQL = f"""
@@ -58,14 +60,14 @@ def etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         if table_name == PRODUCTS.name:
             raise _PlannedStop
 
-    warehouse = new_warehouse(spark)
+    warehouse, database = new_warehouse(spark), "tillworks_drill"
+    run = partial(
+        load.run_load, spark, data_dir, warehouse.location, database=database, run_id="drill"
+    )
     with suppress(_PlannedStop):
-        load.run_load(
-            spark, data_dir, warehouse.location, run_id="drill", on_stored=stop_after_products
-        )
-    load.run_load(spark, data_dir, warehouse.location, run_id="drill")
-    # The totals are pinned because a later load may point the catalog's view elsewhere.
-    return reported(checkpoint(load.output_totals(warehouse)))
+        run(on_stored=stop_after_products)
+    run()
+    return reported(load.output_totals(warehouse, database))
 
 
 ETL_RESTART_SQL = f"""

@@ -1,8 +1,11 @@
 """Changing part of a stored table. Only the partitions that a change falls into are rewritten.
 
-The functions read their input more than once, so pass a stored, parked or checkpointed one.
+Finding those partitions takes a pass over the change, so either hand in a stored one or name the
+`partitions`.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,30 +13,43 @@ from tillworks.operators.joins import join_matching_nulls
 from tillworks.sources.warehouse import Draft, Table
 
 
-def upsert(draft: Draft, table: Table, rows: DataFrame, scope: DataFrame | None = None) -> None:
-    """Store `rows` in place of the stored rows whose key occurs in `scope`.
+def upsert(
+    draft: Draft,
+    table: Table,
+    rows: DataFrame,
+    replacing: DataFrame | None = None,
+    partitions: Collection[str] | None = None,
+) -> None:
+    """Store `rows` in place of the stored rows whose key occurs in `replacing`.
 
-    `scope` defaults to `rows`. A wider one also removes rows; it must reach every partition that
-    holds one of them.
+    `replacing` defaults to `rows`; a wider one also removes rows.
     """
     if not draft.has(table):
         draft.replace(table, rows)
         return
-    scope = rows if scope is None else scope
-    touched = table.partitions_of(scope)
-    outdated = scope.select(*table.key)
-    kept = join_matching_nulls(draft.read(table, touched), outdated, table.key, "left_anti")
-    draft.replace(table, kept.unionByName(rows), touched)
-
-
-def accumulate(draft: Draft, table: Table, rows: DataFrame, **functions: str) -> DataFrame:
+    replacing = rows if replacing is None else replacing
+    if partitions is None:
+        partitions = table.partitions_of(replacing)
+    outdated = replacing.select(*table.key)
+    kept = join_matching_nulls(draft.read(table, partitions), outdated, table.key, "left_anti")
+    draft.replace(table, kept.unionByName(rows), partitions)
+
+
+def accumulate(
+    draft: Draft,
+    table: Table,
+    rows: DataFrame,
+    partitions: Collection[str] | None = None,
+    **functions: str,
+) -> DataFrame:
     """Fold partial aggregates, one per key, into the stored ones; returns the touched partitions.
 
     Columns are added up, unless `functions` names another aggregate function for them.
     """
     if not draft.has(table):
         return draft.replace(table, rows)
-    touched = table.partitions_of(rows)
+    if partitions is None:
+        partitions = table.partitions_of(rows)
     combined = [
         F.call_function(functions.get(field.name, "sum"), field.name)
         .cast(field.dataType)
@@ -41,5 +57,5 @@ def accumulate(draft: Draft, table: Table, rows: DataFrame, **functions: str) ->
         for field in rows.schema
         if field.name not in table.key
     ]
-    merged = draft.read(table, touched).unionByName(rows).groupBy(*table.key).agg(*combined)
-    return draft.replace(table, merged.select(*rows.columns), touched)
+    merged = draft.read(table, partitions).unionByName(rows).groupBy(*table.key).agg(*combined)
+    return draft.replace(table, merged.select(*rows.columns), partitions)

@@ -69,8 +69,8 @@ class Release:
         self._tables: dict[str, dict] = content.get("tables", {})
 
     @property
-    def table_names(self) -> list[str]:
-        return sorted(self._tables)
+    def tables(self) -> list[Table]:
+        return [Table(name, partition=held["by"]) for name, held in sorted(self._tables.items())]
 
     def has(self, table: Table) -> bool:
         return table.name in self._tables
@@ -138,7 +138,11 @@ class Draft(Release):
         written = self._write(table, rows)
         for partition, folder in written.items():
             after.setdefault(partition, []).append(folder)
-        self._tables[table.name] = {"schema": rows.schema.jsonValue(), "partitions": after}
+        self._tables[table.name] = {
+            "schema": rows.schema.jsonValue(),
+            "by": table.partition,
+            "partitions": after,
+        }
         if self._on_stored:
             self._on_stored(table.name)
         return self._load(table, rows.schema, [self._root.child(name) for name in written.values()])
@@ -147,6 +151,13 @@ class Draft(Release):
         """Add `rows` to the table. Returns them as stored."""
         return self.replace(table, rows, partitions=())
 
+    def compact(self, table: Table, max_folders: int = 32) -> None:
+        """Rewrite the partitions that appends have scattered over more than `max_folders`."""
+        partitions = self._tables[table.name]["partitions"]
+        scattered = [name for name, folders in partitions.items() if len(folders) > max_folders]
+        if scattered:
+            self.replace(table, self.read(table, scattered), scattered)
+
     def publish(self) -> None:
         """Become the current release; fails if another job has published in the meantime."""
         self.number += 1

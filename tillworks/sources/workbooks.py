@@ -53,9 +53,9 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     layout = ", ".join(f"{name} {kind}" for name, kind in _CELLS.items())
     cells = checkpoint(files.select("path", "content").mapInPandas(_unpack, layout))
     per_file = cells.groupBy("archivo").agg(
-        F.count("*").alias("rows"), F.bool_or(F.col("status") == "damaged").alias("damaged")
+        F.count("*").alias("size"), F.bool_or(F.col("status") == "damaged").alias("damaged")
     )
-    per_file = with_running_sums(per_file, ["archivo"], rows=F.col("rows"))
+    per_file = with_running_sums(per_file, ["archivo"], size=F.col("size"))
 
     ids = {name: parse_id(F.regexp_replace(F.trim(name), r"\.0*\z", "")) for name in _IDS}
     bad_ids = [(F.trim(name) != "") & value.isNull() for name, value in ids.items()]
@@ -66,7 +66,7 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     )
     typed = {**ids, "fecha_hora": _time_text()}
     return cells.join(per_file, "archivo").select(
-        (F.col("running_rows") - F.col("rows") + F.col("place")).alias("secuencia"),
+        (F.col("running_size") - F.col("size") + F.col("place")).alias("secuencia"),
         "archivo",
         "hoja",
         "fila",

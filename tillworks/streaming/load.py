@@ -44,6 +44,7 @@ def start_star_load(
     def store(draft: Draft, clean: DataFrame) -> None:
         known = draft.read_or_empty(PRODUCTS, schemas.PRODUCTS)
         draft.append(PRODUCTS, new_products(clean, known))
+        draft.compact(PRODUCTS)
         draft.append(FACT, sales_fact(clean, draft.read(PRODUCTS)))
 
     return _start(raw, warehouse, "star_load", store, interval)
@@ -70,5 +71,6 @@ def _start(
                 partial(draft.append, UNREADABLE_SALES, cleaning.unreadable(screened)),
             ]
             concurrently(draft.spark, writes)
+        draft.compact(seen_ids)
 
     return publish_batches(raw, warehouse, name, admit, interval)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.analytics.summaries import daily_summary
 from tillworks.functions.calendar import month_start, time_segment
+from tillworks.operators.joins import lookup
 from tillworks.operators.totals import product_totals, supplier_totals, totals
 from tillworks.runtime import staging
 from tillworks.sources.upserts import accumulate, upsert
@@ -103,22 +104,22 @@ def start_top_products(
 
     Every name's daily revenue is stored as well, since a late sale can lift any of them.
     """
-    named = products.where(F.col("producto").isNotNull())
+    names = products.select("producto_id", "producto").dropna()
     # Spark applies the limit before the shuffle too, so a day never gathers all of its names.
     place = F.row_number().over(Window.partitionBy("fecha").orderBy(F.desc("revenue"), "producto"))
 
     def rank_changed_days(draft: Draft, batch: DataFrame) -> None:
-        daily = totals(product_totals(batch, named, "fecha"), *PRODUCT_DAYS.key)
+        named = lookup(batch, names, "producto_id", spread_by="venta_id", how="inner")
+        daily = totals(named, *PRODUCT_DAYS.key).select(*PRODUCT_DAYS.key, "revenue")
         with staging(draft.spark) as park:
-            daily = park(daily.select(*PRODUCT_DAYS.key, "revenue"))
-            days = daily.select("fecha").distinct()
+            days = park(totals(batch, "fecha").select("fecha"))
             board = (
-                accumulate(draft, PRODUCT_DAYS, daily)
-                .join(F.broadcast(days), "fecha", "left_semi")
+                accumulate(draft, PRODUCT_DAYS, daily, PRODUCT_DAYS.partitions_of(days))
+                .join(days, "fecha", "left_semi")
                 .select("fecha", place.alias("place"), "producto", "revenue")
                 .where(F.col("place") <= k)
             )
-            upsert(draft, LEADERBOARD, board, scope=days)
+            upsert(draft, LEADERBOARD, board, replacing=days)
 
     return publish_batches(sales, warehouse, LEADERBOARD.name, rank_changed_days, interval)
 
