@@ -1,12 +1,15 @@
 """Products of one supplier that sell on the same days, as candidates to promote together.
 
-A product's selling days are a bitmap, so comparing two products takes a few machine words and
-happens inside the join condition: only pairs that qualify become rows. A supplier with a large
-range is cut into blocks, and each pair of blocks is a task's worth of work.
+A product's selling days are a bitmap, so comparing two products takes a few machine words, and only
+pairs that qualify ever become rows. A supplier with a large range is cut into blocks; each pair of
+blocks is a tile that one task compares.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +19,10 @@ from tillworks.operators.joins import with_group_values
 from tillworks.operators.totals import as_totals
 from tillworks.runtime import checkpoint, shuffle_partitions
 
-BLOCK_PRODUCTS = 512
+BLOCK_PRODUCTS = 1024
+
+_TILE = ("proveedor_id", "low_block", "high_block")
+_PAIR = ("proveedor_id", "product_id_a", "product_id_b", "days_a", "days_b", "shared_days")
 
 
 def supplier_bundle_pairs(
@@ -31,32 +37,20 @@ def supplier_bundle_pairs(
     Lift is the number of shared days relative to that of two independent products.
     `block_products` sizes the tasks and has no effect on the result.
     """
-    bitmaps, words, trading_days = _selling_days(sales)
+    bitmaps, trading_days = _selling_days(sales)
     # A product shares at most its own days, which rules out the rare and the ubiquitous.
     eligible = bitmaps.where(
         (F.col("days") >= min_shared_days)
         & (F.col("days") * min_lift.numerator <= trading_days * min_lift.denominator)
     )
     supplied = products.select("producto_id", "proveedor_id").dropna()
-    pairs = _pair_within_supplier(checkpoint(eligible.join(supplied, "producto_id")), block_products)
-
-    shared_days = bitsets.overlap(F.col("x.bitmap"), F.col("y.bitmap"), range(words)).cast("bigint")
-    observed, expected = F.col("shared_days") * trading_days, F.col("x.days") * F.col("y.days")
-    x_first = F.col("x.producto_id") < F.col("y.producto_id")
-    return (
-        pairs.withColumn("shared_days", shared_days)
-        .where(F.col("shared_days") >= min_shared_days)
-        .where(observed * min_lift.denominator >= expected * min_lift.numerator)
-        .select(
-            "proveedor_id",
-            F.least("x.producto_id", "y.producto_id").alias("product_id_a"),
-            F.greatest("x.producto_id", "y.producto_id").alias("product_id_b"),
-            F.when(x_first, F.col("x.days")).otherwise(F.col("y.days")).alias("days_a"),
-            F.when(x_first, F.col("y.days")).otherwise(F.col("x.days")).alias("days_b"),
-            "shared_days",
-            (observed / expected).alias("lift"),
-        )
+    tiles = _tiles(checkpoint(eligible.join(supplied, "producto_id")), block_products)
+    pairs = tiles.groupBy(*_TILE).applyInArrow(
+        _tile_search(min_shared_days, min_lift / max(trading_days, 1)),
+        ", ".join(f"{name} bigint" for name in _PAIR),
     )
+    lift = F.col("shared_days") * trading_days / (F.col("days_a") * F.col("days_b"))
+    return pairs.withColumn("lift", lift)
 
 
 def cross_sell_groups(
@@ -84,40 +78,66 @@ def cross_sell_groups(
     )
 
 
-def _selling_days(sales: DataFrame) -> tuple[DataFrame, int, int]:
-    """Each product's `bitmap` and number of `days`; the bitmaps' length; the trading days."""
+def _selling_days(sales: DataFrame) -> tuple[DataFrame, int]:
+    """Each product's number of `days` and their sparse bitmap, and the number of trading days."""
     day = F.unix_date("fecha")
     packed = checkpoint(
         as_totals(sales)
         .groupBy("producto_id", bitsets.word_of(day).alias("word"))
         .agg(F.bit_or(bitsets.bit_of(day)).alias("bits"))
     )
-    # One row for every 64 days of the calendar.
-    calendar = dict(packed.groupBy("word").agg(F.bit_count(F.bit_or("bits"))).collect())
-    cells = [
-        F.bit_or(F.when(F.col("word") == word, F.col("bits")).otherwise(0))
-        for word in sorted(calendar)
-    ]
-    bitmaps = packed.groupBy("producto_id").agg(
-        F.array(*cells).cast("array<bigint>").alias("bitmap"),
-        F.sum(F.bit_count("bits")).alias("days"),
+    days = F.sum(F.bit_count("bits")).alias("days")
+    calendar = packed.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    bitmaps = (
+        packed.groupBy("producto_id")
+        .agg(days, F.collect_list(F.struct("word", "bits")).alias("bitmap"))
+        .select("producto_id", "days", "bitmap.word", "bitmap.bits")
     )
-    return bitmaps, len(calendar), sum(calendar.values())
+    return bitmaps, calendar.agg(days).first()[0] or 0
 
 
-def _pair_within_supplier(items: DataFrame, block_products: int) -> DataFrame:
-    """A join, with sides `x` and `y`, in which two products of a supplier meet exactly once."""
+def _tiles(items: DataFrame, block_products: int) -> DataFrame:
+    """Copy each product to the tiles in which its `block` meets each block of its supplier."""
     sized = with_group_values(
         items, ["proveedor_id"], spread_by="producto_id", range_size=("sum", F.lit(1))
     )
     blocks = F.ceil(F.col("range_size") / block_products)
-    block = F.pmod(F.xxhash64("producto_id"), blocks)
-    x = sized.withColumns({"low": block, "high": F.explode(F.sequence(block, blocks - 1))})
-    y = sized.withColumns({"low": F.explode(F.sequence(F.lit(0), block)), "high": block})
-
-    # A fixed number of partitions, because a tile's work far exceeds its size in bytes.
-    tile, partitions = ["proveedor_id", "low", "high"], shuffle_partitions(items.sparkSession)
-    x = x.repartition(partitions, *tile).alias("x")
-    y = y.repartition(partitions, *tile).hint("merge").alias("y")
-    once = (F.col("low") < F.col("high")) | (F.col("x.producto_id") < F.col("y.producto_id"))
-    return x.join(y, tile).where(once)
+    return (
+        sized.withColumn("block", F.pmod(F.xxhash64("producto_id"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .select(
+            *items.columns,
+            "block",
+            F.least("block", "other").alias("low_block"),
+            F.greatest("block", "other").alias("high_block"),
+        )
+        # A fixed number of partitions, because a tile's work far exceeds its size in bytes.
+        .repartition(shuffle_partitions(items.sparkSession), *_TILE)
+    )
+
+
+def _tile_search(min_shared: int, min_rate: Fraction) -> Callable[[tuple, pa.Table], pa.Table]:
+    """The task that lists a tile's pairs sharing `min_rate` times the product of their days."""
+
+    def pairs_in_tile(key: tuple, tile: pa.Table) -> pa.Table:
+        supplier, low_block, high_block = (part.as_py() for part in key)
+        ids, days, block = (tile[name].to_numpy() for name in ("producto_id", "days", "block"))
+        words, bits = (tile[name].combine_chunks() for name in ("word", "bits"))
+        calendar, slot = np.unique(words.flatten(), return_inverse=True)
+        bitmaps = np.zeros((len(calendar), len(ids)), np.uint64)
+        bitmaps[slot, words.value_parent_indices()] = bits.flatten().to_numpy().view(np.uint64)
+
+        rows, columns = np.flatnonzero(block == low_block), np.flatnonzero(block == high_block)
+        shared = np.zeros((len(rows), len(columns)), np.int64)
+        for word in bitmaps:
+            shared += np.bitwise_count(word[rows, None] & word[columns])
+        expected = days[rows, None] * days[columns] * min_rate.numerator
+        linked = (shared >= min_shared) & (shared * min_rate.denominator >= expected)
+        at_row, at_column = np.nonzero(np.triu(linked, 1) if low_block == high_block else linked)
+
+        one, other = rows[at_row], columns[at_column]
+        a, b = np.where(ids[one] < ids[other], [one, other], [other, one])
+        values = np.full(len(a), supplier), ids[a], ids[b], days[a], days[b]
+        return pa.table([*values, shared[at_row, at_column]], names=_PAIR)
+
+    return pairs_in_tile

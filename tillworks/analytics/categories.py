@@ -85,7 +85,11 @@ def milestone_crossing_sales(
     )
     day, order = ["categoria", "fecha"], ["fecha_hora", "venta_id"]
     candidates = checkpoint(_crossing_days(sales, marks))
-    on_those_days = join_matching_nulls(sales, candidates.select(*day), day, "left_semi")
+    # As a plain filter the dates, which the calendar bounds, apply before the product lookup.
+    dates = [row.fecha for row in candidates.select("fecha").distinct().collect()]
+    on_those_days = join_matching_nulls(
+        sales.where(F.col("fecha").isin(dates)), candidates.select(*day), day, "left_semi"
+    )
     running = with_running_sums(
         on_those_days.select(*day, *order, "total"),
         order,

@@ -28,16 +28,3 @@ def members(word: Column, bits: Column) -> Column:
 
 def highest_member(word: Column, bits: Column) -> Column:
     return word * WORD_BITS + (F.length(F.bin(bits)) - 1)
-
-
-def overlap(left: Column, right: Column, positions: range) -> Column:
-    """The size of the intersection of two arrays of words, over the given array positions.
-
-    It is spelled out as a balanced sum because higher-order functions are not compiled.
-    """
-    if not positions:
-        return F.lit(0)
-    if len(positions) == 1:
-        return F.bit_count(left[positions[0]].bitwiseAND(right[positions[0]]))
-    middle = len(positions) // 2
-    return overlap(left, right, positions[:middle]) + overlap(left, right, positions[middle:])

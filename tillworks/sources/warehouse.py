@@ -30,11 +30,13 @@ class Table:
 
     `key` names the columns by which an upsert replaces rows. `partition` is a SQL expression with
     a bounded number of values, such as a month; partitions can be read and replaced singly.
+    `rebalance` shuffles before a write, to give small partitions few files and large ones many.
     """
 
     name: str
     key: tuple[str, ...] = ()
     partition: str | None = None
+    rebalance: bool = True
 
     def partitions_of(self, rows: DataFrame) -> list[str] | None:
         """The partitions that `rows` fall into; None, meaning all, for an unpartitioned table."""
@@ -46,8 +48,9 @@ class Table:
         if self.partition is None:
             rows.write.parquet(location)
             return
-        # Rebalancing merges small partitions into few files and splits large ones over many tasks.
-        labelled = rows.withColumn(_PART, self._partition_value()).hint("rebalance", _PART)
+        labelled = rows.withColumn(_PART, self._partition_value())
+        if self.rebalance:
+            labelled = labelled.hint("rebalance", _PART)
         labelled.write.partitionBy(_PART).parquet(location)
 
     def read(self, spark: SparkSession, schema: StructType, locations: list[str]) -> DataFrame:

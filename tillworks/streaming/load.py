@@ -53,7 +53,7 @@ def start_star_load(
 def _start(
     raw: DataFrame, warehouse: Warehouse, name: str, store_clean: BatchStep, interval: str | None
 ) -> StreamingQuery:
-    seen_ids = Table(f"{name}_ids", partition=_BY_ID_RANGE)
+    seen_ids = Table(f"{name}_ids", partition=_BY_ID_RANGE, rebalance=False)
 
     def admit(draft: Draft, batch: DataFrame) -> None:
         screened = cleaning.screen_sales(batch)
