@@ -39,9 +39,9 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder: str | Pat
         if actual[name].equals(expected[name]):
             continue
         for row, pair in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-            assert _same(*pair, TOLERANCES.get(name, 0)), (
-                f"{name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
-            )
+            assert _same(*pair, TOLERANCES.get(name, 0)), [
+                table.slice(row, 1).to_pylist() for table in (actual, expected)
+            ]
 
 
 def _layout(table: pa.Table) -> list[tuple[str, pa.DataType]]:

@@ -25,6 +25,7 @@ CLUSTER_LIKE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+BOM = "\N{BYTE ORDER MARK}"
 HEADER = ",".join(schemas.TILL_RECORD.names)
 RECEIVED = datetime(2024, 9, 1)
 
@@ -45,7 +46,11 @@ DIRTY_FEED = [
     ]
 ]
 
-SUPPLIERS = [(1, "Fuente", "Norte", "000-1"), (2, "Horno", "Sur", "000-2"), (3, "Idle", "Sur", None)]
+SUPPLIERS = [
+    (1, "Fuente", "Norte", "000-1"),
+    (2, "Horno", "Sur", "000-2"),
+    (3, "Idle", "Sur", None),
+]
 
 ODD_NAMES = [
     None,
@@ -205,11 +210,11 @@ def awkward_tables(seed: int = 0) -> dict[Table, list[tuple]]:
         )
 
     def csv_line() -> str:
-        text = io.StringIO()
-        record = [x.translate({10: " ", 13: " "}) if isinstance(x, str) else x for x in till_record()]
+        text, unbroken = io.StringIO(), str.maketrans("\r\n", "  ")
+        record = [x.translate(unbroken) if isinstance(x, str) else x for x in till_record()]
         csv.writer(text, quoting=mostly(csv.QUOTE_MINIMAL, csv.QUOTE_ALL)).writerow(record)
         line = text.getvalue().removesuffix(skewed(["\n", "\r\n"]))
-        return mostly(line, "", "\r", HEADER, f"﻿{HEADER}\r", line[:25], f"{line},x", f'"{line}')
+        return mostly(line, "", "\r", HEADER, BOM + HEADER, line[:25], f"{line},x", f'"{line}')
 
     files = [f"till-{number}.csv" for number in range(40)]
     lines = [(n * 3, skewed(files), n + 1, csv_line()) for n in range(400)]

@@ -62,7 +62,9 @@ def range_of_products():
     """Selling days, decades apart, and suppliers of products; one supplier has most of them."""
     chance = random.Random(4)
     seasons = [range(0, 25), range(15, 40), range(-20000, -19975), range(40)]
-    days = {key: set(chance.sample(chance.choice(seasons), chance.randint(8, 22))) for key in range(40)}
+    days = {
+        key: set(chance.sample(chance.choice(seasons), chance.randint(8, 22))) for key in range(40)
+    }
     return days, {key: chance.choice([1, 1, 1, 2, None]) for key in days}
 
 

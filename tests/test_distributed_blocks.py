@@ -70,7 +70,9 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(rows, match_nulls,
     monkeypatch.setattr(joins, "HOT_KEYS", 1)
     labels = {"hot": 1, "a": 2, None: 3}
     table = frame(labels.items(), "grp string, label bigint")
-    found = joins.lookup(frame(rows, ROWS), table, "grp", spread_by="position", match_nulls=match_nulls)
+    found = joins.lookup(
+        frame(rows, ROWS), table, "grp", spread_by="position", match_nulls=match_nulls
+    )
     found = unordered(found.withColumn("task", F.spark_partition_id()), "position", "label", "task")
     expected = [labels.get(group) if group or match_nulls else None for _, group, _ in rows]
     assert [label for _, label, _ in found] == expected

@@ -96,7 +96,8 @@ def test_every_extract_file_has_a_byte_order_mark_and_a_header(loaded):
         assert {file.read_bytes()[:3] for file in files} == {b"\xef\xbb\xbf"}
         assert all(read_csv(file)[0] == warehouse.read(extract).columns for file in files)
     rows = [row for file in csv_files(warehouse, extracts.SALES_EXTRACT) for row in read_csv(file)]
-    assert "1,2024-01-01 07:05:00,Té,Drinks,2.00,2,4.00,1,2024-01-01,7,Monday,1,1".split(",") in rows
+    first_sale = "1,2024-01-01 07:05:00,Té,Drinks,2.00,2,4.00,1,2024-01-01,7,Monday,1,1"
+    assert first_sale.split(",") in rows
 
 
 def test_any_text_survives_an_extract_for_spark_and_for_other_readers(warehouse):
@@ -126,8 +127,8 @@ def test_a_strict_load_tolerates_bad_money_and_unreadable_repeats(warehouse):
 
 def test_a_reload_replaces_tables_extracts_and_what_the_views_show(spark, source, loaded, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "it's a warehouse"))
-    older = source_with(tmp_path, [raw_line(1, 99, fecha_hora="2020-05-05 10:00:00", producto="Old")])
-    load.run_load(spark, older, warehouse.location, database="reloaded")
+    old_sale = raw_line(1, 99, fecha_hora="2020-05-05 10:00:00", producto="Old")
+    load.run_load(spark, source_with(tmp_path, [old_sale]), warehouse.location, database="reloaded")
     assert listed(spark.table("reloaded.v_top_productos"), "producto") == [("Old",)]
     load.run_load(spark, source, warehouse.location, database="reloaded")
     assert outputs(warehouse) == outputs(loaded[0])
@@ -141,7 +142,9 @@ def test_a_reload_replaces_tables_extracts_and_what_the_views_show(spark, source
 @pytest.mark.parametrize(
     ("last_table", "run_id"), [("dim_productos", "night-1"), ("fact_ventas", None), ("ventas", "x")]
 )
-def test_a_restart_ends_like_an_uninterrupted_run(spark, source, loaded, warehouse, last_table, run_id):
+def test_a_restart_ends_like_an_uninterrupted_run(
+    spark, source, loaded, warehouse, last_table, run_id
+):
     def cut_power(table_name):
         if table_name == last_table:
             raise PowerCut
@@ -176,7 +179,7 @@ def test_a_fact_that_lost_sales_is_not_published(spark, source, warehouse, monke
     assert warehouse.current().number == 0
 
 
-def test_report_and_dashboard_run_on_a_loaded_star_and_replace_their_results(spark, loaded, warehouse):
+def test_report_and_dashboard_read_a_loaded_star_and_replace_old_results(spark, loaded, warehouse):
     with warehouse.publishing() as draft:
         for table in (Table("product_abc"), dashboard.TIME_FEED):
             draft.replace(table, frame([("stale",)], "producto string"))

@@ -46,7 +46,8 @@ def test_the_demand_forecast_beats_repeating_the_last_four_weeks(spark, folder):
     known = f"""with {AGED}
         select producto_id, sum(if(age < 28, cantidad, 0))::bigint as actual_units,
             sum(if(age between 28 and 55, cantidad, 0))::bigint as baseline_units
-        from aged where producto_id is not null and cantidad > 0 group by all having max(age) >= 28"""
+        from aged where producto_id is not null and cantidad > 0
+        group by all having max(age) >= 28"""
     assert_matches_sql(forecast.drop("predicted_units"), known, folder)
     _, actual, baseline, predicted = np.array(listed(forecast)).T
     assert np.isfinite(predicted).all() and (predicted >= 0).all()
@@ -54,7 +55,8 @@ def test_the_demand_forecast_beats_repeating_the_last_four_weeks(spark, folder):
 
 
 def test_the_demand_forecast_does_not_see_the_test_period(small):
-    changed = F.when(in_test_period(small.fact), F.col("venta_id") % 3 * 50).otherwise(F.col("cantidad"))
+    scrambled = F.col("venta_id") % 3 * 50
+    changed = F.when(in_test_period(small.fact), scrambled).otherwise(F.col("cantidad"))
     before, after = (
         dict(listed(product_demand_forecast(fact), "producto_id", "predicted_units"))
         for fact in (small.fact, small.fact.withColumn("cantidad", changed))
@@ -90,9 +92,9 @@ def test_the_traffic_forecast_does_not_see_the_test_period(small):
 
 
 def test_the_traffic_forecast_needs_one_training_day_however_old():
-    assert listed(hourly_traffic_forecast(fact_of([("2024-06-01 09:00", 1, 1)]))) == []
-    forecast = hourly_traffic_forecast(fact_of([("2020-01-01 08:00", 1, 1), ("2024-06-01 09:00", 1, 1)]))
-    assert listed(forecast) == [
+    old, new = ("2020-01-01 08:00", 1, 1), ("2024-06-01 09:00", 1, 1)
+    assert listed(hourly_traffic_forecast(fact_of([new]))) == []
+    assert listed(hourly_traffic_forecast(fact_of([old, new]))) == [
         (date(2024, 6, 1), hour, hour == 9, hour == 8, pytest.approx(float(hour == 8)))
         for hour in range(24)
     ]

@@ -29,7 +29,8 @@ def exact_value(text):
 
 @given(st.lists(NUMBER_LIKE, min_size=40, max_size=80))
 @example(["4.505", "-4.505", "2.7", "-0.5", "1.2E+01", "0e999", "1e15", "-1e15", "1e-9999"])
-@example(["999999999999999.999", "9" * 15 + "." + "9" * 50, "2." + "9" * 60, "2" + "9" * 50 + "e-50"])
+@example(["999999999999999.999", "9" * 15 + "." + "9" * 50])
+@example(["2." + "9" * 60, "2" + "9" * 50 + "e-50"])
 @example(["0.004" + "9" * 60, "-0.004" + "9" * 60, "0" * 50 + "7", "0." + "0" * 50 + "15e51"])
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
 def test_numbers_agree_with_exact_decimal_arithmetic(texts):
@@ -40,7 +41,8 @@ def test_numbers_agree_with_exact_decimal_arithmetic(texts):
 
 
 def test_text_that_only_resembles_a_number_is_null():
-    texts = [None, "", " ", "NaN", "inf", "4,50", "$ 1", "1d", "0x10", "1\n", "\t1", "1 2", ".", "١"]
+    texts = [None, "", " ", "NaN", "inf", "4,50", "$ 1", "1d", "0x10"]
+    texts += ["1\n", "\t1", "1 2", ".", "\N{ARABIC-INDIC DIGIT ONE}"]
     assert set(parsed(parse_money, texts)) == set(parsed(parse_quantity, texts)) == {None}
 
 

@@ -44,7 +44,8 @@ def test_quantiles_are_tickets_of_nearly_the_right_rank(spark, folder):
 
 def test_active_products_are_within_five_percent(spark, folder):
     sql = """
-        select grain, if(grain = 'all', null, date_trunc(replace(grain, 'all', 'day'), fecha_hora))::date,
+        select grain,
+            if(grain = 'all', null, date_trunc(replace(grain, 'all', 'day'), fecha_hora))::date,
             count(*), count(distinct producto_id)
         from fact_ventas, unnest(['day', 'month', 'year', 'all']) as grains(grain)
         where producto_id is not null group by all
@@ -64,7 +65,8 @@ def test_stored_sketches_answer_any_range_of_days(spark, folder, warehouse):
     [(sales, skus)] = exactly(folder, sql)
     found = sketches.active_skus_between(daily, date(2023, 9, 2), date(2023, 12, 28))
     assert listed(found) == [(sales, pytest.approx(skus, rel=0.05))]
-    assert listed(sketches.active_skus_between(daily, date(1990, 1, 1), date(1990, 1, 2))) == [(0, 0)]
+    long_ago = date(1990, 1, 1)
+    assert listed(sketches.active_skus_between(daily, long_ago, long_ago)) == [(0, 0)]
 
 
 def assert_frequent_names(result, lines):

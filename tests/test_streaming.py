@@ -8,26 +8,37 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_matches_sql
-from tests.samples import HEADER, add_file, awkward_tables, listed, sale, unordered, write_tables
+from tests.samples import (
+    HEADER,
+    add_file,
+    awkward_tables,
+    fact_of,
+    listed,
+    products_of,
+    raw_line,
+    sale,
+    unordered,
+    write_tables,
+)
 from tillworks import schemas
 from tillworks.cli import STREAMS
-from tillworks.operators.totals import product_totals
 from tillworks.plans.ingest import CLEAN_SALES, MALFORMED_LINES
 from tillworks.plans.load import UNREADABLE_SALES
 from tillworks.queries import cleaning, ingestion, loading, streams
 from tillworks.queries.common import reported
 from tillworks.sources.tables import FACT, PRODUCTS, RAW_SALES, Tables
 from tillworks.sources.warehouse import Draft
-from tillworks.streaming import alerts, ingest, summaries
+from tillworks.streaming import alerts, ingest, load, summaries
 
 SET_ASIDE_SQL = f"from ({cleaning.REJECTED_SALES_SQL}) where reason in ('bad_time', 'bad_quantity')"
 LINES_SQL = f"from ({ingestion.INGEST_SALES_CSV_SQL}) where status"
+RECORDS_SQL = f"select linea_id as secuencia, total {LINES_SQL} = 'ok'"
 
 # Per job: the stored tables, their expected rows, and the columns to compare if not all.
 OUTCOMES = {
     "csv-lines": [
         (ingest.FILE_LOG, streams.STREAM_CSV_INGEST_SQL),
-        (RAW_SALES, f"select linea_id as secuencia, total {LINES_SQL} = 'ok'", "secuencia", "total"),
+        (RAW_SALES, RECORDS_SQL, "secuencia", "total"),
         (MALFORMED_LINES, f"select linea_id {LINES_SQL} = 'malformed'", "linea_id"),
     ],
     "clean-sales": [
@@ -62,9 +73,10 @@ def test_neither_batches_nor_stops_change_the_result(spark, tmp_path, warehouse,
                 publish(draft)
             raise OSError("made-up power cut")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        with monkeypatch.context() as patch:
             patch.setattr(Draft, "publish", stop)
-            run()
+            with pytest.raises(StreamingQueryException, match="power cut"):
+                run()
 
     add_file(tmp_path, followed, rows[:12])
     run()
@@ -92,31 +104,46 @@ def test_late_sales_split_and_withdraw_alerts(spark, tmp_path, warehouse):
     assert after((1, "01-20"), (1, "02-10"), (1, "02-20")) == []
 
 
-def test_a_streamed_star_continues_the_ids_of_a_stored_one(spark, tmp_path, warehouse):
-    contents = awkward_tables()
-    tables = Tables(spark, write_tables(tmp_path, contents))
+def test_a_stream_continues_a_stored_star_without_doubling_its_sales(spark, tmp_path, warehouse):
     with warehouse.publishing() as draft:
-        draft.replace(PRODUCTS, tables.products)
-    start, *_ = STREAMS["star-load"]
-    start(tables.stream(RAW_SALES), warehouse).awaitTermination()
-    products = warehouse.read(PRODUCTS)
-    assert set(listed(tables.products)) < set(listed(products))
-    assert products.select("producto_id").distinct().count() == products.count()
-    sold = product_totals(warehouse.read(FACT), products).groupBy().sum("transactions").toDF("sales")
-    assert_matches_sql(sold, f"select count(*) as sales from ({cleaning.CLEAN_SALES_SQL})", tmp_path)
-
-
-def test_dropped_files_are_numbered_in_order_of_arrival(spark, tmp_path, warehouse):
+        draft.replace(PRODUCTS, products_of([(9, "Té"), (5, "Té")]))
+        draft.replace(FACT, fact_of([("2023-01-01", 9, 1)]))
+    add_file(tmp_path, RAW_SALES, [raw_line(1, 1), raw_line(2, 2), raw_line(3, 3, producto="New")])
+    raw = Tables(spark, str(tmp_path)).stream(RAW_SALES)
+    load.start_star_load(raw, warehouse).awaitTermination()
+    assert unordered(warehouse.read(PRODUCTS), "producto_id") == [(5,), (9,), (10,)]
+    assert unordered(warehouse.read(FACT), "venta_id", "producto_id") == [(1, 9), (2, 5), (3, 10)]
+
+
+def test_a_running_stream_takes_new_files_one_by_one(spark, tmp_path, warehouse):
+    for sale_id in (1, 2):
+        add_file(tmp_path, FACT, [sale(sale_id, "2024-01-01", 1, sale_id)])
+    sales = Tables(spark, str(tmp_path)).stream(FACT, files_per_batch=1)
+    query = summaries.start_daily_summary(sales, warehouse, interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert warehouse.current().number == 2
+    assert listed(warehouse.read(summaries.LIVE_DAYS), "ticket_promedio") == [(1.5,)]
+
+
+def test_dropped_files_reach_the_star_in_order_of_arrival(spark, tmp_path, warehouse):
     drops = tmp_path / "drops"
     drops.mkdir()
-    for name, sale_id in [("z.csv", 1), ("a.csv", 2)]:
-        (drops / name).write_text(f"{HEADER}\nnoise\n{sale_id},,,,,,,\n")
-        ingest.start_file_ingest(str(drops), warehouse).awaitTermination()
-    raw = Tables(spark, warehouse.location).raw
-    assert raw.columns == schemas.RAW_SALES.names
-    assert unordered(raw, "secuencia", "venta_id") == [(3, 1), (6, 2)]
+    for name, sale_ids in [("z.csv", [1]), ("a.csv", [1, 2])]:
+        records = [f"{sale_id},2024-01-01 07:00:00,{name},,1,1,1," for sale_id in sale_ids]
+        (drops / name).write_text("\n".join([HEADER, "noise", *records]))
+        query = ingest.start_file_ingest(str(drops), warehouse, next_step=load.load_batch)
+        query.awaitTermination()
+    stored = Tables(spark, warehouse.location)
+    assert stored.raw.columns == schemas.RAW_SALES.names
+    assert unordered(stored.raw, "secuencia", "venta_id") == [(3, 1), (6, 1), (7, 2)]
+    assert unordered(stored.products, "producto_id", "producto") == [(1, "z.csv"), (2, "a.csv")]
+    assert unordered(stored.fact, "venta_id", "producto_id") == [(1, 1), (2, 2)]
     log = unordered(warehouse.read(ingest.FILE_LOG))
     assert [(Path(urlparse(file).path).name, *counts) for file, *counts in log] == [
-        ("a.csv", 3, 1, 1, 1, 2, 2),
+        ("a.csv", 4, 2, 1, 1, 1, 2),
         ("z.csv", 3, 1, 1, 1, 1, 1),
     ]

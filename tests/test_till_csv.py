@@ -3,8 +3,9 @@
 import gzip
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.samples import HEADER, frame, listed, settings, unordered
+from tests.samples import BOM, HEADER, frame, listed, settings, unordered
 from tillworks import schemas
 from tillworks.plans import ingest
 from tillworks.sources import till_csv
@@ -23,8 +24,8 @@ def lines_of(files):
 
 def test_lines_are_records_skipped_or_malformed():
     statuses = {
-        "ok": [line(), f"﻿{line()}\r", line('"-7"'), line('""'), ",,,,,,,", line(2**63 - 1)],
-        "skipped": ["", "\r", "﻿", HEADER, f"﻿{HEADER}\r"],
+        "ok": [line(), f"{BOM}{line()}\r", line('"-7"'), line('""'), ",,,,,,,", line(2**63 - 1)],
+        "skipped": ["", "\r", BOM, HEADER, f"{BOM}{HEADER}\r"],
         "malformed": [
             *(line(name=name) for name in ['"open', 'mid"dle', '"a"b', ' "a"', r'"a\"b"', "a,b"]),
             *(line(sale_id) for sale_id in ["B-1", " 1", "1.0", 2**63]),
@@ -48,10 +49,11 @@ def test_fields_are_unquoted_and_otherwise_unchanged():
         '""': None,
         '"' + 'x,""' * 50_000 + '"': 'x,"' * 50_000,
     }
-    texts = [f"﻿{line(name=written, supplier='"+08"')}\r" for written in names]
+    texts = [f"{BOM}{line(name=written, supplier='"+08"')}\r" for written in names]
     parsed = till_csv.parse_lines(lines_of({"till.csv": texts}))
     assert listed(parsed, *schemas.TILL_RECORD.names) == [
-        (1, "2024-01-01 07:05:00", name, "Drinks", "2.00", "2", "4.00", 8) for name in names.values()
+        (1, "2024-01-01 07:05:00", name, "Drinks", "2.00", "2", "4.00", 8)
+        for name in names.values()
     ]
 
 
@@ -62,7 +64,7 @@ def test_lines_of_a_file_that_is_split_over_tasks_keep_their_numbers(spark, tmp_
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"first\nsecond\n"))
     (tmp_path / "notes.txt").write_text("not a drop")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        lines = unordered(till_csv.read_lines(spark, str(tmp_path)), "linea_id", "nro_linea", "texto")
+        lines = unordered(till_csv.read_lines(spark, str(tmp_path)).drop("archivo"))
     numbered = [*enumerate(long, 1), (1, "first"), (2, "second")]
     assert lines == [(n, *text) for n, text in enumerate(numbered, 1)]
 
@@ -80,11 +82,23 @@ def test_a_folder_becomes_a_raw_table_and_a_quarantine(spark, tmp_path, warehous
     assert (file.rpartition("/")[2], number, text) == ("till.csv", 3, "cut,off")
 
 
+def test_real_files_read_like_the_table_of_their_lines(spark, data_dir, tmp_path):
+    table = Tables(spark, str(data_dir / "sf0.01")).csv_lines.drop("linea_id")
+    for file, _, text in unordered(table):
+        with (tmp_path / file).open("ab") as drop:
+            drop.write(f"{text}\n".encode())
+    file_name = F.substring_index("archivo", "/", -1)
+    read = till_csv.read_lines(spark, str(tmp_path)).withColumn("archivo", file_name)
+    from_files, from_table = (till_csv.parse_lines(lines).drop("texto") for lines in (read, table))
+    assert unordered(from_files.drop("linea_id")) == unordered(from_table)
+
+
 def test_the_gate_stores_no_row_of_a_refused_file(warehouse):
+    odd_money = [line(4, total="n/d"), line(5, total="0.005")]
     files = {
         "bad time": [HEADER, line(1), line(2, time="soon"), line(3, quantity="")],
         "empty": [HEADER, "noise"],
-        "good": [line(1), line(1, time="soon"), line(4, total="n/d"), line(5, total="0.005"), "noise"],
+        "good": [line(1), line(1, time="soon"), *odd_money, "noise"],
     }
     assert unordered(ingest.load_through_gate(lines_of(files), warehouse)) == [
         ("bad time", 3, 2, 3, "refused", 0),

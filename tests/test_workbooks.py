@@ -76,12 +76,14 @@ def test_unusable_rows_sheets_and_files_are_quarantined(spark, tmp_path, warehou
     drops = tmp_path / "drops"
     sheets = {"sales": [HEADINGS, sale_row(1), sale_row("B-2", number=8)], "notes": [row("Hello")]}
     write_workbook(drops / "a.xlsx", sheets)
-    write_workbook(drops / "b.xlsx", {"sales": [HEADINGS, sale_row(3)], "torn": [HEADINGS, "<row>"]})
+    torn = [HEADINGS, "<row>"]
+    write_workbook(drops / "b.xlsx", {"sales": [HEADINGS, sale_row(3)], "torn": torn})
     (drops / "c.xlsx").write_bytes(b"not a workbook")
     (drops / "~$a.xlsx").write_bytes(b"lock file")
     ingest.ingest_workbooks(str(drops), warehouse)
     assert listed(Tables(spark, warehouse.location).raw, "venta_id") == [(1,)]
-    assert unordered(warehouse.read(ingest.UNUSABLE_ROWS), "secuencia", "hoja", "fila", "status") == [
+    quarantined = warehouse.read(ingest.UNUSABLE_ROWS)
+    assert unordered(quarantined, "secuencia", "hoja", "fila", "status") == [
         (2, "sales", 8, "malformed"),
         (3, "notes", 1, "no_header"),
         (4, "sales", 2, "damaged"),

@@ -72,9 +72,8 @@ def frequent_products(raw: DataFrame, min_share: float = 0.005, error: float = 0
     """
     # The sketch errs by under 3.5 / counters, here half of `error`; the cut-off takes the rest.
     counters, cut_off = math.ceil(7 / error), min_share - error / 2
-    leaders = F.call_function(
-        "approx_top_k", F.col("producto"), F.lit(math.ceil(1 / (min_share - error))), F.lit(counters)
-    )
+    most_possible = math.ceil(1 / (min_share - error))
+    leaders = F.expr(f"approx_top_k(producto, {most_possible}, {counters})")
     return (
         raw.where(F.col("producto").isNotNull())
         .groupBy(month_start("recibido").alias("month_start"))

@@ -15,7 +15,7 @@ from tillworks.sources.tables import CSV_LINES, FACT, PRODUCTS, RAW_SALES, SUPPL
 from tillworks.sources.warehouse import Warehouse
 from tillworks.streaming import alerts, summaries
 from tillworks.streaming.ingest import start_file_ingest, start_line_ingest
-from tillworks.streaming.load import start_cleaning, start_star_load
+from tillworks.streaming.load import load_batch, start_cleaning, start_star_load
 
 # Each streaming job, the table that it follows and the dimensions that it looks things up in.
 STREAMS = {
@@ -44,6 +44,8 @@ _ARGUMENTS = {
     "--database": {"default": DEFAULT_DATABASE, "help": "catalog database for tables and views"},
     "--run-id": {"help": "repeat it after a stop to keep the finished steps"},
     "--interval": {"help": "keep running, e.g. '1 minute'; by default stop when caught up"},
+    "--files-per-batch": {"type": int, "help": "take at most this many new files at a time"},
+    "--load": {"action": "store_true", "help": "also clean the sales and add them to the star"},
     "--save": {"help": "write the whole result as Parquet to this new folder"},
     "--unused": {"action": "store_true", "help": "list the folders that no table uses instead"},
 }
@@ -116,14 +118,19 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     """Follow the files of a table with a streaming job."""
     start, followed, *dimensions = STREAMS[options.job]
     tables, warehouse = Tables(spark, options.source), Warehouse(spark, options.warehouse)
-    inputs = [tables.stream(followed), *map(tables.read, dimensions)]
+    inputs = [tables.stream(followed, options.files_per_batch), *map(tables.read, dimensions)]
     start(*inputs, warehouse, options.interval).awaitTermination()
 
 
 def _watch_csv(spark: SparkSession, options: Namespace) -> None:
     """Ingest CSV files as they are dropped into a folder."""
-    warehouse = Warehouse(spark, options.warehouse)
-    start_file_ingest(options.folder, warehouse, options.interval).awaitTermination()
+    start_file_ingest(
+        options.folder,
+        Warehouse(spark, options.warehouse),
+        options.interval,
+        options.files_per_batch,
+        next_step=load_batch if options.load else None,
+    ).awaitTermination()
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame | None:
@@ -167,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, **_ARGUMENTS[argument])
 
     loading = ("source", "warehouse", "--strict", "--database")
+    streaming = ("warehouse", "--interval", "--files-per-batch")
     command("load", _load, *loading, "--suppliers", "--run-id")
     command("report", _report, "star", "warehouse")
     command("dashboard", _dashboard, "star", "warehouse")
@@ -175,8 +183,8 @@ def _parser() -> argparse.ArgumentParser:
     command("gate", _gate, "folder", "warehouse")
     command("import-star", _import_star, "star", "warehouse")
     command("merge", _merge, *loading, "--supplier-changes")
-    command("stream", _stream, "job", "source", "warehouse", "--interval")
-    command("watch-csv", _watch_csv, "folder", "warehouse", "--interval")
+    command("stream", _stream, "job", "source", *streaming)
+    command("watch-csv", _watch_csv, "folder", *streaming, "--load")
     command("query", _query, "name", "source", "--save")
     command("sql", _sql, "star", "statement", "--database")
     command("locate", _locate, "warehouse", "--unused")

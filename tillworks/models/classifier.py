@@ -45,13 +45,11 @@ def product_category_classifier(products: DataFrame, categories: DataFrame) -> D
     votes = checkpoint(_word_votes(training, classes))
     ballots = lookup(named.withColumn("word", _words()), votes, "word", spread_by="producto_id")
     tally = F.array(*[F.sum(F.col("votes")[at]) for at in range(len(classes))])
-    winner = F.coalesce(F.array_position(F.col("tally"), F.array_max("tally")), F.lit(1))
+    winner = F.coalesce(F.array_position("tally", F.array_max("tally")).cast("int"), F.lit(1))
     return (
         ballots.groupBy(*described)
         .agg(tally.alias("tally"))
-        .select(
-            *described, F.element_at(F.lit(classes), winner.cast("int")).alias("predicted_categoria")
-        )
+        .select(*described, F.element_at(F.lit(classes), winner).alias("predicted_categoria"))
     )
 
 

@@ -46,7 +46,8 @@ def hourly_traffic_forecast(fact: DataFrame) -> DataFrame:
         seen, usual = (F.sum(F.when(chosen, x)).over(everything) for x in (actual, F.col("usual")))
         return (seen + _PRIOR_SALES) / (usual + _PRIOR_SALES)
 
-    season = level(YEAR_DAYS, TEST_DAYS) / level(YEAR_DAYS + TEST_DAYS, LEVEL_DAYS)
+    # Last year's step into these weeks is part season and part chance, so half of it is applied.
+    season = F.sqrt(level(YEAR_DAYS, TEST_DAYS) / level(YEAR_DAYS + TEST_DAYS, LEVEL_DAYS))
     recent = level(TEST_DAYS, LEVEL_DAYS)
     predicted = F.col("usual") * F.coalesce(recent, F.lit(1)) * F.coalesce(season, F.lit(1))
     return (

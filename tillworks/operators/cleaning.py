@@ -74,7 +74,7 @@ def screen_sales(raw: DataFrame, keys: Sequence[str] = ("venta_id",)) -> DataFra
     """
     # Typing comes before the shuffle, which then moves compact values, and later filters cannot
     # be pushed into the parsing and repeat it.
-    return dedupe_first(_judge(raw), keys)
+    return dedupe_first(_typed_with_fault(raw), keys)
 
 
 def accepted(screened: DataFrame) -> DataFrame:
@@ -102,21 +102,21 @@ def rejected_sales(raw: DataFrame) -> DataFrame:
         .agg(F.min("secuencia").alias("secuencia"))
         .select("secuencia", F.lit(True).alias("is_first"))
     )
-    judged = coerce_types(raw.withColumn("line", F.struct(*raw.columns))).select(
+    checked = coerce_types(raw.withColumn("line", F.struct(*raw.columns))).select(
         "line.*", fault().alias("reason")
     )
     reason = F.when(F.col("is_first"), F.col("reason")).otherwise("duplicate")
     return (
-        judged.join(first_copies, "secuencia", "left")
+        checked.join(first_copies, "secuencia", "left")
         .select(*raw.columns, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 
 
-def _judge(raw: DataFrame) -> DataFrame:
+def _typed_with_fault(raw: DataFrame) -> DataFrame:
     typed = coerce_types(raw.withColumn("as_sent", F.struct(*PARSERS)))
-    judged = typed.withColumn("reason", fault())
-    return judged.withColumn("as_sent", F.when(F.col("reason").isNotNull(), F.col("as_sent")))
+    checked = typed.withColumn("reason", fault())
+    return checked.withColumn("as_sent", F.when(F.col("reason").isNotNull(), F.col("as_sent")))
 
 
 def _has_amounts() -> Column:

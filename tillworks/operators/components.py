@@ -2,7 +2,7 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014).
 It never adds to the number of links, and long chains shrink geometrically. Between the steps each
-task also contracts the links that it happens to hold, which thins out dense clusters early.
+task also reduces the links that it happens to hold to stars, which thins out dense clusters early.
 """
 
 from collections.abc import Iterator
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillworks.operators.joins import with_group_values
 from tillworks.runtime import checkpoint, staging
 
-# A task contracts this many Arrow batches at a time, which bounds its memory.
+# A task reduces this many Arrow batches at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 50
 
 
@@ -26,11 +26,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links have no direction and may repeat. A node that is linked only to itself gets no row.
     """
     one, other = links.columns
-    edges = _contract_within_tasks(links.where(F.col(one) != F.col(other)))
+    edges = _stars_within_tasks(links.where(F.col(one) != F.col(other)))
     with staging(links.sparkSession) as park:
-        edges = park(_contract_within_tasks(edges.distinct()))
+        edges = park(_stars_within_tasks(edges.distinct()))
         while not _is_star_forest(edges):
-            edges = park(_contract_within_tasks(_small_star(park(_large_star(edges)))))
+            edges = park(_stars_within_tasks(_small_star(park(_large_star(edges)))))
         nodes = F.explode(F.array("high", "low")).alias("node")
         return checkpoint(edges.select(nodes, F.col("low").alias("component")).distinct())
 
@@ -66,11 +66,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return below.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
-def _contract_within_tasks(links: DataFrame) -> DataFrame:
+def _stars_within_tasks(links: DataFrame) -> DataFrame:
     """Replace each chunk of links by stars, from `high` to `low`, that connect the same nodes."""
-    edges = links.toDF("high", "low")
+    # Sorting makes the chunks, and so the output, the same when a lost task is run again.
+    edges = links.toDF("high", "low").sortWithinPartitions("low", "high")
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def to_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in batched(batches, _BATCHES_AT_ONCE):
             nodes, ends = np.unique(pd.concat(chunk).to_numpy().ravel(), return_inverse=True)
             ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
@@ -82,4 +83,4 @@ def _contract_within_tasks(links: DataFrame) -> DataFrame:
             is_leaf = root != np.arange(len(nodes))
             yield pd.DataFrame({"high": nodes[is_leaf], "low": nodes[root[is_leaf]]})
 
-    return edges.mapInPandas(contract, edges.schema)
+    return edges.mapInPandas(to_stars, edges.schema)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import or_zero
 from tillworks.operators.components import connected_components
-from tillworks.operators.joins import with_group_values
+from tillworks.operators.joins import lookup, with_group_values
 from tillworks.operators.totals import product_totals, totals
 from tillworks.runtime import checkpoint, shuffle_partitions
 
@@ -26,7 +26,7 @@ def product_name_groups(raw: DataFrame) -> DataFrame:
         .withColumn("form", plain_form(F.col("producto")))
     )
     groups = connected_components(typo_links(names.select("form")))
-    members = names.join(groups, F.col("form") == F.col("node"), "left").select(
+    members = lookup(names, groups.toDF("form", "component"), "form", spread_by="producto").select(
         "producto", "line_count", F.coalesce("component", "form").alias("group")
     )
     described = with_group_values(
@@ -158,8 +158,9 @@ def _with_a_counterpart(deletions: DataFrame) -> DataFrame:
         group = Window.partitionBy(*keys)
         return F.min("form_id").over(group) < F.max("form_id").over(group)
 
+    is_a_text = F.min("position").over(Window.partitionBy("fingerprint")) == 0
     # Deleting any letter of a run gives the same text, so the first stands for all.
-    gives_a_text = (F.min("position").over(Window.partitionBy("fingerprint")) == 0) & ~F.col("repeats")
+    gives_a_text = is_a_text & ~F.col("repeats")
     return (
         deletions.withColumn("matched", shared("fingerprint"))
         .where("matched")

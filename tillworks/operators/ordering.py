@@ -4,10 +4,10 @@ A window function puts a whole partition, or the whole table, into one task. Her
 first cut into consecutive slices of similar size. Each slice is handled on its own, and what it
 needs from earlier slices comes from a summary with one row per slice and group.
 
-The ordering must be total within a group.
+The ordering must be total within a group, and summed amounts must not be null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from tillworks.runtime import checkpoint
 
 Ordering = Sequence[Column | str]
 
+_START, _END = Window.unboundedPreceding, Window.unboundedFollowing
+
 
 def with_running_sums(
     rows: DataFrame, order_by: Ordering, within: Sequence[str] = (), **amounts: Column
@@ -26,22 +28,16 @@ def with_running_sums(
     per_slice = sliced.groupBy("_slice", *within).agg(
         *[F.sum(amount).alias(name) for name, amount in amounts.items()]
     )
-    slices = _slices_of_group(within)
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    every = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = per_slice.select(
-        "_slice",
-        *within,
-        *[F.sum(name).over(earlier).alias(f"running_{name}") for name in amounts],
-        *[F.sum(name).over(every).alias(f"overall_{name}") for name in amounts],
-    )
-    so_far = _rows_of_slice(order_by, within).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        f"running_{name}": F.coalesce(f"running_{name}", F.lit(0)) + F.sum(amount).over(so_far)
-        for name, amount in amounts.items()
-    }
-    joined = join_matching_nulls(sliced, carried, ["_slice", *within])
-    return joined.withColumns(running).drop("_slice")
+    slices, in_slice = _slices_of_group(within), _rows_of_slice(order_by, within)
+    carried, sums = {}, {}
+    for name, amount in amounts.items():
+        running, overall = f"running_{name}", f"overall_{name}"
+        carried[running] = F.sum(name).over(slices.rowsBetween(_START, -1))
+        carried[overall] = F.sum(name).over(slices.rowsBetween(_START, _END))
+        so_far = F.sum(amount).over(in_slice.rowsBetween(_START, 0))
+        sums[running] = F.coalesce(running, F.lit(0)) + so_far
+        sums[overall] = F.coalesce(overall, F.sum(amount).over(in_slice.rowsBetween(_START, _END)))
+    return _with_carried(sliced, per_slice, within, carried).withColumns(sums).drop("_slice")
 
 
 def with_position(rows: DataFrame, order_by: Ordering, name: str) -> DataFrame:
@@ -53,13 +49,10 @@ def with_position(rows: DataFrame, order_by: Ordering, name: str) -> DataFrame:
 def with_previous(rows: DataFrame, order_by: Ordering, value: Column, name: str) -> DataFrame:
     """Add the previous row's `value`, which must rise along the ordering; null in the first row."""
     sliced = _slice(rows, order_by, ())
-    carried = (
-        sliced.groupBy("_slice")
-        .agg(F.max(value).alias(name))
-        .withColumn(name, F.lag(name).over(_slices_of_group(())))
-    )
+    per_slice = sliced.groupBy("_slice").agg(F.max(value).alias(name))
+    carried = {name: F.lag(name).over(_slices_of_group(()))}
     previous = F.coalesce(F.lag(value).over(_rows_of_slice(order_by, ())), name)
-    return sliced.join(carried, "_slice").withColumn(name, previous).drop("_slice")
+    return _with_carried(sliced, per_slice, (), carried).withColumn(name, previous).drop("_slice")
 
 
 def collapse_runs(
@@ -77,7 +70,7 @@ def collapse_runs(
     in_slice = _rows_of_slice(order_by, within)
     state = F.struct(*same)
     starts = (~state.eqNullSafe(F.lag(state).over(in_slice))).cast("int")
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
+    so_far = in_slice.rowsBetween(_START, 0)
     pieces = checkpoint(
         _slice(rows, order_by, within)
         .withColumn("_starts", starts)
@@ -89,7 +82,7 @@ def collapse_runs(
     # A slice's first piece continues the run before it if the previous slice ended in its state.
     slices = _slices_of_group(within)
     continues = F.col("_first").eqNullSafe(F.lag("_last").over(slices)).cast("int")
-    carried = (
+    per_slice = (
         pieces.groupBy("_slice", *within)
         .agg(
             F.min_by(state, "_piece").alias("_first"),
@@ -97,16 +90,31 @@ def collapse_runs(
             F.max("_piece").alias("_pieces"),
         )
         .withColumn("_runs", F.col("_pieces") - continues)
-        .withColumn("_offset", F.sum("_runs").over(slices) - F.col("_pieces"))
-        .select("_slice", *within, "_offset")
     )
+    carried = {"_offset": F.sum("_runs").over(slices) - F.col("_pieces")}
+    run_no = F.coalesce("_offset", F.lit(0)) + F.col("_piece")
     return (
-        join_matching_nulls(pieces, carried, ["_slice", *within])
-        .groupBy(*within, (F.col("_offset") + F.col("_piece")).alias("run_no"), *same)
+        _with_carried(pieces, per_slice, within, carried)
+        .groupBy(*within, run_no.alias("run_no"), *same)
         .agg(*[F.call_function(value[0], name).alias(name) for name, value in values.items()])
     )
 
 
+def _with_carried(
+    sliced: DataFrame, per_slice: DataFrame, within: Sequence[str], carried: Mapping[str, Column]
+) -> DataFrame:
+    """Add values computed over slice summaries; they are null for a group within one slice."""
+    # Only a slice's first and last group can reach into another, which bounds the broadcast to two
+    # rows per slice.
+    slice_count = F.count("*").over(_slices_of_group(within).rowsBetween(_START, _END))
+    spanning = (
+        per_slice.withColumns({**carried, "_spans": slice_count > 1})
+        .where("_spans")
+        .select("_slice", *within, *carried)
+    )
+    return join_matching_nulls(sliced, F.broadcast(spanning), ["_slice", *within], "left")
+
+
 def _slice(rows: DataFrame, order_by: Ordering, within: Sequence[str]) -> DataFrame:
     # Range bounds come from a sample. The checkpoint pins them, so that every reader and every
     # retried task sees the same slices.

@@ -44,8 +44,9 @@ def totals(sales: DataFrame, *keys: Column | str, **extra: Column) -> DataFrame:
     down to the scan.
     """
     sales = as_totals(sales)
-    measures = [F.expr(f"{how} as {name}") for name, how in _MEASURES.items() if name in sales.columns]
-    return sales.groupBy(*keys).agg(*measures, *[value.alias(name) for name, value in extra.items()])
+    measures = {name: F.expr(how) for name, how in _MEASURES.items() if name in sales.columns}
+    values = [value.alias(name) for name, value in (measures | extra).items()]
+    return sales.groupBy(*keys).agg(*values)
 
 
 def product_totals(

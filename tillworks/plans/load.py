@@ -14,7 +14,7 @@ from tillworks.analytics.views import REVENUE_COLUMNS
 from tillworks.operators import cleaning, modelling
 from tillworks.runtime import concurrently, staging
 from tillworks.sources import extracts
-from tillworks.sources.catalog import DEFAULT_DATABASE, publish_star, qualified
+from tillworks.sources.catalog import DEFAULT_DATABASE, publish_star, read_published
 from tillworks.sources.tables import FACT, PRODUCTS, SUPPLIERS, Tables
 from tillworks.sources.warehouse import Draft, Table, Warehouse
 
@@ -152,7 +152,7 @@ def control_totals(outputs: dict[str, tuple[DataFrame, str | None]]) -> DataFram
 def view_totals(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Rows and revenue of each published view, read through the catalog."""
     views = {
-        view: (spark.table(qualified(database, view)), revenue)
+        view: (read_published(spark, view, database), revenue)
         for view, revenue in REVENUE_COLUMNS.items()
     }
     return control_totals(views).toDF("view_name", "row_count", "revenue")
@@ -171,7 +171,7 @@ def output_totals(warehouse: Warehouse, database: str = DEFAULT_DATABASE) -> Dat
         extracts.SUPPLIERS_EXTRACT: None,
     }
     outputs = {table.name: (release.read(table), name) for table, name in revenue_columns.items()}
-    view = warehouse.spark.table(qualified(database, daily_view))
+    view = read_published(warehouse.spark, daily_view, database)
     outputs[daily_view] = (view, REVENUE_COLUMNS[daily_view])
     return control_totals(outputs).toDF("output_name", "row_count", "revenue")
 

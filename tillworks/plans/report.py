@@ -60,13 +60,11 @@ def run_report(spark: SparkSession, star: str, output: str) -> DataFrame:
     tables = Tables(spark, star)
     with staging(spark) as park, Warehouse(spark, output).publishing() as draft:
         by_hour = totals(tables.fact, "fecha", "hora", "dia_sem", "mes", "semana")
-        by_product_month = totals(tables.fact, "producto_id", "mes").drop("min_ticket", "max_ticket")
-        by_hour, by_product_month = concurrently(
-            spark, [partial(park, by_hour), partial(park, by_product_month)]
-        )
+        by_month = totals(tables.fact, "producto_id", "mes").drop("min_ticket", "max_ticket")
+        by_hour, by_month = concurrently(spark, [partial(park, by_hour), partial(park, by_month)])
         inputs = {
             "by_hour": by_hour,
-            "by_product_month": by_product_month,
+            "by_product_month": by_month,
             "fact": tables.fact,
             "products": tables.products,
             "suppliers": tables.suppliers,

@@ -198,7 +198,9 @@ wildcard as (
     from (select form, unnest(range(length(form) + 1)) as cut from spelling), range(2) as _(width)
     where not regexp_matches(substr(form, cut + 1, width), '[0-9]')
 ),
-link as (select distinct x.form as a, y.form as b from wildcard x join wildcard y using (head, tail)),
+link as (
+    select distinct x.form as a, y.form as b from wildcard x join wildcard y using (head, tail)
+),
 {components_sql("select form from spelling")}
 select producto, line_count,
     first_value(producto) over (partition by root order by line_count desc, producto) as group_name,

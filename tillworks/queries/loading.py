@@ -73,7 +73,8 @@ def etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 ETL_RESTART_SQL = f"""
 with {CATALOGUE},
 counted as (
-    select ['fact_ventas', 'ventas'] as names, count(*) as row_count, sum(total) as amount from clean
+    select ['fact_ventas', 'ventas'] as names, count(*) as row_count, sum(total) as amount
+    from clean
     union all
     select ['resumen_diario', 'v_ventas_diarias'], count(distinct fecha), sum(total) from clean
     union all

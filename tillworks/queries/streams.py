@@ -1,4 +1,8 @@
-"""The streaming jobs, run over a table's files until they have caught up."""
+"""The streaming jobs, run over a table's files until they have caught up.
+
+Jobs that accept any order work a large backlog off in steps. The raw feed's backlog is taken as one
+batch, because nothing says that its files lie in `secuencia` order.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,11 +23,14 @@ from tillworks.queries.sql_parts import (
 from tillworks.sources.tables import CSV_LINES, FACT, RAW_SALES, Tables
 from tillworks.streaming import alerts, ingest, load, summaries
 
+FILES_PER_BATCH = 2000
+
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest CSV lines as a stream, and return the log of what each file held."""
     tables, warehouse = Tables(spark, data_dir), new_warehouse(spark)
-    ingest.start_line_ingest(tables.stream(CSV_LINES), warehouse).awaitTermination()
+    lines = tables.stream(CSV_LINES, FILES_PER_BATCH)
+    ingest.start_line_ingest(lines, warehouse).awaitTermination()
     return warehouse.read(ingest.FILE_LOG)
 
 
@@ -67,7 +74,8 @@ group by all
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary, kept current from a stream of sales."""
     tables, warehouse = Tables(spark, data_dir), new_warehouse(spark)
-    summaries.start_daily_summary(tables.stream(FACT), warehouse).awaitTermination()
+    sales = tables.stream(FACT, FILES_PER_BATCH)
+    summaries.start_daily_summary(sales, warehouse).awaitTermination()
     return reported(warehouse.read(summaries.LIVE_DAYS))
 
 
@@ -77,7 +85,8 @@ STREAM_DAILY_SUMMARY_SQL = f"select {DAY_FIGURES} from fact_ventas group by all"
 def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic and revenue per clock hour, kept current from a stream of sales."""
     tables, warehouse = Tables(spark, data_dir), new_warehouse(spark)
-    summaries.start_hourly_traffic(tables.stream(FACT), warehouse).awaitTermination()
+    sales = tables.stream(FACT, FILES_PER_BATCH)
+    summaries.start_hourly_traffic(sales, warehouse).awaitTermination()
     return reported(warehouse.read(summaries.LIVE_HOURS))
 
 
@@ -91,8 +100,9 @@ from fact_ventas group by all
 def stream_supplier_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per supplier, kept current from a stream of sales."""
     tables, warehouse = Tables(spark, data_dir), new_warehouse(spark)
+    sales = tables.stream(FACT, FILES_PER_BATCH)
     summaries.start_supplier_revenue(
-        tables.stream(FACT), tables.products, tables.suppliers, warehouse
+        sales, tables.products, tables.suppliers, warehouse
     ).awaitTermination()
     return reported(warehouse.read(summaries.SUPPLIER_MONTHS))
 
@@ -108,7 +118,8 @@ from supplied group by all
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's five best-selling names, kept current from a stream of sales."""
     tables, warehouse = Tables(spark, data_dir), new_warehouse(spark)
-    summaries.start_top_products(tables.stream(FACT), tables.products, warehouse).awaitTermination()
+    sales = tables.stream(FACT, FILES_PER_BATCH)
+    summaries.start_top_products(sales, tables.products, warehouse).awaitTermination()
     return reported(warehouse.read(summaries.LEADERBOARD))
 
 
@@ -123,9 +134,8 @@ from sold where producto is not null group by fecha, producto qualify place <= 5
 def stream_rolling_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's trailing seven-day revenue, kept current from a stream of sales."""
     tables, warehouse = Tables(spark, data_dir), new_warehouse(spark)
-    summaries.start_rolling_category_revenue(
-        tables.stream(FACT), tables.products, warehouse
-    ).awaitTermination()
+    sales = tables.stream(FACT, FILES_PER_BATCH)
+    summaries.start_rolling_category_revenue(sales, tables.products, warehouse).awaitTermination()
     return reported(warehouse.read(summaries.CATEGORY_WINDOWS))
 
 
@@ -140,7 +150,8 @@ from sold, range(7) as days(ahead) group by all
 def stream_sales_gap_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that go more than 14 days without a sale, kept current from a stream of sales."""
     tables, warehouse = Tables(spark, data_dir), new_warehouse(spark)
-    alerts.start_gap_alerts(tables.stream(FACT), warehouse).awaitTermination()
+    sales = tables.stream(FACT, FILES_PER_BATCH)
+    alerts.start_gap_alerts(sales, warehouse).awaitTermination()
     return warehouse.read(alerts.GAP_ALERTS)
 
 

@@ -1,5 +1,7 @@
 """The star and its views under names in Spark's catalog, for ad hoc SQL and BI connections."""
 
+from pyspark.sql import DataFrame, SparkSession
+
 from tillworks.analytics.views import VIEWS
 from tillworks.runtime import new_location
 from tillworks.sources.tables import FACT, PRODUCTS, SCHEMAS, STAR, Tables
@@ -17,18 +19,23 @@ def publish_star(star: Tables, database: str = DEFAULT_DATABASE) -> None:
     home = _literal(new_location(spark, "database"))
     spark.sql(f"create database if not exists {schema} location {home}")
     for table in STAR:
-        name, location = qualified(database, table.name), _literal(star.location(table))
+        name, location = _name(database, table.name), _literal(star.location(table))
         spark.sql(
             f"create table if not exists {name} ({SCHEMAS[table].toDDL()}) "
             f"using parquet location {location}"
         )
         spark.sql(f"alter table {name} set location {location}")
-    names = {"fact": qualified(database, FACT.name), "products": qualified(database, PRODUCTS.name)}
+    names = {"fact": _name(database, FACT.name), "products": _name(database, PRODUCTS.name)}
     for view, query in VIEWS.items():
-        spark.sql(f"create or replace view {qualified(database, view)} as {query.format(**names)}")
+        spark.sql(f"create or replace view {_name(database, view)} as {query.format(**names)}")
+
+
+def read_published(spark: SparkSession, name: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """A published table or view, by its name."""
+    return spark.table(_name(database, name))
 
 
-def qualified(database: str, name: str) -> str:
+def _name(database: str, name: str) -> str:
     return f"{_identifier(database)}.{_identifier(name)}"
 
 

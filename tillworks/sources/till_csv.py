@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from tillworks import schemas
 from tillworks.operators.ordering import with_running_sums
 from tillworks.runtime import checkpoint
+from tillworks.sources.extracts import BYTE_ORDER_MARK
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _ID = r'(?:[+-]?\d++|"(?:[+-]?\d++)?")?'
 # A line may start with a byte order mark and end with a carriage return.
-_RECORD = rf"^﻿?{_ID}(?:,{_FIELD}){{6}},{_ID}\r?\z"
-_SKIPPED = rf"^﻿?(?:{','.join(schemas.TILL_RECORD.names)})?\r?\z"
-_AROUND_ID = '\N{BYTE ORDER MARK}"\r'
+_RECORD = rf"^{BYTE_ORDER_MARK}?{_ID}(?:,{_FIELD}){{6}},{_ID}\r?\z"
+_SKIPPED = rf"^{BYTE_ORDER_MARK}?(?:{','.join(schemas.TILL_RECORD.names)})?\r?\z"
+_AROUND_ID = f'{BYTE_ORDER_MARK}"\r'
 
 _TEXT_FILES = {"lineSep": "\n", "pathGlobFilter": "*.{csv,CSV,csv.gz}", "recursiveFileLookup": True}
 
@@ -117,4 +118,5 @@ def _fits_id(digits: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     inside = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unescaped).otherwise(field)

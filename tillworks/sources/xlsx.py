@@ -59,9 +59,10 @@ class Workbook:
         kind = element.get("t", "n")
         for child in element:
             if child.tag.endswith("}is"):
-                return Cell(_text(child), False)
+                return Cell(_text(child), is_number=False)
             if child.tag.endswith("}v") and child.text is not None:
-                return Cell(self._strings[int(child.text)] if kind == "s" else child.text, kind == "n")
+                text = self._strings[int(child.text)] if kind == "s" else child.text
+                return Cell(text, is_number=kind == "n")
         return None
 
     def _elements(self, part: str, name: str) -> Iterator[ElementTree.Element]:

@@ -12,7 +12,7 @@ from tillworks.sources import till_csv
 from tillworks.sources.tables import RAW_SALES
 from tillworks.sources.upserts import accumulate
 from tillworks.sources.warehouse import Draft, Table, Warehouse
-from tillworks.streaming.sink import publish_batches
+from tillworks.streaming.sink import BatchStep, publish_batches
 
 FILE_LOG = Table("registro_archivos", key=("archivo",))
 
@@ -29,18 +29,25 @@ def start_file_ingest(
     warehouse: Warehouse,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    next_step: BatchStep | None = None,
 ) -> StreamingQuery:
-    """Ingest the CSV files that are dropped into a folder, numbering lines in order of arrival."""
+    """Ingest the CSV files that are dropped into a folder, numbering lines in order of arrival.
+
+    `next_step`, such as `load_batch`, receives each batch's raw sales and is published with them.
+    """
 
     def ingest_files(draft: Draft, text: DataFrame) -> None:
         logged = draft.has(FILE_LOG) and draft.read(FILE_LOG).agg(F.sum("line_count")).first()[0]
-        _ingest_lines(draft, till_csv.number_lines(text, after_id=logged or 0))
+        raw = _ingest_lines(draft, till_csv.number_lines(text, after_id=logged or 0))
+        if next_step:
+            next_step(draft, raw)
 
     text = till_csv.stream_text(warehouse.spark, folder, files_per_batch)
     return publish_batches(text, warehouse, "file_ingest", ingest_files, interval)
 
 
-def _ingest_lines(draft: Draft, lines: DataFrame) -> None:
+def _ingest_lines(draft: Draft, lines: DataFrame) -> DataFrame:
+    """Append to the raw table, the quarantine and the log; returns the new raw sales."""
     parsed = till_csv.parse_lines(lines)
     status = F.col("status")
     per_file = parsed.groupBy("archivo").agg(
@@ -56,4 +63,5 @@ def _ingest_lines(draft: Draft, lines: DataFrame) -> None:
         partial(draft.append, MALFORMED_LINES, till_csv.malformed(parsed)),
         partial(accumulate, draft, FILE_LOG, per_file, min_venta_id="min", max_venta_id="max"),
     ]
-    concurrently(draft.spark, writes)
+    raw, *_ = concurrently(draft.spark, writes)
+    return raw

@@ -4,6 +4,7 @@ A repeat may come months after its first copy, so no watermark can retire a sale
 so far are therefore kept in a table rather than in executor memory.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from tillworks.plans.load import UNREADABLE_SALES
 from tillworks.runtime import concurrently, staging
 from tillworks.sources.tables import FACT, PRODUCTS
 from tillworks.sources.warehouse import Draft, Table, Warehouse
-from tillworks.streaming.sink import BatchStep, publish_batches
+from tillworks.streaming.sink import publish_batches
 
 # Neighbouring ids share a partition, so a batch of mostly recent ids reads few of the 1,024.
 _BY_ID_RANGE = "pmod(shiftright(venta_id, 26), 1024)"
@@ -29,48 +30,57 @@ def start_cleaning(
     raw: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Append clean sales to `ventas_limpias`. An invalid first copy blocks all later ones."""
-
-    def store(draft: Draft, clean: DataFrame) -> None:
-        draft.append(CLEAN_SALES, clean.select(*schemas.CLEAN_SALES.names))
-
-    return _start(raw, warehouse, "cleaning", store, interval)
+    return publish_batches(raw, warehouse, "cleaning", clean_batch, interval)
 
 
 def start_star_load(
     raw: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Append clean sales to the fact, giving new products the next ids as they appear."""
+    return publish_batches(raw, warehouse, "star_load", load_batch, interval)
+
+
+def clean_batch(draft: Draft, raw: DataFrame) -> None:
+    """One batch of `start_cleaning`."""
+
+    def store(clean: DataFrame) -> None:
+        draft.append(CLEAN_SALES, clean.select(*schemas.CLEAN_SALES.names))
 
-    def store(draft: Draft, clean: DataFrame) -> None:
+    _admit_new_sales(draft, raw, CLEAN_SALES, store)
+
+
+def load_batch(draft: Draft, raw: DataFrame) -> None:
+    """One batch of `start_star_load`."""
+
+    def store(clean: DataFrame) -> None:
         known = draft.read_or_empty(PRODUCTS, schemas.PRODUCTS)
         draft.append(PRODUCTS, new_products(clean, known))
         draft.compact(PRODUCTS)
         draft.append(FACT, sales_fact(clean, draft.read(PRODUCTS)))
 
-    return _start(raw, warehouse, "star_load", store, interval)
-
-
-def _start(
-    raw: DataFrame, warehouse: Warehouse, name: str, store_clean: BatchStep, interval: str | None
-) -> StreamingQuery:
-    seen_ids = Table(f"{name}_ids", partition=_BY_ID_RANGE, rebalance=False)
-
-    def admit(draft: Draft, batch: DataFrame) -> None:
-        screened = cleaning.screen_sales(batch)
-        if draft.has(seen_ids):
-            ids = batch.select("venta_id").distinct()
-            seen = draft.read(seen_ids, seen_ids.partitions_of(batch))
-            # Narrowing the history to the batch's ids first spares it a shuffle if those are few.
-            repeats = join_matching_nulls(seen, ids, ["venta_id"], "left_semi")
-            screened = join_matching_nulls(screened, repeats, ["venta_id"], "left_anti")
-        with staging(draft.spark) as park:
-            screened = park(screened)
-            writes = [
-                partial(store_clean, draft, cleaning.accepted(screened)),
-                partial(draft.append, seen_ids, screened.select("venta_id")),
-                partial(draft.append, UNREADABLE_SALES, cleaning.unreadable(screened)),
-            ]
-            concurrently(draft.spark, writes)
-        draft.compact(seen_ids)
-
-    return publish_batches(raw, warehouse, name, admit, interval)
+    _admit_new_sales(draft, raw, FACT, store)
+
+
+def _admit_new_sales(
+    draft: Draft, raw: DataFrame, target: Table, store: Callable[[DataFrame], None]
+) -> None:
+    """Hand to `store` the valid sales whose id has never been offered to the `target` table."""
+    seen_ids = Table(f"{target.name}_ids", partition=_BY_ID_RANGE, rebalance=False)
+    screened = cleaning.screen_sales(raw)
+    if draft.has(target):
+        if not draft.has(seen_ids):
+            draft.replace(seen_ids, draft.read(target).select("venta_id"))
+        seen = draft.read(seen_ids, seen_ids.partitions_of(raw))
+        # Narrowing the history to the batch's ids first spares it a shuffle if those are few.
+        ids = raw.select("venta_id").distinct()
+        repeats = join_matching_nulls(seen, ids, ["venta_id"], "left_semi")
+        screened = join_matching_nulls(screened, repeats, ["venta_id"], "left_anti")
+    with staging(draft.spark) as park:
+        screened = park(screened)
+        writes = [
+            partial(store, cleaning.accepted(screened)),
+            partial(draft.append, seen_ids, screened.select("venta_id")),
+            partial(draft.append, UNREADABLE_SALES, cleaning.unreadable(screened)),
+        ]
+        concurrently(draft.spark, writes)
+    draft.compact(seen_ids)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.sources.warehouse import Draft, Warehouse
 
-BatchStep = Callable[[Draft, DataFrame], None]
+BatchStep = Callable[[Draft, DataFrame], object]
 
 
 def publish_batches(
