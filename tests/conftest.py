@@ -10,22 +10,31 @@ from tillworks.sources.warehouse import Warehouse
 pytest.register_assert_rewrite("tests.comparison")
 
 
+# The tests run thousands of tiny jobs, for which bookkeeping and compilation outweigh the work.
+QUICK_START = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+        "-XX:+UseParallelGC -Xmn512m -XX:+UseTransparentHugePages"
+    ),
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.leafNodeDefaultParallelism": "2",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
+    """A local session that gives a failed task a second attempt."""
     session = build_session(
         "local[*,2]",
         {
-            "spark.driver.memory": "6g",
-            # Thousands of tiny jobs finish sooner without the optimising compiler.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
-            "spark.sql.artifact.isolation.enabled": "false",
+            **QUICK_START,
             "spark.sql.shuffle.partitions": "8",
             # A zone that skips midnight once a year, which no result may depend on.
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.ui.showConsoleProgress": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -1,5 +1,7 @@
 """Streams in several batches, with stops and replays, must end where their batch SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -27,7 +29,7 @@ from tillworks.plans.load import UNREADABLE_SALES
 from tillworks.queries import cleaning, ingestion, loading, streams
 from tillworks.queries.common import reported
 from tillworks.sources.tables import FACT, PRODUCTS, RAW_SALES, Tables
-from tillworks.sources.warehouse import Draft
+from tillworks.sources.warehouse import Warehouse
 from tillworks.streaming import alerts, ingest, load, summaries
 
 SET_ASIDE_SQL = f"from ({cleaning.REJECTED_SALES_SQL}) where reason in ('bad_time', 'bad_quantity')"
@@ -55,40 +57,60 @@ OUTCOMES = {
 }
 
 
-@pytest.mark.parametrize("job", STREAMS)
-def test_neither_batches_nor_stops_change_the_result(spark, tmp_path, warehouse, monkeypatch, job):
-    start, followed, *dimensions = STREAMS[job]
-    contents = awkward_tables(seed=1)
-    rows = contents.pop(followed)
-    tables = Tables(spark, write_tables(tmp_path, contents))
+class StoppingWarehouse(Warehouse):
+    """Suffers a made-up power cut right before or right after it publishes."""
 
-    def run():
-        start(tables.stream(followed), *map(tables.read, dimensions), warehouse).awaitTermination()
+    def __init__(self, warehouse: Warehouse, after_publishing: bool):
+        super().__init__(warehouse.spark, warehouse.location)
+        self.after_publishing = after_publishing
 
-    def run_into_a_stop(after_publishing):
-        publish = Draft.publish
+    @contextmanager
+    def publishing(self):
+        with super().publishing() as draft:
+            yield draft
+            if not self.after_publishing:
+                raise OSError("power cut")
+        raise OSError("power cut")
 
-        def stop(draft):
-            if after_publishing:
-                publish(draft)
-            raise OSError("made-up power cut")
 
-        with monkeypatch.context() as patch:
-            patch.setattr(Draft, "publish", stop)
-            with pytest.raises(StreamingQueryException, match="power cut"):
-                run()
+def run_in_three_batches_with_two_stops(spark, job, folder):
+    start, followed, *dimensions = STREAMS[job]
+    contents = awkward_tables(seed=1)
+    rows = contents.pop(followed)
+    tables = Tables(spark, write_tables(folder, contents))
+    warehouse = Warehouse(spark, str(folder / "warehouse"))
+
+    def run(target):
+        start(tables.stream(followed), *map(tables.read, dimensions), target).awaitTermination()
+
+    add_file(folder, followed, rows[:12])
+    run(warehouse)
+    add_file(folder, followed, rows[12 : len(rows) // 2])
+    for after_publishing in (False, True):
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            run(StoppingWarehouse(warehouse, after_publishing))
+    add_file(folder, followed, rows[len(rows) // 2 :])
+    run(warehouse)
+    return folder, warehouse
+
+
+@pytest.fixture(scope="module")
+def interrupted(spark, tmp_path_factory):
+    """Every job's input folder and warehouse; the jobs run side by side."""
+    folders = {job: tmp_path_factory.mktemp(job) for job in STREAMS}
+    with ThreadPoolExecutor(5) as pool:
+        return {
+            job: pool.submit(run_in_three_batches_with_two_stops, spark, job, folder)
+            for job, folder in folders.items()
+        }
 
-    add_file(tmp_path, followed, rows[:12])
-    run()
-    add_file(tmp_path, followed, rows[12 : len(rows) // 2])
-    run_into_a_stop(after_publishing=False)
-    run_into_a_stop(after_publishing=True)
-    add_file(tmp_path, followed, rows[len(rows) // 2 :])
-    run()
 
+@pytest.mark.parametrize("job", STREAMS)
+def test_neither_batches_nor_stops_change_the_result(interrupted, job):
+    folder, warehouse = interrupted[job].result()
     assert warehouse.current().number == 3
     for table, sql, *columns in OUTCOMES[job]:
-        assert_matches_sql(reported(warehouse.read(table), *columns), sql, tmp_path)
+        assert_matches_sql(reported(warehouse.read(table), *columns), sql, folder)
 
 
 def test_late_sales_split_and_withdraw_alerts(spark, tmp_path, warehouse):

@@ -23,7 +23,8 @@ def ticket_quantiles(fact: DataFrame, products: DataFrame, rank_error: float = 0
     """
     categories = products.select("producto_id", "categoria")
     sales = lookup(fact, categories, "producto_id", spread_by="venta_id", how="inner")
-    estimates = F.percentile_approx("total", list(QUANTILES.values()), math.ceil(1 / rank_error))
+    ticket = F.col("total").cast("double")
+    estimates = F.percentile_approx(ticket, list(QUANTILES.values()), math.ceil(1 / rank_error))
     return (
         sales.groupBy("categoria", month_start("fecha_hora").alias("month_start"))
         .agg(F.count("*").alias("transactions"), estimates.alias("estimates"))

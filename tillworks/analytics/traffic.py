@@ -40,7 +40,7 @@ def weekday_performance(sales: DataFrame) -> DataFrame:
             quotient("revenue", "transactions").alias("avg_ticket"),
             percent("revenue", all_weekdays).alias("revenue_share_pct"),
         )
-        .orderBy(weekday_position("dia_sem"))
+        .orderBy(weekday_position("dia_sem"), "dia_sem")
     )
 
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks import schemas
-from tillworks.operators.cleaning import dedupe_first
+from tillworks.operators.cleaning import accepted, dedupe_first, screen_sales
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordering import collapse_runs, with_position
+from tillworks.runtime import checkpoint
 
 
 def first_sales(clean: DataFrame) -> DataFrame:
@@ -45,6 +46,13 @@ def sales_fact(clean: DataFrame, products: DataFrame) -> DataFrame:
     return keyed.select(*schemas.FACT.names)
 
 
+def build_star(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The clean sales, product dimension and fact of a feed, which is cleaned only once."""
+    clean = accepted(checkpoint(screen_sales(raw).drop("recibido", "as_sent")))
+    products = checkpoint(product_dimension(clean))
+    return clean, products, sales_fact(clean, products)
+
+
 def described_sales(fact: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Every sale with the columns of its product and supplier, null where they are unknown."""
     catalogue = lookup(products, suppliers, "proveedor_id", spread_by="producto_id")

@@ -1,15 +1,14 @@
 """Data quality rules. A report counts the rows that break each rule and removes none."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.calendar import calendar_parts
 from tillworks.functions.money import or_zero, sum_if
-from tillworks.operators.modelling import first_sales
 from tillworks.runtime import checkpoint
 
 # First and last day of the trading period that a load is expected to cover.
@@ -19,21 +18,37 @@ TRADING_PERIOD = (date(2024, 1, 1), date(2024, 8, 31))
 def quality_report(
     clean: DataFrame, categories: DataFrame, period: tuple[date, date] = TRADING_PERIOD
 ) -> DataFrame:
-    """Check clean sales, and the products built from them, against their invariants."""
-    clean = checkpoint(clean.drop("recibido", "fecha_hora", "dia_sem", "semana"))
-    products = first_sales(clean)
+    """Check clean sales, and the products built from them, against their invariants.
+
+    The sales are read once, into tallies per product and category.
+    """
+    # Cleaning leaves its rows grouped and ordered this way, so the window costs no shuffle.
+    copy_no = F.row_number().over(Window.partitionBy("venta_id").orderBy("secuencia"))
     critical = ("venta_id", "cantidad", "precio_unit", "total")
-    sale_rules = {
+    rules = {
+        "unique_id": F.col("copy_no") == 1,
         "filled": _all([F.col(name).isNotNull() for name in critical]),
         "date_range": F.col("fecha").between(*period),
         "hour_range": F.col("hora").between(0, 23),
         "month_range": F.col("mes").between(1, 12),
         **_amount_rules(),
     }
+    groups = checkpoint(
+        clean.withColumn("copy_no", copy_no)
+        .groupBy("producto", "categoria")
+        .agg(
+            F.count("*").alias("sales"),
+            F.min("secuencia").alias("first_line"),
+            F.min_by("precio_unit", "secuencia").alias("first_price"),
+            *_counters(rules),
+        )
+    )
+    products = groups.groupBy("producto").agg(
+        F.min_by("first_price", "first_line").alias("precio_referencia")
+    )
     return _report(
-        check_unique("unique_id", clean, "venta_id"),
-        check_rows(clean, sale_rules),
-        check_known("known_category", clean, categories, "categoria"),
+        _counters_as_rows(groups, rules),
+        check_known("known_category", groups, categories, "categoria", weight="sales"),
         *_product_checks(products),
     )
 
@@ -55,15 +70,7 @@ def star_integrity_report(
 
 def check_rows(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Check named conditions in one pass. Where a condition is null, the row is not checked."""
-    tallies = [
-        F.struct(
-            F.lit(rule).alias("rule"),
-            F.count(holds).alias("rows_checked"),
-            F.count_if(~holds).alias("violations"),
-        )
-        for rule, holds in rules.items()
-    ]
-    return rows.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+    return _counters_as_rows(rows.agg(*_counters(rules)), rules)
 
 
 def check_unique(rule: str, rows: DataFrame, key: str) -> DataFrame:
@@ -71,13 +78,36 @@ def check_unique(rule: str, rows: DataFrame, key: str) -> DataFrame:
     return _tally(rule, rows.groupBy(key).count(), F.sum(F.col("count") - 1))
 
 
-def check_known(rule: str, rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """Every row whose key is null or missing from `known` is a violation."""
+def check_known(
+    rule: str, rows: DataFrame, known: DataFrame, key: str, weight: str | None = None
+) -> DataFrame:
+    """Every row whose key is null or missing from `known` is a violation.
+
+    In a summary, the column `weight` says how many rows each one stands for.
+    """
     listed = known.select(key, F.lit(True).alias("listed")).distinct()
-    per_key = rows.groupBy(key).count().join(listed, key, "left")
+    size = F.sum(weight) if weight else F.count("*")
+    per_key = rows.groupBy(key).agg(size.alias("count")).join(listed, key, "left")
     return _tally(rule, per_key, sum_if(F.col("listed").isNull(), "count"))
 
 
+def _counters(rules: Mapping[str, Column]) -> list[Column]:
+    checked = [F.count(holds).alias(f"{rule}_checked") for rule, holds in rules.items()]
+    return checked + [F.count_if(~holds).alias(f"{rule}_broken") for rule, holds in rules.items()]
+
+
+def _counters_as_rows(counters: DataFrame, rules: Iterable[str]) -> DataFrame:
+    tallies = [
+        F.struct(
+            F.lit(rule).alias("rule"),
+            F.sum(f"{rule}_checked").alias("rows_checked"),
+            F.sum(f"{rule}_broken").alias("violations"),
+        )
+        for rule in rules
+    ]
+    return _with_zeros(counters.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies")))
+
+
 def _amount_rules() -> dict[str, Column]:
     expected = F.nullif(F.col("precio_unit") * F.col("cantidad"), F.lit(0))
     return {
@@ -97,7 +127,11 @@ def _product_checks(products: DataFrame) -> list[DataFrame]:
 
 def _tally(rule: str, per_key: DataFrame, violations: Column) -> DataFrame:
     counted = per_key.agg(F.sum("count").alias("rows_checked"), violations.alias("violations"))
-    return counted.select(F.lit(rule).alias("rule"), or_zero("rows_checked"), or_zero("violations"))
+    return _with_zeros(counted.withColumn("rule", F.lit(rule)))
+
+
+def _with_zeros(report: DataFrame) -> DataFrame:
+    return report.select("rule", or_zero("rows_checked"), or_zero("violations"))
 
 
 def _all(conditions: list[Column]) -> Column:

@@ -6,7 +6,6 @@ from tillworks.operators import audits, modelling, quality
 from tillworks.operators.cleaning import clean_sales
 from tillworks.queries.common import reported
 from tillworks.queries.sql_parts import CATALOGUE, CLEAN, MONTH_START, VALID, typed_sql
-from tillworks.runtime import checkpoint
 from tillworks.sources.tables import Tables
 
 _EXPECTED = "precio_unit::decimal(36, 2) * cantidad"
@@ -76,9 +75,7 @@ STAR_INTEGRITY_REPORT_SQL = _rules_sql(
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of a load, from raw input to the tables built from it."""
     tables = Tables(spark, data_dir)
-    clean = checkpoint(clean_sales(tables.raw))
-    products = checkpoint(modelling.product_dimension(clean))
-    fact = modelling.sales_fact(clean, products)
+    clean, products, fact = modelling.build_star(tables.raw)
     return reported(audits.load_audit(tables.raw, clean, fact, products, tables.suppliers))
 
 

@@ -11,7 +11,7 @@ from tillworks.plans import load
 from tillworks.queries.cleaning import CLEAN_SALES_SQL
 from tillworks.queries.common import new_warehouse, reported
 from tillworks.queries.sql_parts import CATALOGUE, CLEAN, SOLD, ratio_sql
-from tillworks.runtime import checkpoint, staging
+from tillworks.runtime import staging
 from tillworks.sources.catalog import publish_star
 from tillworks.sources.extracts import SALES_EXTRACT
 from tillworks.sources.tables import PRODUCTS, Tables
@@ -104,8 +104,8 @@ SUPPLIER_DIMENSION_SQL = "select proveedor_id, nombre, ciudad, telefono from dim
 
 def sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-column fact of the clean sales, with product ids in place of names."""
-    clean = checkpoint(clean_sales(Tables(spark, data_dir).raw).drop("recibido", "fecha"))
-    return reported(modelling.sales_fact(clean, checkpoint(modelling.product_dimension(clean))))
+    *_, fact = modelling.build_star(Tables(spark, data_dir).raw)
+    return reported(fact)
 
 
 SALES_FACT_SQL = f"""

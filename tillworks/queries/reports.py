@@ -1,13 +1,13 @@
-"""Many results from one run: the full report, the dashboard feeds and the cube."""
+"""Many results from one run: the full report, the dashboard feeds, the cube and findings."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.analytics import cube
+from tillworks.analytics import cube, findings
 from tillworks.plans.dashboard import refresh_dashboard
 from tillworks.plans.report import run_report
 from tillworks.queries import categories, cross_sell, products, revenue, suppliers
 from tillworks.queries.common import new_warehouse, reported
-from tillworks.queries.sql_parts import MONTH_START, SUPPLIED
+from tillworks.queries.sql_parts import MONTH_START, SOLD, SUPPLIED, percent_sql, ratio_sql
 from tillworks.sources.tables import Tables
 
 
@@ -85,3 +85,27 @@ select grouping(month_start, categoria, ciudad) as rollup_level, month_start, ca
     count(distinct producto_id) as skus
 from dated group by cube (month_start, categoria, ciudad) having count(*) > 0
 """
+
+
+def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven figures of a management summary: totals, best sellers and the peak hours' share."""
+    star = Tables(spark, data_dir)
+    return reported(findings.key_findings(star.fact, star.products))
+
+
+_MEAN_TICKET = ratio_sql("sum(total)", "count(*)")
+_PEAK_SHARE = percent_sql("count(*) filter (hora in (7, 8, 9, 20, 21))", "count(*)")
+
+KEY_FINDINGS_SQL = f"with {SOLD} " + " union all ".join(
+    f"""(select '{finding}' as finding, {label}::text as label, ({value})::double as value
+    from {rows} group by all order by value desc, label limit 1)"""
+    for finding, label, value, rows in [
+        ("revenue", "null", "sum(total)", "fact_ventas"),
+        ("transactions", "null", "count(*)", "fact_ventas"),
+        ("avg_ticket", "null", _MEAN_TICKET, "fact_ventas"),
+        ("peak_hours_share_pct", "null", _PEAK_SHARE, "fact_ventas"),
+        ("top_category", "categoria", "sum(total)", "sold where categoria is not null"),
+        ("top_product", "producto", "sum(total)", "sold where producto is not null"),
+        ("highest_avg_ticket", "producto", _MEAN_TICKET, "sold where producto is not null"),
+    ]
+)

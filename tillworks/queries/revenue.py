@@ -173,7 +173,7 @@ with {_periods_sql("dia_sem")},
 week as (select dayname(date '2001-01-01' + at_day::int) as dia_sem, at_day from range(7) _(at_day))
 select dia_sem, transactions, revenue, {ratio_sql("amount", "transactions")} as avg_ticket,
     {percent_sql("amount", _ALL_REVENUE)} as revenue_share_pct
-from periods left join week using (dia_sem) order by at_day nulls first
+from periods left join week using (dia_sem) order by at_day nulls first, dia_sem
 """
 
 
