@@ -8,7 +8,7 @@ from tillworks.sources import tables
 @pytest.fixture
 def run(spark, capsys):
     def command(*arguments) -> str:
-        main([str(argument) for argument in arguments])
+        main(["--spark-log", "OFF", *map(str, arguments)])
         return capsys.readouterr().out
 
     yield command
@@ -25,7 +25,6 @@ def test_from_till_files_to_a_merged_star_that_answers_sql(run, tmp_path):
     run("ingest-csv", drops, raw)
     assert "07:00" in run("load", raw, star, "--suppliers", later, "--database", "shop")
     run("merge", later, star, "--supplier-changes", "--database", "shop")
-    run("compact", star)
     assert "7.00" in run("sql", star, "select sum(ingresos_total) from v_ventas_categoria")
     assert "Fuente" in run("query", "supplier_revenue", star)
     assert "resumen_diario\t" in run("locate", star)
@@ -34,6 +33,12 @@ def test_from_till_files_to_a_merged_star_that_answers_sql(run, tmp_path):
     assert "ventas_limpias\t" in run("locate", tmp_path / "live")
 
 
+def test_a_strict_load_explains_its_refusal(run, tmp_path):
+    source = write_tables(tmp_path, {tables.RAW_SALES: [raw_line(7, 1, cantidad="two")]})
+    with pytest.raises(SystemExit, match="Nothing was loaded: .* secuencia 7"):
+        run("load", source, tmp_path / "star", "--strict")
+
+
 def test_an_unknown_query_is_refused(run, tmp_path):
     with pytest.raises(SystemExit):
         run("query", "no_such_query", tmp_path)

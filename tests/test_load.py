@@ -151,7 +151,7 @@ def test_a_restart_ends_like_an_uninterrupted_run(
 
     with pytest.raises(PowerCut):
         load.run_load(spark, source, warehouse.location, run_id=run_id, on_stored=cut_power)
-    assert warehouse.current().tables == []
+    assert warehouse.current().table_names == []
     load.run_load(spark, source, warehouse.location, run_id=run_id)
     assert outputs(warehouse) == outputs(loaded[0])
     repeated_work = warehouse.current().unused_locations()
@@ -190,7 +190,7 @@ def test_report_and_dashboard_read_a_loaded_star_and_replace_old_results(spark,
         ("cross_sell_pairs", 0, None),
         ("revenue_milestones", 2, 12.1),
     ]
-    assert len(warehouse.current().tables) == 16 + 4
+    assert len(warehouse.current().table_names) == 16 + 4
     assert unordered(warehouse.read(Table("product_abc")), "abc_class") == [("A",), ("B",), ("C",)]
     weeks = warehouse.read(dashboard.TIME_FEED).where("panel = 'week'")
     assert unordered(weeks) == [("week", "1", None, 4, 12.1), ("week", "9", None, 1, 3.0)]

@@ -137,6 +137,14 @@ def test_a_stream_continues_a_stored_star_without_doubling_its_sales(spark, tmp_
     assert unordered(warehouse.read(FACT), "venta_id", "producto_id") == [(1, 9), (2, 5), (3, 10)]
 
 
+def test_a_stream_that_lost_its_checkpoint_refuses_to_start(spark, tmp_path, warehouse):
+    with warehouse.publishing() as draft:
+        draft.progress[summaries.LIVE_DAYS.name] = 0
+    sales = Tables(spark, write_tables(tmp_path, {})).stream(FACT)
+    with pytest.raises(RuntimeError, match="is gone"):
+        summaries.start_daily_summary(sales, warehouse)
+
+
 def test_a_running_stream_takes_new_files_one_by_one(spark, tmp_path, warehouse):
     for sale_id in (1, 2):
         add_file(tmp_path, FACT, [sale(sale_id, "2024-01-01", 1, sale_id)])

@@ -12,7 +12,7 @@ from tillworks.queries import all_queries
 from tillworks.session import build_session
 from tillworks.sources.catalog import DEFAULT_DATABASE, publish_star
 from tillworks.sources.tables import CSV_LINES, FACT, PRODUCTS, RAW_SALES, SUPPLIERS, Tables
-from tillworks.sources.warehouse import Warehouse
+from tillworks.sources.warehouse import Table, Warehouse
 from tillworks.streaming import alerts, summaries
 from tillworks.streaming.ingest import start_file_ingest, start_line_ingest
 from tillworks.streaming.load import load_batch, start_cleaning, start_star_load
@@ -55,7 +55,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillworks").setLevel(logging.INFO)
-    result = options.run(build_session(options.master), options)
+    spark = build_session(options.master)
+    spark.sparkContext.setLogLevel(options.spark_log)
+    try:
+        result = options.run(spark, options)
+    except load.UnreadableSalesError as refusal:
+        raise SystemExit(f"Nothing was loaded: {refusal}") from None
     if result is not None:
         result.show(options.rows, truncate=60)
 
@@ -149,22 +154,19 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
 def _locate(spark: SparkSession, options: Namespace) -> None:
     """Print the folders that hold each published table."""
     release = Warehouse(spark, options.warehouse).current()
-    current = [f"{table.name}\t{at}" for table in release.tables for at in release.locations(table)]
-    for line in release.unused_locations() if options.unused else current:
-        print(line)
-
-
-def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Gather the many small appends of a stream into large files."""
-    with Warehouse(spark, options.warehouse).publishing() as draft:
-        for table in draft.tables:
-            draft.compact(table)
+    if options.unused:
+        print(*release.unused_locations(), sep="\n")
+        return
+    for name in release.table_names:
+        for location in release.locations(Table(name)):
+            print(name, location, sep="\t")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillworks", description=__doc__)
     parser.add_argument("--master", help="Spark master URL, unless spark-submit gives one")
     parser.add_argument("--rows", type=int, default=50, help="result rows to print")
+    parser.add_argument("--spark-log", default="ERROR", help="level of Spark's own log")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *arguments: str) -> None:
@@ -188,5 +190,4 @@ def _parser() -> argparse.ArgumentParser:
     command("query", _query, "name", "source", "--save")
     command("sql", _sql, "star", "statement", "--database")
     command("locate", _locate, "warehouse", "--unused")
-    command("compact", _compact, "warehouse")
     return parser

@@ -1,5 +1,7 @@
 """The input tables of the jobs, read with their declared schemas."""
 
+from os.path import commonprefix
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import schemas
@@ -40,10 +42,11 @@ class Tables:
         """One path, possibly a glob, that covers all of the table's files."""
         if not self._release.has(table):
             return f"{self._root}/{table.name}.parquet"
-        folders = [path[len(self._root) + 1 :] for path in self._release.locations(table)]
-        if not folders:
-            return f"{self._root}/{table.name}/empty"
-        return f"{self._root}/{{{','.join(folders)}}}"
+        folders = self._release.locations(table) or [f"{self._root}/{table.name}/empty"]
+        if len(folders) == 1:
+            return folders[0]
+        parent = commonprefix(folders).rpartition("/")[0] + "/"
+        return parent + "{" + ",".join(folder.removeprefix(parent) for folder in folders) + "}"
 
     def read(self, table: Table) -> DataFrame:
         if self._release.has(table):

@@ -9,6 +9,7 @@ overwritten or deleted. One job at a time may write to a warehouse.
 import json
 import re
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,8 +21,12 @@ from pyspark.sql.types import StructType
 
 from tillworks.sources.files import Folder
 
+# Once a partition has had this many appends, they are gathered into one folder of larger files.
+APPENDS_TO_GATHER = 32
+
 _RELEASES = "_releases"
 _PART = "part"
+_GATHERED = ".gathered"
 
 
 @dataclass(frozen=True)
@@ -69,54 +74,55 @@ class Release:
         content = json.loads(root.read_text(newest)) if newest else {}
         self.number: int = content.get("number", 0)
         self.progress: dict[str, int] = content.get("progress", {})
-        self._tables: dict[str, dict] = content.get("tables", {})
+        self._schemas: dict[str, dict] = content.get("schemas", {})
+        self._folders: dict[str, list[str]] = content.get("folders", {})
 
     @property
-    def tables(self) -> list[Table]:
-        return [Table(name, partition=held["by"]) for name, held in sorted(self._tables.items())]
+    def table_names(self) -> list[str]:
+        return sorted(self._folders)
 
     def has(self, table: Table) -> bool:
-        return table.name in self._tables
+        return table.name in self._folders
+
+    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        folders = self._folders_of(table, partitions)
+        return self._load(table, StructType.fromJson(self._schemas[table.name]), folders)
+
+    def read_or_empty(self, table: Table, schema: StructType) -> DataFrame:
+        return self.read(table) if self.has(table) else self._load(table, schema, [])
 
     def locations(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold the table's files."""
+        return [self._root.child(folder) for folder in self._folders_of(table, partitions)]
+
+    def unused_locations(self) -> list[str]:
+        """What is left of earlier releases and stopped runs, for a retention policy to clear."""
+        in_use = [folder for folders in self._folders.values() for folder in folders]
+        used = {_release_file(self.number), *(name.split(f"/{_PART}=")[0] for name in in_use)}
+        present = self._root.glob("*/run-*") + self._root.glob(f"{_RELEASES}/*")
+        return [self._root.child(name) for name in present if name not in used]
+
+    def _folders_of(self, table: Table, partitions: Collection[str] | None) -> list[str]:
         if not self.has(table):
             raise LookupError(f"{self._root.uri} has no published table {table.name}")
         return [
-            self._root.child(folder)
-            for partition, folders in self._tables[table.name]["partitions"].items()
-            if partitions is None or partition in partitions
-            for folder in folders
+            folder
+            for folder in self._folders[table.name]
+            if partitions is None or _partition_in(folder) in partitions
         ]
 
-    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        locations = self.locations(table, partitions)
-        return self._load(table, StructType.fromJson(self._tables[table.name]["schema"]), locations)
-
-    def read_or_empty(
-        self, table: Table, schema: StructType, partitions: Collection[str] | None = None
-    ) -> DataFrame:
-        return self.read(table, partitions) if self.has(table) else self._load(table, schema, [])
-
-    def unused_locations(self) -> list[str]:
-        """Folders of earlier releases and stopped runs, for a retention policy to clear."""
-        used = {
-            "/".join(folder.split("/")[:2])
-            for table in self._tables.values()
-            for folders in table["partitions"].values()
-            for folder in folders
-        }
-        return [self._root.child(name) for name in self._root.glob("*/run-*") if name not in used]
-
-    def _load(self, table: Table, schema: StructType, locations: list[str]) -> DataFrame:
-        if locations:
-            return table.read(self.spark, schema, locations)
+    def _load(self, table: Table, schema: StructType, folders: list[str]) -> DataFrame:
+        if folders:
+            return table.read(self.spark, schema, [self._root.child(name) for name in folders])
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
         return self.spark.range(1).select(*nulls).limit(0)
 
 
 class Draft(Release):
-    """The next release while a job writes it. It reads its own writes."""
+    """The next release while a job writes it. It reads its own writes.
+
+    Different tables may be written from different threads.
+    """
 
     def __init__(
         self,
@@ -129,60 +135,64 @@ class Draft(Release):
             raise ValueError(f"A run id may hold only letters, digits, '_' and '-': {run_id!r}")
         super().__init__(spark, root)
         self._run_id, self._on_stored = run_id, on_stored
-        self._writes: dict[str, int] = {}
+        self._writes: Counter[str] = Counter()
 
     def replace(
         self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
     ) -> DataFrame:
         """Store `rows` in place of the given partitions, or of all. Returns them as stored."""
-        before = self._tables.get(table.name, {}).get("partitions", {})
-        dropped = before if partitions is None else partitions
-        after = {name: list(folders) for name, folders in before.items() if name not in dropped}
-        written = self._write(table, rows)
-        for partition, folder in written.items():
-            after.setdefault(partition, []).append(folder)
-        self._tables[table.name] = {
-            "schema": rows.schema.jsonValue(),
-            "by": table.partition,
-            "partitions": after,
-        }
-        if self._on_stored:
-            self._on_stored(table.name)
-        return self._load(table, rows.schema, [self._root.child(name) for name in written.values()])
+        outdated = self._folders_of(table, partitions) if self.has(table) else []
+        return self._store(table, rows, outdated)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table. Returns them as stored."""
-        return self.replace(table, rows, partitions=())
-
-    def compact(self, table: Table, max_folders: int = 32) -> None:
-        """Rewrite the partitions that appends have scattered over more than `max_folders`."""
-        partitions = self._tables[table.name]["partitions"]
-        scattered = [name for name, folders in partitions.items() if len(folders) > max_folders]
-        if scattered:
-            self.replace(table, self.read(table, scattered), scattered)
+        stored = self._store(table, rows, outdated=[])
+        # What has been gathered once stays as it is, so no row is rewritten twice.
+        loose = [folder for folder in self._folders[table.name] if _GATHERED not in folder]
+        appends = Counter(map(_partition_in, loose))
+        due = [folder for folder in loose if appends[_partition_in(folder)] >= APPENDS_TO_GATHER]
+        if due:
+            self._store(table, self._load(table, rows.schema, due), due, _GATHERED)
+        return stored
 
     def publish(self) -> None:
         """Become the current release; fails if another job has published in the meantime."""
         self.number += 1
-        content = {"number": self.number, "progress": self.progress, "tables": self._tables}
+        content = {
+            "number": self.number,
+            "progress": self.progress,
+            "schemas": self._schemas,
+            "folders": self._folders,
+        }
         pending = f"{_RELEASES}/{uuid.uuid4().hex}.pending"
         self._root.write_text(pending, json.dumps(content))
-        self._root.rename(pending, f"{_RELEASES}/{self.number:012d}.json")
+        self._root.rename(pending, _release_file(self.number))
+
+    def _store(
+        self, table: Table, rows: DataFrame, outdated: Collection[str], suffix: str = ""
+    ) -> DataFrame:
+        written, outdated = self._write(table, rows, suffix), set(outdated)
+        kept = [folder for folder in self._folders.get(table.name, []) if folder not in outdated]
+        self._folders[table.name] = kept + written
+        self._schemas[table.name] = rows.schema.jsonValue()
+        if self._on_stored:
+            self._on_stored(table.name)
+        return self._load(table, rows.schema, written)
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
+    def _write(self, table: Table, rows: DataFrame, suffix: str) -> list[str]:
         """Write to a new folder, unless an earlier attempt of this run finished the same write."""
-        write_no = self._writes[table.name] = self._writes.get(table.name, 0) + 1
-        stem = f"{table.name}/run-{self.number + 1}.{self._run_id or 'once'}.{write_no}"
-        finished = self._root.last(f"{stem}.*/_SUCCESS") if self._run_id else None
+        self._writes[table.name] += 1
+        stem = f"{table.name}/run-{self.number + 1}.{self._writes[table.name]}"
+        finished = None
+        if self._run_id:
+            stem += f"-{self._run_id}"
+            finished = self._root.last(f"{stem}.*/_SUCCESS")
         if finished:
             folder = finished.removesuffix("/_SUCCESS")
         else:
-            folder = f"{stem}.{uuid.uuid4().hex[:12]}"
+            folder = f"{stem}.{uuid.uuid4().hex[:12]}{suffix}"
             table.write(rows, self._root.child(folder))
-        if table.partition is None:
-            return {"all": folder}
-        parts = self._root.glob(f"{folder}/{_PART}=*")
-        return {unquote(part.rpartition("=")[2]): part for part in parts}
+        return self._root.glob(f"{folder}/{_PART}=*") if table.partition else [folder]
 
 
 class Warehouse:
@@ -190,11 +200,11 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self._root = Folder(spark, location)
-        self.location = self._root.uri
+        self.folder = Folder(spark, location)
+        self.location = self.folder.uri
 
     def current(self) -> Release:
-        return Release(self.spark, self._root)
+        return Release(self.spark, self.folder)
 
     def read(self, table: Table) -> DataFrame:
         return self.current().read(table)
@@ -208,6 +218,14 @@ class Warehouse:
         Repeating a `run_id` after a stop promises the same input, and finished writes are then
         reused. `on_stored` is told the name of each table once it is written.
         """
-        draft = Draft(self.spark, self._root, run_id, on_stored)
+        draft = Draft(self.spark, self.folder, run_id, on_stored)
         yield draft
         draft.publish()
+
+
+def _release_file(number: int) -> str:
+    return f"{_RELEASES}/{number:012d}.json"
+
+
+def _partition_in(folder: str) -> str:
+    return unquote(folder.partition(f"/{_PART}=")[2])

@@ -55,7 +55,6 @@ def load_batch(draft: Draft, raw: DataFrame) -> None:
     def store(clean: DataFrame) -> None:
         known = draft.read_or_empty(PRODUCTS, schemas.PRODUCTS)
         draft.append(PRODUCTS, new_products(clean, known))
-        draft.compact(PRODUCTS)
         draft.append(FACT, sales_fact(clean, draft.read(PRODUCTS)))
 
     _admit_new_sales(draft, raw, FACT, store)
@@ -83,4 +82,3 @@ def _admit_new_sales(
             partial(draft.append, UNREADABLE_SALES, cleaning.unreadable(screened)),
         ]
         concurrently(draft.spark, writes)
-    draft.compact(seen_ids)

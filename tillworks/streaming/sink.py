@@ -26,6 +26,12 @@ def publish_batches(
     With an `interval` such as '1 minute' it keeps running. Without one it works off what has
     arrived and ends.
     """
+    state = f"_streams/{name}"
+    if name in warehouse.current().progress and not warehouse.folder.exists(state):
+        raise RuntimeError(
+            f"{warehouse.folder.child(state)} is gone, so the stream cannot tell which input it "
+            "has stored. Restore it, or start again in a new warehouse."
+        )
 
     def publish(batch: DataFrame, batch_no: int) -> None:
         if batch_no <= warehouse.current().progress.get(name, -1):
@@ -40,7 +46,7 @@ def publish_batches(
     return (
         stream.writeStream.outputMode("update")
         .foreachBatch(publish)
-        .option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
+        .option("checkpointLocation", warehouse.folder.child(state))
         .trigger(**trigger)
         .start()
     )
