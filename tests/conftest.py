@@ -26,12 +26,13 @@ QUICK_START = {
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
-    """A local session that gives a failed task a second attempt."""
+    """A local session that retries failed tasks and stages, as a cluster does."""
     session = build_session(
         "local[*,2]",
         {
             **QUICK_START,
             "spark.sql.shuffle.partitions": "8",
+            "spark.stage.maxConsecutiveAttempts": "100",
             # A zone that skips midnight once a year, which no result may depend on.
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -1,6 +1,7 @@
 """The shapes of plan that the scale of the jobs depends on."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,8 +51,8 @@ def test_sales_are_aggregated_before_they_are_shuffled_or_joined(plan_of, name):
 
 
 @pytest.mark.usefixtures("cluster_like")
-def test_a_running_sum_over_a_whole_table_is_shared_by_several_tasks(spark, data_dir):
+def test_a_running_sum_over_a_whole_table_is_shared_evenly(spark, data_dir):
     fact = Tables(spark, str(data_dir / "sf0.001")).fact
     running = with_running_sums(fact, ["venta_id"], revenue=F.col("total"))
     tasks = running.select("running_revenue", F.spark_partition_id()).collect()
-    assert len({task for _, task in tasks}) >= 4
+    assert max(Counter(task for _, task in tasks).values()) < len(tasks) / 5

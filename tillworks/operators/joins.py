@@ -82,8 +82,7 @@ def with_group_values(
     Groups are aggregated in salted parts, the parts are combined, and each row meets its own part
     again. `rows` is read twice.
     """
-    salt = _salt(spread_by, F.lit(shuffle_partitions(rows.sparkSession)))
-    salted = rows.withColumn("_salt", salt)
+    salted = rows.withColumn("_salt", _salt(spread_by, F.lit(_salt_count(rows))))
     parts = salted.groupBy(*keys, "_salt").agg(
         *[F.call_function(function, of).alias(name) for name, (function, of) in values.items()]
     )
@@ -94,6 +93,10 @@ def with_group_values(
     return join_matching_nulls(salted, combined, [*keys, "_salt"]).drop("_salt")
 
 
+def _salt_count(rows: DataFrame) -> int:
+    return _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+
+
 def _salt(spread_by: str, ways: Column) -> Column:
     return F.pmod(F.xxhash64(spread_by), ways).cast("int")
 
@@ -103,14 +106,13 @@ def _salt_hot_keys(
 ) -> tuple[DataFrame, DataFrame]:
     # Hashes stand for the keys, which bounds the broadcast whatever their length. Each key gets
     # salts in proportion to its rows.
-    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     share = F.col("count") / F.sum("count").over(Window.partitionBy())
     hot = checkpoint(
         rows.groupBy(F.xxhash64(key).alias("_hot"))
         .count()
         .orderBy(F.desc("count"), "_hot")
         .limit(HOT_KEYS)
-        .select("_hot", F.ceil(share * salts).cast("int").alias("_ways"))
+        .select("_hot", F.ceil(share * _salt_count(rows)).cast("int").alias("_ways"))
     )
     ways = F.coalesce("_ways", F.lit(1))
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import join_matching_nulls
-from tillworks.runtime import checkpoint
+from tillworks.runtime import checkpoint, shuffle_partitions
 
 Ordering = Sequence[Column | str]
 
@@ -37,7 +37,8 @@ def with_running_sums(
         so_far = F.sum(amount).over(in_slice.rowsBetween(_START, 0))
         sums[running] = F.coalesce(running, F.lit(0)) + so_far
         sums[overall] = F.coalesce(overall, F.sum(amount).over(in_slice.rowsBetween(_START, _END)))
-    return _with_carried(sliced, per_slice, within, carried).withColumns(sums).drop("_slice")
+    joined = _with_carried(_task_per_slice(sliced), per_slice, within, carried)
+    return joined.withColumns(sums).drop("_slice")
 
 
 def with_position(rows: DataFrame, order_by: Ordering, name: str) -> DataFrame:
@@ -52,7 +53,8 @@ def with_previous(rows: DataFrame, order_by: Ordering, value: Column, name: str)
     per_slice = sliced.groupBy("_slice").agg(F.max(value).alias(name))
     carried = {name: F.lag(name).over(_slices_of_group(()))}
     previous = F.coalesce(F.lag(value).over(_rows_of_slice(order_by, ())), name)
-    return _with_carried(sliced, per_slice, (), carried).withColumn(name, previous).drop("_slice")
+    joined = _with_carried(_task_per_slice(sliced), per_slice, (), carried)
+    return joined.withColumn(name, previous).drop("_slice")
 
 
 def collapse_runs(
@@ -72,7 +74,7 @@ def collapse_runs(
     starts = (~state.eqNullSafe(F.lag(state).over(in_slice))).cast("int")
     so_far = in_slice.rowsBetween(_START, 0)
     pieces = checkpoint(
-        _slice(rows, order_by, within)
+        _task_per_slice(_slice(rows, order_by, within))
         .withColumn("_starts", starts)
         .withColumn("_piece", F.sum("_starts").over(so_far))
         .groupBy("_slice", *within, "_piece", *same)
@@ -122,6 +124,11 @@ def _slice(rows: DataFrame, order_by: Ordering, within: Sequence[str]) -> DataFr
     return checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
 
 
+def _task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Shuffle for a window over slices. Left to hashing, several would land in the same task."""
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), "_slice")
+
+
 def _rows_of_slice(order_by: Ordering, within: Sequence[str]) -> WindowSpec:
     return Window.partitionBy("_slice", *within).orderBy(*order_by)
 

@@ -98,15 +98,16 @@ def _sales_rows(content: bytes) -> Iterator[tuple]:
         day_zero = book.day_zero
         for sheet, part in book.sheets():
             rows = book.rows(part)
-            number, header = next(rows, (None, {}))
-            columns = {cell.text.strip().lower(): column for column, cell in header.items()}
-            if header and not columns.keys() >= set(_FIELDS):
-                yield sheet, number, "no_header", *blank
+            header = next(rows, None)
+            if header is None:
                 continue
-            for number, cells in rows:
-                time = cells.get(columns["fecha_hora"])
-                values = [cells.get(columns[name]) for name in _FIELDS]
-                texts = [cell and cell.text for cell in values]
-                yield sheet, number, "ok", day_zero if time and time.is_number else None, *texts
+            found = {text.strip().lower(): column for column, text in header.texts.items()}
+            if not found.keys() >= set(_FIELDS):
+                yield sheet, header.number, "no_header", *blank
+                continue
+            columns = [found[name] for name in _FIELDS]
+            for row in rows:
+                counted_from = day_zero if found["fecha_hora"] in row.numeric else None
+                yield sheet, row.number, "ok", counted_from, *map(row.texts.get, columns)
     except DAMAGE:
         yield None, None, "damaged", *blank

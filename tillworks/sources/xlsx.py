@@ -15,18 +15,22 @@ DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, Look
 _ESCAPE = re.compile("_x([0-9A-Fa-f]{4})_")
 
 
-class Cell(NamedTuple):
-    text: str
-    is_number: bool
+class Row(NamedTuple):
+    """A row's number, its cells' text by column number, and the columns that hold numbers."""
+
+    number: int
+    texts: dict[int, str]
+    numeric: set[int]
 
 
 class Workbook:
     def __init__(self, content: bytes):
         self._zip = zipfile.ZipFile(io.BytesIO(content))
         self._index = ElementTree.fromstring(self._zip.read("xl/workbook.xml"))
+        self._namespace = self._index.tag.removesuffix("workbook")
         shared = "xl/sharedStrings.xml"
         items = self._elements(shared, "si") if shared in self._zip.namelist() else ()
-        self._strings = [_text(item) for item in items]
+        self._strings = [self._text(item) for item in items]
 
     @property
     def day_zero(self) -> str:
@@ -43,45 +47,44 @@ class Workbook:
             attributes = {name.rpartition("}")[2]: value for name, value in sheet.items()}
             yield attributes["name"], posixpath.join("xl", targets[attributes["id"]]).lstrip("/")
 
-    def rows(self, part: str) -> Iterator[tuple[int, dict[int, Cell]]]:
-        """The number of each row that has a value, and its cells by column number."""
-        number = 0
-        for row in self._elements(part, "row"):
-            number, column, cells = int(row.get("r", number + 1)), 0, {}
-            for element in row.iterfind("{*}c"):
-                column = _column_number(element.get("r", "")) or column + 1
-                if cell := self._cell(element):
-                    cells[column] = cell
-            if cells:
-                yield number, cells
-
-    def _cell(self, element: ElementTree.Element) -> Cell | None:
-        kind = element.get("t", "n")
-        for child in element:
-            if child.tag.endswith("}is"):
-                return Cell(_text(child), is_number=False)
-            if child.tag.endswith("}v") and child.text is not None:
-                text = self._strings[int(child.text)] if kind == "s" else child.text
-                return Cell(text, is_number=kind == "n")
-        return None
+    def rows(self, part: str) -> Iterator[Row]:
+        """The rows of a sheet that have a value."""
+        number, stored, inline = 0, self._namespace + "v", self._namespace + "is"
+        for element in self._elements(part, "row"):
+            number, column = int(element.get("r", number + 1)), 0
+            row = Row(number, {}, set())
+            for cell in element:
+                column = _column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
+                kind, value = cell.get("t", "n"), cell.findtext(stored)
+                if value:
+                    row.texts[column] = self._strings[int(value)] if kind == "s" else value
+                    if kind == "n":
+                        row.numeric.add(column)
+                elif (item := cell.find(inline)) is not None:
+                    row.texts[column] = self._text(item)
+            if row.texts:
+                yield row
 
     def _elements(self, part: str, name: str) -> Iterator[ElementTree.Element]:
+        tag = self._namespace + name
         with self._zip.open(part) as stream:
             for _, element in ElementTree.iterparse(stream):
-                if element.tag.endswith("}" + name):
+                if element.tag == tag:
                     yield element
                     element.clear()
 
-
-def _text(item: ElementTree.Element) -> str:
-    pieces = item.findall("{*}t") + item.findall("{*}r/{*}t")
-    escaped = "".join(piece.text or "" for piece in pieces)
-    units = _ESCAPE.sub(lambda match: chr(int(match[1], 16)), escaped)
-    return units.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+    def _text(self, item: ElementTree.Element) -> str:
+        """A plain or formatted string; `_xHHHH_` stands for a UTF-16 unit that XML cannot hold."""
+        runs = item.findall(self._namespace + "r") or [item]
+        text = "".join([run.findtext(self._namespace + "t", "") for run in runs])
+        if "_x" not in text:
+            return text
+        units = _ESCAPE.sub(lambda match: chr(int(match[1], 16)), text)
+        return units.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
