@@ -24,7 +24,7 @@ from tests.samples import (
 )
 from tillworks import schemas
 from tillworks.cli import STREAMS
-from tillworks.plans.ingest import CLEAN_SALES, MALFORMED_LINES
+from tillworks.plans.ingest import MALFORMED_LINES
 from tillworks.plans.load import UNREADABLE_SALES
 from tillworks.queries import cleaning, ingestion, loading, streams
 from tillworks.queries.common import reported
@@ -44,7 +44,7 @@ OUTCOMES = {
         (MALFORMED_LINES, f"select linea_id {LINES_SQL} = 'malformed'", "linea_id"),
     ],
     "clean-sales": [
-        (CLEAN_SALES, streams.STREAM_CLEAN_SALES_SQL),
+        (load.CLEAN_SALES, streams.STREAM_CLEAN_SALES_SQL),
         (UNREADABLE_SALES, SET_ASIDE_SQL, "secuencia", "venta_id", "reason"),
     ],
     "star-load": [(PRODUCTS, loading.PRODUCT_DIMENSION_SQL), (FACT, loading.SALES_FACT_SQL)],

@@ -105,5 +105,5 @@ def test_the_gate_stores_no_row_of_a_refused_file(warehouse):
         ("empty", 0, 0, None, "loaded", 0),
         ("good", 3, 0, None, "loaded", 2),
     ]
-    stored = unordered(warehouse.read(ingest.CLEAN_SALES), "archivo", "venta_id", "total")
+    stored = unordered(warehouse.read(ingest.ADMITTED_SALES), "archivo", "venta_id", "total")
     assert stored == [("good", 1, 4.0), ("good", 5, 0.01)]

@@ -3,6 +3,7 @@
 Every step can be repeated with the same feed and then changes nothing.
 """
 
+import dataclasses
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,23 +16,34 @@ from tillworks.operators import merging
 from tillworks.operators.joins import in_key_range
 from tillworks.plans.load import CleanSales, store_clean_sales
 from tillworks.runtime import checkpoint, concurrently
-from tillworks.sources.tables import FACT, PRODUCTS, STAR, SUPPLIERS, Tables
+from tillworks.sources.tables import (
+    DAILY_SUMMARY,
+    FACT,
+    OFFERED_IDS,
+    PRODUCTS,
+    STAR,
+    STAR_COMPANIONS,
+    SUPPLIER_VERSIONS,
+    SUPPLIERS,
+    Tables,
+)
 from tillworks.sources.upserts import upsert
 from tillworks.sources.warehouse import Draft, Table, Warehouse
 
-DAILY_SUMMARY = Table("ventas_por_dia", key=("fecha",), partition="year(fecha)")
-# The change in force for each supplier, kept so that an older one arriving later cannot undo it.
-SUPPLIER_VERSIONS = Table("proveedores_vigentes")
-
 _SUMMARISED = ("venta_id", "fecha_hora", "cantidad", "total")
 
 
 def import_star(star: Tables, warehouse: Warehouse) -> None:
-    """Copy an existing star into a warehouse, with its daily summary, as the base for merges."""
-    contents = {table: star.read(table) for table in STAR}
-    contents[DAILY_SUMMARY] = daily_summary(star.fact)
+    """Copy an existing star into a warehouse, as the base for merges and streams."""
     with warehouse.publishing() as draft:
-        concurrently(star.spark, [partial(draft.replace, *item) for item in contents.items()])
+        draft.forget(*STAR_COMPANIONS)
+        copies = [partial(import_table, draft, table, star.read(table)) for table in STAR]
+        concurrently(star.spark, copies)
+
+
+def import_table(draft: Draft, table: Table, rows: DataFrame) -> None:
+    """Store a copy without a shuffle: stored sales already lie roughly in order of time."""
+    draft.replace(dataclasses.replace(table, rebalance=False), rows)
 
 
 def merge_feed(
@@ -58,7 +70,10 @@ def merge_products(draft: Draft, clean: DataFrame) -> DataFrame:
 
 
 def merge_suppliers(draft: Draft, changes: DataFrame) -> DataFrame:
-    """Apply supplier changes in any order, and return the records in force that came from one."""
+    """Apply supplier changes, and return the records in force that came from one.
+
+    The winning changes are kept, so that an older one arriving in a later run cannot undo them.
+    """
     applied = draft.read_or_empty(SUPPLIER_VERSIONS, changes.schema)
     winners = merging.winning_supplier_changes(applied.unionByName(changes))
     records = draft.replace(SUPPLIER_VERSIONS, winners).select(*schemas.SUPPLIERS.names)
@@ -74,6 +89,8 @@ def merge_sales(draft: Draft, clean: DataFrame, products: DataFrame) -> DataFram
     feed = checkpoint(merging.feed_fact(clean, products))
     months = FACT.partitions_of(_with_replaced(feed, draft.read(FACT)))
     upsert(draft, FACT, feed, partitions=months)
+    if draft.has(OFFERED_IDS):
+        draft.append(OFFERED_IDS, feed.select("venta_id"))
     return feed
 
 

@@ -18,7 +18,7 @@ from tillworks.sources.workbooks import read_workbooks
 MALFORMED_LINES = Table("lineas_malformadas")
 UNUSABLE_ROWS = Table("filas_inservibles")
 FILE_VERDICTS = Table("control_archivos")
-CLEAN_SALES = Table("ventas_limpias")
+ADMITTED_SALES = Table("ventas_admitidas")
 
 
 def ingest_csv(source: DataFrame | str, warehouse: Warehouse) -> DataFrame:
@@ -69,7 +69,7 @@ def load_through_gate(source: DataFrame | str, warehouse: Warehouse) -> DataFram
         sales = lookup(
             cleaning.accepted(screened), admitted, "archivo", spread_by="secuencia", how="inner"
         )
-        draft.replace(CLEAN_SALES, sales.select(*schemas.CLEAN_SALES.names, "archivo"))
+        draft.replace(ADMITTED_SALES, sales.select(*schemas.CLEAN_SALES.names, "archivo"))
     return verdicts
 
 

@@ -15,7 +15,7 @@ from tillworks.operators import cleaning, modelling
 from tillworks.runtime import concurrently, staging
 from tillworks.sources import extracts
 from tillworks.sources.catalog import DEFAULT_DATABASE, publish_star, read_published
-from tillworks.sources.tables import FACT, PRODUCTS, SUPPLIERS, Tables
+from tillworks.sources.tables import FACT, PRODUCTS, STAR_COMPANIONS, SUPPLIERS, Tables
 from tillworks.sources.warehouse import Draft, Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -101,6 +101,7 @@ def store_clean_sales(draft: Draft, raw: DataFrame, strict: bool = False) -> Cle
 
 def store_star(draft: Draft, clean: CleanSales, supplier_master: DataFrame) -> dict[str, int]:
     """Replace both dimensions and the fact. Returns the rows stored in each."""
+    draft.forget(*STAR_COMPANIONS)
     products = draft.replace(PRODUCTS, modelling.product_dimension(clean.rows))
 
     def store_fact() -> int:

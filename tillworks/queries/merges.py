@@ -9,7 +9,7 @@ from tillworks.operators.merging import with_merge_action
 from tillworks.plans import incremental
 from tillworks.queries.common import new_warehouse, reported
 from tillworks.queries.sql_parts import CATALOGUE, CLEAN, DAY_FIGURES
-from tillworks.sources.tables import FACT, PRODUCTS, SUPPLIERS, Tables
+from tillworks.sources.tables import DAILY_SUMMARY, FACT, PRODUCTS, SUPPLIERS, Tables
 from tillworks.sources.warehouse import Table, Warehouse
 
 _FEED = f"{CLEAN}, feed as (select * from clean where venta_id is not null)"
@@ -83,11 +83,11 @@ qualify row_number() over (partition by proveedor_id order by modificado desc, c
 def daily_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily summary after refreshing only the days that the feed touches."""
     tables = Tables(spark, data_dir)
-    warehouse = _warehouse_with(incremental.DAILY_SUMMARY, daily_summary(tables.fact))
+    warehouse = _warehouse_with(DAILY_SUMMARY, daily_summary(tables.fact))
     with warehouse.publishing() as draft:
         touched = incremental.refresh_daily_summary(draft, tables.fact, clean_sales(tables.raw))
     return reported(
-        warehouse.read(incremental.DAILY_SUMMARY)
+        warehouse.read(DAILY_SUMMARY)
         .join(touched.withColumn("refreshed", F.lit(True)), "fecha", "left")
         .fillna({"refreshed": False})
     )
@@ -111,5 +111,5 @@ from (select {DAY_FIGURES} from merged group by all)
 def _warehouse_with(table: Table, rows: DataFrame) -> Warehouse:
     warehouse = new_warehouse(rows.sparkSession)
     with warehouse.publishing() as draft:
-        draft.replace(table, rows)
+        incremental.import_table(draft, table, rows)
     return warehouse

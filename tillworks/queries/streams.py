@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import schemas
 from tillworks.operators.totals import product_totals
-from tillworks.plans.ingest import CLEAN_SALES
 from tillworks.queries.cleaning import CLEAN_SALES_SQL
 from tillworks.queries.common import new_warehouse, reported
 from tillworks.queries.ingestion import PARSED_LINES
@@ -48,7 +47,7 @@ def stream_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw feed as a stream, and return the stored clean sales."""
     tables, warehouse = Tables(spark, data_dir), new_warehouse(spark)
     load.start_cleaning(tables.stream(RAW_SALES), warehouse).awaitTermination()
-    return reported(warehouse.read(CLEAN_SALES))
+    return reported(warehouse.read(load.CLEAN_SALES))
 
 
 STREAM_CLEAN_SALES_SQL = CLEAN_SALES_SQL

@@ -1,4 +1,4 @@
-"""The input tables of the jobs, read with their declared schemas."""
+"""The tables that jobs share, and reading them with their declared schemas."""
 
 from os.path import commonprefix
 
@@ -8,6 +8,8 @@ from tillworks import schemas
 from tillworks.sources.warehouse import Table, Warehouse
 
 BY_SALE_MONTH = "trunc(cast(fecha_hora as date), 'month')"
+# Neighbouring ids share a partition, so a batch of mostly recent ids touches few of the 1,024.
+BY_ID_RANGE = "pmod(shiftright(venta_id, 26), 1024)"
 
 RAW_SALES = Table("ventas_raw")
 CSV_LINES = Table("ventas_csv")
@@ -19,6 +21,13 @@ CATEGORIES = Table("categorias")
 
 STAR = (FACT, PRODUCTS, SUPPLIERS)
 
+# Tables that merges and streams keep next to a star, and start afresh when they are absent: its
+# daily summary, every sale id offered to it, and the supplier changes in force.
+DAILY_SUMMARY = Table("ventas_por_dia", key=("fecha",), partition="year(fecha)")
+OFFERED_IDS = Table("fact_ventas_ids", partition=BY_ID_RANGE, rebalance=False)
+SUPPLIER_VERSIONS = Table("proveedores_vigentes")
+STAR_COMPANIONS = (DAILY_SUMMARY, OFFERED_IDS, SUPPLIER_VERSIONS)
+
 SCHEMAS = {
     RAW_SALES: schemas.RAW_SALES,
     CSV_LINES: schemas.CSV_LINES,
@@ -36,13 +45,13 @@ class Tables:
     def __init__(self, spark: SparkSession, location: str):
         warehouse = Warehouse(spark, location)
         self.spark = spark
-        self._root, self._release = warehouse.location, warehouse.current()
+        self._folder, self._release = warehouse.folder, warehouse.current()
 
     def location(self, table: Table) -> str:
         """One path, possibly a glob, that covers all of the table's files."""
         if not self._release.has(table):
-            return f"{self._root}/{table.name}.parquet"
-        folders = self._release.locations(table) or [f"{self._root}/{table.name}/empty"]
+            return self._folder.child(f"{table.name}.parquet")
+        folders = self._release.locations(table) or [self._folder.child(f"{table.name}/empty")]
         if len(folders) == 1:
             return folders[0]
         parent = commonprefix(folders).rpartition("/")[0] + "/"
@@ -55,11 +64,13 @@ class Tables:
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """`<name>.parquet` as a stream: the files that it has, then those that are added to it."""
+        if not self._folder.exists(f"{table.name}.parquet"):
+            raise LookupError(f"{self._folder.uri} has no {table.name}.parquet to follow")
         reader = self.spark.readStream.schema(SCHEMAS[table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # As a glob the path may be a single file as well as a folder.
-        return reader.parquet(f"{self._root}/{{{table.name}.parquet}}")
+        return reader.parquet(self._folder.child(f"{{{table.name}.parquet}}"))
 
     @property
     def raw(self) -> DataFrame:

@@ -66,7 +66,7 @@ class Table:
 
 
 class Release:
-    """The tables of a warehouse at one moment, and the last batch of each stream that they hold."""
+    """The tables of a warehouse at one moment, and the `progress` of the streams in them."""
 
     def __init__(self, spark: SparkSession, root: Folder):
         self.spark, self._root = spark, root
@@ -86,7 +86,7 @@ class Release:
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         folders = self._folders_of(table, partitions)
-        return self._load(table, StructType.fromJson(self._schemas[table.name]), folders)
+        return self._load(table, self._schema_of(table), folders)
 
     def read_or_empty(self, table: Table, schema: StructType) -> DataFrame:
         return self.read(table) if self.has(table) else self._load(table, schema, [])
@@ -102,6 +102,9 @@ class Release:
         present = self._root.glob("*/run-*") + self._root.glob(f"{_RELEASES}/*")
         return [self._root.child(name) for name in present if name not in used]
 
+    def _schema_of(self, table: Table) -> StructType:
+        return StructType.fromJson(self._schemas[table.name])
+
     def _folders_of(self, table: Table, partitions: Collection[str] | None) -> list[str]:
         if not self.has(table):
             raise LookupError(f"{self._root.uri} has no published table {table.name}")
@@ -155,6 +158,12 @@ class Draft(Release):
             self._store(table, self._load(table, rows.schema, due), due, _GATHERED)
         return stored
 
+    def forget(self, *tables: Table) -> None:
+        """Leave tables out of this release, if it has them."""
+        for table in tables:
+            self._folders.pop(table.name, None)
+            self._schemas.pop(table.name, None)
+
     def publish(self) -> None:
         """Become the current release; fails if another job has published in the meantime."""
         self.number += 1
@@ -171,8 +180,10 @@ class Draft(Release):
     def _store(
         self, table: Table, rows: DataFrame, outdated: Collection[str], suffix: str = ""
     ) -> DataFrame:
-        written, outdated = self._write(table, rows, suffix), set(outdated)
-        kept = [folder for folder in self._folders.get(table.name, []) if folder not in outdated]
+        kept = sorted(set(self._folders.get(table.name, [])) - set(outdated))
+        if kept and rows.schema.simpleString() != self._schema_of(table).simpleString():
+            raise ValueError(f"{table.name} holds other columns than {rows.schema.simpleString()}")
+        written = self._write(table, rows, suffix)
         self._folders[table.name] = kept + written
         self._schemas[table.name] = rows.schema.jsonValue()
         if self._on_stored:

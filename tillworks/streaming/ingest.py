@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillworks import schemas
 from tillworks.plans.ingest import MALFORMED_LINES
 from tillworks.runtime import concurrently
 from tillworks.sources import till_csv
@@ -16,6 +17,8 @@ from tillworks.streaming.sink import BatchStep, publish_batches
 
 FILE_LOG = Table("registro_archivos", key=("archivo",))
 
+_LAST_LINE = "file_ingest_last_line"
+
 
 def start_line_ingest(
     lines: DataFrame, warehouse: Warehouse, interval: str | None = None
@@ -37,8 +40,9 @@ def start_file_ingest(
     """
 
     def ingest_files(draft: Draft, text: DataFrame) -> None:
-        logged = draft.has(FILE_LOG) and draft.read(FILE_LOG).agg(F.sum("line_count")).first()[0]
-        raw = _ingest_lines(draft, till_csv.number_lines(text, after_id=logged or 0))
+        lines = till_csv.number_lines(text, after_id=_last_position(draft))
+        raw = _ingest_lines(draft, lines)
+        draft.progress[_LAST_LINE] = _highest(lines, "linea_id") or _last_position(draft)
         if next_step:
             next_step(draft, raw)
 
@@ -46,6 +50,18 @@ def start_file_ingest(
     return publish_batches(text, warehouse, "file_ingest", ingest_files, interval)
 
 
+def _last_position(draft: Draft) -> int:
+    """The position after which new lines are numbered, whichever job stored the earlier ones."""
+    streamed = draft.progress.get(_LAST_LINE, 0)
+    stored = draft.read_or_empty(RAW_SALES, schemas.RAW_SALES)
+    # File statistics answer this filter, so the stream's own rows are not read again.
+    return _highest(stored.where(F.col("secuencia") > streamed), "secuencia") or streamed
+
+
+def _highest(rows: DataFrame, column: str) -> int | None:
+    return rows.agg(F.max(column)).first()[0]
+
+
 def _ingest_lines(draft: Draft, lines: DataFrame) -> DataFrame:
     """Append to the raw table, the quarantine and the log; returns the new raw sales."""
     parsed = till_csv.parse_lines(lines)

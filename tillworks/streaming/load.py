@@ -15,15 +15,14 @@ from tillworks.operators import cleaning
 from tillworks.operators.joins import join_matching_nulls
 from tillworks.operators.merging import new_products
 from tillworks.operators.modelling import sales_fact
-from tillworks.plans.ingest import CLEAN_SALES
 from tillworks.plans.load import UNREADABLE_SALES
 from tillworks.runtime import concurrently, staging
-from tillworks.sources.tables import FACT, PRODUCTS
+from tillworks.sources.tables import BY_ID_RANGE, DAILY_SUMMARY, FACT, OFFERED_IDS, PRODUCTS
 from tillworks.sources.warehouse import Draft, Table, Warehouse
 from tillworks.streaming.sink import publish_batches
 
-# Neighbouring ids share a partition, so a batch of mostly recent ids reads few of the 1,024.
-_BY_ID_RANGE = "pmod(shiftright(venta_id, 26), 1024)"
+CLEAN_SALES = Table("ventas_limpias")
+CLEANED_IDS = Table("ventas_limpias_ids", partition=BY_ID_RANGE, rebalance=False)
 
 
 def start_cleaning(
@@ -46,25 +45,25 @@ def clean_batch(draft: Draft, raw: DataFrame) -> None:
     def store(clean: DataFrame) -> None:
         draft.append(CLEAN_SALES, clean.select(*schemas.CLEAN_SALES.names))
 
-    _admit_new_sales(draft, raw, CLEAN_SALES, store)
+    _admit_new_sales(draft, raw, CLEAN_SALES, CLEANED_IDS, store)
 
 
 def load_batch(draft: Draft, raw: DataFrame) -> None:
-    """One batch of `start_star_load`."""
+    """One batch of `start_star_load`. It outdates the daily summary that merges keep."""
 
     def store(clean: DataFrame) -> None:
         known = draft.read_or_empty(PRODUCTS, schemas.PRODUCTS)
         draft.append(PRODUCTS, new_products(clean, known))
         draft.append(FACT, sales_fact(clean, draft.read(PRODUCTS)))
 
-    _admit_new_sales(draft, raw, FACT, store)
+    draft.forget(DAILY_SUMMARY)
+    _admit_new_sales(draft, raw, FACT, OFFERED_IDS, store)
 
 
 def _admit_new_sales(
-    draft: Draft, raw: DataFrame, target: Table, store: Callable[[DataFrame], None]
+    draft: Draft, raw: DataFrame, target: Table, seen_ids: Table, store: Callable[[DataFrame], None]
 ) -> None:
     """Hand to `store` the valid sales whose id has never been offered to the `target` table."""
-    seen_ids = Table(f"{target.name}_ids", partition=_BY_ID_RANGE, rebalance=False)
     screened = cleaning.screen_sales(raw)
     if draft.has(target):
         if not draft.has(seen_ids):
