@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 
 from tests.samples import frame, listed, money
-from tillworks.functions.money import growth_pct, percent, quotient
+from tillworks.functions.money import growth_pct, percent, quotient, sum_money
 
 PAIRS = "a decimal(28,2), b decimal(28,2)"
 
@@ -32,6 +32,19 @@ def test_quotients_are_rounded_once_from_the_exact_value(places):
         assert share == half_away_from_zero(Fraction(100 * a, b), places)
 
 
+def test_sums_are_exact_far_beyond_64_bits_of_cents():
+    largest, chance = Decimal("9999999999999999.99"), random.Random(3)
+    groups = {
+        "huge": [largest] * 500,
+        "refunds": [-largest] * 500 + [Decimal("-0.01")],
+        "mixed": [Decimal(chance.randint(-(10**9), 10**9)).scaleb(-2) for _ in range(500)],
+    }
+    rows = [(name, amount) for name, amounts in groups.items() for amount in [*amounts, None]]
+    amounts = frame([*rows, ("nothing", None)], "name string, amount decimal(18,2)")
+    sums = dict(amounts.groupBy("name").agg(sum_money("amount")).collect())
+    assert sums == {"nothing": None, **{name: sum(values) for name, values in groups.items()}}
+
+
 def test_a_zero_or_missing_divisor_gives_null():
     amounts = frame([(money(1), money(0)), (money(1), None)], PAIRS)
     assert listed(amounts.select(quotient("a", "b"), growth_pct("a", "b"))) == [(None, None)] * 2

@@ -6,6 +6,8 @@ from pyspark.sql.types import DecimalType
 
 from tillworks.schemas import MONEY_SUM
 
+_LOW_BITS = 20
+
 
 def quotient(dividend: Column | str, divisor: Column | str, places: int = 2) -> Column:
     """`dividend / divisor`, rounded half away from zero; null if the divisor is zero."""
@@ -22,6 +24,18 @@ def growth_pct(current: Column | str, base: Column | str) -> Column:
     return percent(_amount(current) - _amount(base), base, places=1)
 
 
+def sum_money(name: str) -> Column:
+    """The exact sum of a `MONEY` column.
+
+    A decimal sum goes through arbitrary-precision objects for every row. Adding the high and the
+    low bits of the cents as two integers is much cheaper, and has room for trillions of sales.
+    """
+    cents = f"cast(`{name}` * 100 as bigint)"
+    high = f"cast(sum(shiftright({cents}, {_LOW_BITS})) as decimal(19,0))"
+    low = f"sum({cents} & {2**_LOW_BITS - 1})"
+    return F.expr(f"({high} * {2**_LOW_BITS} + {low}) * 0.01").cast(MONEY_SUM)
+
+
 def or_zero(name: str) -> Column:
     """A measure with 0 in place of null, under its own name."""
     return F.coalesce(name, F.lit(0)).alias(name)

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.calendar import date_of
-from tillworks.schemas import MONEY_SUM
+from tillworks.functions.money import sum_money
+from tillworks.schemas import MONEY, MONEY_SUM
 
 # How each measure combines over a group.
 _MEASURES = {
@@ -45,6 +46,8 @@ def totals(sales: DataFrame, *keys: Column | str, **extra: Column) -> DataFrame:
     """
     sales = as_totals(sales)
     measures = {name: F.expr(how) for name, how in _MEASURES.items() if name in sales.columns}
+    if ("revenue", MONEY.simpleString()) in sales.dtypes:
+        measures["revenue"] = sum_money("revenue")
     values = [value.alias(name) for name, value in (measures | extra).items()]
     return sales.groupBy(*keys).agg(*values)
 
