@@ -35,6 +35,8 @@ def test_lines_are_records_skipped_or_malformed():
     }
     parsed = till_csv.parse_lines(lines_of(statuses))
     assert listed(parsed.where("status <> archivo"), "texto", "status") == []
+    for select, status in [(till_csv.records, "ok"), (till_csv.malformed, "malformed")]:
+        assert listed(select(lines_of(statuses)), "archivo") == [(status,)] * len(statuses[status])
     others = parsed.where("status <> 'ok'")
     assert set(listed(others, *schemas.TILL_RECORD.names)) == {(None,) * 8}
 

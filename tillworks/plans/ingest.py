@@ -26,13 +26,13 @@ def ingest_csv(source: DataFrame | str, warehouse: Warehouse) -> DataFrame:
 
     Malformed lines go to a quarantine table. Returns both kinds as stored, with their `status`.
     """
-    parsed = till_csv.parse_lines(_lines(source, warehouse))
+    lines = _lines(source, warehouse)
     with warehouse.publishing() as draft:
         records, malformed = concurrently(
             warehouse.spark,
             [
-                partial(draft.replace, RAW_SALES, till_csv.records(parsed)),
-                partial(draft.replace, MALFORMED_LINES, till_csv.malformed(parsed)),
+                partial(draft.replace, RAW_SALES, till_csv.records(lines)),
+                partial(draft.replace, MALFORMED_LINES, till_csv.malformed(lines)),
             ],
         )
     return (
@@ -61,7 +61,7 @@ def load_through_gate(source: DataFrame | str, warehouse: Warehouse) -> DataFram
     drops its row, and malformed lines don't count.
     """
     lines = _lines(source, warehouse)
-    records = till_csv.records(till_csv.parse_lines(lines))
+    records = till_csv.records(lines)
     with staging(warehouse.spark) as park, warehouse.publishing() as draft:
         screened = park(cleaning.screen_sales(records, keys=("archivo", "venta_id")))
         verdicts = draft.replace(FILE_VERDICTS, _file_verdicts(lines, screened))

@@ -17,7 +17,7 @@ def read_sales(spark: SparkSession, path: str, file_format: str = "parquet") ->
     if file_format == "parquet":
         return spark.read.schema(schemas.RAW_SALES).parquet(path)
     if file_format == "csv":
-        sales = till_csv.records(till_csv.parse_lines(till_csv.read_lines(spark, path)))
+        sales = till_csv.records(till_csv.read_lines(spark, path))
     elif file_format == "xlsx":
         usable = read_workbooks(spark, path).where(F.col("status") == "ok")
         sales = usable.withColumn("recibido", F.localtimestamp())

@@ -28,33 +28,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The status is 'skipped' for an empty line or the header, 'ok' for exactly eight fields whose ids
     are empty or 64-bit integers, and otherwise 'malformed'.
     """
-    line = F.col("texto")
-    first_id, last_id = (
-        F.btrim(F.substring_index(line, ",", end), F.lit(_AROUND_ID)) for end in (1, -1)
-    )
-    is_record = line.rlike(_RECORD) & _fits_id(first_id) & _fits_id(last_id)
-    status = F.when(is_record, "ok").when(line.rlike(_SKIPPED), "skipped").otherwise("malformed")
-
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
-    cells = F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
-    is_ok = F.col("status") == "ok"
-    fields = {
-        name: F.nullif(F.get("cells", position), F.lit(""))
-        for position, name in enumerate(schemas.TILL_RECORD.names)
-    }
-    fields["venta_id"] = F.when(is_ok & (first_id != ""), first_id.try_cast("bigint"))
-    fields["proveedor_id"] = F.when(is_ok & (last_id != ""), last_id.try_cast("bigint"))
-    return (
-        lines.withColumn("status", status)
-        .withColumn("cells", F.when(is_ok, cells))
-        .withColumns(fields)
-        .drop("cells")
-    )
+    status = F.when(_is_record(), "ok").when(_is_skipped(), "skipped").otherwise("malformed")
+    record = F.when(F.col("status") == "ok", F.col("texto"))
+    return _with_fields(lines.withColumn("status", status), record)
 
 
-def records(parsed: DataFrame) -> DataFrame:
-    """The records among parsed lines, as raw sales received now, with their file and line."""
-    return parsed.where(F.col("status") == "ok").select(
+def records(lines: DataFrame) -> DataFrame:
+    """The lines that are records, as raw sales received now, with their file and line number."""
+    return _with_fields(lines.where(_is_record()), F.col("texto")).select(
         F.col("linea_id").alias("secuencia"),
         *schemas.TILL_RECORD.names,
         F.localtimestamp().alias("recibido"),
@@ -63,9 +44,9 @@ def records(parsed: DataFrame) -> DataFrame:
     )
 
 
-def malformed(parsed: DataFrame) -> DataFrame:
+def malformed(lines: DataFrame) -> DataFrame:
     """The malformed lines, with their file, line number and text."""
-    return parsed.where(F.col("status") == "malformed").select(*schemas.CSV_LINES.names)
+    return lines.where(~_is_record() & ~_is_skipped()).select(*schemas.CSV_LINES.names)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,8 +93,32 @@ def _located(text: DataFrame) -> DataFrame:
     )
 
 
-def _fits_id(digits: Column) -> Column:
-    return (digits == "") | digits.try_cast("bigint").isNotNull()
+def _is_skipped() -> Column:
+    return F.col("texto").rlike(_SKIPPED)
+
+
+def _is_record() -> Column:
+    line = F.col("texto")
+    first, last = ((text == "") | text.try_cast("bigint").isNotNull() for text in _ids(line))
+    return line.rlike(_RECORD) & first & last
+
+
+def _ids(record: Column) -> list[Column]:
+    """The digits of a record's first and last field."""
+    return [F.btrim(F.substring_index(record, ",", end), F.lit(_AROUND_ID)) for end in (1, -1)]
+
+
+def _with_fields(lines: DataFrame, record: Column) -> DataFrame:
+    """Add the eight fields of `record`, which is a valid record or null."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    cells = F.when(record.contains('"'), F.transform(quoted, _unquote))
+    sale_id, supplier_id = (F.nullif(text, F.lit("")).try_cast("bigint") for text in _ids(record))
+    texts = [F.nullif(F.get("cells", position), F.lit("")) for position in range(1, 7)]
+    return (
+        lines.withColumn("cells", cells.otherwise(F.split(record, ",")))
+        .withColumns(dict(zip(schemas.TILL_RECORD.names, [sale_id, *texts, supplier_id])))
+        .drop("cells")
+    )
 
 
 def _unquote(field: Column) -> Column:

@@ -75,8 +75,8 @@ def _ingest_lines(draft: Draft, lines: DataFrame) -> DataFrame:
         F.max("venta_id").alias("max_venta_id"),
     )
     writes = [
-        partial(draft.append, RAW_SALES, till_csv.records(parsed)),
-        partial(draft.append, MALFORMED_LINES, till_csv.malformed(parsed)),
+        partial(draft.append, RAW_SALES, till_csv.records(lines)),
+        partial(draft.append, MALFORMED_LINES, till_csv.malformed(lines)),
         partial(accumulate, draft, FILE_LOG, per_file, min_venta_id="min", max_venta_id="max"),
     ]
     raw, *_ = concurrently(draft.spark, writes)
