@@ -200,4 +200,5 @@ def test_planted_till_errors_are_the_only_sales_flagged():
     assert scores.where(F.col("score").between(0, 20)).count() == fact.count()
     flagged = unordered(scores.dropna(subset=["reason"]), "venta_id", "reason")
     assert flagged == [(n, reason) for n, (_, reason) in enumerate(planted, 1)]
+    assert listed(scores.where("total_score > 1"), "venta_id") == [(3,)]
     assert scores.orderBy(F.desc("hour_score")).first().venta_id == len(planted) + 1

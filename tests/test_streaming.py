@@ -137,6 +137,15 @@ def test_a_stream_continues_a_stored_star_without_doubling_its_sales(spark, tmp_
     assert unordered(warehouse.read(FACT), "venta_id", "producto_id") == [(1, 9), (2, 5), (3, 10)]
 
 
+def test_lines_out_of_order_are_reported_and_double_nothing(spark, tmp_path, warehouse, caplog):
+    for lines in ([raw_line(5, 1)], [raw_line(2, 1), raw_line(3, 2)]):
+        add_file(tmp_path, RAW_SALES, lines)
+        raw = Tables(spark, str(tmp_path)).stream(RAW_SALES)
+        load.start_cleaning(raw, warehouse).awaitTermination()
+    assert "line 2 arrived after line 5" in caplog.text
+    assert unordered(warehouse.read(load.CLEAN_SALES), "venta_id") == [(1,), (2,)]
+
+
 def test_a_stream_that_lost_its_checkpoint_refuses_to_start(spark, tmp_path, warehouse):
     with warehouse.publishing() as draft:
         draft.progress[summaries.LIVE_DAYS.name] = 0

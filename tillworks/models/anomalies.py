@@ -35,7 +35,9 @@ def unusual_sale_scores(fact: DataFrame, products: DataFrame) -> DataFrame:
     habits = _with_hour_scores(checkpoint(_habits(fact, products)))
     sales = lookup(fact, habits, "producto_id", spread_by="venta_id", match_nulls=True)
     price, quantity = F.col("precio_unit").cast("double"), F.col("cantidad")
-    paid_share = F.try_divide(F.col("total").cast("double"), price * quantity)
+    # A zero or negative price or quantity has its own score, and is not held against the total too.
+    due = F.abs(price * quantity)
+    paid_share = F.when(due > 0, F.col("total").cast("double") / due).otherwise(1)
     deviations = {
         "price": (F.log(price) - F.col("price_centre")) / F.col("price_spread"),
         "quantity": (F.log(quantity) - F.col("quantity_centre")) / F.col("quantity_spread"),

@@ -58,7 +58,7 @@ def merge_feed(
         if supplier_changes is not None:
             merge_suppliers(draft, supplier_changes)
         merge_products(draft, clean.rows)
-        refresh_daily_summary(draft, draft.read(FACT), clean.rows)
+        refresh_daily_summary(draft, clean.rows)
         merge_sales(draft, clean.rows, draft.read(PRODUCTS))
     return clean
 
@@ -94,21 +94,35 @@ def merge_sales(draft: Draft, clean: DataFrame, products: DataFrame) -> DataFram
     return feed
 
 
-def refresh_daily_summary(draft: Draft, fact: DataFrame, clean: DataFrame) -> DataFrame:
+def refresh_daily_summary(
+    draft: Draft, clean: DataFrame, fact: DataFrame | None = None
+) -> DataFrame:
     """Recompute the stored summary for the days that a feed touches, and return those days.
 
-    `fact` is the fact before the feed is merged: a correction may move a sale away from a day. A
-    day that is left without sales loses its row.
+    Call it before the feed is merged, because a correction may move a sale away from a day. A day
+    that is left without sales loses its row. `fact` is needed only if the draft does not hold it.
     """
+
+    def stored_sales(days: DataFrame | None = None) -> DataFrame:
+        if fact is not None:
+            return fact
+        months = None if days is None else FACT.partitions_of(days.toDF("fecha_hora"))
+        return draft.read(FACT, months)
+
     if not draft.has(DAILY_SUMMARY):
-        draft.replace(DAILY_SUMMARY, daily_summary(fact))
-    fact = fact.select(*_SUMMARISED)
+        draft.replace(DAILY_SUMMARY, daily_summary(stored_sales()))
     feed = checkpoint(clean.where(F.col("venta_id").isNotNull()).select(*_SUMMARISED))
     sale_date = date_of("fecha_hora")
-    touched = checkpoint(_with_replaced(feed, fact).select(sale_date.alias("fecha")).distinct())
-    # The calendar bounds this broadcast.
-    on_those_days = fact.join(F.broadcast(touched), sale_date == F.col("fecha"), "left_semi")
-    current = on_those_days.join(feed, "venta_id", "left_anti").unionByName(feed)
+    changed = _with_replaced(feed, stored_sales())
+    touched = checkpoint(changed.select(sale_date.alias("fecha")).distinct())
+    current = (
+        stored_sales(touched)
+        .select(*_SUMMARISED)
+        # The calendar bounds this broadcast.
+        .join(F.broadcast(touched), sale_date == F.col("fecha"), "left_semi")
+        .join(feed, "venta_id", "left_anti")
+        .unionByName(feed)
+    )
     upsert(draft, DAILY_SUMMARY, daily_summary(current), replacing=touched)
     return touched
 

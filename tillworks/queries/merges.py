@@ -85,7 +85,7 @@ def daily_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     warehouse = _warehouse_with(DAILY_SUMMARY, daily_summary(tables.fact))
     with warehouse.publishing() as draft:
-        touched = incremental.refresh_daily_summary(draft, tables.fact, clean_sales(tables.raw))
+        touched = incremental.refresh_daily_summary(draft, clean_sales(tables.raw), tables.fact)
     return reported(
         warehouse.read(DAILY_SUMMARY)
         .join(touched.withColumn("refreshed", F.lit(True)), "fecha", "left")

@@ -4,10 +4,12 @@ A repeat may come months after its first copy, so no watermark can retire a sale
 so far are therefore kept in a table rather than in executor memory.
 """
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks import schemas
@@ -21,6 +23,8 @@ from tillworks.sources.tables import BY_ID_RANGE, DAILY_SUMMARY, FACT, OFFERED_I
 from tillworks.sources.warehouse import Draft, Table, Warehouse
 from tillworks.streaming.sink import publish_batches
 
+log = logging.getLogger(__name__)
+
 CLEAN_SALES = Table("ventas_limpias")
 CLEANED_IDS = Table("ventas_limpias_ids", partition=BY_ID_RANGE, rebalance=False)
 
@@ -75,9 +79,22 @@ def _admit_new_sales(
         screened = join_matching_nulls(screened, repeats, ["venta_id"], "left_anti")
     with staging(draft.spark) as park:
         screened = park(screened)
-        writes = [
+        steps = [
             partial(store, cleaning.accepted(screened)),
             partial(draft.append, seen_ids, screened.select("venta_id")),
             partial(draft.append, UNREADABLE_SALES, cleaning.unreadable(screened)),
+            partial(_watch_order, draft, raw, target),
         ]
-        concurrently(draft.spark, writes)
+        concurrently(draft.spark, steps)
+
+
+def _watch_order(draft: Draft, raw: DataFrame, target: Table) -> None:
+    """Warn if a batch steps back in the feed: the copy that arrived first is then the one kept."""
+    lowest, highest = raw.agg(F.min("secuencia"), F.max("secuencia")).first()
+    if lowest is None:
+        return
+    mark = f"{target.name}_last_line"
+    reached = draft.progress.get(mark, lowest)
+    if lowest < reached:
+        log.warning("%s: line %d arrived after line %d", target.name, lowest, reached)
+    draft.progress[mark] = max(reached, highest)
