@@ -1,6 +1,6 @@
 import pytest
 
-from tests.samples import HEADER, SUPPLIERS, raw_line, write_tables
+from tests.samples import HEADER, SUPPLIERS, listed, product, raw_line, sale, write_tables
 from tillworks.cli import main
 from tillworks.sources import tables
 
@@ -33,6 +33,24 @@ def test_from_till_files_to_a_merged_star_that_answers_sql(run, tmp_path):
     assert "ventas_limpias\t" in run("locate", tmp_path / "live")
 
 
+def test_an_imported_star_takes_dropped_files_and_feeds_the_dashboard(run, spark, tmp_path):
+    stored = {
+        tables.FACT: [sale(1, "2023-01-01", 5, 2)],
+        tables.PRODUCTS: [product(5, "Pan")],
+        tables.SUPPLIERS: SUPPLIERS,
+    }
+    drops, star = tmp_path / "drops", tmp_path / "star"
+    drops.mkdir()
+    (drops / "till.csv").write_text("2,2024-01-01 07:05:00,Pan,Bakery,1.50,2,3.00,2\n")
+
+    assert "loaded" in run("gate", drops, tmp_path / "gated")
+    run("import-star", write_tables(tmp_path / "old", stored), star)
+    run("watch-csv", drops, star, "--load", "--files-per-batch", 1)
+    assert "top_product" in run("dashboard", star, tmp_path / "feeds")
+    run("query", "product_sales", star, "--save", tmp_path / "saved")
+    assert listed(spark.read.parquet(str(tmp_path / "saved"))) == [("Pan", "Misc", 5.0, 3)]
+
+
 def test_a_strict_load_explains_its_refusal(run, tmp_path):
     source = write_tables(tmp_path, {tables.RAW_SALES: [raw_line(7, 1, cantidad="two")]})
     with pytest.raises(SystemExit, match="Nothing was loaded: .* secuencia 7"):

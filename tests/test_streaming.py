@@ -1,5 +1,6 @@
 """Streams in several batches, with stops and replays, must end where their batch SQL does."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
@@ -146,6 +147,21 @@ def test_lines_out_of_order_are_reported_and_double_nothing(spark, tmp_path, war
     assert unordered(warehouse.read(load.CLEAN_SALES), "venta_id") == [(1,), (2,)]
 
 
+def test_a_file_that_arrives_with_an_old_date_still_counts(spark, tmp_path, warehouse):
+    drops, long_ago = tmp_path / "drops", datetime(2001, 1, 1).timestamp()
+    drops.mkdir()
+    for number in (0, 1):
+        add_file(tmp_path, FACT, [sale(number, "2024-01-01", 1, 1)])
+        (drops / f"part-{number}.csv").write_text(HEADER)
+        for late in tmp_path.glob("*/part-1.*"):
+            os.utime(late, (long_ago, long_ago))
+        sales = Tables(spark, str(tmp_path)).stream(FACT)
+        summaries.start_daily_summary(sales, warehouse).awaitTermination()
+        ingest.start_file_ingest(str(drops), warehouse).awaitTermination()
+    assert listed(warehouse.read(summaries.LIVE_DAYS), "num_transacciones") == [(2,)]
+    assert warehouse.read(ingest.FILE_LOG).count() == 2
+
+
 def test_a_stream_that_lost_its_checkpoint_refuses_to_start(spark, tmp_path, warehouse):
     with warehouse.publishing() as draft:
         draft.progress[summaries.LIVE_DAYS.name] = 0

@@ -74,8 +74,12 @@ def run_load(
     raw, master = Tables(spark, source).raw, Tables(spark, supplier_source or source).suppliers
     with Warehouse(spark, output).publishing(run_id, on_stored) as draft:
         clean = store_clean_sales(draft, raw, strict)
-        loaded_rows = store_star(draft, clean, master)
-        store_extracts(draft, clean.rows, draft.read(PRODUCTS), draft.read(SUPPLIERS))
+        steps = [
+            partial(store_star, draft, clean, master),
+            partial(export_sales, draft, clean.rows),
+        ]
+        loaded_rows, _ = concurrently(spark, steps)
+        export_dimensions(draft, draft.read(PRODUCTS), draft.read(SUPPLIERS))
     publish_star(Tables(spark, output), database)
     return LoadResult(clean, loaded_rows, load_summary(clean.rows))
 
@@ -118,17 +122,22 @@ def store_star(draft: Draft, clean: CleanSales, supplier_master: DataFrame) -> d
     return loaded
 
 
-def store_extracts(
-    draft: Draft, clean: DataFrame, products: DataFrame, suppliers: DataFrame
-) -> None:
-    """Replace the four CSV extracts."""
-    contents = {
-        extracts.SALES_EXTRACT: clean.select(*schemas.CLEAN_SALES.names),
-        extracts.PRODUCTS_EXTRACT: products,
-        extracts.SUPPLIERS_EXTRACT: suppliers,
-        extracts.DAILY_EXTRACT: daily_summary(clean).orderBy("fecha"),
-    }
-    concurrently(draft.spark, [partial(draft.replace, *content) for content in contents.items()])
+def export_sales(draft: Draft, clean: DataFrame) -> None:
+    """Replace the CSV extracts of the clean sales and of their daily summary."""
+    writes = [
+        partial(draft.replace, extracts.SALES_EXTRACT, clean.select(*schemas.CLEAN_SALES.names)),
+        partial(draft.replace, extracts.DAILY_EXTRACT, daily_summary(clean).orderBy("fecha")),
+    ]
+    concurrently(draft.spark, writes)
+
+
+def export_dimensions(draft: Draft, products: DataFrame, suppliers: DataFrame) -> None:
+    """Replace the CSV extracts of the two dimensions."""
+    writes = [
+        partial(draft.replace, extracts.PRODUCTS_EXTRACT, products),
+        partial(draft.replace, extracts.SUPPLIERS_EXTRACT, suppliers),
+    ]
+    concurrently(draft.spark, writes)
 
 
 def quarantine_rejected_sales(raw: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -11,7 +11,7 @@ from tillworks.plans import load
 from tillworks.queries.cleaning import CLEAN_SALES_SQL
 from tillworks.queries.common import new_warehouse, reported
 from tillworks.queries.sql_parts import CATALOGUE, CLEAN, SOLD, ratio_sql
-from tillworks.runtime import staging
+from tillworks.runtime import concurrently, staging
 from tillworks.sources.catalog import publish_star
 from tillworks.sources.extracts import SALES_EXTRACT
 from tillworks.sources.tables import PRODUCTS, Tables
@@ -20,7 +20,10 @@ _KEYED_SALES = "clean join catalogue on clean.producto is not distinct from cata
 
 
 def etl_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, model, store, publish and export the raw feed, and return the load's summary."""
+    """Clean, model, store, publish and export the raw feed, and return the load's summary.
+
+    Tables and views go to the database `tillworks_trial`, which leaves a published star alone.
+    """
     output = new_warehouse(spark).location
     return reported(load.run_load(spark, data_dir, output, database="tillworks_trial").summary)
 
@@ -186,7 +189,12 @@ def export_csv_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     with staging(spark) as park, warehouse.publishing() as draft:
         clean = park(clean_sales(inputs.raw))
         products = modelling.product_dimension(clean)
-        load.store_extracts(draft, clean, products, modelling.supplier_dimension(inputs.suppliers))
+        suppliers = modelling.supplier_dimension(inputs.suppliers)
+        exports = [
+            partial(load.export_sales, draft, clean),
+            partial(load.export_dimensions, draft, products, suppliers),
+        ]
+        concurrently(spark, exports)
     return reported(warehouse.read(SALES_EXTRACT))
 
 

@@ -1,6 +1,14 @@
-"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+"""Following arriving files, and the few operations on files that Spark itself lacks."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def arriving_files(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A stream reader for files that appear whole, as by a rename, and may bear any date."""
+    # By default Spark silently skips a file that is dated a week before the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 class Folder:

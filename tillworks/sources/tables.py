@@ -5,6 +5,7 @@ from os.path import commonprefix
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import schemas
+from tillworks.sources.files import arriving_files
 from tillworks.sources.warehouse import Table, Warehouse
 
 BY_SALE_MONTH = "trunc(cast(fecha_hora as date), 'month')"
@@ -66,9 +67,7 @@ class Tables:
         """`<name>.parquet` as a stream: the files that it has, then those that are added to it."""
         if not self._folder.exists(f"{table.name}.parquet"):
             raise LookupError(f"{self._folder.uri} has no {table.name}.parquet to follow")
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = arriving_files(self.spark, files_per_batch).schema(SCHEMAS[table])
         # As a glob the path may be a single file as well as a folder.
         return reader.parquet(self._folder.child(f"{{{table.name}.parquet}}"))
 

@@ -11,6 +11,7 @@ from tillworks import schemas
 from tillworks.operators.ordering import with_running_sums
 from tillworks.runtime import checkpoint
 from tillworks.sources.extracts import BYTE_ORDER_MARK
+from tillworks.sources.files import arriving_files
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _ID = r'(?:[+-]?\d++|"(?:[+-]?\d++)?")?'
@@ -56,10 +57,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The CSV files that appear in a folder; pass each batch through `number_lines`."""
-    reader = spark.readStream.options(**_TEXT_FILES)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _located(reader.text(folder))
+    return _located(arriving_files(spark, files_per_batch).options(**_TEXT_FILES).text(folder))
 
 
 def number_lines(text: DataFrame, after_id: int = 0) -> DataFrame:
