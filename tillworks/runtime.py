@@ -4,11 +4,15 @@ Intermediate results go to the folder that the cluster names in `spark.checkpoin
 outlive any executor.
 """
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +21,11 @@ from tillworks.sources.files import Folder
 
 CONCURRENT_ACTIONS = 6
 
+Park = Callable[[DataFrame], DataFrame]
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_contexts_with_package = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without one."""
@@ -43,25 +52,51 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that parks a DataFrame as Parquet until the block ends.
+def store(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, as Parquet in the shared folder.
 
-    Unlike a checkpoint, a parked table prunes columns and gives the planner its true size.
+    Unlike a checkpoint, a stored table prunes columns and gives the planner its true size.
     """
-    shared, area = Folder(spark, shared_folder(spark)), _unique_name("staging")
+    return _written(rows, new_location(rows.sparkSession, "table"))
 
-    def park(rows: DataFrame) -> DataFrame:
-        location = shared.child(f"{area}/{uuid.uuid4().hex}")
-        rows.write.parquet(location)
-        return spark.read.schema(rows.schema).parquet(location)
 
+@contextmanager
+def staging(spark: SparkSession, *, release_shuffles: bool = False) -> Iterator[Park]:
+    """Yield a function that stores a DataFrame, but only until the block ends.
+
+    With `release_shuffles`, Spark frees each step's shuffle files as soon as the step is over, so
+    that a job needs disk for its largest step instead of all of them. This is a session setting
+    while the block lasts.
+    """
+    shared, area = Folder(spark, shared_folder(spark)), _unique_name("staging")
+    released_before = spark.conf.get(_RELEASE_SHUFFLES)
+    if release_shuffles:
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        yield park
+        yield lambda rows: _written(rows, shared.child(f"{area}/{uuid.uuid4().hex}"))
     finally:
+        if release_shuffles:
+            spark.conf.set(_RELEASE_SHUFFLES, released_before)
         shared.remove(area)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once per application."""
+    context = spark.sparkContext
+    package = Path(__file__).resolve().parent
+    # A package that is not a folder came as an archive with the application, which ships it.
+    if context in _contexts_with_package or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.write(module, module.relative_to(package.parent))
+    shared, name = Folder(spark, shared_folder(spark)), f"{_unique_name('code')}.zip"
+    shared.write_bytes(name, content.getvalue())
+    context.addPyFile(shared.child(name))
+    _contexts_with_package.add(context)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -73,5 +108,10 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -
         return [future.result() for future in started]
 
 
+def _written(rows: DataFrame, location: str) -> DataFrame:
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
 def _unique_name(label: str) -> str:
     return f"tillworks-{label}-{uuid.uuid4().hex}"
