@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import with_group_values
+from tillworks.operators.joins import lookup
 from tillworks.operators.ordering import with_running_sums
 from tillworks.runtime import Park, staging, store
 
@@ -56,9 +56,8 @@ def shard_documents(
     )
     with staging(docs.sparkSession, release_shuffles=True) as park:
         rows = park(rows)
-        edges = park(_edges(_links_to_first_copy(rows) if links is None else links))
+        edges, degrees = _edges(_links_to_first_copy(rows, park) if links is None else links, park)
         total = rows.agg(F.sum("size")).first()[0] or 0
-        degrees = edges.groupBy("doc_id").agg(F.count("*").alias("degree"))
         nodes = park(rows.groupBy("doc_id").agg(F.sum("size").alias("size")).join(degrees, "doc_id"))
         linked_size, ends = (value or 0 for value in nodes.groupBy().sum("size", "degree").first())
 
@@ -71,28 +70,29 @@ def shard_documents(
         free = rows.where("shard is null").drop("shard")
         levelled = _pour(free, order, _loads(placed, shards), total - linked_size)
         everyone = park(rows.where("shard is not null").unionByName(levelled))
-        numbered = with_running_sums(everyone, _shuffled(order), ["shard"], rows=F.lit(1))
-        slot = (F.col("running_rows") - 1).alias("slot")
+        numbered = with_running_sums(everyone, _shuffled(order), ["shard"], count=F.lit(1))
+        slot = (F.col("running_count") - 1).alias("slot")
         return store(numbered.select("doc_id", "size", "text_crc32", "shard", slot))
 
 
-def _links_to_first_copy(rows: DataFrame) -> DataFrame:
-    copies = rows.select("doc_id", "digest")
-    firsts = with_group_values(copies, ["digest"], spread_by="doc_id", first=("min", "doc_id"))
-    return firsts.select("doc_id", "first")
+def _links_to_first_copy(rows: DataFrame, park: Park) -> DataFrame:
+    groups = rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    firsts = park(groups.where("copies > 1"))
+    return lookup(rows, firsts, "digest", spread_by="doc_id", how="inner").select("doc_id", "first")
 
 
 def _salts(degree: Column) -> Column:
     return F.ceil(degree / _EDGES_PER_SALT)
 
 
-def _edges(links: DataFrame) -> DataFrame:
-    """Each link in both directions, salted so that a hub's edges spread over many tasks."""
+def _edges(links: DataFrame, park: Park) -> tuple[DataFrame, DataFrame]:
+    """Each link in both directions, salted to spread a hub's edges, and each document's degree."""
     ends = [F.struct(F.col(a).alias("doc_id"), F.col(b).alias("neighbour")) for a, b in ("ab", "ba")]
-    edges = links.toDF("a", "b").where("a != b").select(F.inline(F.array(*ends))).distinct()
-    edges = with_group_values(edges, ["neighbour"], spread_by="doc_id", degree=("sum", F.lit(1)))
-    salt = F.pmod(F.xxhash64("doc_id"), _salts(F.col("degree")))
-    return edges.select("doc_id", "neighbour", salt.alias("salt"))
+    edges = park(links.toDF("a", "b").where("a != b").select(F.inline(F.array(*ends))).distinct())
+    degrees = park(edges.groupBy("neighbour").agg(F.count("*").alias("degree")))
+    salt = F.pmod(F.xxhash64("neighbour", "doc_id"), _salts(F.col("degree"))).alias("salt")
+    salted = lookup(edges, degrees, "neighbour", spread_by="doc_id").select(*edges.columns, salt)
+    return park(salted), degrees.toDF("doc_id", "degree")
 
 
 def _propagate(
