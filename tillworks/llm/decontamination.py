@@ -165,15 +165,16 @@ def _with_matches(docs: DataFrame, items: DataFrame, rule: Containment, name: st
     if len(blocks) == 1:
         return docs.withColumn(name, _matches(_broadcast_index(blocks[0], rule)))
 
-    key, digest, passes = unused_name(docs, "digest"), F.sha2("text", 256), []
+    digest, passes = F.sha2("text", 256).alias("digest"), []
     for block in blocks:
         index = _broadcast_index(block, rule)
-        found = docs.select(digest.alias(key), F.explode(_matches(index)).alias(name))
+        found = docs.select(digest, F.explode(_matches(index)).alias(name))
         passes.append(store(found.distinct()))
         index.destroy()
-    leaks = reduce(DataFrame.union, passes).groupBy(key).agg(F.collect_list(name).alias(name))
-    joined = lookup(docs.withColumn(key, digest), store(leaks), key, spread_by="doc_id")
-    return joined.withColumn(name, F.coalesce(name, F.array())).drop(key)
+    leaks = reduce(DataFrame.union, passes).groupBy("digest").agg(F.collect_list(name).alias(name))
+    rows = docs.select("doc_id", digest, F.struct("*").alias("row"))
+    joined = lookup(rows, store(leaks), "digest", spread_by="doc_id")
+    return joined.select("row.*", F.coalesce(name, F.array()).alias(name))
 
 
 def _blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
