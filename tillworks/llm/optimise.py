@@ -6,7 +6,7 @@ from collections.abc import Callable
 import numpy as np
 
 _REMEMBERED_STEPS = 8
-_SUFFICIENT_DECREASE, _SMALLEST_STEP, _TOLERANCE = 1e-4, 1e-10, 1e-10
+_SUFFICIENT_DECREASE, _SMALLEST_STEP, _TOLERANCE = 1e-4, 1e-10, 1e-7
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -17,6 +17,11 @@ def log_sigmoid(values: np.ndarray) -> np.ndarray:
     return -np.logaddexp(0, -values)
 
 
+def dot(one: np.ndarray, other: np.ndarray) -> float:
+    """A dot product without the BLAS threads, which stall on a machine that Spark keeps busy."""
+    return np.einsum("i,i", one, other)
+
+
 def minimise(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, max_steps: int
 ) -> np.ndarray:
@@ -27,7 +32,7 @@ def minimise(
         direction, size = -_times_inverse_curvature(gradient, history), 1.0
         while True:
             new_value, new_gradient = objective(point + size * direction)
-            if new_value <= value + _SUFFICIENT_DECREASE * size * (gradient @ direction):
+            if new_value <= value + _SUFFICIENT_DECREASE * size * dot(gradient, direction):
                 break
             if (size := size / 2) < _SMALLEST_STEP:
                 return point
@@ -35,19 +40,19 @@ def minimise(
         point, value, gradient = point + moved, new_value, new_gradient
         if gained < _TOLERANCE:
             break
-        if moved @ turned > 0:
-            history.append((moved, turned, moved @ turned))
+        if dot(moved, turned) > 0:
+            history.append((moved, turned, dot(moved, turned)))
     return point
 
 
 def _times_inverse_curvature(vector: np.ndarray, history: deque) -> np.ndarray:
     shares = []
     for moved, turned, curvature in reversed(history):
-        shares.append(moved @ vector / curvature)
+        shares.append(dot(moved, vector) / curvature)
         vector = vector - shares[-1] * turned
     if history:
         _, turned, curvature = history[-1]
-        vector = vector * (curvature / (turned @ turned))
+        vector = vector * (curvature / dot(turned, turned))
     for (moved, turned, curvature), share in zip(history, reversed(shares)):
-        vector = vector + (share - turned @ vector / curvature) * moved
+        vector = vector + (share - dot(turned, vector) / curvature) * moved
     return vector

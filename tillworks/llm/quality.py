@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillworks.llm.arrays import GOLDEN, mix, owners, sums, to_lists
 from tillworks.llm.batches import SLICE_BYTES, Columns, sliced_udf, slices, valid_text
 from tillworks.llm.examples import labelled_sample
-from tillworks.llm.optimise import log_sigmoid, minimise, sigmoid
+from tillworks.llm.optimise import dot, log_sigmoid, minimise, sigmoid
 from tillworks.llm.words import previous, split_words
 from tillworks.runtime import staging
 
@@ -172,7 +172,7 @@ def _fit(
         weights, cuts = point[n_cuts:], np.array([-np.inf, *thresholds(point), np.inf])
         # sigmoid(u) - sigmoid(l) = sigmoid(u) * sigmoid(-l) * (1 - exp(l - u)), without cancellation.
         spans = -np.expm1(-np.diff(cuts))
-        loss = penalty / 2 * (weights @ weights) - per_grade @ np.log(spans)
+        loss = penalty / 2 * dot(weights, weights) - per_grade @ np.log(spans)
         by_weight, by_cut = penalty * weights, np.diff(per_grade * (1 / spans - 1))
         for features, ranks in batches:
             merit = features.times(weights)
