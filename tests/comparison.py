@@ -8,8 +8,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillworks.sources.tables import SCHEMAS
-
 # Columns from floating-point sums, with their tolerance. All others must agree to the last digits.
 TOLERANCES = {"elasticity": 1e-9}
 
@@ -17,10 +15,9 @@ TOLERANCES = {"elasticity": 1e-9}
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process connection with the folder's tables as views."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(folder, f"{table.name}.parquet")
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"create view {table.name} as select * from read_parquet('{files}')")
+        connection.execute(f"create view {path.stem} as select * from read_parquet('{files}')")
     return connection
 
 
