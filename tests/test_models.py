@@ -184,7 +184,7 @@ def test_planted_till_errors_are_the_only_sales_flagged():
         price, quantity = round(price * chance.uniform(0.9, 1.03), 2), chance.randint(1, 3)
         return time, key, price * quantity, quantity, price
 
-    # Made-up till errors: slipped decimal points, a bulk quantity and impossible values.
+    # Made-up till errors: slipped decimal points, a bulk quantity, impossible values, a night sale.
     planted = [
         (("2024-01-01 09:00", 1, 20, 1, 20), "price"),
         (("2024-01-01 09:00", 1, 200, 100, 2), "quantity"),
@@ -192,13 +192,19 @@ def test_planted_till_errors_are_the_only_sales_flagged():
         (("2024-01-01 09:00", 2, 20, 0, 20), "quantity"),
         (("2024-01-01 09:00", 3, 50, 1, 50), "price"),
         (("2024-01-01 09:00", None, 5, 1, -5), "price"),
+        (("2024-01-01 03:00", 1, 4, 2, 2), "hour"),
     ]
-    at_night = ("2024-01-01 03:00", 1, 4, 2, 2)
     ordinary = [usual(*item) for item in [(1, 2), (2, 20)] * 300 + [(None, 5), (77, 9)]]
-    fact = fact_of([*(row for row, _ in planted), at_night, *ordinary])
+    fact = fact_of([*(row for row, _ in planted), *ordinary])
     scores = unusual_sale_scores(fact, products_of([(1, "a"), (2, "b"), (3, "c", "Misc", 1, 5)]))
-    assert scores.where(F.col("score").between(0, 20)).count() == fact.count()
+    assert scores.where(F.col("score") >= 0).count() == fact.count()
     flagged = unordered(scores.dropna(subset=["reason"]), "venta_id", "reason")
     assert flagged == [(n, reason) for n, (_, reason) in enumerate(planted, 1)]
     assert listed(scores.where("total_score > 1"), "venta_id") == [(3,)]
-    assert scores.orderBy(F.desc("hour_score")).first().venta_id == len(planted) + 1
+    assert scores.orderBy(F.desc("hour_score")).first().venta_id == len(planted)
+
+
+def test_a_worse_error_scores_higher():
+    fact = fact_of(("2024-01-01 09:00", 1, total, 1, 2) for total in [2000, 4, -2, *[2] * 20])
+    scores = unusual_sale_scores(fact, products_of([(1, "a")])).dropna(subset=["reason"])
+    assert listed(scores.orderBy(F.desc("score")), "venta_id") == [(1,), (2,), (3,)]

@@ -12,7 +12,7 @@ from tillworks.runtime import checkpoint
 
 ASPECTS = ("price", "quantity", "total", "hour")
 REVIEW_FROM = 5.0
-# The score of a value that cannot be right, such as a negative price; no partial score is higher.
+# What a value that cannot be right, such as a negative price, adds to the score of its size.
 IMPOSSIBLE = 10.0
 
 # The least spread of a logarithm: prices vary by some 10% in promotions, quantities by far more.
@@ -24,13 +24,16 @@ _DECILE_RANGE = 2.563
 _MIN_SALES = 10
 # Sales' worth of trust that a product sells at the same hours as everything else.
 _HOUR_PRIOR_SALES = 24
+# Within a day, the logarithm of a product's sales per hour varies by about this much.
+_HOUR_SPREAD = 1.0
 
 
 def unusual_sale_scores(fact: DataFrame, products: DataFrame) -> DataFrame:
     """One row per sale with four partial scores, their Euclidean norm `score`, and a `reason`.
 
     The reason is the aspect with the highest partial score; it is null below a score of 5. Sales
-    without a product id are compared with each other.
+    without a product id are compared with each other. Scores have no upper limit, so the worst
+    errors rank first.
     """
     habits = _with_hour_scores(checkpoint(_habits(fact, products)))
     sales = lookup(fact, habits, "producto_id", spread_by="venta_id", match_nulls=True)
@@ -38,16 +41,11 @@ def unusual_sale_scores(fact: DataFrame, products: DataFrame) -> DataFrame:
     # A zero or negative price or quantity has its own score, and is not held against the total too.
     due = F.abs(price * quantity)
     paid_share = F.when(due > 0, F.col("total").cast("double") / due).otherwise(1)
-    deviations = {
-        "price": (F.log(price) - F.col("price_centre")) / F.col("price_spread"),
-        "quantity": (F.log(quantity) - F.col("quantity_centre")) / F.col("quantity_spread"),
-        "total": F.log(paid_share) / _TOTAL_SPREAD,
-        "hour": F.get("hour_scores", "hora"),
-    }
-    # The logarithm of a non-positive value is null, which `least` skips.
     partial = {
-        f"{aspect}_score": F.least(F.abs(deviations[aspect]), F.lit(IMPOSSIBLE))
-        for aspect in ASPECTS
+        "price_score": _log_distance(price, *_habit("price")),
+        "quantity_score": _log_distance(quantity, *_habit("quantity")),
+        "total_score": _log_distance(paid_share, F.lit(0), F.lit(_TOTAL_SPREAD)),
+        "hour_score": F.coalesce(F.get("hour_scores", "hora"), F.lit(IMPOSSIBLE)),
     }
     highest = F.greatest(*partial)
     aspect = F.coalesce(*[F.when(F.col(f"{name}_score") == highest, name) for name in ASPECTS])
@@ -59,6 +57,11 @@ def unusual_sale_scores(fact: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def _log_distance(value: Column, centre: Column, spread: Column) -> Column:
+    distance = F.coalesce(F.abs(F.log(F.abs(value)) - centre) / spread, F.lit(0.0))
+    return F.when(value > 0, distance).otherwise(IMPOSSIBLE + distance)
+
+
 def _habits(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Per product: centre and spread of log price and log quantity, and its sales per hour."""
     deciles = [
@@ -86,14 +89,12 @@ def _habits(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _with_hour_scores(habits: DataFrame) -> DataFrame:
-    """Score each hour by the distance at which a normal density is as far below its peak."""
+    """Score each hour by how much rarer than the product's busiest it is, the sale itself aside."""
     overall = habits.agg(*[F.sum(F.col("hour_sales")[hour]) for hour in range(24)]).first()
-    smoothed = [(sales or 0) + 1 for sales in overall]
+    smoothed = [sales or 1 for sales in overall]
     prior = F.lit([_HOUR_PRIOR_SALES * sales / sum(smoothed) for sales in smoothed])
+    others = F.zip_with("hour_sales", prior, lambda own, add: F.greatest(own - 1, F.lit(0)) + add)
     peak = F.array_max("hour_sales")
-    scores = F.transform("hour_sales", lambda sales: F.sqrt(2 * F.log(peak / sales)))
-    return (
-        habits.withColumn("hour_sales", F.zip_with("hour_sales", prior, lambda own, add: own + add))
-        .withColumn("hour_scores", scores)
-        .drop("hour_sales")
-    )
+    scores = F.transform("hour_sales", lambda sales: F.log(peak / sales) / _HOUR_SPREAD)
+    scored = habits.withColumn("hour_sales", others).withColumn("hour_scores", scores)
+    return scored.drop("hour_sales")
