@@ -40,6 +40,18 @@ def test_the_best_pairs_equal_those_of_a_full_comparison(shape, distinct_days):
     assert listed(found) == [(a, b, -score) for score, a, b in ranked if -score >= 4][:7]
 
 
+def test_thousands_of_names_that_sell_daily_need_no_second_search(spark, monkeypatch):
+    monkeypatch.delattr("tillworks.analytics.cross_sell._contenders")
+    summary = spark.range(3000 * 12).selectExpr(
+        "id div 12 as producto_id",
+        "date '2024-01-01' + int(id % 12) as fecha",
+        "100 + id as transactions",
+    )
+    catalogue = products_of((key, f"{key:04}") for key in range(3000))
+    found = cross_sell_pairs(summary, catalogue, distinct_days=True)
+    assert listed(found) == [("0000", f"{key:04}", 12) for key in range(1, 21)]
+
+
 def test_pairs_count_sales_by_name_and_ignore_null_names():
     catalogue = products_of([(1, "Té"), (2, "Té", "Other"), (3, "Pan"), (4, None)])
     fact = fact_of(("2024-01-01", key, 1) for key in [1, 1, 2, 3, 3, 4, 9, None])

@@ -3,8 +3,8 @@
 Each name is a vector of its sales per day, and a pair's count is the dot product of two vectors.
 The best pairs are found exactly, yet without listing pairs:
 
-1. The best pairs among the best-selling names set a bar.
-2. Names that cannot reach the bar with any partner are dropped, most of them on their total sales
+1. The best pairs among the names of the highest volume, in sales or in selling days, set a bar.
+2. Names that cannot reach the bar with any partner are dropped, most of them on their volume
    alone, before any vector is built. Usually only the best sellers remain, and the search is over.
 3. Otherwise the rest are compared block against block, each task multiplying two small matrices
    and returning only its own best pairs.
@@ -15,9 +15,10 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillworks.functions import bitsets
 from tillworks.operators.joins import lookup
 from tillworks.operators.totals import as_totals, product_totals, totals
 from tillworks.runtime import checkpoint, shuffle_partitions
@@ -44,9 +45,7 @@ def cross_sell_pairs(
     min_count = max(min_count, 1)
     best_in_tile = _tile_search(k, min_count)
     named = products.select("producto_id", "producto").dropna()
-    volumes = checkpoint(
-        totals(product_totals(sales, named), "producto").select("producto", "transactions")
-    )
+    volumes = checkpoint(_volumes(sales, named, distinct_days))
 
     def vectors_of(names: DataFrame) -> DataFrame:
         ids = checkpoint(named.join(names, "producto", "left_semi"))
@@ -56,20 +55,20 @@ def cross_sell_pairs(
         found = tiles.groupBy("row_block", "column_block").applyInPandas(best_in_tile, _PAIRS)
         return found.orderBy(F.desc("co_occurrence_days"), "product_a", "product_b").limit(k)
 
-    seeds = vectors_of(volumes.orderBy(F.desc("transactions"), "producto").limit(block_names))
+    seeds = vectors_of(volumes.orderBy(F.desc("volume"), "producto").limit(block_names))
     provisional = checkpoint(best_pairs(_tiles(seeds.withColumn("leads", F.lit(True)), 1, 1)))
     best = provisional.take(k)
-    bar = best[-1].co_occurrence_days if len(best) == k else min_count
+    last_pair = best[-1] if len(best) == k else None
+    bar = last_pair.co_occurrence_days if last_pair else min_count
 
-    # A pair counts at most one member's sales times the other's busiest day. That is at most `peak`
-    # for a best seller, and at most its sales for any other name.
-    peak, fewest = seeds.agg(F.max(F.array_max("counts")), F.min("transactions")).first()
-    busiest_day = 1 if distinct_days or not peak else max(peak, fewest)
-    hopefuls = volumes.where(F.col("transactions") >= bar // busiest_day)
+    if distinct_days:
+        hopefuls = _hopefuls_by_days(volumes, bar, last_pair)
+    else:
+        hopefuls = _hopefuls_by_sales(volumes, seeds, bar)
     if hopefuls.count() <= block_names:
         return provisional
 
-    last_name = best[-1].product_a if len(best) == k else None
+    last_name = last_pair.product_a if last_pair else None
     contenders = _contenders(vectors_of(hopefuls), bar, last_name, distinct_days)
     names, leaders = contenders.agg(F.count("*"), F.count_if("leads")).first()
     if not leaders:
@@ -80,6 +79,39 @@ def cross_sell_pairs(
     return best_pairs(tiles.repartition(partitions, "row_block", "column_block"))
 
 
+def _volumes(sales: DataFrame, named: DataFrame, distinct_days: bool) -> DataFrame:
+    """Each name's number of sales, or of selling days."""
+    if not distinct_days:
+        sold = product_totals(sales, named)
+        return sold.groupBy("producto").agg(F.sum("transactions").alias("volume"))
+    day = F.unix_date("fecha")
+    return (
+        as_totals(sales)
+        .groupBy("producto_id", bitsets.word_of(day).alias("word"))
+        .agg(F.bit_or(bitsets.bit_of(day)).alias("days"))
+        .join(named, "producto_id")
+        .groupBy("producto", "word")
+        .agg(F.bit_count(F.bit_or("days")).alias("days"))
+        .groupBy("producto")
+        .agg(F.sum("days").alias("volume"))
+    )
+
+
+def _hopefuls_by_sales(volumes: DataFrame, seeds: DataFrame, bar: int) -> DataFrame:
+    # A pair counts at most one member's sales times the other's busiest day. That is at most `peak`
+    # for a best seller, and at most its sales for any other name.
+    peak, fewest = seeds.agg(F.max(F.array_max("counts")), F.min("transactions")).first()
+    return volumes.where(F.col("volume") >= bar // (max(peak, fewest) if peak else 1))
+
+
+def _hopefuls_by_days(volumes: DataFrame, bar: int, last_pair: Row | None) -> DataFrame:
+    # A name with just as many days as the bar can only tie, and must then win by the pair's names.
+    hopefuls = volumes.where(F.col("volume") >= bar)
+    if last_pair and hopefuls.where(F.col("producto") < last_pair.product_a).isEmpty():
+        return hopefuls.where((F.col("volume") > bar) | (F.col("producto") <= last_pair.product_b))
+    return hopefuls
+
+
 def _day_vectors(sales: DataFrame, ids: DataFrame, distinct_days: bool) -> DataFrame:
     """One sparse vector per name, no longer than the calendar; `weight` is its squared length."""
     chosen = lookup(as_totals(sales), ids, "producto_id", spread_by="fecha", how="inner")
