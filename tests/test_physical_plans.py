@@ -6,6 +6,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tests.samples import frame, listed, products_of, unordered
+from tillworks.analytics import categories, products
+from tillworks.operators.joins import near_keys
 from tillworks.operators.ordering import with_running_sums
 from tillworks.queries import all_queries
 from tillworks.sources.tables import Tables
@@ -20,6 +23,23 @@ def plan_of(spark, data_dir, capsys):
     return explain
 
 
+@pytest.fixture
+def spy_on(monkeypatch):
+    """Collects the first argument and the result of each call to a module's function."""
+
+    def spy(module, name: str) -> list:
+        function, calls = getattr(module, name), []
+
+        def watched(rows, *arguments, **options):
+            calls.append((rows, function(rows, *arguments, **options)))
+            return calls[-1][1]
+
+        monkeypatch.setattr(module, name, watched)
+        return calls
+
+    return spy
+
+
 @pytest.mark.parametrize(
     ("name", "columns"),
     [
@@ -56,3 +76,30 @@ def test_a_running_sum_over_a_whole_table_is_shared_evenly(spark, data_dir):
     running = with_running_sums(fact, ["venta_id"], revenue=F.col("total"))
     tasks = running.select("running_revenue", F.spark_partition_id()).collect()
     assert max(Counter(task for _, task in tasks).values()) < len(tasks) / 5
+
+
+@pytest.mark.usefixtures("cluster_like")
+def test_the_prices_of_one_product_are_sorted_by_many_tasks(spark, spy_on):
+    calls = spy_on(products, "with_running_sums")
+    fact = spark.range(1, 4001).selectExpr("1L as producto_id", "id::decimal(18, 2) as precio_unit")
+    result = products.price_deviation(fact, products_of([(1, "Té")]))
+    assert listed(result, "median_price") == [(2000.5,)]
+    tasks = calls[0][1].select("running_sales", F.spark_partition_id()).collect()
+    assert max(Counter(task for _, task in tasks).values()) < len(tasks) / 5
+
+
+@pytest.mark.usefixtures("cluster_like")
+def test_only_the_sales_of_crossing_days_meet_the_products(plan_of, spy_on):
+    calls = spy_on(categories, "lookup")
+    plan_of("milestone_crossing_sales")
+    [(sales, _)] = calls
+    assert sales.select("fecha").distinct().count() < 100
+
+
+def test_a_few_old_ids_do_not_widen_the_scan_for_recent_ones(spark, tmp_path):
+    spark.range(300_000).write.parquet(str(tmp_path / "ids"))
+    wanted = [None, 5, 100_000, *range(299_000, 300_000)]
+    near = near_keys(frame([(key,) for key in wanted], "id bigint"), "id")
+    found = spark.read.parquet(str(tmp_path / "ids")).where(near)
+    assert unordered(found) == [(key,) for key in wanted[1:]]
+    assert "PushedFilters: [Or(" in found._jdf.queryExecution().executedPlan().toString()

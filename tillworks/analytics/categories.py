@@ -76,20 +76,17 @@ def milestone_crossing_sales(
 
     Daily totals show on which days a mark can be crossed; only those days' sales are sorted.
     """
-    sales = lookup(
-        fact.withColumn("fecha", date_of("fecha_hora")),
-        products.select("producto_id", "categoria"),
-        "producto_id",
-        spread_by="venta_id",
-        how="inner",
-    )
+    categories = products.select("producto_id", "categoria")
     day, order = ["categoria", "fecha"], ["fecha_hora", "venta_id"]
-    candidates = checkpoint(_crossing_days(sales, marks))
+    takings = sum_if(F.col("total") > 0, "total")
+    by_product = product_totals(fact, categories, "fecha", takings=takings)
+    candidates = checkpoint(_crossing_days(by_product, marks))
     # As a plain filter the dates, which the calendar bounds, apply before the product lookup.
     dates = [row.fecha for row in candidates.select("fecha").distinct().collect()]
-    on_those_days = join_matching_nulls(
-        sales.where(F.col("fecha").isin(dates)), candidates.select(*day), day, "left_semi"
-    )
+    dated = fact.select("producto_id", date_of("fecha_hora").alias("fecha"), *order, "total")
+    sales = checkpoint(dated.where(F.col("fecha").isin(dates)))
+    sales = lookup(sales, categories, "producto_id", spread_by="venta_id", how="inner")
+    on_those_days = join_matching_nulls(sales, candidates.select(*day), day, "left_semi")
     running = with_running_sums(
         on_those_days.select(*day, *order, "total"),
         order,
@@ -117,7 +114,7 @@ def _reaches_mark(revenue: Column) -> Column:
     return revenue * 100 >= F.col("mark") * F.col("category_revenue")
 
 
-def _crossing_days(sales: DataFrame, marks: Sequence[int]) -> DataFrame:
+def _crossing_days(by_product: DataFrame, marks: Sequence[int]) -> DataFrame:
     """Per category and mark, the days within which the mark may be reached first.
 
     With only positive totals that is one day. Refunds can let a day touch the mark and close below
@@ -126,7 +123,7 @@ def _crossing_days(sales: DataFrame, marks: Sequence[int]) -> DataFrame:
     days = Window.partitionBy("categoria").orderBy("fecha")
     earlier = days.rowsBetween(Window.unboundedPreceding, -1)
     daily = (
-        totals(sales, "categoria", "fecha", takings=sum_if(F.col("total") > 0, "total"))
+        totals(by_product, "categoria", "fecha", takings=F.sum("takings"))
         .withColumns(
             {
                 "category_revenue": F.sum("revenue").over(Window.partitionBy("categoria")),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions import bitsets
 from tillworks.functions.money import or_zero, percent, quotient, sum_if
-from tillworks.operators.joins import with_group_values
+from tillworks.operators.joins import lookup, with_group_values
 from tillworks.operators.ordering import with_running_sums
 from tillworks.operators.totals import product_totals, totals
 from tillworks.runtime import checkpoint
@@ -159,25 +159,20 @@ def dormant_products(sales: DataFrame, products: DataFrame, idle_days: int = 90)
 def price_deviation(fact: DataFrame, products: DataFrame, tolerance_pct: int = 3) -> DataFrame:
     """Each product's positive prices: range, exact median and sales outside the usual band.
 
-    The median is read off a histogram, so only a product's distinct prices are ever sorted.
+    The median is read off a histogram of distinct prices, which may span many tasks.
     """
     price, sales = F.col("precio_unit"), F.col("count")
-    product = Window.partitionBy("producto_id")
-    histogram = (
-        fact.where(price > 0)
-        .where(F.col("producto_id").isNotNull())
-        .groupBy("producto_id", "precio_unit")
-        .count()
-        .withColumns(
-            {
-                "through": F.sum(sales).over(product.orderBy(price)),
-                "overall": F.sum(sales).over(product),
-            }
-        )
-        .join(products.select("producto_id", "precio_referencia"), "producto_id")
+    priced = fact.where((price > 0) & F.col("producto_id").isNotNull())
+    prices = checkpoint(priced.groupBy("producto_id", "precio_unit").count())
+    listed = products.select("producto_id", "precio_referencia")
+    histogram = with_running_sums(
+        lookup(prices, listed, "producto_id", spread_by="precio_unit", how="inner"),
+        order_by=["precio_unit"],
+        within=["producto_id"],
+        sales=sales,
     )
-    lower_middle = F.min(F.when(F.col("through") * 2 >= F.col("overall"), price))
-    upper_middle = F.min(F.when(F.col("through") * 2 > F.col("overall"), price))
+    lower_middle = F.min(F.when(F.col("running_sales") * 2 >= F.col("overall_sales"), price))
+    upper_middle = F.min(F.when(F.col("running_sales") * 2 > F.col("overall_sales"), price))
     usual = F.col("precio_referencia")
     return histogram.groupBy("producto_id", "precio_referencia").agg(
         F.sum(sales).alias("transactions"),

@@ -1,10 +1,12 @@
 """Joins that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from tillworks.runtime import checkpoint, shuffle_partitions
 
@@ -12,6 +14,7 @@ from tillworks.runtime import checkpoint, shuffle_partitions
 HOT_KEYS = 1000
 # Salts land on partitions at random, so it takes several for each to fill them evenly.
 _SALTS_PER_PARTITION = 8
+_KEY_RANGES = 64
 
 
 def join_matching_nulls(
@@ -59,6 +62,22 @@ def in_key_range(other: DataFrame, key: str) -> Column:
     return F.lit(False) if lowest is None else F.col(key).between(lowest, highest)
 
 
+def near_keys(other: DataFrame, key: str) -> Column:
+    """A filter that passes every integer or null `key` of `other`, and little else.
+
+    It is a bounded number of ranges, as narrow as that number allows, so that a scan can skip files
+    and pages by their statistics even if a few keys lie far from the rest.
+    """
+    shifts = range(0, 64, 6)
+    counts = [F.approx_count_distinct(F.shiftright(key, shift), 0.2) for shift in shifts]
+    blocks = other.agg(*counts).first()
+    shift = next(shift for shift, count in zip(shifts, blocks) if count <= _KEY_RANGES)
+    ranges = other.groupBy(F.shiftright(key, shift)).agg(F.min(key), F.max(key)).collect()
+    column = F.col(key)
+    tests = [column.isNull() if block is None else column.between(*ends) for block, *ends in ranges]
+    return reduce(or_, tests, F.lit(False))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's uncompressed size is within the session's broadcast threshold."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -66,7 +85,7 @@ def fits_broadcast(table: DataFrame) -> bool:
         return False
     row_bytes = F.lit(8 * (len(table.columns) + 1))
     for field in table.schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, StringType | BinaryType):
             row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
         elif isinstance(field.dataType, ArrayType):
             row_bytes += 8 * F.coalesce(F.array_size(field.name), F.lit(0))
