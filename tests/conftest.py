@@ -15,8 +15,11 @@ QUICK_START = {
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
-        "-XX:+UseParallelGC -Xmn512m -XX:+UseTransparentHugePages"
+        "-XX:+UseParallelGC -Xmn512m -XX:+UseTransparentHugePages "
+        "-Djdk.lang.Process.launchMechanism=vfork"
     ),
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.leafNodeDefaultParallelism": "2",
     "spark.sql.ui.explainMode": "simple",
@@ -45,6 +48,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with the sample tables.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

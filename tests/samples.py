@@ -139,12 +139,12 @@ def add_file(folder: Path, table: Table, rows: Iterable[tuple]) -> None:
     files = folder / f"{table.name}.parquet"
     files.mkdir(parents=True, exist_ok=True)
     number = len(list(files.iterdir()))
-    pq.write_table(arrow_table(rows, tables.SCHEMAS[table]), files / f"part-{number}.parquet")
+    pq.write_table(arrow_table(rows, table.schema), files / f"part-{number}.parquet")
 
 
 def write_tables(folder: Path, contents: Mapping[Table, list[tuple]], files: int = 1) -> str:
     """Write every input table, dealing its rows over several files; the others stay empty."""
-    for table in tables.SCHEMAS:
+    for table in tables.INPUTS:
         for number in range(files):
             add_file(folder, table, contents.get(table, [])[number::files])
     return str(folder)

@@ -27,10 +27,22 @@ def test_from_till_files_to_a_merged_star_that_answers_sql(run, tmp_path):
     run("merge", later, star, "--supplier-changes", "--database", "shop")
     assert "7.00" in run("sql", star, "select sum(ingresos_total) from v_ventas_categoria")
     assert "Fuente" in run("query", "supplier_revenue", star)
-    assert "resumen_diario\t" in run("locate", star)
-    assert "/fact_ventas/run-1." in run("locate", star, "--unused")
-    run("stream", "clean-sales", later, tmp_path / "live")
-    assert "ventas_limpias\t" in run("locate", tmp_path / "live")
+    exported = "".join(file.read_text() for file in (star / "resumen_diario").glob("*.csv"))
+    assert "2024-01-01,2,7.00,3.50,4" in exported
+    run("stream", "clean-sales", later, tmp_path / "live", "--lines-per-batch", 1)
+    assert list((tmp_path / "live" / "ventas_limpias").glob("*.parquet"))
+
+
+def test_a_folder_is_loaded_and_a_stream_carries_on_from_it(run, tmp_path):
+    drops, star = tmp_path / "drops", tmp_path / "star"
+    drops.mkdir()
+    (drops / "till.csv").write_text("1,2024-01-01 07:05:00,Pan,Bakery,1.50,2,3.00,2\n")
+    feed = {tables.SUPPLIERS: SUPPLIERS, tables.RAW_SALES: [raw_line(1, 2)]}
+    later = write_tables(tmp_path / "later", feed)
+
+    assert "Bakery" in run("load-folder", drops, later, star)
+    run("stream-star", later, star, "--supplier-changes")
+    assert "7.00" in run("sql", star, "select sum(total) from fact_ventas")
 
 
 def test_an_imported_star_takes_dropped_files_and_feeds_the_dashboard(run, spark, tmp_path):

@@ -1,5 +1,6 @@
 import csv
 import random
+from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,6 +11,7 @@ from tests.samples import (
     DIRTY_FEED,
     ODD_NAMES,
     SUPPLIERS,
+    fact_of,
     frame,
     listed,
     raw_line,
@@ -17,17 +19,13 @@ from tests.samples import (
     write_tables,
 )
 from tillworks import schemas
-from tillworks.operators import modelling
+from tillworks.operators import cleaning, modelling
 from tillworks.plans import dashboard, load, report
+from tillworks.plans.outputs import view_totals
 from tillworks.sources import extracts, tables
+from tillworks.sources.extracts import EXTRACTS
 from tillworks.sources.warehouse import Table, Warehouse
 
-EXTRACTS = (
-    extracts.SALES_EXTRACT,
-    extracts.PRODUCTS_EXTRACT,
-    extracts.SUPPLIERS_EXTRACT,
-    extracts.DAILY_EXTRACT,
-)
 FEED = [*DIRTY_FEED, raw_line(20, 20, cantidad="two"), raw_line(21, 1, fecha_hora="soon")]
 
 
@@ -44,8 +42,7 @@ def outputs(warehouse):
 
 
 def csv_files(warehouse, extract):
-    [location] = warehouse.current().locations(extract)
-    return sorted(Path(urlparse(location).path).glob("*.csv"))
+    return sorted(Path(urlparse(warehouse.path(extract)).path).glob("*.csv"))
 
 
 def read_csv(file):
@@ -78,8 +75,8 @@ def test_a_load_reports_its_counts_and_summary(loaded):
 
 def test_the_star_answers_sql_by_name(spark, loaded):
     for table in tables.STAR:
-        assert spark.table(f"loaded.{table.name}").schema == tables.SCHEMAS[table]
-        assert loaded[0].read(table).schema == tables.SCHEMAS[table]
+        assert spark.table(f"loaded.{table.name}").drop("periodo").schema == table.schema
+        assert loaded[0].read(table).schema == table.schema
     assert listed(spark.sql("select * from loaded.v_top_productos limit 1")) == [
         ("Té", "Drinks", 6.1, 3)
     ]
@@ -104,8 +101,7 @@ def test_any_text_survives_an_extract_for_spark_and_for_other_readers(warehouse)
     chance = random.Random(7)
     noise = ["".join(chance.choices('a ,"\\\r\n\t#é', k=chance.randint(1, 6))) for _ in range(3000)]
     rows = [(n, text, text) for n, text in enumerate([*ODD_NAMES, "x" * 200_000, *noise])]
-    with warehouse.publishing() as draft:
-        stored = draft.replace(extracts.SALES_EXTRACT, frame(rows, "n bigint, a string, b string"))
+    stored = warehouse.replace(extracts.SALES_EXTRACT, frame(rows, "n bigint, a string, b string"))
     assert unordered(stored) == [(n, a or None, b or None) for n, a, b in rows]
     csv.field_size_limit(10**6)
     files = csv_files(warehouse, extracts.SALES_EXTRACT)
@@ -120,9 +116,8 @@ def test_a_strict_load_fails_before_storing_anything(spark, source, tmp_path):
 
 
 def test_a_strict_load_tolerates_bad_money_and_unreadable_repeats(warehouse):
-    with warehouse.publishing() as draft:
-        raw = frame([*DIRTY_FEED, FEED[-1]], schemas.RAW_SALES)
-        assert load.store_clean_sales(draft, raw, strict=True).rows.count() == 5
+    raw = frame([*DIRTY_FEED, FEED[-1]], schemas.RAW_SALES)
+    assert load.store_clean_sales(warehouse, raw, strict=True).rows.count() == 5
 
 
 def test_a_reload_replaces_tables_extracts_and_what_the_views_show(spark, source, loaded, tmp_path):
@@ -132,30 +127,82 @@ def test_a_reload_replaces_tables_extracts_and_what_the_views_show(spark, source
     assert listed(spark.table("reloaded.v_top_productos"), "producto") == [("Old",)]
     load.run_load(spark, source, warehouse.location, database="reloaded")
     assert outputs(warehouse) == outputs(loaded[0])
-    assert unordered(load.view_totals(spark, "reloaded")) == [
+    assert spark.read.parquet(f"{warehouse.location}/fact_ventas").count() == 5
+    assert spark.read.csv(f"{warehouse.location}/ventas", header=True).count() == 5
+    assert unordered(view_totals(spark, "reloaded")) == [
         ("v_top_productos", 3, 15.1),
         ("v_ventas_categoria", 2, 15.1),
         ("v_ventas_diarias", 3, 15.1),
     ]
 
 
-@pytest.mark.parametrize(
-    ("last_table", "run_id"), [("dim_productos", "night-1"), ("fact_ventas", None), ("ventas", "x")]
-)
-def test_a_restart_ends_like_an_uninterrupted_run(
-    spark, source, loaded, warehouse, last_table, run_id
-):
+def test_published_views_follow_a_star_that_is_stored_again(spark, source, warehouse):
+    load.run_load(spark, source, warehouse.location, database="followed")
+    assert listed(view_totals(spark, "followed"), "revenue") == [(15.1,)] * 3
+    raw = frame([raw_line(1, 1, fecha_hora="2025-06-01 10:00:00")], schemas.RAW_SALES)
+    clean = load.store_clean_sales(warehouse, raw)
+    load.store_star(warehouse, clean, frame(SUPPLIERS, schemas.SUPPLIERS))
+    assert listed(view_totals(spark, "followed"), "revenue") == [(4.0,)] * 3
+
+
+def test_publishing_leaves_a_table_with_data_of_its_own_alone(spark, source, warehouse):
+    spark.sql("create database occupied")
+    frame(SUPPLIERS, schemas.SUPPLIERS).write.saveAsTable("occupied.dim_proveedores")
+    with pytest.raises(ValueError, match="data of its own"):
+        load.run_load(spark, source, warehouse.location, database="occupied")
+    assert spark.table("occupied.dim_proveedores").count() == 3
+
+
+def test_reading_one_month_touches_only_its_folder(spark, loaded):
+    star = tables.Tables(spark, loaded[0].location)
+    by_range = star.fact_between(date(2024, 3, 1), date(2024, 4, 9))
+    assert listed(by_range, "venta_id") == [(8,)]
+    assert {Path(file).parent.name for file in by_range.inputFiles()} == {"periodo=2024-03"}
+    by_name = spark.sql("select venta_id from loaded.fact_ventas where periodo = '2024-03'")
+    assert by_name.inputFiles() == by_range.inputFiles()
+
+
+@pytest.mark.usefixtures("cluster_like")
+def test_a_load_reads_the_screened_feed_six_times_at_most(spark, source, warehouse, monkeypatch):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def counting(step):
+        return lambda screened: step(screened.mapInArrow(count_rows, screened.schema))
+
+    for name in ("accepted", "unreadable"):
+        monkeypatch.setattr(cleaning, name, counting(getattr(cleaning, name)))
+    load.run_load(spark, source, warehouse.location).summary.collect()
+    assert 0 < rows_read.value <= 6 * warehouse.read(load.SCREENED_SALES).count()
+
+
+@pytest.mark.parametrize("last_table", ["dim_productos", "fact_ventas", "ventas"])
+def test_a_restart_ends_like_an_uninterrupted_run(spark, source, loaded, warehouse, last_table):
     def cut_power(table_name):
         if table_name == last_table:
             raise PowerCut
 
     with pytest.raises(PowerCut):
-        load.run_load(spark, source, warehouse.location, run_id=run_id, on_stored=cut_power)
-    assert warehouse.current().table_names == []
-    load.run_load(spark, source, warehouse.location, run_id=run_id)
+        load.run_load(spark, source, warehouse.location, on_stored=cut_power)
+    assert warehouse.has(tables.FACT) == (last_table != "dim_productos")
+    load.run_load(spark, source, warehouse.location)
     assert outputs(warehouse) == outputs(loaded[0])
-    repeated_work = warehouse.current().unused_locations()
-    assert bool(repeated_work) == (run_id is None)
+
+
+def test_old_sales_are_gone_before_new_product_ids_appear(spark, source, warehouse):
+    warehouse.replace(tables.FACT, fact_of([("2020-05-05", 1, 1)]))
+    sales_beside_new_products = []
+
+    def look(table_name):
+        if table_name == tables.PRODUCTS.name:
+            sales_beside_new_products.append(warehouse.read(tables.FACT).count())
+
+    load.run_load(spark, source, warehouse.location, on_stored=look)
+    assert sales_beside_new_products == [0]
 
 
 def test_tasks_that_fail_halfway_lose_and_double_nothing(warehouse):
@@ -165,9 +212,10 @@ def test_tasks_that_fail_halfway_lose_and_double_nothing(warehouse):
             raise OSError("made-up executor failure")
 
     raw = frame(FEED, schemas.RAW_SALES).repartition(2).mapInArrow(fail_once, schemas.RAW_SALES)
-    with warehouse.publishing() as draft:
-        master = frame(SUPPLIERS, schemas.SUPPLIERS).mapInArrow(fail_once, schemas.SUPPLIERS)
-        loaded_rows = load.store_star(draft, load.store_clean_sales(draft, raw), master)
+    master = frame(SUPPLIERS, schemas.SUPPLIERS).mapInArrow(fail_once, schemas.SUPPLIERS)
+    clean = load.store_clean_sales(warehouse, raw)
+    assert (clean.raw_rows, clean.clean_rows) == (13, 5)
+    loaded_rows = load.store_star(warehouse, clean, master)
     assert loaded_rows == {"fact_ventas": 5, "dim_productos": 3, "dim_proveedores": 3}
 
 
@@ -176,13 +224,12 @@ def test_a_fact_that_lost_sales_is_not_published(spark, source, warehouse, monke
     monkeypatch.setattr(modelling, "sales_fact", lambda *inputs: whole(*inputs).limit(4))
     with pytest.raises(load.IncompleteLoadError):
         load.run_load(spark, source, warehouse.location)
-    assert warehouse.current().number == 0
+    assert warehouse.read(tables.FACT).isEmpty()
 
 
 def test_report_and_dashboard_read_a_loaded_star_and_replace_old_results(spark, loaded, warehouse):
-    with warehouse.publishing() as draft:
-        for table in (Table("product_abc"), dashboard.TIME_FEED):
-            draft.replace(table, frame([("stale",)], "producto string"))
+    for table in (Table("product_abc"), dashboard.TIME_FEED):
+        warehouse.replace(table, frame([("stale",)], "producto string"))
     totals = report.run_report(spark, loaded[0].location, warehouse.location)
     dashboard.refresh_dashboard(spark, loaded[0].location, warehouse.location)
     assert unordered(totals.where("control_total is distinct from 15.1")) == [
@@ -190,7 +237,7 @@ def test_report_and_dashboard_read_a_loaded_star_and_replace_old_results(spark,
         ("cross_sell_pairs", 0, None),
         ("revenue_milestones", 2, 12.1),
     ]
-    assert len(warehouse.current().table_names) == 16 + 4
+    assert len(warehouse.folder.glob("*")) == 16 + 4
     assert unordered(warehouse.read(Table("product_abc")), "abc_class") == [("A",), ("B",), ("C",)]
     weeks = warehouse.read(dashboard.TIME_FEED).where("panel = 'week'")
     assert unordered(weeks) == [("week", "1", None, 4, 12.1), ("week", "9", None, 1, 3.0)]

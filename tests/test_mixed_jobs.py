@@ -4,11 +4,14 @@ import pytest
 
 from tests.samples import HEADER, add_file, frame, raw_line, unordered, write_tables
 from tillworks import schemas
-from tillworks.analytics.summaries import daily_summary
+from tillworks.analytics.summaries import extensible_daily_summary
 from tillworks.plans.incremental import merge_feed
 from tillworks.plans.ingest import ingest_csv
 from tillworks.plans.load import run_load
-from tillworks.sources.tables import DAILY_SUMMARY, FACT, RAW_SALES, Tables
+from tillworks.plans.outputs import DAILY_SUMMARY
+from tillworks.sources.extracts import SALES_EXTRACT
+from tillworks.sources.tables import FACT, RAW_SALES, Tables
+from tillworks.sources.updates import updating
 from tillworks.streaming.ingest import start_file_ingest
 from tillworks.streaming.load import start_star_load
 
@@ -26,10 +29,12 @@ def test_no_job_trusts_what_another_has_outdated(spark, tmp_path, warehouse):
     def merge(*sale_ids):
         merge_feed(warehouse, frame(lines(*sale_ids), schemas.RAW_SALES))
         summary = warehouse.read(DAILY_SUMMARY)
-        assert unordered(summary) == unordered(daily_summary(warehouse.read(FACT)))
+        assert unordered(summary) == unordered(extensible_daily_summary(warehouse.read(FACT)))
 
     def stored_ids():
-        return [key for (key,) in unordered(warehouse.read(FACT), "venta_id")]
+        ids = unordered(warehouse.read(FACT), "venta_id")
+        assert unordered(warehouse.read(SALES_EXTRACT), "venta_id") == ids
+        return [key for (key,) in ids]
 
     stream(1)
     merge(2)
@@ -53,7 +58,5 @@ def test_streamed_files_are_numbered_after_ingested_ones(tmp_path, warehouse):
 
 
 def test_rows_of_another_shape_cannot_join_a_table(warehouse):
-    with warehouse.publishing() as draft:
-        draft.append(RAW_SALES, frame([(1,)], "venta_id bigint"))
-        with pytest.raises(ValueError, match="ventas_raw"):
-            draft.append(RAW_SALES, frame([("1",)], "venta_id string"))
+    with updating(warehouse) as update, pytest.raises(ValueError, match="ventas_raw"):
+        update.append(RAW_SALES, frame([("1",)], "venta_id string"))

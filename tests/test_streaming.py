@@ -2,10 +2,7 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from datetime import datetime
-from pathlib import Path
-from urllib.parse import urlparse
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,6 +14,7 @@ from tests.samples import (
     awkward_tables,
     fact_of,
     listed,
+    product,
     products_of,
     raw_line,
     sale,
@@ -27,9 +25,13 @@ from tillworks import schemas
 from tillworks.cli import STREAMS
 from tillworks.plans.ingest import MALFORMED_LINES
 from tillworks.plans.load import UNREADABLE_SALES
+from tillworks.plans.outputs import output_breakdown
+from tillworks.plans.report import run_report
 from tillworks.queries import cleaning, ingestion, loading, streams
 from tillworks.queries.common import reported
-from tillworks.sources.tables import FACT, PRODUCTS, RAW_SALES, Tables
+from tillworks.sources.extracts import DAILY_EXTRACT
+from tillworks.sources.tables import FACT, PRODUCTS, RAW_SALES, SUPPLIER_CHANGES, Tables
+from tillworks.sources.updates import Update, updating
 from tillworks.sources.warehouse import Warehouse
 from tillworks.streaming import alerts, ingest, load, summaries
 
@@ -58,20 +60,12 @@ OUTCOMES = {
 }
 
 
-class StoppingWarehouse(Warehouse):
-    """Suffers a made-up power cut right before or right after it publishes."""
+class Doomed(Warehouse):
+    """Suffers a power cut right before a batch is committed."""
 
-    def __init__(self, warehouse: Warehouse, after_publishing: bool):
-        super().__init__(warehouse.spark, warehouse.location)
-        self.after_publishing = after_publishing
 
-    @contextmanager
-    def publishing(self):
-        with super().publishing() as draft:
-            yield draft
-            if not self.after_publishing:
-                raise OSError("power cut")
-        raise OSError("power cut")
+def cut_power(*_):
+    raise OSError("made-up power cut")
 
 
 def run_in_three_batches_with_two_stops(spark, job, folder):
@@ -87,9 +81,10 @@ def run_in_three_batches_with_two_stops(spark, job, folder):
     add_file(folder, followed, rows[:12])
     run(warehouse)
     add_file(folder, followed, rows[12 : len(rows) // 2])
-    for after_publishing in (False, True):
+    location = warehouse.location
+    for stopping in (Doomed(spark, location), Warehouse(spark, location, on_stored=cut_power)):
         with pytest.raises(StreamingQueryException, match="power cut"):
-            run(StoppingWarehouse(warehouse, after_publishing))
+            run(stopping)
     add_file(folder, followed, rows[len(rows) // 2 :])
     run(warehouse)
     return folder, warehouse
@@ -99,7 +94,15 @@ def run_in_three_batches_with_two_stops(spark, job, folder):
 def interrupted(spark, tmp_path_factory):
     """Every job's input folder and warehouse; the jobs run side by side."""
     folders = {job: tmp_path_factory.mktemp(job) for job in STREAMS}
-    with ThreadPoolExecutor(5) as pool:
+    commit = Update.commit
+
+    def commit_unless_doomed(update):
+        if isinstance(update.warehouse, Doomed) and update.marks != Update(update.warehouse).marks:
+            cut_power()
+        commit(update)
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
+        patch.setattr(Update, "commit", commit_unless_doomed)
         return {
             job: pool.submit(run_in_three_batches_with_two_stops, spark, job, folder)
             for job, folder in folders.items()
@@ -109,7 +112,7 @@ def interrupted(spark, tmp_path_factory):
 @pytest.mark.parametrize("job", STREAMS)
 def test_neither_batches_nor_stops_change_the_result(interrupted, job):
     folder, warehouse = interrupted[job].result()
-    assert warehouse.current().number == 3
+    assert len(warehouse.folder.glob("_streams/*/commits/*")) == 3
     for table, sql, *columns in OUTCOMES[job]:
         assert_matches_sql(reported(warehouse.read(table), *columns), sql, folder)
 
@@ -128,9 +131,8 @@ def test_late_sales_split_and_withdraw_alerts(spark, tmp_path, warehouse):
 
 
 def test_a_stream_continues_a_stored_star_without_doubling_its_sales(spark, tmp_path, warehouse):
-    with warehouse.publishing() as draft:
-        draft.replace(PRODUCTS, products_of([(9, "Té"), (5, "Té")]))
-        draft.replace(FACT, fact_of([("2023-01-01", 9, 1)]))
+    warehouse.replace(PRODUCTS, products_of([(9, "Té"), (5, "Té")]))
+    warehouse.replace(FACT, fact_of([("2023-01-01", 9, 1)]))
     add_file(tmp_path, RAW_SALES, [raw_line(1, 1), raw_line(2, 2), raw_line(3, 3, producto="New")])
     raw = Tables(spark, str(tmp_path)).stream(RAW_SALES)
     load.start_star_load(raw, warehouse).awaitTermination()
@@ -138,13 +140,104 @@ def test_a_stream_continues_a_stored_star_without_doubling_its_sales(spark, tmp_
     assert unordered(warehouse.read(FACT), "venta_id", "producto_id") == [(1, 9), (2, 5), (3, 10)]
 
 
-def test_lines_out_of_order_are_reported_and_double_nothing(spark, tmp_path, warehouse, caplog):
-    for lines in ([raw_line(5, 1)], [raw_line(2, 1), raw_line(3, 2)]):
+def test_a_line_from_before_a_stored_one_stops_the_stream_and_stores_nothing(
+    spark, tmp_path, warehouse
+):
+    def deliver(*lines):
         add_file(tmp_path, RAW_SALES, lines)
         raw = Tables(spark, str(tmp_path)).stream(RAW_SALES)
         load.start_cleaning(raw, warehouse).awaitTermination()
-    assert "line 2 arrived after line 5" in caplog.text
-    assert unordered(warehouse.read(load.CLEAN_SALES), "venta_id") == [(1,), (2,)]
+
+    deliver(raw_line(5, 1))
+    with pytest.raises(StreamingQueryException, match="Line 2 arrived after line 5"):
+        deliver(raw_line(2, 1), raw_line(6, 2))
+    assert unordered(warehouse.read(load.CLEAN_SALES), "venta_id") == [(1,)]
+
+
+@pytest.fixture
+def shuffled_backlog(spark, tmp_path):
+    """Tables whose rows are interleaved over three files, which are dated in reverse."""
+    folder = write_tables(tmp_path / "backlog", awkward_tables(seed=3), files=3)
+    for number in range(3):
+        for file in tmp_path.glob(f"backlog/*/part-{number}.parquet"):
+            os.utime(file, (1e9 - number, 1e9 - number))
+    return Tables(spark, folder), folder
+
+
+@pytest.mark.parametrize("lines_per_batch", [250, 10**6])
+def test_clean_sales_do_not_depend_on_the_batch_size(shuffled_backlog, warehouse, lines_per_batch):
+    tables, folder = shuffled_backlog
+    raw = tables.stream(RAW_SALES, files_per_batch=1)
+    load.start_cleaning(raw, warehouse, lines_per_batch=lines_per_batch).awaitTermination()
+    stored = reported(warehouse.read(load.CLEAN_SALES))
+    assert_matches_sql(stored, streams.STREAM_CLEAN_SALES_SQL, folder)
+
+
+def test_a_whole_star_streamed_in_ranges_with_a_stop_serves_every_reader(
+    spark, shuffled_backlog, tmp_path
+):
+    (tables, folder), sales_stored = shuffled_backlog, []
+
+    def stop_in_the_second_range(table_name):
+        if table_name == FACT.name:
+            sales_stored.append(warehouse.read(FACT).count())
+            if len(sales_stored) == 3:
+                cut_power()
+
+    def run():
+        load.start_star_load(
+            tables.stream(RAW_SALES),
+            warehouse,
+            lines_per_batch=300,
+            supplier_master=tables.suppliers,
+            supplier_changes=tables.stream(SUPPLIER_CHANGES, files_per_batch=2),
+            database="streamed",
+        ).awaitTermination()
+
+    warehouse = Warehouse(spark, str(tmp_path / "star"), stop_in_the_second_range)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        run()
+    assert spark.table("streamed.dim_proveedores").count() == tables.suppliers.count()
+    run()
+    assert len(set(sales_stored) - {0}) >= 3
+    breakdown = reported(output_breakdown(warehouse, "streamed"))
+    assert_matches_sql(breakdown, streams.STREAM_ETL_RUN_SQL, folder)
+    for table, sql in OUTCOMES["star-load"]:
+        assert_matches_sql(reported(warehouse.read(table)), sql, folder)
+
+    assert run_report(spark, warehouse.location, str(tmp_path / "report")).count() == 16
+    live = Warehouse(spark, str(tmp_path / "live"))
+    sales = Tables(spark, warehouse.location).stream(FACT)
+    summaries.start_daily_summary(sales, live).awaitTermination()
+    assert unordered(live.read(summaries.LIVE_DAYS)) == unordered(warehouse.read(DAILY_EXTRACT))
+
+
+@pytest.mark.parametrize(
+    ("job", "stored"),
+    [
+        ("gap-alerts", (alerts.SPELLS, alerts.GAP_ALERTS)),
+        ("top-products", (summaries.PRODUCT_DAYS, summaries.LEADERBOARD)),
+    ],
+)
+def test_one_more_sale_rewrites_a_small_part_of_a_long_history(
+    spark, tmp_path, warehouse, job, stored
+):
+    start, _, *dimensions = STREAMS[job]
+    days = [datetime(2022, 1, 1) + timedelta(20 * number) for number in range(40)]
+    history = {
+        FACT: [sale(0, day, key, 1) for day in days for key in range(64)],
+        PRODUCTS: [product(key, f"Item {key}") for key in range(64)],
+    }
+    tables = Tables(spark, write_tables(tmp_path, history))
+
+    def files_after_catching_up():
+        start(tables.stream(FACT), *map(tables.read, dimensions), warehouse).awaitTermination()
+        return {file for table in stored for file in warehouse.read(table).inputFiles()}
+
+    before = files_after_catching_up()
+    assert spark.read.parquet(*before).count() > 2500
+    add_file(tmp_path, FACT, [sale(1, days[-1] + timedelta(hours=1), 7, 1)])
+    assert 0 < spark.read.parquet(*files_after_catching_up() - before).count() < 100
 
 
 def test_a_file_that_arrives_with_an_old_date_still_counts(spark, tmp_path, warehouse):
@@ -163,8 +256,8 @@ def test_a_file_that_arrives_with_an_old_date_still_counts(spark, tmp_path, ware
 
 
 def test_a_stream_that_lost_its_checkpoint_refuses_to_start(spark, tmp_path, warehouse):
-    with warehouse.publishing() as draft:
-        draft.progress[summaries.LIVE_DAYS.name] = 0
+    with updating(warehouse) as update:
+        update.marks[summaries.LIVE_DAYS.name] = 0
     sales = Tables(spark, write_tables(tmp_path, {})).stream(FACT)
     with pytest.raises(RuntimeError, match="is gone"):
         summaries.start_daily_summary(sales, warehouse)
@@ -180,13 +273,15 @@ def test_a_running_stream_takes_new_files_one_by_one(spark, tmp_path, warehouse)
         assert query.isActive
     finally:
         query.stop()
-    assert warehouse.current().number == 2
+    assert Update(warehouse).marks == {summaries.LIVE_DAYS.name: 1}
     assert listed(warehouse.read(summaries.LIVE_DAYS), "ticket_promedio") == [(1.5,)]
 
 
 def test_dropped_files_reach_the_star_in_order_of_arrival(spark, tmp_path, warehouse):
     drops = tmp_path / "drops"
     drops.mkdir()
+    (drops / "_b.csv").write_text(HEADER)
+    (drops / "c.csv").touch()
     for name, sale_ids in [("z.csv", [1]), ("a.csv", [1, 2])]:
         records = [f"{sale_id},2024-01-01 07:00:00,{name},,1,1,1," for sale_id in sale_ids]
         (drops / name).write_text("\n".join([HEADER, "noise", *records]))
@@ -197,8 +292,8 @@ def test_dropped_files_reach_the_star_in_order_of_arrival(spark, tmp_path, wareh
     assert unordered(stored.raw, "secuencia", "venta_id") == [(3, 1), (6, 1), (7, 2)]
     assert unordered(stored.products, "producto_id", "producto") == [(1, "z.csv"), (2, "a.csv")]
     assert unordered(stored.fact, "venta_id", "producto_id") == [(1, 1), (2, 2)]
-    log = unordered(warehouse.read(ingest.FILE_LOG))
-    assert [(Path(urlparse(file).path).name, *counts) for file, *counts in log] == [
+    assert unordered(warehouse.read(ingest.SKIPPED_FILES), "archivo") == [("_b.csv",), ("c.csv",)]
+    assert unordered(warehouse.read(ingest.FILE_LOG)) == [
         ("a.csv", 4, 2, 1, 1, 1, 2),
         ("z.csv", 3, 1, 1, 1, 1, 1),
     ]

@@ -9,6 +9,7 @@ from tests.samples import BOM, HEADER, frame, listed, settings, unordered
 from tillworks import schemas
 from tillworks.plans import ingest
 from tillworks.sources import till_csv
+from tillworks.sources.drop_folder import DropFolder
 from tillworks.sources.sales import read_sales
 from tillworks.sources.tables import Tables
 
@@ -66,7 +67,7 @@ def test_lines_of_a_file_that_is_split_over_tasks_keep_their_numbers(spark, tmp_
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"first\nsecond\n"))
     (tmp_path / "notes.txt").write_text("not a drop")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        lines = unordered(till_csv.read_lines(spark, str(tmp_path)).drop("archivo"))
+        lines = unordered(till_csv.read_lines(DropFolder(spark, str(tmp_path))).drop("archivo"))
     numbered = [*enumerate(long, 1), (1, "first"), (2, "second")]
     assert lines == [(n, *text) for n, text in enumerate(numbered, 1)]
 
@@ -81,7 +82,7 @@ def test_a_folder_becomes_a_raw_table_and_a_quarantine(spark, tmp_path, warehous
         assert raw.columns == schemas.RAW_SALES.names
         assert unordered(raw, "secuencia", "venta_id") == [(2, 1), (4, 2)]
     [(_, file, number, text)] = listed(warehouse.read(ingest.MALFORMED_LINES))
-    assert (file.rpartition("/")[2], number, text) == ("till.csv", 3, "cut,off")
+    assert (file, number, text) == ("till.csv", 3, "cut,off")
 
 
 def test_real_files_read_like_the_table_of_their_lines(spark, data_dir, tmp_path):
@@ -90,7 +91,7 @@ def test_real_files_read_like_the_table_of_their_lines(spark, data_dir, tmp_path
         with (tmp_path / file).open("ab") as drop:
             drop.write(f"{text}\n".encode())
     file_name = F.substring_index("archivo", "/", -1)
-    read = till_csv.read_lines(spark, str(tmp_path)).withColumn("archivo", file_name)
+    read = till_csv.read_lines(DropFolder(spark, str(tmp_path))).withColumn("archivo", file_name)
     from_files, from_table = (till_csv.parse_lines(lines).drop("texto") for lines in (read, table))
     assert unordered(from_files.drop("linea_id")) == unordered(from_table)
 
@@ -109,3 +110,18 @@ def test_the_gate_stores_no_row_of_a_refused_file(warehouse):
     ]
     stored = unordered(warehouse.read(ingest.ADMITTED_SALES), "archivo", "venta_id", "total")
     assert stored == [("good", 1, 4.0), ("good", 5, 0.01)]
+
+
+def test_every_file_of_a_folder_gets_a_verdict(tmp_path, warehouse):
+    drops = tmp_path / "día 1+2 100%"
+    names = ["a.csv", "b.Csv", "_d.csv", "shop 2/ñ+ %41.CSV", "notes.txt", ".a.csv", "_tmp/e.csv"]
+    for name in names:
+        (drops / name).parent.mkdir(exist_ok=True)
+        (drops / name).write_text(f"{HEADER}\n{line()}\n")
+    (drops / "empty.csv").touch()
+    (drops / "unused folder").mkdir()
+    assert unordered(ingest.load_through_gate(str(drops), warehouse), "status", "archivo") == [
+        ("empty", "empty.csv"),
+        *[("loaded", name) for name in sorted(names[:4])],
+        *[("skipped", name) for name in sorted(names[4:])],
+    ]

@@ -2,15 +2,28 @@
 
 import zipfile
 
-from tests.samples import listed, unordered
+from tests.samples import HEADER, SUPPLIERS, frame, listed, raw_line, unordered
 from tillworks import schemas
 from tillworks.operators.cleaning import clean_sales
-from tillworks.plans import ingest
+from tillworks.plans import ingest, load
+from tillworks.sources.drops import Drops
+from tillworks.sources.extracts import SALES_EXTRACT
 from tillworks.sources.sales import read_sales
 from tillworks.sources.tables import Tables
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINKS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+# Styles 1 and 2 show a date, by a built-in and a custom format; style 3 shows a unit.
+STYLES = (
+    f'<styleSheet {MAIN}><numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/>'
+    '<numFmt numFmtId="165" formatCode="0&quot; unidades&quot;;[Red]0"/></numFmts><cellXfs>'
+    '<xf numFmtId="0"/><xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/>'
+    "</cellXfs></styleSheet>"
+)
+
+
+def styled(value, style: int) -> str:
+    return f'<c s="{style}"><v>{value}</v></c>'
 
 
 def cell(value) -> str:
@@ -39,6 +52,7 @@ def write_workbook(path, sheets, shared="", settings=""):
         book.writestr("xl/workbook.xml", index)
         book.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         book.writestr("xl/sharedStrings.xml", f"<sst {MAIN}>{shared}</sst>")
+        book.writestr("xl/styles.xml", STYLES)
         for name, rows in sheets.items():
             sheet = f"<worksheet {MAIN}><sheetData>{''.join(rows)}</sheetData></worksheet>"
             book.writestr(f"xl/tabs/{name}.xml", sheet)
@@ -47,10 +61,13 @@ def write_workbook(path, sheets, shared="", settings=""):
 def test_cells_of_every_kind_become_till_text(spark, tmp_path):
     shared = "<si><r><t>Pan </t></r><r><t>&amp; sal_x000D_</t></r><rPh><t>hint</t></rPh></si>"
     sparse = row('<c r="A9"><v>3.0</v></c>', '<c r="G9"><f>1+1</f><v>2</v></c>', '<c r="AA9"/>')
-    rows = [HEADINGS, sale_row(1, 45292.295138888891, '<c t="s"><v>0</v></c>'), row("<c/>"), sparse]
+    dated = sale_row(1, styled(45292.295138888891, 1), '<c t="s"><v>0</v></c>')
+    rows = [HEADINGS, dated, row("<c/>"), sparse]
     write_workbook(tmp_path / "a.xlsx", {"sales": rows}, shared)
     old_mac = '<workbookPr date1904="1"/>'
-    rows = [HEADINGS, sale_row(4, 43830.5), sale_row(5, "45292"), sale_row(6, 1e300)]
+    rows = [HEADINGS, sale_row(4, styled(43830.5, 2)), sale_row(5, "45292")]
+    typed_as_4_505 = styled("4.5049999999999999", 3)
+    rows += [sale_row(6, styled(1e300, 1)), row(7, styled(9, 3), "", "", 1, 1, typed_as_4_505)]
     write_workbook(tmp_path / "b.xlsx", {"sales": rows}, settings=old_mac)
     sales = read_sales(spark, str(tmp_path), "xlsx")
     assert unordered(sales, "secuencia", "venta_id", "fecha_hora", "producto", "total") == [
@@ -59,6 +76,7 @@ def test_cells_of_every_kind_become_till_text(spark, tmp_path):
         (3, 4, "2024-01-01 12:00:00", "Té", "4.2"),
         (4, 5, "45292", "Té", "4.2"),
         (5, 6, "1e+300", "Té", "4.2"),
+        (6, 7, "9", None, "4.505"),
     ]
 
 
@@ -90,3 +108,63 @@ def test_unusable_rows_sheets_and_files_are_quarantined(spark, tmp_path, warehou
         (5, None, None, "damaged"),
         (6, None, None, "damaged"),
     ]
+
+
+def test_a_title_is_set_aside_and_a_repeated_header_ignored(tmp_path, warehouse):
+    rows = [row("January"), HEADINGS, sale_row(1), HEADINGS, sale_row(2)]
+    write_workbook(tmp_path / "drops" / "a.xlsx", {"sales": rows})
+    stored = ingest.ingest_workbooks(str(tmp_path / "drops"), warehouse)
+    assert unordered(stored, "fila", "status") == [(1, "no_header"), (3, "ok"), (5, "ok")]
+
+
+def test_a_mixed_folder_replaces_a_load_and_accounts_for_every_file(spark, tmp_path, warehouse):
+    drops, master = tmp_path / "drops", frame(SUPPLIERS, schemas.SUPPLIERS)
+    write_workbook(drops / "_a.XLSX", {"sales": [HEADINGS, sale_row(1), sale_row(2, "soon")]})
+    write_workbook(drops / "c.xlsx", {"sales": [HEADINGS, sale_row(3), sale_row(4, name="Sal")]})
+    records = [f"{sale_id},2024-01-02 08:00:00,Pan,Bakery,1,1,1,2" for sale_id in (1, 2, 3)]
+    (drops / "b.csv").write_text("\n".join([HEADER, *records, "cut,off"]))
+    (drops / "d.xlsx").write_text("not a workbook")
+    (drops / "e.xlsx").touch()
+    (drops / "f.pdf").write_text("an invoice")
+
+    earlier = frame([raw_line(1, 99)], schemas.RAW_SALES)
+    load.load_sales(warehouse, earlier, master, database="mixed")
+    load.load_drops(str(drops), master, warehouse, database="mixed")
+    assert unordered(spark.table("mixed.fact_ventas"), "venta_id", "producto_id") == [
+        (1, 1),
+        (3, 2),
+        (4, 3),
+    ]
+    assert unordered(warehouse.read(SALES_EXTRACT), "producto") == [("Pan",), ("Sal",), ("Té",)]
+    assert unordered(warehouse.read(load.SCREENED_SALES), "archivo", "venta_id", "reason") == [
+        ("_a.XLSX", 1, None),
+        ("_a.XLSX", 2, "bad_time"),
+        ("b.csv", 3, None),
+        ("c.xlsx", 4, None),
+    ]
+    assert unordered(warehouse.read(ingest.FILE_OUTCOMES)) == [
+        ("_a.XLSX", "read", 2, 0),
+        ("b.csv", "read", 3, 1),
+        ("c.xlsx", "read", 2, 0),
+        ("d.xlsx", "damaged", 0, 0),
+        ("e.xlsx", "empty", 0, 0),
+        ("f.pdf", "unsupported", 0, 0),
+    ]
+
+
+def test_a_folder_gives_the_same_raw_sales_as_the_tables_of_its_files(
+    spark, data_dir, tmp_path, warehouse
+):
+    tables, drops = Tables(spark, str(data_dir / "sf0.01")), tmp_path / "drops"
+    drops.mkdir()
+    for _, name, content in listed(tables.workbooks):
+        (drops / name).write_bytes(content)
+    for _, name, _, text in unordered(tables.csv_lines):
+        with (drops / name).open("ab") as file:
+            file.write(f"{text}\n".encode())
+    from_folder, from_tables = (
+        unordered(ingest.ingest_drops(source, warehouse).drop("recibido"))
+        for source in (str(drops), Drops.in_tables(tables.csv_lines, tables.workbooks))
+    )
+    assert from_folder == from_tables
+    assert {row[-1].rpartition(".")[2] for row in from_folder} == {"csv", "xlsx", "XLSX"}

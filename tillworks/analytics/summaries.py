@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import or_zero, quotient
-from tillworks.operators.totals import totals
+from tillworks.operators.ordering import with_position
+from tillworks.operators.totals import as_totals, totals
 from tillworks.runtime import checkpoint
 
 
@@ -15,15 +16,33 @@ def daily_summary(sales: DataFrame) -> DataFrame:
 
     The result is unordered, so that it serves streams as well.
     """
-    return totals(sales, "fecha", identified=F.count("venta_id")).select(
+    return extensible_daily_summary(sales).drop("num_ventas")
+
+
+def extensible_daily_summary(sales: DataFrame) -> DataFrame:
+    """The daily summary plus `num_ventas`, the number of all sales, so that more can be added."""
+    return _with_identified(sales, "fecha").select(
         "fecha",
         F.col("identified").alias("num_transacciones"),
         F.col("revenue").alias("ingresos"),
         quotient("revenue", "transactions").alias("ticket_promedio"),
         F.col("units").alias("unidades"),
+        F.col("transactions").alias("num_ventas"),
     )
 
 
+def extend_daily_summary(summary: DataFrame, sales: DataFrame) -> DataFrame:
+    """An extensible daily summary after further sales."""
+    measures = {
+        "num_transacciones": "identified",
+        "ingresos": "revenue",
+        "unidades": "units",
+        "num_ventas": "transactions",
+    }
+    both = summary.unionByName(extensible_daily_summary(sales))
+    return extensible_daily_summary(both.withColumnsRenamed(measures))
+
+
 def headline_summary(clean: DataFrame) -> DataFrame:
     """One row with the number of sales, their revenue and the mean ticket."""
     return totals(clean).select(*_figures())
@@ -42,7 +61,7 @@ def category_revenue(clean: DataFrame) -> DataFrame:
 def peak_hours(clean: DataFrame, k: int = 5) -> DataFrame:
     """The `k` busiest hours; here `transactions` counts only sales that have an id."""
     return (
-        totals(clean, "hora", identified=F.count("venta_id"))
+        _with_identified(clean, "hora")
         .select("hora", "identified", *_figures())
         .select("hora", F.col("identified").alias("transactions"), "revenue", "avg_ticket")
         .orderBy(F.desc("transactions"), "hora")
@@ -50,25 +69,43 @@ def peak_hours(clean: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def load_summary(clean: DataFrame) -> DataFrame:
-    """The headline, top products, categories and peak hours as sections of one table."""
+def load_totals(clean: DataFrame) -> DataFrame:
+    """Totals by day and hour (`by_time`) and by name and category, from one pass over the sales."""
+    by_time = F.col("by_time")
+    keys = {name: F.when(by_time, F.col(name)) for name in ("fecha", "hora")}
+    keys |= {name: F.when(~by_time, F.col(name)) for name in ("producto", "categoria")}
+    twice = as_totals(clean).withColumn("by_time", F.explode(F.lit([True, False])))
+    return _with_identified(twice.withColumns(keys), "by_time", *keys).select(
+        "by_time", *keys, "identified", "transactions", "units", "revenue"
+    )
+
+
+def load_summary(stored_totals: DataFrame) -> DataFrame:
+    """The headline, top products, categories and peak hours of `load_totals`, as one table."""
+    by_time, by_name = stored_totals.where("by_time"), stored_totals.where("not by_time")
 
-    def section(name: str, rows: DataFrame, label: Column, measure: str) -> DataFrame:
-        place = F.row_number().over(Window.orderBy(F.desc(measure), "label"))
-        return rows.withColumn("label", label).select(
+    def section(name: str, rows: DataFrame, label: Column) -> DataFrame:
+        return rows.select(
             F.lit(name).alias("section"),
-            place.alias("place"),
-            "label",
+            F.col("place").cast("bigint"),
+            label.alias("label"),
             "transactions",
             "revenue",
             "avg_ticket",
         )
 
+    def ranked(few: DataFrame, measure: str, label: str) -> DataFrame:
+        return few.withColumn("place", F.row_number().over(Window.orderBy(F.desc(measure), label)))
+
+    # Tills may type any number of categories, so these are not ranked in one task.
+    categories = with_position(category_revenue(by_name), [F.desc("revenue"), "categoria"], "place")
+    products = ranked(top_products(by_name), "revenue", "producto")
+    hours = ranked(peak_hours(by_time), "transactions", "hora")
     sections = [
-        section("headline", headline_summary(clean), F.lit("all"), "revenue"),
-        section("top_product", top_products(clean), F.col("producto"), "revenue"),
-        section("category", category_revenue(clean), F.col("categoria"), "revenue"),
-        section("peak_hour", peak_hours(clean), F.format_string("%02d:00", "hora"), "transactions"),
+        section("headline", headline_summary(by_time).withColumn("place", F.lit(1)), F.lit("all")),
+        section("top_product", products, F.col("producto")),
+        section("category", categories, F.col("categoria")),
+        section("peak_hour", hours, F.format_string("%02d:00", "hora")),
     ]
     return reduce(DataFrame.unionByName, sections)
 
@@ -99,6 +136,13 @@ def category_revenue_drift(clean: DataFrame) -> DataFrame:
     )
 
 
+def _with_identified(sales: DataFrame, *keys: str) -> DataFrame:
+    """Totals that also count the sales that have an id."""
+    is_summary = "identified" in sales.columns
+    identified = F.sum("identified") if is_summary else F.count("venta_id")
+    return totals(sales, *keys, identified=identified)
+
+
 def _figures() -> list[Column]:
     return [
         or_zero("transactions"),

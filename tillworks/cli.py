@@ -11,9 +11,18 @@ from tillworks.plans import dashboard, incremental, ingest, load, report
 from tillworks.queries import all_queries
 from tillworks.session import build_session
 from tillworks.sources.catalog import DEFAULT_DATABASE, publish_star
-from tillworks.sources.tables import CSV_LINES, FACT, PRODUCTS, RAW_SALES, SUPPLIERS, Tables
-from tillworks.sources.warehouse import Table, Warehouse
+from tillworks.sources.tables import (
+    CSV_LINES,
+    FACT,
+    PRODUCTS,
+    RAW_SALES,
+    SUPPLIER_CHANGES,
+    SUPPLIERS,
+    Tables,
+)
+from tillworks.sources.warehouse import Warehouse
 from tillworks.streaming import alerts, summaries
+from tillworks.streaming.feed_order import LINES_PER_BATCH
 from tillworks.streaming.ingest import start_file_ingest, start_line_ingest
 from tillworks.streaming.load import load_batch, start_cleaning, start_star_load
 
@@ -34,7 +43,8 @@ _ARGUMENTS = {
     "source": {"help": "folder with the input tables"},
     "star": {"help": "warehouse or folder that holds the star"},
     "folder": {"help": "folder with the tills' files"},
-    "warehouse": {"help": "folder in which the outputs are published"},
+    "warehouse": {"help": "folder in which the outputs are stored"},
+    "master_folder": {"help": "folder with dim_proveedores"},
     "statement": {"help": "a Spark SQL query"},
     "job": {"choices": sorted(STREAMS)},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
@@ -42,12 +52,11 @@ _ARGUMENTS = {
     "--supplier-changes": {"action": "store_true", "help": "also apply proveedores_cambios"},
     "--strict": {"action": "store_true", "help": "fail on an unreadable time or quantity"},
     "--database": {"default": DEFAULT_DATABASE, "help": "catalog database for tables and views"},
-    "--run-id": {"help": "repeat it after a stop to keep the finished steps"},
     "--interval": {"help": "keep running, e.g. '1 minute'; by default stop when caught up"},
     "--files-per-batch": {"type": int, "help": "take at most this many new files at a time"},
+    "--lines-per-batch": {"type": int, "default": LINES_PER_BATCH, "help": "for raw sales"},
     "--load": {"action": "store_true", "help": "also clean the sales and add them to the star"},
     "--save": {"help": "write the whole result as Parquet to this new folder"},
-    "--unused": {"action": "store_true", "help": "list the folders that no table uses instead"},
 }
 
 
@@ -74,7 +83,14 @@ def _load(spark: SparkSession, options: Namespace) -> DataFrame:
         supplier_source=options.suppliers,
         strict=options.strict,
         database=options.database,
-        run_id=options.run_id,
+    ).summary
+
+
+def _load_folder(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run the full load on a folder of CSV files and workbooks."""
+    master, warehouse = Tables(spark, options.master_folder), Warehouse(spark, options.warehouse)
+    return load.load_drops(
+        options.folder, master.suppliers, warehouse, options.strict, options.database
     ).summary
 
 
@@ -97,8 +113,8 @@ def _ingest_csv(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _ingest_workbooks(spark: SparkSession, options: Namespace) -> DataFrame:
     """Store .xlsx workbooks as raw sales and quarantine their unusable rows."""
-    sales = ingest.ingest_workbooks(options.folder, Warehouse(spark, options.warehouse))
-    return sales.groupBy("archivo").count()
+    rows = ingest.ingest_workbooks(options.folder, Warehouse(spark, options.warehouse))
+    return rows.groupBy("status").count()
 
 
 def _gate(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -112,7 +128,7 @@ def _import_star(spark: SparkSession, options: Namespace) -> None:
 
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
-    """Merge a feed into the warehouse's star and daily summary."""
+    """Merge a feed into the warehouse's star, and refresh its views and extracts."""
     feed = Tables(spark, options.source)
     changes = feed.supplier_changes if options.supplier_changes else None
     incremental.merge_feed(Warehouse(spark, options.warehouse), feed.raw, changes, options.strict)
@@ -124,7 +140,22 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     start, followed, *dimensions = STREAMS[options.job]
     tables, warehouse = Tables(spark, options.source), Warehouse(spark, options.warehouse)
     inputs = [tables.stream(followed, options.files_per_batch), *map(tables.read, dimensions)]
-    start(*inputs, warehouse, options.interval).awaitTermination()
+    limit = {"lines_per_batch": options.lines_per_batch} if followed == RAW_SALES else {}
+    start(*inputs, warehouse, options.interval, **limit).awaitTermination()
+
+
+def _stream_star(spark: SparkSession, options: Namespace) -> None:
+    """Keep the whole star, its views and its extracts current from the feeds."""
+    feeds = Tables(spark, options.source)
+    start_star_load(
+        feeds.stream(RAW_SALES),
+        Warehouse(spark, options.warehouse),
+        options.interval,
+        options.lines_per_batch,
+        supplier_master=feeds.suppliers if feeds.has(SUPPLIERS) else None,
+        supplier_changes=feeds.stream(SUPPLIER_CHANGES) if options.supplier_changes else None,
+        database=options.database,
+    ).awaitTermination()
 
 
 def _watch_csv(spark: SparkSession, options: Namespace) -> None:
@@ -151,17 +182,6 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     return spark.sql(options.statement)
 
 
-def _locate(spark: SparkSession, options: Namespace) -> None:
-    """Print the folders that hold each published table."""
-    release = Warehouse(spark, options.warehouse).current()
-    if options.unused:
-        print(*release.unused_locations(), sep="\n")
-        return
-    for name in release.table_names:
-        for location in release.locations(Table(name)):
-            print(name, location, sep="\t")
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillworks", description=__doc__)
     parser.add_argument("--master", help="Spark master URL, unless spark-submit gives one")
@@ -177,7 +197,8 @@ def _parser() -> argparse.ArgumentParser:
 
     loading = ("source", "warehouse", "--strict", "--database")
     streaming = ("warehouse", "--interval", "--files-per-batch")
-    command("load", _load, *loading, "--suppliers", "--run-id")
+    command("load", _load, *loading, "--suppliers")
+    command("load-folder", _load_folder, "folder", "master_folder", *loading[1:])
     command("report", _report, "star", "warehouse")
     command("dashboard", _dashboard, "star", "warehouse")
     command("ingest-csv", _ingest_csv, "folder", "warehouse")
@@ -185,9 +206,10 @@ def _parser() -> argparse.ArgumentParser:
     command("gate", _gate, "folder", "warehouse")
     command("import-star", _import_star, "star", "warehouse")
     command("merge", _merge, *loading, "--supplier-changes")
-    command("stream", _stream, "job", "source", *streaming)
+    command("stream", _stream, "job", "source", *streaming, "--lines-per-batch")
+    following = ("--interval", "--lines-per-batch", "--supplier-changes", "--database")
+    command("stream-star", _stream_star, "source", "warehouse", *following)
     command("watch-csv", _watch_csv, "folder", *streaming, "--load")
     command("query", _query, "name", "source", "--save")
     command("sql", _sql, "star", "statement", "--database")
-    command("locate", _locate, "warehouse", "--unused")
     return parser

@@ -25,12 +25,12 @@ TOP_PRODUCTS = 20
 
 
 def refresh_dashboard(spark: SparkSession, star: str, output: str) -> DataFrame:
-    """Replace the four page feeds at `output` together, and return their rows as stored.
+    """Replace the four page feeds at `output`, and return their rows as stored.
 
     The fact is read twice in all: once by time and once by product.
     """
-    tables = Tables(spark, star)
-    with staging(spark) as park, Warehouse(spark, output).publishing() as draft:
+    tables, warehouse = Tables(spark, star), Warehouse(spark, output)
+    with staging(spark) as park:
         grains = [("mes", "semana", "dia_sem", "hora"), ("producto_id",)]
         by_time, by_product = concurrently(
             spark, [partial(park, totals(tables.fact, *grain)) for grain in grains]
@@ -43,7 +43,7 @@ def refresh_dashboard(spark: SparkSession, star: str, output: str) -> DataFrame:
         }
 
         def store(feed: Table) -> DataFrame:
-            return draft.replace(feed, pages[feed]())
+            return warehouse.replace(feed, pages[feed]())
 
         feeds = concurrently(spark, [partial(store, feed) for feed in pages])
     return _stack(*feeds)
@@ -51,8 +51,7 @@ def refresh_dashboard(spark: SparkSession, star: str, output: str) -> DataFrame:
 
 def store_sku_sketches(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the daily sketches from which a date filter's number of active products is read."""
-    with warehouse.publishing() as draft:
-        return draft.replace(SKU_SKETCHES, daily_sku_sketches(fact))
+    return warehouse.replace(SKU_SKETCHES, daily_sku_sketches(fact))
 
 
 def overview_page(by_time: DataFrame, by_product: DataFrame, products: DataFrame) -> DataFrame:

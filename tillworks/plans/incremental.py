@@ -10,40 +10,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks import schemas
-from tillworks.analytics.summaries import daily_summary
+from tillworks.analytics.summaries import extensible_daily_summary
 from tillworks.functions.calendar import date_of
 from tillworks.operators import merging
-from tillworks.operators.joins import in_key_range
+from tillworks.operators.joins import near_keys
+from tillworks.plans import outputs
 from tillworks.plans.load import CleanSales, store_clean_sales
+from tillworks.plans.outputs import DAILY_SUMMARY, OFFERED_IDS, SUPPLIER_VERSIONS
 from tillworks.runtime import checkpoint, concurrently
-from tillworks.sources.tables import (
-    DAILY_SUMMARY,
-    FACT,
-    OFFERED_IDS,
-    PRODUCTS,
-    STAR,
-    STAR_COMPANIONS,
-    SUPPLIER_VERSIONS,
-    SUPPLIERS,
-    Tables,
-)
-from tillworks.sources.upserts import upsert
-from tillworks.sources.warehouse import Draft, Table, Warehouse
+from tillworks.sources.catalog import refresh_published
+from tillworks.sources.extracts import SUPPLIERS_EXTRACT
+from tillworks.sources.tables import FACT, PRODUCTS, STAR, SUPPLIERS, Tables
+from tillworks.sources.updates import Update, updating
+from tillworks.sources.warehouse import Table, Warehouse
 
 _SUMMARISED = ("venta_id", "fecha_hora", "cantidad", "total")
 
 
 def import_star(star: Tables, warehouse: Warehouse) -> None:
-    """Copy an existing star into a warehouse, as the base for merges and streams."""
-    with warehouse.publishing() as draft:
-        draft.forget(*STAR_COMPANIONS)
-        copies = [partial(import_table, draft, table, star.read(table)) for table in STAR]
-        concurrently(star.spark, copies)
-
-
-def import_table(draft: Draft, table: Table, rows: DataFrame) -> None:
+    """Copy an existing star into a warehouse and export it, as the base for merges and streams."""
+    if star.location(FACT) == warehouse.path(FACT):
+        raise ValueError(f"{warehouse.location} cannot be imported into itself")
+    outputs.retire_star(warehouse)
+    for table in reversed(STAR):
+        import_table(warehouse, table, star.read(table))
+    refresh_published(warehouse, [table.name for table in STAR])
+    with updating(warehouse) as update:
+        outputs.export_star(update)
+
+
+def import_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     """Store a copy without a shuffle: stored sales already lie roughly in order of time."""
-    draft.replace(dataclasses.replace(table, rebalance=False), rows)
+    warehouse.replace(dataclasses.replace(table, rebalance=False), rows)
 
 
 def merge_feed(
@@ -52,65 +50,78 @@ def merge_feed(
     supplier_changes: DataFrame | None = None,
     strict: bool = False,
 ) -> CleanSales:
-    """Clean a feed and publish its effect on dimensions, daily summary and fact together."""
-    with warehouse.publishing() as draft:
-        clean = store_clean_sales(draft, raw, strict)
+    """Merge a feed into the star, and bring its daily summary, views and extracts in line.
+
+    After a stop, run the merge again.
+    """
+    with updating(warehouse) as update:
+        clean = store_clean_sales(warehouse, raw, strict)
+
+        def products_and_sales() -> None:
+            products = warehouse.read(PRODUCTS).unionByName(merge_products(update, clean.rows))
+            merge_sales(update, clean.rows, products)
+
+        steps = [products_and_sales, partial(refresh_daily_summary, update, clean.rows)]
         if supplier_changes is not None:
-            merge_suppliers(draft, supplier_changes)
-        merge_products(draft, clean.rows)
-        refresh_daily_summary(draft, clean.rows)
-        merge_sales(draft, clean.rows, draft.read(PRODUCTS))
+            steps.append(partial(merge_suppliers, update, supplier_changes))
+        update.forget(outputs.EXPORTED)
+        concurrently(warehouse.spark, steps)
+        update.commit()
+        outputs.export_star(update)
     return clean
 
 
-def merge_products(draft: Draft, clean: DataFrame) -> DataFrame:
+def merge_products(update: Update, clean: DataFrame) -> DataFrame:
     """Append the feed's new product names to the dimension, and return their rows."""
     named = clean.where(F.col("producto").isNotNull())
-    return draft.append(PRODUCTS, merging.new_products(named, draft.read(PRODUCTS)))
+    return update.append(PRODUCTS, merging.new_products(named, update.warehouse.read(PRODUCTS)))
 
 
-def merge_suppliers(draft: Draft, changes: DataFrame) -> DataFrame:
+def merge_suppliers(update: Update, changes: DataFrame) -> DataFrame:
     """Apply supplier changes, and return the records in force that came from one.
 
     The winning changes are kept, so that an older one arriving in a later run cannot undo them.
     """
-    applied = draft.read_or_empty(SUPPLIER_VERSIONS, changes.schema)
-    winners = merging.winning_supplier_changes(applied.unionByName(changes))
-    records = draft.replace(SUPPLIER_VERSIONS, winners).select(*schemas.SUPPLIERS.names)
-    upsert(draft, SUPPLIERS, records)
+    if SUPPLIER_VERSIONS.name in update.marks:
+        changes = update.warehouse.read(SUPPLIER_VERSIONS).unionByName(changes)
+    update.marks[SUPPLIER_VERSIONS.name] = 1
+    winners = update.replace(SUPPLIER_VERSIONS, merging.winning_supplier_changes(changes))
+    records = winners.select(*schemas.SUPPLIERS.names)
+    suppliers = update.upsert(SUPPLIERS, records)
+    if outputs.EXPORTED in update.marks:
+        update.replace(SUPPLIERS_EXTRACT, suppliers)
     return records
 
 
-def merge_sales(draft: Draft, clean: DataFrame, products: DataFrame) -> DataFrame:
+def merge_sales(update: Update, clean: DataFrame, products: DataFrame) -> DataFrame:
     """Add new sales to the fact and replace corrected ones; returns the feed's fact rows.
 
     Only the months that a feed sale belongs to, or used to belong to, are rewritten.
     """
     feed = checkpoint(merging.feed_fact(clean, products))
-    months = FACT.partitions_of(_with_replaced(feed, draft.read(FACT)))
-    upsert(draft, FACT, feed, partitions=months)
-    if draft.has(OFFERED_IDS):
-        draft.append(OFFERED_IDS, feed.select("venta_id"))
+    months = FACT.partitions_of(_with_replaced(feed, update.warehouse.read(FACT)))
+    update.upsert(FACT, feed, partitions=months)
+    if OFFERED_IDS.name in update.marks:
+        update.append(OFFERED_IDS, feed.select("venta_id"))
     return feed
 
 
 def refresh_daily_summary(
-    draft: Draft, clean: DataFrame, fact: DataFrame | None = None
+    update: Update, clean: DataFrame, fact: DataFrame | None = None
 ) -> DataFrame:
     """Recompute the stored summary for the days that a feed touches, and return those days.
 
     Call it before the feed is merged, because a correction may move a sale away from a day. A day
-    that is left without sales loses its row. `fact` is needed only if the draft does not hold it.
+    that is left without sales loses its row. `fact` is needed only if the warehouse lacks it.
     """
 
     def stored_sales(days: DataFrame | None = None) -> DataFrame:
         if fact is not None:
             return fact
         months = None if days is None else FACT.partitions_of(days.toDF("fecha_hora"))
-        return draft.read(FACT, months)
+        return update.warehouse.read(FACT, months)
 
-    if not draft.has(DAILY_SUMMARY):
-        draft.replace(DAILY_SUMMARY, daily_summary(stored_sales()))
+    update.derive(DAILY_SUMMARY, lambda: extensible_daily_summary(stored_sales()))
     feed = checkpoint(clean.where(F.col("venta_id").isNotNull()).select(*_SUMMARISED))
     sale_date = date_of("fecha_hora")
     changed = _with_replaced(feed, stored_sales())
@@ -123,12 +134,12 @@ def refresh_daily_summary(
         .join(feed, "venta_id", "left_anti")
         .unionByName(feed)
     )
-    upsert(draft, DAILY_SUMMARY, daily_summary(current), replacing=touched)
+    update.upsert(DAILY_SUMMARY, extensible_daily_summary(current), replacing=touched)
     return touched
 
 
 def _with_replaced(feed: DataFrame, fact: DataFrame) -> DataFrame:
     """The id and time of every feed sale and of every stored sale that it replaces."""
     new = feed.select("venta_id", "fecha_hora")
-    stored = fact.where(in_key_range(feed, "venta_id")).select(*new.columns)
+    stored = fact.where(near_keys(feed, "venta_id")).select(*new.columns)
     return new.unionByName(stored.join(new, "venta_id", "left_semi"))

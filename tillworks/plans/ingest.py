@@ -1,6 +1,9 @@
-"""Taking in till files: as raw sales for a later load, or through an all-or-nothing gate."""
+"""Taking in till files: as raw sales for a load, or through an all-or-nothing gate.
 
-from functools import partial
+Whenever the files come as a folder, every one of them is accounted for, whether it is read or not.
+"""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,32 +12,37 @@ from tillworks import schemas
 from tillworks.functions.money import or_zero
 from tillworks.operators import cleaning
 from tillworks.operators.joins import lookup
+from tillworks.operators.ordering import with_position
 from tillworks.runtime import concurrently, staging
 from tillworks.sources import till_csv
+from tillworks.sources.drop_folder import CSV, XLSX, DropFolder
+from tillworks.sources.drops import Drops
 from tillworks.sources.tables import RAW_SALES
 from tillworks.sources.warehouse import Table, Warehouse
-from tillworks.sources.workbooks import read_workbooks
+from tillworks.sources.workbooks import ROW_ORDER, number_rows, workbook_rows
 
-MALFORMED_LINES = Table("lineas_malformadas")
+MALFORMED_LINES = Table("lineas_malformadas", schemas.CSV_LINES)
 UNUSABLE_ROWS = Table("filas_inservibles")
+FILE_OUTCOMES = Table("resultado_archivos")
 FILE_VERDICTS = Table("control_archivos")
 ADMITTED_SALES = Table("ventas_admitidas")
 
+_RECORD = schemas.TILL_RECORD.names
+
 
 def ingest_csv(source: DataFrame | str, warehouse: Warehouse) -> DataFrame:
     """Store the records of a table of lines, or of a folder of CSV files, as `ventas_raw`.
 
     Malformed lines go to a quarantine table. Returns both kinds as stored, with their `status`.
     """
-    lines = _lines(source, warehouse)
-    with warehouse.publishing() as draft:
-        records, malformed = concurrently(
-            warehouse.spark,
-            [
-                partial(draft.replace, RAW_SALES, till_csv.records(lines)),
-                partial(draft.replace, MALFORMED_LINES, till_csv.malformed(lines)),
-            ],
-        )
+    lines, files = _lines_and_files(source, warehouse)
+    writes = [
+        partial(warehouse.replace, RAW_SALES, till_csv.records(lines)),
+        partial(warehouse.replace, MALFORMED_LINES, till_csv.malformed(lines)),
+    ]
+    if isinstance(source, str):
+        writes.append(partial(_log_outcomes, warehouse, files, {CSV: till_csv.parse_lines(lines)}))
+    records, malformed, *_ = concurrently(warehouse.spark, writes)
     return (
         records.withColumns({"linea_id": F.col("secuencia"), "status": F.lit("ok")})
         .unionByName(malformed.withColumn("status", F.lit("malformed")), allowMissingColumns=True)
@@ -42,39 +50,114 @@ def ingest_csv(source: DataFrame | str, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def ingest_workbooks(folder: str, warehouse: Warehouse) -> DataFrame:
-    """Store the sales of a folder of workbooks as `ventas_raw`, and quarantine the other rows."""
-    rows = read_workbooks(warehouse.spark, folder)
-    usable = F.col("status") == "ok"
-    with warehouse.publishing() as draft:
-        draft.replace(UNUSABLE_ROWS, rows.where(~usable))
-        sales = rows.where(usable).withColumn("recibido", F.localtimestamp())
-        return draft.replace(
-            RAW_SALES, sales.select(*schemas.RAW_SALES.names, "archivo", "hoja", "fila")
-        )
+def ingest_workbooks(source: DataFrame | str, warehouse: Warehouse) -> DataFrame:
+    """Store the sales of a table or a folder of workbooks as `ventas_raw`.
+
+    All other rows go to a quarantine table. Returns both kinds as stored, with their `status`.
+    """
+    folder = DropFolder(warehouse.spark, source) if isinstance(source, str) else None
+    with staging(warehouse.spark) as park:
+        rows = park(number_rows(workbook_rows(folder.workbooks() if folder else source)))
+        sales = rows.where("status = 'ok'").withColumn("recibido", F.localtimestamp())
+        writes = [
+            partial(warehouse.replace, RAW_SALES, sales),
+            partial(warehouse.replace, UNUSABLE_ROWS, rows.where("status != 'ok'")),
+        ]
+        if folder:
+            writes.append(partial(_log_outcomes, warehouse, folder.files(), {XLSX: rows}))
+        sales, unusable, *_ = concurrently(warehouse.spark, writes)
+    return sales.drop("recibido").unionByName(unusable)
+
+
+def ingest_drops(source: Drops | str, warehouse: Warehouse) -> DataFrame:
+    """Store the sales of CSV files and workbooks together as `ventas_raw`, each with its `archivo`.
+
+    They are numbered by file name, a CSV file before a workbook of the same name, and then by their
+    place in the file. Other rows are quarantined, and `FILE_OUTCOMES` says what became of each
+    file.
+    """
+    drops = Drops.in_folder(warehouse.spark, source) if isinstance(source, str) else source
+    rows = {CSV: till_csv.parse_lines(drops.csv_lines), XLSX: workbook_rows(drops.workbooks)}
+    from_csv = rows[CSV].where("status = 'ok'").select("archivo", "linea_id", *_RECORD)
+    from_workbooks = rows[XLSX].where("status = 'ok'").select(*ROW_ORDER, *_RECORD)
+    both = from_csv.unionByName(from_workbooks, allowMissingColumns=True)
+
+    def store_sales() -> DataFrame:
+        # A CSV line has no `libro_id`, and nulls come first.
+        sales = with_position(both, [*ROW_ORDER, "linea_id"], "secuencia")
+        sales = sales.withColumn("recibido", F.localtimestamp())
+        return warehouse.replace(RAW_SALES, sales.select(*schemas.RAW_SALES.names, "archivo"))
+
+    writes = [
+        store_sales,
+        partial(warehouse.replace, MALFORMED_LINES, till_csv.malformed(drops.csv_lines)),
+        partial(warehouse.replace, UNUSABLE_ROWS, rows[XLSX].where("status != 'ok'")),
+        partial(_log_outcomes, warehouse, drops.files, rows),
+    ]
+    return concurrently(warehouse.spark, writes)[0]
 
 
 def load_through_gate(source: DataFrame | str, warehouse: Warehouse) -> DataFrame:
     """Store the clean sales of each CSV file, or none of them. Returns a verdict per file.
 
     One unreadable time or quantity among a file's first copies refuses the file; bad money only
-    drops its row, and malformed lines don't count.
+    drops its row, and malformed lines don't count. Besides 'loaded' and 'refused', a file in a
+    folder may be 'empty', or 'skipped' if it is no CSV file.
     """
-    lines = _lines(source, warehouse)
+    lines, files = _lines_and_files(source, warehouse)
     records = till_csv.records(lines)
-    with staging(warehouse.spark) as park, warehouse.publishing() as draft:
+    with staging(warehouse.spark) as park:
         screened = park(cleaning.screen_sales(records, keys=("archivo", "venta_id")))
-        verdicts = draft.replace(FILE_VERDICTS, _file_verdicts(lines, screened))
+        verdicts = _file_verdicts(lines, screened)
+        if isinstance(source, str):
+            unread = F.when(F.col("formato") == CSV, "empty").otherwise("skipped")
+            verdicts = (
+                files.join(verdicts, "archivo", "left")
+                .withColumn("status", F.coalesce("status", unread))
+                .fillna(0, ["sale_rows", "fatal_rows", "loaded_rows"])
+                .drop("formato")
+            )
+        verdicts = warehouse.replace(FILE_VERDICTS, verdicts)
         admitted = verdicts.where(F.col("status") == "loaded").select("archivo")
         sales = lookup(
             cleaning.accepted(screened), admitted, "archivo", spread_by="secuencia", how="inner"
         )
-        draft.replace(ADMITTED_SALES, sales.select(*schemas.CLEAN_SALES.names, "archivo"))
+        warehouse.replace(ADMITTED_SALES, sales.select(*schemas.CLEAN_SALES.names, "archivo"))
     return verdicts
 
 
-def _lines(source: DataFrame | str, warehouse: Warehouse) -> DataFrame:
-    return source if isinstance(source, DataFrame) else till_csv.read_lines(warehouse.spark, source)
+def _lines_and_files(
+    source: DataFrame | str, warehouse: Warehouse
+) -> tuple[DataFrame, DataFrame | None]:
+    if isinstance(source, DataFrame):
+        return source, None
+    folder = DropFolder(warehouse.spark, source)
+    return till_csv.read_lines(folder), folder.files()
+
+
+def _log_outcomes(warehouse: Warehouse, files: DataFrame, rows: dict[str, DataFrame]) -> None:
+    """Store each file's `outcome`, `records` and rows `set_aside`, given the rows by format."""
+    labelled = [
+        of_format.select("archivo", F.lit(name).alias("formato"), "status")
+        for name, of_format in rows.items()
+    ]
+    status, kind = F.col("status"), F.col("formato")
+    by_file = reduce(DataFrame.union, labelled).groupBy("archivo", "formato")
+    counts = by_file.agg(
+        F.count_if(status == "ok").alias("records"),
+        F.count_if(status.isin("malformed", "no_header")).alias("set_aside"),
+        F.bool_or(status == "damaged").alias("damaged"),
+    )
+    outcome = (
+        F.when(~kind.isin(CSV, XLSX), kind)
+        .when(~kind.isin(*rows), "skipped")
+        .when(F.col("damaged"), "damaged")
+        .when(F.col("records") + F.col("set_aside") > 0, "read")
+        .otherwise("empty")
+    )
+    log = files.join(counts, ["archivo", "formato"], "left")
+    columns = outcome.alias("outcome"), or_zero("records"), or_zero("set_aside")
+    warehouse.replace(FILE_OUTCOMES, log.select("archivo", *columns))
 
 
 def _file_verdicts(lines: DataFrame, screened: DataFrame) -> DataFrame:

@@ -3,20 +3,20 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks import schemas
-from tillworks.analytics.summaries import daily_summary, load_summary
-from tillworks.analytics.views import REVENUE_COLUMNS
+from tillworks.analytics.summaries import daily_summary, load_summary, load_totals
 from tillworks.operators import cleaning, modelling
-from tillworks.runtime import concurrently, staging
-from tillworks.sources import extracts
-from tillworks.sources.catalog import DEFAULT_DATABASE, publish_star, read_published
-from tillworks.sources.tables import FACT, PRODUCTS, STAR_COMPANIONS, SUPPLIERS, Tables
-from tillworks.sources.warehouse import Draft, Table, Warehouse
+from tillworks.plans import outputs
+from tillworks.plans.ingest import ingest_drops
+from tillworks.runtime import concurrently, staging, store
+from tillworks.sources.catalog import DEFAULT_DATABASE, publish_star, refresh_published
+from tillworks.sources.drops import Drops
+from tillworks.sources.tables import FACT, PRODUCTS, SUPPLIERS, Tables
+from tillworks.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -62,130 +62,120 @@ def run_load(
     supplier_source: str | None = None,
     strict: bool = False,
     database: str = DEFAULT_DATABASE,
-    run_id: str | None = None,
     on_stored: Callable[[str], None] | None = None,
 ) -> LoadResult:
     """Load `ventas_raw` from the folder `source` into the warehouse at `output`.
 
-    The supplier master, `dim_proveedores`, comes from `supplier_source` or else from `source`.
-    Star and extracts replace their predecessors together, and only if every step succeeds. After a
-    stop, run the load again; with the same `run_id` it keeps the tables that it had finished.
+    The supplier master, `dim_proveedores`, comes from `supplier_source` or else from `source`. Star
+    and extracts replace their predecessors at the same paths. After a stop, run the load again.
     """
     raw, master = Tables(spark, source).raw, Tables(spark, supplier_source or source).suppliers
-    with Warehouse(spark, output).publishing(run_id, on_stored) as draft:
-        clean = store_clean_sales(draft, raw, strict)
-        steps = [
-            partial(store_star, draft, clean, master),
-            partial(export_sales, draft, clean.rows),
-        ]
-        loaded_rows, _ = concurrently(spark, steps)
-        export_dimensions(draft, draft.read(PRODUCTS), draft.read(SUPPLIERS))
-    publish_star(Tables(spark, output), database)
-    return LoadResult(clean, loaded_rows, load_summary(clean.rows))
-
-
-def store_clean_sales(draft: Draft, raw: DataFrame, strict: bool = False) -> CleanSales:
+    return load_sales(Warehouse(spark, output, on_stored), raw, master, strict, database)
+
+
+def load_drops(
+    source: Drops | str,
+    supplier_master: DataFrame,
+    warehouse: Warehouse,
+    strict: bool = False,
+    database: str = DEFAULT_DATABASE,
+) -> LoadResult:
+    """Ingest the CSV files and workbooks of a folder, or of two tables, and load them together.
+
+    The first copy of a sale over all files decides, and `SCREENED_SALES` names its file.
+    """
+    raw = ingest_drops(source, warehouse)
+    return load_sales(warehouse, raw, supplier_master, strict, database)
+
+
+def load_sales(
+    warehouse: Warehouse,
+    raw: DataFrame,
+    supplier_master: DataFrame,
+    strict: bool = False,
+    database: str = DEFAULT_DATABASE,
+) -> LoadResult:
+    """Replace the warehouse's star and extracts by those of `raw`, and publish the views."""
+    clean = store_clean_sales(warehouse, raw, strict)
+    outputs.retire_star(warehouse)
+
+    def star() -> dict[str, int]:
+        loaded_rows = _write_star(warehouse, clean, supplier_master)
+        publish = partial(publish_star, Tables(warehouse.spark, warehouse.location), database)
+        dimensions = map(warehouse.read, (PRODUCTS, SUPPLIERS))
+        export = partial(outputs.export_dimensions, warehouse, *dimensions)
+        concurrently(warehouse.spark, [publish, export])
+        return loaded_rows
+
+    def summaries() -> DataFrame:
+        totals = store(load_totals(clean.rows))
+        outputs.export_days(warehouse, daily_summary(totals.where("by_time")))
+        return load_summary(totals)
+
+    steps = [star, summaries, partial(outputs.export_sales, warehouse, clean.rows)]
+    loaded_rows, summary, _ = concurrently(warehouse.spark, steps)
+    outputs.mark_exported(warehouse)
+    return LoadResult(clean, loaded_rows, summary)
+
+
+def store_clean_sales(warehouse: Warehouse, raw: DataFrame, strict: bool = False) -> CleanSales:
     """Clean the feed once for all later steps, and set unreadable sales aside.
 
     In strict mode an unreadable sale fails the run before anything is stored.
     """
-    screened = cleaning.screen_sales(raw)
-    with staging(draft.spark) as park:
+    read, firsts = Observation(), Observation()
+    screened = cleaning.screen_sales(raw.observe(read, F.count("*").alias("rows")))
+    counts = F.count("*").alias("rows"), F.count("reason").alias("faulty")
+    screened = screened.observe(firsts, *counts)
+    with staging(warehouse.spark) as park:
         if strict:
             screened = park(screened)
             _refuse_unreadable(screened)
-        screened = draft.replace(SCREENED_SALES, screened)
-    rows = cleaning.accepted(screened)
-    set_aside = partial(draft.replace, UNREADABLE_SALES, cleaning.unreadable(screened))
-    raw_rows, clean_rows, _ = concurrently(draft.spark, [raw.count, rows.count, set_aside])
-    clean = CleanSales(rows, raw_rows, clean_rows)
+        screened = warehouse.replace(SCREENED_SALES, screened)
+    warehouse.replace(UNREADABLE_SALES, cleaning.unreadable(screened))
+    # Spark drops an empty input from the plan, and with it what was to be observed there.
+    raw_rows = firsts.get["rows"] and read.get["rows"]
+    clean_rows = firsts.get["rows"] - firsts.get["faulty"]
+    clean = CleanSales(cleaning.accepted(screened), raw_rows, clean_rows)
     log.info("%d raw rows: %d dropped, %d clean", raw_rows, clean.dropped_rows, clean_rows)
     return clean
 
 
-def store_star(draft: Draft, clean: CleanSales, supplier_master: DataFrame) -> dict[str, int]:
+def store_star(
+    warehouse: Warehouse, clean: CleanSales, supplier_master: DataFrame
+) -> dict[str, int]:
     """Replace both dimensions and the fact. Returns the rows stored in each."""
-    draft.forget(*STAR_COMPANIONS)
-    products = draft.replace(PRODUCTS, modelling.product_dimension(clean.rows))
+    outputs.retire_star(warehouse)
+    return _write_star(warehouse, clean, supplier_master)
+
+
+def quarantine_rejected_sales(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store every raw line that cleaning drops, with its reason."""
+    return warehouse.replace(REJECTED_SALES, cleaning.rejected_sales(raw))
 
-    def store_fact() -> int:
-        return draft.replace(FACT, modelling.sales_fact(clean.rows, products)).count()
 
-    def store_suppliers() -> int:
-        return draft.replace(SUPPLIERS, modelling.supplier_dimension(supplier_master)).count()
+def _write_star(warehouse: Warehouse, clean: CleanSales, master: DataFrame) -> dict[str, int]:
+    products, suppliers = concurrently(
+        warehouse.spark,
+        [
+            lambda: warehouse.replace(PRODUCTS, modelling.product_dimension(clean.rows)),
+            lambda: warehouse.replace(SUPPLIERS, modelling.supplier_dimension(master)),
+        ],
+    )
+
+    def store_fact() -> int:
+        return warehouse.replace(FACT, modelling.sales_fact(clean.rows, products)).count()
 
-    counts = concurrently(draft.spark, [store_fact, products.count, store_suppliers])
+    counts = concurrently(warehouse.spark, [store_fact, products.count, suppliers.count])
     loaded = dict(zip((FACT.name, PRODUCTS.name, SUPPLIERS.name), counts))
     if loaded[FACT.name] != clean.clean_rows:
+        outputs.retire_star(warehouse)
         raise IncompleteLoadError(f"Stored {loaded[FACT.name]} of {clean.clean_rows} clean sales")
+    refresh_published(warehouse, loaded)
     log.info("Loaded rows: %s", loaded)
     return loaded
 
 
-def export_sales(draft: Draft, clean: DataFrame) -> None:
-    """Replace the CSV extracts of the clean sales and of their daily summary."""
-    writes = [
-        partial(draft.replace, extracts.SALES_EXTRACT, clean.select(*schemas.CLEAN_SALES.names)),
-        partial(draft.replace, extracts.DAILY_EXTRACT, daily_summary(clean).orderBy("fecha")),
-    ]
-    concurrently(draft.spark, writes)
-
-
-def export_dimensions(draft: Draft, products: DataFrame, suppliers: DataFrame) -> None:
-    """Replace the CSV extracts of the two dimensions."""
-    writes = [
-        partial(draft.replace, extracts.PRODUCTS_EXTRACT, products),
-        partial(draft.replace, extracts.SUPPLIERS_EXTRACT, suppliers),
-    ]
-    concurrently(draft.spark, writes)
-
-
-def quarantine_rejected_sales(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store every raw line that cleaning drops, with its reason."""
-    with warehouse.publishing() as draft:
-        return draft.replace(REJECTED_SALES, cleaning.rejected_sales(raw))
-
-
-def control_totals(outputs: dict[str, tuple[DataFrame, str | None]]) -> DataFrame:
-    """Per `name`, an output's `row_count` and the `total` of its revenue column, if it has one."""
-    rows = [
-        output.agg(
-            F.lit(name).alias("name"),
-            F.count("*").alias("row_count"),
-            (F.sum(revenue) if revenue else F.lit(None)).cast(schemas.MONEY_SUM).alias("total"),
-        )
-        for name, (output, revenue) in outputs.items()
-    ]
-    return reduce(DataFrame.unionByName, rows)
-
-
-def view_totals(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Rows and revenue of each published view, read through the catalog."""
-    views = {
-        view: (read_published(spark, view, database), revenue)
-        for view, revenue in REVENUE_COLUMNS.items()
-    }
-    return control_totals(views).toDF("view_name", "row_count", "revenue")
-
-
-def output_totals(warehouse: Warehouse, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Rows and revenue of a load's tables, extracts and daily view, as they read back."""
-    release, daily_view = warehouse.current(), "v_ventas_diarias"
-    revenue_columns = {
-        FACT: "total",
-        PRODUCTS: None,
-        SUPPLIERS: None,
-        extracts.SALES_EXTRACT: "total",
-        extracts.DAILY_EXTRACT: "ingresos",
-        extracts.PRODUCTS_EXTRACT: None,
-        extracts.SUPPLIERS_EXTRACT: None,
-    }
-    outputs = {table.name: (release.read(table), name) for table, name in revenue_columns.items()}
-    view = read_published(warehouse.spark, daily_view, database)
-    outputs[daily_view] = (view, REVENUE_COLUMNS[daily_view])
-    return control_totals(outputs).toDF("output_name", "row_count", "revenue")
-
-
 def _refuse_unreadable(screened: DataFrame) -> None:
     count, first = cleaning.unreadable(screened).agg(F.count("*"), F.min("secuencia")).first()
     if count:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.analytics import categories, cross_sell, products, revenue, suppliers, traffic
 from tillworks.operators.totals import totals
-from tillworks.plans.load import control_totals
+from tillworks.plans.outputs import control_totals
 from tillworks.runtime import concurrently, staging
 from tillworks.sources.tables import Tables
 from tillworks.sources.warehouse import Table, Warehouse
@@ -52,13 +52,13 @@ QUESTIONS = (
 
 
 def run_report(spark: SparkSession, star: str, output: str) -> DataFrame:
-    """Publish every question's full result at `output`, as a table named after the question.
+    """Store every question's full result at `output`, as a table named after the question.
 
     Fourteen questions share two small summaries of the fact; only the two that need a product's
     selling days read it themselves. Returns each stored result's row count and control total.
     """
-    tables = Tables(spark, star)
-    with staging(spark) as park, Warehouse(spark, output).publishing() as draft:
+    tables, warehouse = Tables(spark, star), Warehouse(spark, output)
+    with staging(spark) as park:
         by_hour = totals(tables.fact, "fecha", "hora", "dia_sem", "mes", "semana")
         by_month = totals(tables.fact, "producto_id", "mes").drop("min_ticket", "max_ticket")
         by_hour, by_month = concurrently(spark, [partial(park, by_hour), partial(park, by_month)])
@@ -72,7 +72,7 @@ def run_report(spark: SparkSession, star: str, output: str) -> DataFrame:
 
         def deliver(question: Question) -> tuple[str, tuple[DataFrame, str]]:
             result = question.answer(*[inputs[name] for name in question.inputs])
-            stored = draft.replace(Table(question.name), result)
+            stored = warehouse.replace(Table(question.name), result)
             return question.name, (stored, question.control_column)
 
         delivered = concurrently(spark, [partial(deliver, question) for question in QUESTIONS])

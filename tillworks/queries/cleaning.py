@@ -73,8 +73,7 @@ select secuencia, fecha_hora, fecha_hora::date as fecha, {CALENDAR} from ({typed
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 13-column clean table. Unreadable sales are set aside and the row counts are logged."""
-    with new_warehouse(spark).publishing() as draft:
-        clean = load.store_clean_sales(draft, Tables(spark, data_dir).raw, strict=False)
+    clean = load.store_clean_sales(new_warehouse(spark), Tables(spark, data_dir).raw)
     return reported(clean.rows, *schemas.CLEAN_SALES.names)
 
 

@@ -1,4 +1,4 @@
-"""The tills' CSV files."""
+"""The tills' CSV files and workbooks."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +49,12 @@ with {PARSED_LINES} select * exclude (nro_linea) from parsed where status <> 'sk
 """
 
 
+def ingest_sales_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the workbooks' sales as raw sales, quarantine their other rows, and list both."""
+    rows = ingest.ingest_workbooks(Tables(spark, data_dir).workbooks, new_warehouse(spark))
+    return rows.select("secuencia", "libro_id", "archivo", "hoja", "fila", "status", *_NAMES)
+
+
 def strict_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each CSV file all or nothing, and give every file's verdict."""
     return ingest.load_through_gate(Tables(spark, data_dir).csv_lines, new_warehouse(spark))

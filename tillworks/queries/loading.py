@@ -5,14 +5,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.analytics.summaries import daily_summary
 from tillworks.operators import modelling
 from tillworks.operators.cleaning import clean_sales
-from tillworks.plans import load
+from tillworks.operators.joins import join_matching_nulls, lookup
+from tillworks.plans import load, outputs
 from tillworks.queries.cleaning import CLEAN_SALES_SQL
 from tillworks.queries.common import new_warehouse, reported
 from tillworks.queries.sql_parts import CATALOGUE, CLEAN, SOLD, ratio_sql
 from tillworks.runtime import concurrently, staging
 from tillworks.sources.catalog import publish_star
+from tillworks.sources.drops import Drops
 from tillworks.sources.extracts import SALES_EXTRACT
 from tillworks.sources.tables import PRODUCTS, Tables
 
@@ -52,6 +55,28 @@ qualify place <= 5 or section = 'category'
 """
 
 
+def etl_folder_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load CSV files and workbooks over an earlier load, and trace each sale to its file.
+
+    The rows are read from the paths that the earlier load wrote, and `categoria` from its extract.
+    """
+    inputs, warehouse, database = Tables(spark, data_dir), new_warehouse(spark), "tillworks_drops"
+    load.run_load(spark, data_dir, warehouse.location, database=database)
+    drops = Drops.in_tables(inputs.csv_lines, inputs.workbooks)
+    load.load_drops(drops, inputs.suppliers, warehouse, database=database)
+
+    star = Tables(spark, warehouse.location)
+    names = star.products.select("producto_id", "producto")
+    sales = lookup(star.fact, names, "producto_id", spread_by="venta_id")
+    for table, column in ((SALES_EXTRACT, "categoria"), (load.SCREENED_SALES, "archivo")):
+        sales = join_matching_nulls(sales, warehouse.read(table)["venta_id", column], ["venta_id"])
+    return reported(
+        sales,
+        *("venta_id", "fecha_hora", "producto_id", "cantidad", "total"),
+        *("producto", "categoria", "archivo"),
+    )
+
+
 class _PlannedStop(Exception):
     pass
 
@@ -64,13 +89,11 @@ def etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             raise _PlannedStop
 
     warehouse, database = new_warehouse(spark), "tillworks_drill"
-    run = partial(
-        load.run_load, spark, data_dir, warehouse.location, database=database, run_id="drill"
-    )
+    run = partial(load.run_load, spark, data_dir, warehouse.location, database=database)
     with suppress(_PlannedStop):
         run(on_stored=stop_after_products)
     run()
-    return reported(load.output_totals(warehouse, database))
+    return reported(outputs.output_totals(warehouse, database))
 
 
 ETL_RESTART_SQL = f"""
@@ -145,8 +168,7 @@ from numbered group by producto, run, categoria, proveedor_id
 def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact and both dimensions, and read each sale back with its product and supplier."""
     inputs, warehouse = Tables(spark, data_dir), new_warehouse(spark)
-    with warehouse.publishing() as draft:
-        load.store_star(draft, load.store_clean_sales(draft, inputs.raw), inputs.suppliers)
+    load.store_star(warehouse, load.store_clean_sales(warehouse, inputs.raw), inputs.suppliers)
     star = Tables(spark, warehouse.location)
     return reported(
         modelling.described_sales(star.fact, star.products, star.suppliers),
@@ -168,7 +190,7 @@ left join dim_proveedores on dim_proveedores.proveedor_id = catalogue.proveedor_
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star and its three views in the catalog, and read each view's totals by name."""
     publish_star(Tables(spark, data_dir))
-    return reported(load.view_totals(spark))
+    return reported(outputs.view_totals(spark))
 
 
 PUBLISH_VIEWS_SQL = f"""
@@ -186,13 +208,14 @@ select 'v_ventas_categoria', count(distinct [categoria]), sum(total)::double fro
 def export_csv_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four CSV extracts, and return the sales extract as it reads back."""
     inputs, warehouse = Tables(spark, data_dir), new_warehouse(spark)
-    with staging(spark) as park, warehouse.publishing() as draft:
+    with staging(spark) as park:
         clean = park(clean_sales(inputs.raw))
         products = modelling.product_dimension(clean)
         suppliers = modelling.supplier_dimension(inputs.suppliers)
         exports = [
-            partial(load.export_sales, draft, clean),
-            partial(load.export_dimensions, draft, products, suppliers),
+            partial(outputs.export_sales, warehouse, clean),
+            partial(outputs.export_days, warehouse, daily_summary(clean)),
+            partial(outputs.export_dimensions, warehouse, products, suppliers),
         ]
         concurrently(spark, exports)
     return reported(warehouse.read(SALES_EXTRACT))

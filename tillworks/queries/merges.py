@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.analytics.summaries import daily_summary
 from tillworks.operators.cleaning import clean_sales
 from tillworks.operators.merging import with_merge_action
-from tillworks.plans import incremental
+from tillworks.plans import incremental, outputs
 from tillworks.queries.common import new_warehouse, reported
-from tillworks.queries.sql_parts import CATALOGUE, CLEAN, DAY_FIGURES
-from tillworks.sources.tables import DAILY_SUMMARY, FACT, PRODUCTS, SUPPLIERS, Tables
+from tillworks.queries.sql_parts import CATALOGUE, CLEAN, DAY_FIGURES, breakdown_sql
+from tillworks.sources.catalog import publish_star
+from tillworks.sources.tables import FACT, PRODUCTS, SUPPLIERS, Tables
+from tillworks.sources.updates import updating
 from tillworks.sources.warehouse import Table, Warehouse
 
 _FEED = f"{CLEAN}, feed as (select * from clean where venta_id is not null)"
@@ -19,8 +20,8 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after adding the feed's new sales and applying its corrections."""
     tables = Tables(spark, data_dir)
     warehouse = _warehouse_with(FACT, tables.fact)
-    with warehouse.publishing() as draft:
-        feed = incremental.merge_sales(draft, clean_sales(tables.raw), tables.products)
+    with updating(warehouse) as update:
+        feed = incremental.merge_sales(update, clean_sales(tables.raw), tables.products)
     return reported(with_merge_action(warehouse.read(FACT), tables.fact, feed, "venta_id"))
 
 
@@ -42,10 +43,11 @@ select * replace (precio_unit::double as precio_unit, total::double as total) fr
 def product_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension after adding the feed's new names; existing ids stay as they are."""
     tables = Tables(spark, data_dir)
-    with _warehouse_with(PRODUCTS, tables.products).publishing() as draft:
-        existing = draft.read(PRODUCTS).withColumn("is_new", F.lit(False))
-        added = incremental.merge_products(draft, clean_sales(tables.raw))
-    return reported(existing.unionByName(added.withColumn("is_new", F.lit(True))))
+    warehouse = _warehouse_with(PRODUCTS, tables.products)
+    with updating(warehouse) as update:
+        added = incremental.merge_products(update, clean_sales(tables.raw))
+    is_new = F.col("producto_id") >= F.lit(added.agg(F.min("producto_id")).first()[0])
+    return reported(warehouse.read(PRODUCTS).withColumn("is_new", F.coalesce(is_new, F.lit(False))))
 
 
 PRODUCT_DIMENSION_MERGE_SQL = f"""
@@ -65,8 +67,8 @@ def supplier_master_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplier dimension after a feed of late, repeated and unordered changes."""
     tables = Tables(spark, data_dir)
     warehouse = _warehouse_with(SUPPLIERS, tables.suppliers)
-    with warehouse.publishing() as draft:
-        changed = incremental.merge_suppliers(draft, tables.supplier_changes)
+    with updating(warehouse) as update:
+        changed = incremental.merge_suppliers(update, tables.supplier_changes)
     return with_merge_action(warehouse.read(SUPPLIERS), tables.suppliers, changed, "proveedor_id")
 
 
@@ -82,12 +84,12 @@ qualify row_number() over (partition by proveedor_id order by modificado desc, c
 
 def daily_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily summary after refreshing only the days that the feed touches."""
-    tables = Tables(spark, data_dir)
-    warehouse = _warehouse_with(DAILY_SUMMARY, daily_summary(tables.fact))
-    with warehouse.publishing() as draft:
-        touched = incremental.refresh_daily_summary(draft, clean_sales(tables.raw), tables.fact)
+    tables, warehouse = Tables(spark, data_dir), new_warehouse(spark)
+    with updating(warehouse) as update:
+        touched = incremental.refresh_daily_summary(update, clean_sales(tables.raw), tables.fact)
     return reported(
-        warehouse.read(DAILY_SUMMARY)
+        warehouse.read(outputs.DAILY_SUMMARY)
+        .drop("num_ventas")
         .join(touched.withColumn("refreshed", F.lit(True)), "fecha", "left")
         .fillna({"refreshed": False})
     )
@@ -108,8 +110,23 @@ from (select {DAY_FIGURES} from merged group by all)
 """
 
 
+def etl_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge both feeds into a published copy of the star, and break down all of its outputs."""
+    tables, warehouse, database = Tables(spark, data_dir), new_warehouse(spark), "tillworks_merged"
+    incremental.import_star(tables, warehouse)
+    publish_star(Tables(spark, warehouse.location), database)
+    incremental.merge_feed(warehouse, tables.raw, tables.supplier_changes)
+    return reported(outputs.output_breakdown(warehouse, database))
+
+
+ETL_INCREMENTAL_RUN_SQL = breakdown_sql(
+    products=PRODUCT_DIMENSION_MERGE_SQL,
+    suppliers=SUPPLIER_MASTER_UPSERT_SQL,
+    fact=FACT_UPSERT_SQL.replace("dim_productos", "products"),
+)
+
+
 def _warehouse_with(table: Table, rows: DataFrame) -> Warehouse:
     warehouse = new_warehouse(rows.sparkSession)
-    with warehouse.publishing() as draft:
-        incremental.import_table(draft, table, rows)
+    incremental.import_table(warehouse, table, rows)
     return warehouse

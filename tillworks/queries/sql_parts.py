@@ -33,6 +33,40 @@ def components_sql(nodes: str) -> str:
     component as (select node, min(other) as root from reach group by node)"""
 
 
+def breakdown_sql(products: str, suppliers: str, fact: str) -> str:
+    """Rows and revenue by label of the tables, views and extracts of the star given as queries."""
+    return f"""
+    with products as ({products}), suppliers as ({suppliers}),
+    sales as (
+        select producto_id, fecha_hora::date as fecha, strftime(fecha_hora, '%Y-%m') as label,
+            total::decimal(18, 2) as amount
+        from ({fact})
+    ),
+    known_sales as (select * from sales join products using (producto_id)),
+    counted(names, label, row_count, amount) as (
+        select ['fact_ventas', 'ventas'], label, count(*), sum(amount) from sales group by label
+        union all
+        select ['resumen_diario', 'v_ventas_diarias'], label, count(distinct fecha), sum(amount)
+        from sales group by label
+        union all
+        select ['dim_productos', 'productos'], nullif(categoria, ''), count(*), null
+        from products group by 2
+        union all
+        select ['dim_proveedores', 'proveedores'], nullif(ciudad, ''), count(*), null
+        from suppliers group by 2
+        union all
+        select ['v_top_productos'], nullif(categoria, ''), count(distinct [producto, categoria]),
+            sum(amount)
+        from known_sales group by 2
+        union all
+        select ['v_ventas_categoria'], nullif(categoria, ''), count(distinct [categoria]),
+            sum(amount)
+        from known_sales group by 2
+    )
+    select unnest(names) as output_name, label, row_count, amount::double as revenue from counted
+    """
+
+
 def _number_sql(name: str) -> str:
     text = f"trim({name}, ' ')"
     value = f"try_cast({text} as decimal(38, 20))"

@@ -1,26 +1,31 @@
 """The streaming jobs, run over a table's files until they have caught up.
 
-Jobs that accept any order work a large backlog off in steps. The raw feed's backlog is taken as one
-batch, because nothing says that its files lie in `secuencia` order.
+A large backlog is worked off in steps: by files where any order will do, and by ranges of
+`secuencia` for the raw feed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import schemas
 from tillworks.operators.totals import product_totals
+from tillworks.plans.outputs import output_breakdown
 from tillworks.queries.cleaning import CLEAN_SALES_SQL
 from tillworks.queries.common import new_warehouse, reported
 from tillworks.queries.ingestion import PARSED_LINES
+from tillworks.queries.loading import PRODUCT_DIMENSION_SQL, SALES_FACT_SQL
+from tillworks.queries.merges import SUPPLIER_MASTER_UPSERT_SQL
 from tillworks.queries.sql_parts import (
     CATALOGUE,
     DAY_FIGURES,
     MONTH_START,
     SOLD,
     SUPPLIED,
+    breakdown_sql,
     segment_sql,
 )
-from tillworks.sources.tables import CSV_LINES, FACT, RAW_SALES, Tables
+from tillworks.sources.tables import CSV_LINES, FACT, RAW_SALES, SUPPLIER_CHANGES, Tables
 from tillworks.streaming import alerts, ingest, load, summaries
+from tillworks.streaming.feed_order import LINES_PER_BATCH
 
 FILES_PER_BATCH = 2000
 
@@ -46,7 +51,8 @@ from parsed group by archivo
 def stream_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw feed as a stream, and return the stored clean sales."""
     tables, warehouse = Tables(spark, data_dir), new_warehouse(spark)
-    load.start_cleaning(tables.stream(RAW_SALES), warehouse).awaitTermination()
+    raw = tables.stream(RAW_SALES)
+    load.start_cleaning(raw, warehouse, lines_per_batch=LINES_PER_BATCH).awaitTermination()
     return reported(warehouse.read(load.CLEAN_SALES))
 
 
@@ -56,7 +62,8 @@ STREAM_CLEAN_SALES_SQL = CLEAN_SALES_SQL
 def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw feed into an empty star, and return its products with their stored sales."""
     tables, warehouse = Tables(spark, data_dir), new_warehouse(spark)
-    load.start_star_load(tables.stream(RAW_SALES), warehouse).awaitTermination()
+    raw = tables.stream(RAW_SALES)
+    load.start_star_load(raw, warehouse, lines_per_batch=LINES_PER_BATCH).awaitTermination()
     star = Tables(spark, warehouse.location)
     sold = product_totals(star.fact, star.products)
     return reported(sold, *schemas.PRODUCTS.names, "transactions", "revenue")
@@ -70,6 +77,25 @@ group by all
 """
 
 
+def stream_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream sales and supplier changes into a new star, and break down all of its outputs."""
+    tables, warehouse, database = Tables(spark, data_dir), new_warehouse(spark), "tillworks_live"
+    load.start_star_load(
+        tables.stream(RAW_SALES),
+        warehouse,
+        lines_per_batch=LINES_PER_BATCH,
+        supplier_master=tables.suppliers,
+        supplier_changes=tables.stream(SUPPLIER_CHANGES, FILES_PER_BATCH),
+        database=database,
+    ).awaitTermination()
+    return reported(output_breakdown(warehouse, database))
+
+
+STREAM_ETL_RUN_SQL = breakdown_sql(
+    products=PRODUCT_DIMENSION_SQL, suppliers=SUPPLIER_MASTER_UPSERT_SQL, fact=SALES_FACT_SQL
+)
+
+
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary, kept current from a stream of sales."""
     tables, warehouse = Tables(spark, data_dir), new_warehouse(spark)

@@ -21,7 +21,7 @@ from tillworks.sources.files import Folder
 
 CONCURRENT_ACTIONS = 6
 
-Park = Callable[[DataFrame], DataFrame]
+Park = Callable[..., DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _contexts_with_package = WeakSet()
@@ -62,18 +62,22 @@ def store(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def staging(spark: SparkSession, *, release_shuffles: bool = False) -> Iterator[Park]:
-    """Yield a function that stores a DataFrame, but only until the block ends.
+    """Yield a function that stores a DataFrame, partitioned by any columns named, for this block.
 
     With `release_shuffles`, Spark frees each step's shuffle files as soon as the step is over, so
     that a job needs disk for its largest step instead of all of them. This is a session setting
     while the block lasts.
     """
     shared, area = Folder(spark, shared_folder(spark)), _unique_name("staging")
+
+    def park(rows: DataFrame, *partition_by: str) -> DataFrame:
+        return _written(rows, shared.child(f"{area}/{uuid.uuid4().hex}"), *partition_by)
+
     released_before = spark.conf.get(_RELEASE_SHUFFLES)
     if release_shuffles:
         spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        yield lambda rows: _written(rows, shared.child(f"{area}/{uuid.uuid4().hex}"))
+        yield park
     finally:
         if release_shuffles:
             spark.conf.set(_RELEASE_SHUFFLES, released_before)
@@ -108,8 +112,8 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -
         return [future.result() for future in started]
 
 
-def _written(rows: DataFrame, location: str) -> DataFrame:
-    rows.write.parquet(location)
+def _written(rows: DataFrame, location: str, *partition_by: str) -> DataFrame:
+    rows.write.parquet(location, partitionBy=[*partition_by] or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

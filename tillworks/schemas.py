@@ -4,6 +4,7 @@ A sale is one product sold once. Times are local and carry no zone; money is exa
 """
 
 from pyspark.sql.types import (
+    BinaryType,
     DataType,
     DateType,
     DecimalType,
@@ -47,6 +48,8 @@ CSV_LINES = _schema(
     texto=StringType(),
 )
 
+WORKBOOKS = _schema(libro_id=LongType(), archivo=StringType(), contenido=BinaryType())
+
 CLEAN_SALES = _schema(
     venta_id=LongType(),
     fecha_hora=TimestampNTZType(),
@@ -96,3 +99,11 @@ SUPPLIER_CHANGES = StructType(
 )
 
 CATEGORIES = _schema(categoria=StringType())
+
+DAILY_SUMMARY = _schema(
+    fecha=DateType(),
+    num_transacciones=LongType(),
+    ingresos=MONEY_SUM,
+    ticket_promedio=MONEY_SUM,
+    unidades=LongType(),
+)

@@ -1,40 +1,74 @@
 """The star and its views under names in Spark's catalog, for ad hoc SQL and BI connections."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.analytics.views import VIEWS
-from tillworks.runtime import new_location
-from tillworks.sources.tables import FACT, PRODUCTS, SCHEMAS, STAR, Tables
+from tillworks.sources.tables import FACT, PRODUCTS, STAR, Tables
+from tillworks.sources.warehouse import Table, Warehouse
 
 DEFAULT_DATABASE = "tillworks"
 
+# A warehouse has one folder in here for each database that shows its star.
+_DATABASES = "_databases"
+
 
 def publish_star(star: Tables, database: str = DEFAULT_DATABASE) -> None:
     """Point the database's three tables at a star and define the three views over them.
 
-    The tables are external, so no data is copied and none is lost if they are dropped. Publish
-    again after a reload. Without a metastore the names last only as long as the session.
+    The tables are external, so no data is copied and none is lost if they are dropped. Once is
+    enough: every job that changes a warehouse's star refreshes the databases that show it. Without
+    a metastore the names last only as long as the session.
     """
-    spark, schema = star.spark, _identifier(database)
-    home = _literal(new_location(spark, "database"))
-    spark.sql(f"create database if not exists {schema} location {home}")
+    spark, warehouse, home = star.spark, star.warehouse, ""
+    if warehouse.has(FACT):
+        warehouse.folder.make_folder(f"{_DATABASES}/{database}")
+        home = f"location {_literal(warehouse.folder.child(f'{_DATABASES}/{database}'))}"
+    spark.sql(f"create database if not exists {_identifier(database)} {home}")
+    # The fact goes first and returns last, so no query joins one star's sales to another's ids.
     for table in STAR:
-        name, location = _name(database, table.name), _literal(star.location(table))
-        spark.sql(
-            f"create table if not exists {name} ({SCHEMAS[table].toDDL()}) "
-            f"using parquet location {location}"
-        )
-        spark.sql(f"alter table {name} set location {location}")
+        _withdraw(spark, _name(database, table.name))
+    for table in reversed(STAR):
+        layout = f"location {_literal(star.location(table))}"
+        if table.partition and warehouse.has(table):
+            layout += f" partitioned by ({table.partition_column} string)"
+        name = _name(database, table.name)
+        spark.sql(f"create table {name} ({table.schema.toDDL()}) using parquet {layout}")
+        _refresh(spark, name, table)
     names = {"fact": _name(database, FACT.name), "products": _name(database, PRODUCTS.name)}
     for view, query in VIEWS.items():
         spark.sql(f"create or replace view {_name(database, view)} as {query.format(**names)}")
 
 
+def refresh_published(warehouse: Warehouse, changed: Collection[str]) -> None:
+    """Let the databases that show this warehouse see the new files of the `changed` tables."""
+    tables = [table for table in reversed(STAR) if table.name in changed]
+    for folder in warehouse.folder.glob(f"{_DATABASES}/*") if tables else ():
+        for table in tables:
+            name = _name(folder.removeprefix(f"{_DATABASES}/"), table.name)
+            if warehouse.spark.catalog.tableExists(name):
+                _refresh(warehouse.spark, name, table)
+
+
 def read_published(spark: SparkSession, name: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """A published table or view, by its name."""
     return spark.table(_name(database, name))
 
 
+def _withdraw(spark: SparkSession, name: str) -> None:
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} holds data of its own. Publish under another database.")
+        spark.sql(f"drop table {name}")
+
+
+def _refresh(spark: SparkSession, name: str, table: Table) -> None:
+    spark.catalog.refreshTable(name)
+    if table.partition and table.partition_column in spark.table(name).columns:
+        spark.sql(f"repair table {name} sync partitions")
+
+
 def _name(database: str, name: str) -> str:
     return f"{_identifier(database)}.{_identifier(name)}"
 

@@ -1,8 +1,8 @@
 """CSV extracts in the dialect that spreadsheet and BI tools expect."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
+from tillworks import schemas
 from tillworks.sources.warehouse import Table
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -25,17 +25,19 @@ class Extract(Table):
     Null and empty text are written alike, and both read back as null.
     """
 
-    def write(self, rows: DataFrame, location: str) -> None:
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
         # Spark has no encoding that writes the mark, so it travels in front of the first heading.
         first = rows.columns[0]
         marked = rows.withColumnRenamed(first, BYTE_ORDER_MARK + first)
-        marked.write.options(**_DIALECT).csv(location)
+        return marked.write.format("csv").options(**_DIALECT)
 
-    def read(self, spark: SparkSession, schema: StructType, locations: list[str]) -> DataFrame:
-        return spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(locations)
+    def reader(self, spark: SparkSession) -> DataFrameReader:
+        return spark.read.format("csv").options(**_DIALECT, multiLine=True)
 
 
-SALES_EXTRACT = Extract("ventas")
-PRODUCTS_EXTRACT = Extract("productos")
-SUPPLIERS_EXTRACT = Extract("proveedores")
-DAILY_EXTRACT = Extract("resumen_diario")
+SALES_EXTRACT = Extract("ventas", schemas.CLEAN_SALES, key=("venta_id",))
+PRODUCTS_EXTRACT = Extract("productos", schemas.PRODUCTS, key=("producto_id",))
+SUPPLIERS_EXTRACT = Extract("proveedores", schemas.SUPPLIERS, key=("proveedor_id",))
+DAILY_EXTRACT = Extract("resumen_diario", schemas.DAILY_SUMMARY, key=("fecha",))
+
+EXTRACTS = (SALES_EXTRACT, PRODUCTS_EXTRACT, SUPPLIERS_EXTRACT, DAILY_EXTRACT)

@@ -21,20 +21,34 @@ class Folder:
         self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri: str = self._fs.makeQualified(root).toString()
 
+    @property
+    def escaped_uri(self) -> str:
+        return self._hadoop_path(self.uri).toUri().toASCIIString()
+
     def child(self, name: str) -> str:
         return f"{self.uri}/{name}"
 
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
+    def matches(self, pattern: str) -> bool:
+        return bool(self._fs.globStatus(self._path(pattern)))
+
     def glob(self, pattern: str) -> list[str]:
         """The names, relative to this folder and sorted, that match a Hadoop glob."""
-        return [self._name(status) for status in self._fs.globStatus(self._path(pattern)) or []]
-
-    def last(self, pattern: str) -> str | None:
-        """The last name that `glob` would give, without fetching the others."""
         found = self._fs.globStatus(self._path(pattern))
-        return self._name(found[-1]) if found else None
+        if not found:
+            return []
+        # Joined in the JVM, however many names come over in a single call.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return [path[len(self.uri) + 1 :] for path in joined.split("\0")]
+
+    def is_folder(self, name: str) -> bool:
+        return self._fs.getFileStatus(self._path(name)).isDirectory()
+
+    def make_folder(self, name: str) -> None:
+        self._fs.mkdirs(self._path(name))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
@@ -47,23 +61,14 @@ class Folder:
         self.write_bytes(name, text.encode())
 
     def write_bytes(self, name: str, content: bytes) -> None:
-        """Create a file; fails if it exists."""
-        stream = self._fs.create(self._path(name), False)
+        stream = self._fs.create(self._path(name))
         try:
             stream.write(content)
         finally:
             stream.close()
 
-    def rename(self, name: str, new_name: str) -> None:
-        """Give a file a name that is not taken yet."""
-        if self.exists(new_name) or not self._fs.rename(self._path(name), self._path(new_name)):
-            raise FileExistsError(self.child(new_name))
-
     def remove(self, name: str) -> None:
         self._fs.delete(self._path(name), True)
 
     def _path(self, name: str):
         return self._hadoop_path(self.child(name))
-
-    def _name(self, status) -> str:
-        return status.getPath().toString()[len(self.uri) + 1 :]

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillworks import schemas
 from tillworks.sources import till_csv
-from tillworks.sources.workbooks import read_workbooks
+from tillworks.sources.drop_folder import DropFolder
+from tillworks.sources.workbooks import number_rows, workbook_rows
 
 
 def read_sales(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
@@ -17,9 +18,10 @@ def read_sales(spark: SparkSession, path: str, file_format: str = "parquet") ->
     if file_format == "parquet":
         return spark.read.schema(schemas.RAW_SALES).parquet(path)
     if file_format == "csv":
-        sales = till_csv.records(till_csv.read_lines(spark, path))
+        sales = till_csv.records(till_csv.read_lines(DropFolder(spark, path)))
     elif file_format == "xlsx":
-        usable = read_workbooks(spark, path).where(F.col("status") == "ok")
+        rows = number_rows(workbook_rows(DropFolder(spark, path).workbooks()))
+        usable = rows.where(F.col("status") == "ok")
         sales = usable.withColumn("recibido", F.localtimestamp())
     else:
         raise ValueError(f"Sales come as 'parquet', 'csv' or 'xlsx', not {file_format!r}")

@@ -1,75 +1,70 @@
 """The tables that jobs share, and reading them with their declared schemas."""
 
-from os.path import commonprefix
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks import schemas
+from tillworks.functions.calendar import date_of
 from tillworks.sources.files import arriving_files
 from tillworks.sources.warehouse import Table, Warehouse
 
-BY_SALE_MONTH = "trunc(cast(fecha_hora as date), 'month')"
-# Neighbouring ids share a partition, so a batch of mostly recent ids touches few of the 1,024.
-BY_ID_RANGE = "pmod(shiftright(venta_id, 26), 1024)"
+BY_SALE_MONTH = "left(cast(cast(fecha_hora as date) as string), 7)"
 
-RAW_SALES = Table("ventas_raw")
-CSV_LINES = Table("ventas_csv")
-FACT = Table("fact_ventas", key=("venta_id",), partition=BY_SALE_MONTH)
-PRODUCTS = Table("dim_productos", key=("producto_id",))
-SUPPLIERS = Table("dim_proveedores", key=("proveedor_id",))
-SUPPLIER_CHANGES = Table("proveedores_cambios")
-CATEGORIES = Table("categorias")
+RAW_SALES = Table("ventas_raw", schemas.RAW_SALES, key=("secuencia",))
+CSV_LINES = Table("ventas_csv", schemas.CSV_LINES)
+WORKBOOKS = Table("ventas_xlsx", schemas.WORKBOOKS)
+FACT = Table("fact_ventas", schemas.FACT, key=("venta_id",), partition=BY_SALE_MONTH)
+PRODUCTS = Table("dim_productos", schemas.PRODUCTS, key=("producto_id",))
+SUPPLIERS = Table("dim_proveedores", schemas.SUPPLIERS, key=("proveedor_id",))
+SUPPLIER_CHANGES = Table("proveedores_cambios", schemas.SUPPLIER_CHANGES)
+CATEGORIES = Table("categorias", schemas.CATEGORIES)
 
 STAR = (FACT, PRODUCTS, SUPPLIERS)
-
-# Tables that merges and streams keep next to a star, and start afresh when they are absent: its
-# daily summary, every sale id offered to it, and the supplier changes in force.
-DAILY_SUMMARY = Table("ventas_por_dia", key=("fecha",), partition="year(fecha)")
-OFFERED_IDS = Table("fact_ventas_ids", partition=BY_ID_RANGE, rebalance=False)
-SUPPLIER_VERSIONS = Table("proveedores_vigentes")
-STAR_COMPANIONS = (DAILY_SUMMARY, OFFERED_IDS, SUPPLIER_VERSIONS)
-
-SCHEMAS = {
-    RAW_SALES: schemas.RAW_SALES,
-    CSV_LINES: schemas.CSV_LINES,
-    FACT: schemas.FACT,
-    PRODUCTS: schemas.PRODUCTS,
-    SUPPLIERS: schemas.SUPPLIERS,
-    SUPPLIER_CHANGES: schemas.SUPPLIER_CHANGES,
-    CATEGORIES: schemas.CATEGORIES,
-}
+INPUTS = (RAW_SALES, CSV_LINES, WORKBOOKS, *STAR, SUPPLIER_CHANGES, CATEGORIES)
 
 
 class Tables:
-    """The tables in one folder: those that jobs published there, or else `<name>.parquet`."""
+    """The tables in one folder: those that jobs stored there, or else `<name>.parquet`."""
 
     def __init__(self, spark: SparkSession, location: str):
-        warehouse = Warehouse(spark, location)
         self.spark = spark
-        self._folder, self._release = warehouse.folder, warehouse.current()
+        self.warehouse = Warehouse(spark, location)
 
     def location(self, table: Table) -> str:
-        """One path, possibly a glob, that covers all of the table's files."""
-        if not self._release.has(table):
-            return self._folder.child(f"{table.name}.parquet")
-        folders = self._release.locations(table) or [self._folder.child(f"{table.name}/empty")]
-        if len(folders) == 1:
-            return folders[0]
-        parent = commonprefix(folders).rpartition("/")[0] + "/"
-        return parent + "{" + ",".join(folder.removeprefix(parent) for folder in folders) + "}"
+        path = self.warehouse.path(table)
+        return path if self.warehouse.has(table) else f"{path}.parquet"
+
+    def has(self, table: Table) -> bool:
+        return self.warehouse.has(table) or self.warehouse.folder.exists(f"{table.name}.parquet")
 
     def read(self, table: Table) -> DataFrame:
-        if self._release.has(table):
-            return self._release.read(table).select(*SCHEMAS[table].names)
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.location(table))
+        if self.warehouse.has(table):
+            return self.warehouse.read(table)
+        return self.spark.read.schema(table.schema).parquet(self.location(table))
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
-        """`<name>.parquet` as a stream: the files that it has, then those that are added to it."""
-        if not self._folder.exists(f"{table.name}.parquet"):
-            raise LookupError(f"{self._folder.uri} has no {table.name}.parquet to follow")
-        reader = arriving_files(self.spark, files_per_batch).schema(SCHEMAS[table])
+        """A table as a stream: the files that it has, then those that are added to it.
+
+        Follow a stored table only while it is appended to, as by a stream. A merge or a new load
+        rewrites its files, whose rows would then come again.
+
+        Raw sales come with all waiting files at once, whatever `files_per_batch` says, because only
+        together can they be put in order. Their jobs then bound a batch by its lines.
+        """
+        if not self.has(table):
+            raise LookupError(f"{self.warehouse.location} has no {table.name} to follow")
+        reader = arriving_files(self.spark, None if table == RAW_SALES else files_per_batch)
+        folder, _, name = self.location(table).rpartition("/")
         # As a glob the path may be a single file as well as a folder.
-        return reader.parquet(self._folder.child(f"{{{table.name}.parquet}}"))
+        return reader.schema(table.schema).parquet(f"{folder}/{{{name}}}", recursiveFileLookup=True)
+
+    def fact_between(self, first_day: date, last_day: date) -> DataFrame:
+        """The sales of these days and those between. Other months' folders are not even listed."""
+        first, last = (12 * day.year + day.month - 1 for day in (first_day, last_day))
+        months = [f"{month // 12:04d}-{month % 12 + 1:02d}" for month in range(first, last + 1)]
+        sales = self.warehouse.read(FACT, months) if self.warehouse.has(FACT) else self.fact
+        return sales.where(date_of("fecha_hora").between(first_day, last_day))
 
     @property
     def raw(self) -> DataFrame:
@@ -79,6 +74,10 @@ class Tables:
     def csv_lines(self) -> DataFrame:
         return self.read(CSV_LINES)
 
+    @property
+    def workbooks(self) -> DataFrame:
+        return self.read(WORKBOOKS)
+
     @property
     def fact(self) -> DataFrame:
         return self.read(FACT)

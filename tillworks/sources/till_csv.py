@@ -4,14 +4,14 @@ Lines are checked against the RFC 4180 grammar instead of going through Spark's
 repairs stray and unclosed quotes silently and cannot tell a line's number.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks import schemas
 from tillworks.operators.ordering import with_running_sums
 from tillworks.runtime import checkpoint
+from tillworks.sources.drop_folder import DropFolder
 from tillworks.sources.extracts import BYTE_ORDER_MARK
-from tillworks.sources.files import arriving_files
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _ID = r'(?:[+-]?\d++|"(?:[+-]?\d++)?")?'
@@ -20,8 +20,6 @@ _RECORD = rf"^{BYTE_ORDER_MARK}?{_ID}(?:,{_FIELD}){{6}},{_ID}\r?\z"
 _SKIPPED = rf"^{BYTE_ORDER_MARK}?(?:{','.join(schemas.TILL_RECORD.names)})?\r?\z"
 _AROUND_ID = f'{BYTE_ORDER_MARK}"\r'
 
-_TEXT_FILES = {"lineSep": "\n", "pathGlobFilter": "*.{csv,CSV,csv.gz}", "recursiveFileLookup": True}
-
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add to each line its `status` and, for a record, its eight fields; an empty field is null.
@@ -50,14 +48,9 @@ def malformed(lines: DataFrame) -> DataFrame:
     return lines.where(~_is_record() & ~_is_skipped()).select(*schemas.CSV_LINES.names)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_lines(folder: DropFolder) -> DataFrame:
     """The CSV files in and below a folder, as a table of numbered lines."""
-    return number_lines(_located(spark.read.options(**_TEXT_FILES).text(folder)))
-
-
-def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The CSV files that appear in a folder; pass each batch through `number_lines`."""
-    return _located(arriving_files(spark, files_per_batch).options(**_TEXT_FILES).text(folder))
+    return number_lines(folder.csv_text())
 
 
 def number_lines(text: DataFrame, after_id: int = 0) -> DataFrame:
@@ -83,14 +76,6 @@ def number_lines(text: DataFrame, after_id: int = 0) -> DataFrame:
     )
 
 
-def _located(text: DataFrame) -> DataFrame:
-    return text.select(
-        F.col("_metadata.file_path").alias("archivo"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("texto"),
-    )
-
-
 def _is_skipped() -> Column:
     return F.col("texto").rlike(_SKIPPED)
 

@@ -1,242 +1,135 @@
-"""The output folder of the jobs: tables that are written aside and then published together.
+"""The output folder of the jobs. Every table lies at `<folder>/<name>`, where any reader finds it.
 
-A job writes each table to a fresh folder with Spark's own writers. Its last step creates one small
-file, `_releases/<number>.json`, that names the folders now making up each table. Until then readers
-see the previous release, so a job can stop at any point and simply be started again. Nothing is
-overwritten or deleted. One job at a time may write to a warehouse.
+Tables are plain Parquet or CSV, written and replaced by Spark's own writers. One job at a time may
+write to a warehouse.
 """
 
-import json
-import re
-import uuid
-from collections import Counter
-from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
-from urllib.parse import unquote
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillworks.sources.files import Folder
 
-# Once a partition has had this many appends, they are gathered into one folder of larger files.
-APPENDS_TO_GATHER = 32
-
-_RELEASES = "_releases"
-_PART = "part"
-_GATHERED = ".gathered"
+# Spark's name for the partition of null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored Parquet table.
+    """A stored Parquet table. Without a `schema`, it is read with the columns that it was given.
 
-    `key` names the columns by which an upsert replaces rows. `partition` is a SQL expression with
-    a bounded number of values, such as a month; partitions can be read and replaced singly.
+    `key` names the columns that identify a row. `partition` is a SQL expression with a bounded
+    number of plain values, such as a month, which is stored as the partition column `periodo`.
     `rebalance` shuffles before a write, to give small partitions few files and large ones many.
     """
 
     name: str
+    schema: StructType | None = field(default=None, compare=False)
     key: tuple[str, ...] = ()
     partition: str | None = None
+    partition_column: str = "periodo"
     rebalance: bool = True
 
     def partitions_of(self, rows: DataFrame) -> list[str] | None:
         """The partitions that `rows` fall into; None, meaning all, for an unpartitioned table."""
         if self.partition is None:
             return None
-        return [row[0] for row in rows.select(self._partition_value()).distinct().collect()]
+        values = rows.select(self._partition_value()).distinct().collect()
+        return [value or _NULL_PARTITION for (value,) in values]
 
-    def write(self, rows: DataFrame, location: str) -> None:
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.partition is None:
-            rows.write.parquet(location)
-            return
-        labelled = rows.withColumn(_PART, self._partition_value())
+            return rows.write.format("parquet")
+        labelled = rows.withColumn(self.partition_column, self._partition_value())
         if self.rebalance:
-            labelled = labelled.hint("rebalance", _PART)
-        labelled.write.partitionBy(_PART).parquet(location)
+            labelled = labelled.hint("rebalance", self.partition_column)
+        return labelled.write.format("parquet").partitionBy(self.partition_column)
 
-    def read(self, spark: SparkSession, schema: StructType, locations: list[str]) -> DataFrame:
-        return spark.read.schema(schema).parquet(*locations)
+    def reader(self, spark: SparkSession) -> DataFrameReader:
+        return spark.read.format("parquet")
 
     def _partition_value(self) -> Column:
-        return F.coalesce(F.expr(self.partition).cast("string"), F.lit("none"))
-
-
-class Release:
-    """The tables of a warehouse at one moment, and the `progress` of the streams in them."""
-
-    def __init__(self, spark: SparkSession, root: Folder):
-        self.spark, self._root = spark, root
-        newest = root.last(f"{_RELEASES}/*.json")
-        content = json.loads(root.read_text(newest)) if newest else {}
-        self.number: int = content.get("number", 0)
-        self.progress: dict[str, int] = content.get("progress", {})
-        self._schemas: dict[str, dict] = content.get("schemas", {})
-        self._folders: dict[str, list[str]] = content.get("folders", {})
-
-    @property
-    def table_names(self) -> list[str]:
-        return sorted(self._folders)
-
-    def has(self, table: Table) -> bool:
-        return table.name in self._folders
-
-    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        folders = self._folders_of(table, partitions)
-        return self._load(table, self._schema_of(table), folders)
-
-    def read_or_empty(self, table: Table, schema: StructType) -> DataFrame:
-        return self.read(table) if self.has(table) else self._load(table, schema, [])
+        return F.expr(self.partition).cast("string")
 
-    def locations(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
-        """The folders that hold the table's files."""
-        return [self._root.child(folder) for folder in self._folders_of(table, partitions)]
 
-    def unused_locations(self) -> list[str]:
-        """What is left of earlier releases and stopped runs, for a retention policy to clear."""
-        in_use = [folder for folders in self._folders.values() for folder in folders]
-        used = {_release_file(self.number), *(name.split(f"/{_PART}=")[0] for name in in_use)}
-        present = self._root.glob("*/run-*") + self._root.glob(f"{_RELEASES}/*")
-        return [self._root.child(name) for name in present if name not in used]
-
-    def _schema_of(self, table: Table) -> StructType:
-        return StructType.fromJson(self._schemas[table.name])
-
-    def _folders_of(self, table: Table, partitions: Collection[str] | None) -> list[str]:
-        if not self.has(table):
-            raise LookupError(f"{self._root.uri} has no published table {table.name}")
-        return [
-            folder
-            for folder in self._folders[table.name]
-            if partitions is None or _partition_in(folder) in partitions
-        ]
-
-    def _load(self, table: Table, schema: StructType, folders: list[str]) -> DataFrame:
-        if folders:
-            return table.read(self.spark, schema, [self._root.child(name) for name in folders])
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return self.spark.range(1).select(*nulls).limit(0)
-
-
-class Draft(Release):
-    """The next release while a job writes it. It reads its own writes.
-
-    Different tables may be written from different threads.
-    """
+class Warehouse:
+    """A folder of tables. `on_stored` is told the name of each table once it is written."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: Folder,
-        run_id: str | None,
-        on_stored: Callable[[str], None] | None,
+        self, spark: SparkSession, location: str, on_stored: Callable[[str], None] | None = None
     ):
-        if run_id is not None and not re.fullmatch(r"[\w-]+", run_id):
-            raise ValueError(f"A run id may hold only letters, digits, '_' and '-': {run_id!r}")
-        super().__init__(spark, root)
-        self._run_id, self._on_stored = run_id, on_stored
-        self._writes: Counter[str] = Counter()
-
-    def replace(
-        self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
-    ) -> DataFrame:
-        """Store `rows` in place of the given partitions, or of all. Returns them as stored."""
-        outdated = self._folders_of(table, partitions) if self.has(table) else []
-        return self._store(table, rows, outdated)
-
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add `rows` to the table. Returns them as stored."""
-        stored = self._store(table, rows, outdated=[])
-        # What has been gathered once stays as it is, so no row is rewritten twice.
-        loose = [folder for folder in self._folders[table.name] if _GATHERED not in folder]
-        appends = Counter(map(_partition_in, loose))
-        due = [folder for folder in loose if appends[_partition_in(folder)] >= APPENDS_TO_GATHER]
-        if due:
-            self._store(table, self._load(table, rows.schema, due), due, _GATHERED)
-        return stored
-
-    def forget(self, *tables: Table) -> None:
-        """Leave tables out of this release, if it has them."""
-        for table in tables:
-            self._folders.pop(table.name, None)
-            self._schemas.pop(table.name, None)
-
-    def publish(self) -> None:
-        """Become the current release; fails if another job has published in the meantime."""
-        self.number += 1
-        content = {
-            "number": self.number,
-            "progress": self.progress,
-            "schemas": self._schemas,
-            "folders": self._folders,
-        }
-        pending = f"{_RELEASES}/{uuid.uuid4().hex}.pending"
-        self._root.write_text(pending, json.dumps(content))
-        self._root.rename(pending, _release_file(self.number))
-
-    def _store(
-        self, table: Table, rows: DataFrame, outdated: Collection[str], suffix: str = ""
-    ) -> DataFrame:
-        kept = sorted(set(self._folders.get(table.name, [])) - set(outdated))
-        if kept and rows.schema.simpleString() != self._schema_of(table).simpleString():
-            raise ValueError(f"{table.name} holds other columns than {rows.schema.simpleString()}")
-        written = self._write(table, rows, suffix)
-        self._folders[table.name] = kept + written
-        self._schemas[table.name] = rows.schema.jsonValue()
-        if self._on_stored:
-            self._on_stored(table.name)
-        return self._load(table, rows.schema, written)
-
-    def _write(self, table: Table, rows: DataFrame, suffix: str) -> list[str]:
-        """Write to a new folder, unless an earlier attempt of this run finished the same write."""
-        self._writes[table.name] += 1
-        stem = f"{table.name}/run-{self.number + 1}.{self._writes[table.name]}"
-        finished = None
-        if self._run_id:
-            stem += f"-{self._run_id}"
-            finished = self._root.last(f"{stem}.*/_SUCCESS")
-        if finished:
-            folder = finished.removesuffix("/_SUCCESS")
-        else:
-            folder = f"{stem}.{uuid.uuid4().hex[:12]}{suffix}"
-            table.write(rows, self._root.child(folder))
-        return self._root.glob(f"{folder}/{_PART}=*") if table.partition else [folder]
-
-
-class Warehouse:
-    """A folder of published tables."""
-
-    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.folder = Folder(spark, location)
         self.location = self.folder.uri
+        self._on_stored = on_stored
 
-    def current(self) -> Release:
-        return Release(self.spark, self.folder)
+    def path(self, table: Table) -> str:
+        return self.folder.child(table.name)
 
-    def read(self, table: Table) -> DataFrame:
-        return self.current().read(table)
-
-    @contextmanager
-    def publishing(
-        self, run_id: str | None = None, on_stored: Callable[[str], None] | None = None
-    ) -> Iterator[Draft]:
-        """Yield a draft that is published if the block ends without an error.
-
-        Repeating a `run_id` after a stop promises the same input, and finished writes are then
-        reused. `on_stored` is told the name of each table once it is written.
-        """
-        draft = Draft(self.spark, self.folder, run_id, on_stored)
-        yield draft
-        draft.publish()
+    def has(self, table: Table) -> bool:
+        return self.folder.exists(table.name)
 
+    def read(
+        self,
+        table: Table,
+        partitions: Collection[str] | None = None,
+        schema: StructType | None = None,
+    ) -> DataFrame:
+        """The table's rows without the partition column. Only the given partitions are listed."""
+        if not self.has(table):
+            raise LookupError(f"{self.location} has no table {table.name}")
+        schema, pattern = schema or table.schema, table.name
+        if partitions is not None:
+            pattern += f"/{table.partition_column}={{{','.join(partitions)}}}"
+            if not self.folder.matches(pattern):
+                return _no_rows(self.spark, schema or self.read(table).schema)
+        reader = table.reader(self.spark).option("basePath", self.path(table))
+        if schema:
+            label = [StructField(table.partition_column, StringType())] if table.partition else []
+            reader = reader.schema(StructType([*schema, *label]))
+        rows = reader.load(self.folder.child(pattern))
+        return rows.drop(table.partition_column) if table.partition else rows
+
+    def read_or_empty(self, table: Table, schema: StructType | None = None) -> DataFrame:
+        schema = schema or table.schema
+        return self.read(table, schema=schema) if self.has(table) else _no_rows(self.spark, schema)
+
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Store `rows` in place of the whole table. Returns them as stored."""
+        table.writer(rows).save(self.path(table), mode="overwrite", partitionOverwriteMode="static")
+        self._finish(table, rows)
+        return self.read(table, schema=rows.schema)
+
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, partitions: Collection[str]
+    ) -> None:
+        """Store `rows`, which are read twice, in place of their own and the given partitions."""
+        emptied = set(partitions) - set(table.partitions_of(rows))
+        writer = table.writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.save(self.path(table), mode="overwrite")
+        for partition in emptied:
+            self._leave_empty(table, rows.schema, partition)
+        self._finish(table, rows)
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        table.writer(rows).save(self.path(table), mode="append")
+        self._finish(table, rows)
+
+    def _finish(self, table: Table, rows: DataFrame) -> None:
+        # Without any partition there would be no file to tell a reader the columns.
+        if table.partition and not self.folder.matches(f"{table.name}/{table.partition_column}=*"):
+            self._leave_empty(table, rows.schema, _NULL_PARTITION)
+        if self._on_stored:
+            self._on_stored(table.name)
 
-def _release_file(number: int) -> str:
-    return f"{_RELEASES}/{number:012d}.json"
+    def _leave_empty(self, table: Table, schema: StructType, partition: str) -> None:
+        location = f"{self.path(table)}/{table.partition_column}={partition}"
+        _no_rows(self.spark, schema).write.parquet(location, mode="overwrite")
 
 
-def _partition_in(folder: str) -> str:
-    return unquote(folder.partition(f"/{_PART}=")[2])
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(1).select(*nulls).limit(0)

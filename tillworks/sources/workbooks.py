@@ -1,61 +1,56 @@
 """Raw sales from spreadsheet workbooks. Spark deals the files over its tasks and types the cells.
 
-A sheet's first filled row names its columns, in any order and case; further columns are ignored.
+A sheet's sales follow its header, which names the columns in any order and case. Further columns
+and repeated headers are ignored. Hidden sheets count like any other.
 """
 
-import sys
 from collections.abc import Iterator
 from itertools import batched
 
 import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks import schemas
 from tillworks.functions.parsing import parse_id
-from tillworks.operators.ordering import with_running_sums
-from tillworks.runtime import checkpoint
-from tillworks.sources import xlsx
-from tillworks.sources.xlsx import DAMAGE, Workbook
+from tillworks.operators.joins import lookup
+from tillworks.operators.ordering import with_position
+from tillworks.runtime import ship_package, store
+from tillworks.sources.xlsx import DAMAGE, Row, Workbook
 
-# The unpacking code travels with the tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(xlsx)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ROW_ORDER = ("archivo", "libro_id", "nro_hoja", "fila")
 
 _FIELDS = tuple(schemas.TILL_RECORD.names)
 _IDS = ("venta_id", "proveedor_id")
 _CELLS = {
+    "libro_id": "bigint",
     "archivo": "string",
-    "place": "bigint",
+    "nro_hoja": "bigint",
     "hoja": "string",
     "fila": "bigint",
     "status": "string",
     "day_zero": "string",
     **dict.fromkeys(_FIELDS, "string"),
 }
+_NO_CELLS = (None,) * (len(_FIELDS) + 1)
 _ROWS_PER_BATCH = 10_000
 _SECONDS_PER_DAY = 86_400
 # Beyond this many days a date cell would leave the four-digit years.
 _LAST_DAY = 2_950_000
 
 
-def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per filled sheet row of the .xlsx files in and below a folder.
+def workbook_rows(workbooks: DataFrame) -> DataFrame:
+    """One row per filled sheet row of a table of workbooks, with its place and its eight fields.
 
-    `secuencia` numbers the rows by file name, tab and row. `status` is 'ok'; 'malformed' if an id
-    is no integer; 'no_header' for the one row that stands for a sheet without the eight columns; or
-    'damaged' for every row of a file that could not be read to its end.
+    `status` is 'ok'; 'malformed' if an id is no integer; 'no_header' for a row with no header above
+    it, such as a title or a note; or 'damaged' for every row of a file that could not be read to
+    its end, and for one more that stands for the file. A file of no bytes is one 'empty' row. Empty
+    text is null, a date cell is spelled out to the second, and a formula gives its stored result.
     """
-    files = spark.read.format("binaryFile").load(
-        folder, pathGlobFilter="[!~]*.{xlsx,XLSX}", recursiveFileLookup=True
-    )
+    ship_package(workbooks.sparkSession)
     layout = ", ".join(f"{name} {kind}" for name, kind in _CELLS.items())
-    cells = checkpoint(files.select("path", "content").mapInPandas(_unpack, layout))
-    per_file = cells.groupBy("archivo").agg(
-        F.count("*").alias("size"), F.bool_or(F.col("status") == "damaged").alias("damaged")
-    )
-    per_file = with_running_sums(per_file, ["archivo"], size=F.col("size"))
+    cells = store(workbooks.select(*schemas.WORKBOOKS.names).mapInPandas(_unpack, layout))
+    damaged = cells.where("status = 'damaged'").select("libro_id", F.lit(True).alias("damaged"))
 
     ids = {name: parse_id(F.regexp_replace(F.trim(name), r"\.0*\z", "")) for name in _IDS}
     bad_ids = [(F.trim(name) != "") & value.isNull() for name, value in ids.items()]
@@ -65,16 +60,18 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
         .otherwise(F.col("status"))
     )
     typed = {**ids, "fecha_hora": _time_text()}
-    return cells.join(per_file, "archivo").select(
-        (F.col("running_size") - F.col("size") + F.col("place")).alias("secuencia"),
-        "archivo",
-        "hoja",
-        "fila",
+    return lookup(cells, damaged, "libro_id", spread_by="fila").select(
+        *("libro_id", "archivo", "nro_hoja", "hoja", "fila"),
         status.alias("status"),
         *[typed.get(name, F.col(name)).alias(name) for name in _FIELDS],
     )
 
 
+def number_rows(rows: DataFrame) -> DataFrame:
+    """Add `secuencia`, which counts workbook rows by file name, tab and row."""
+    return with_position(rows, [F.asc_nulls_last(name) for name in ROW_ORDER], "secuencia")
+
+
 def _time_text() -> Column:
     """The time as text; a date cell, which counts days, is spelled out to the second."""
     days = F.when(F.col("day_zero").isNotNull(), F.col("fecha_hora").try_cast("double"))
@@ -84,30 +81,33 @@ def _time_text() -> Column:
 
 
 def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for files in batches:
-        for path, content in zip(files["path"], files["content"]):
-            rows = ((path, place, *row) for place, row in enumerate(_sales_rows(content), 1))
-            for chunk in batched(rows, _ROWS_PER_BATCH):
-                yield pd.DataFrame(list(chunk), columns=list(_CELLS), dtype=object)
+    rows = (
+        (book_id, name, *row)
+        for files in batches
+        for book_id, name, content in files.itertuples(index=False)
+        for row in _rows_of_file(content)
+    )
+    for chunk in batched(rows, _ROWS_PER_BATCH):
+        yield pd.DataFrame(list(chunk), columns=list(_CELLS), dtype=object)
 
 
-def _sales_rows(content: bytes) -> Iterator[tuple]:
-    blank = (None,) * (len(_FIELDS) + 1)
+def _rows_of_file(content: bytes) -> Iterator[tuple]:
     try:
         book = Workbook(content)
-        day_zero = book.day_zero
-        for sheet, part in book.sheets():
-            rows = book.rows(part)
-            header = next(rows, None)
-            if header is None:
-                continue
-            found = {text.strip().lower(): column for column, text in header.texts.items()}
-            if not found.keys() >= set(_FIELDS):
-                yield sheet, header.number, "no_header", *blank
-                continue
-            columns = [found[name] for name in _FIELDS]
-            for row in rows:
-                counted_from = day_zero if found["fecha_hora"] in row.numeric else None
-                yield sheet, row.number, "ok", counted_from, *map(row.texts.get, columns)
+        for place, (sheet, part) in enumerate(book.sheets(), 1):
+            for row in _rows_of_sheet(book.rows(part), book.day_zero):
+                yield place, sheet, *row
     except DAMAGE:
-        yield None, None, "damaged", *blank
+        yield None, None, None, "damaged" if content else "empty", *_NO_CELLS
+
+
+def _rows_of_sheet(rows: Iterator[Row], day_zero: str) -> Iterator[tuple]:
+    columns = None
+    for row in rows:
+        headings = {text.strip().lower(): column for column, text in row.texts.items()}
+        if all(name in headings for name in _FIELDS):
+            columns = {name: headings[name] for name in _FIELDS}
+        elif columns is None:
+            yield row.number, "no_header", *_NO_CELLS
+        elif any(cells := [row.texts.get(column) or None for column in columns.values()]):
+            yield row.number, "ok", day_zero if columns["fecha_hora"] in row.dates else None, *cells

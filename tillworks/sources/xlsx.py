@@ -13,14 +13,18 @@ from xml.etree import ElementTree
 DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError)
 
 _ESCAPE = re.compile("_x([0-9A-Fa-f]{4})_")
+# The numbers of the built-in date and time formats.
+_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+# The parts of a custom format that are shown as they are, or name a colour or a locale.
+_NOT_FORMAT_CODES = re.compile(r'"[^"]*"|[\\_*].|\[[^]]*]|General')
 
 
 class Row(NamedTuple):
-    """A row's number, its cells' text by column number, and the columns that hold numbers."""
+    """A row's number, its cells' text by column number, and the columns that hold dates."""
 
     number: int
     texts: dict[int, str]
-    numeric: set[int]
+    dates: set[int]
 
 
 class Workbook:
@@ -31,6 +35,7 @@ class Workbook:
         shared = "xl/sharedStrings.xml"
         items = self._elements(shared, "si") if shared in self._zip.namelist() else ()
         self._strings = [self._text(item) for item in items]
+        self._date_styles = self._read_date_styles()
 
     @property
     def day_zero(self) -> str:
@@ -56,15 +61,29 @@ class Workbook:
             for cell in element:
                 column = _column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
                 kind, value = cell.get("t", "n"), cell.findtext(stored)
-                if value:
+                if value and kind == "n":
+                    row.texts[column] = _shortest(value)
+                    if int(cell.get("s", 0)) in self._date_styles:
+                        row.dates.add(column)
+                elif value:
                     row.texts[column] = self._strings[int(value)] if kind == "s" else value
-                    if kind == "n":
-                        row.numeric.add(column)
                 elif (item := cell.find(inline)) is not None:
                     row.texts[column] = self._text(item)
-            if row.texts:
+            if any(row.texts.values()):
                 yield row
 
+    def _read_date_styles(self) -> set[int]:
+        if "xl/styles.xml" not in self._zip.namelist():
+            return set()
+        styles = ElementTree.fromstring(self._zip.read("xl/styles.xml"))
+        formats = _DATE_FORMATS | {
+            int(custom.attrib["numFmtId"])
+            for custom in styles.iterfind("{*}numFmts/{*}numFmt")
+            if re.search("[dmyhs]", _NOT_FORMAT_CODES.sub("", custom.attrib["formatCode"]), re.I)
+        }
+        cells = enumerate(styles.iterfind("{*}cellXfs/{*}xf"))
+        return {number for number, style in cells if int(style.get("numFmtId", 0)) in formats}
+
     def _elements(self, part: str, name: str) -> Iterator[ElementTree.Element]:
         tag = self._namespace + name
         with self._zip.open(part) as stream:
@@ -83,6 +102,11 @@ class Workbook:
         return units.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
+def _shortest(number: str) -> str:
+    """A stored fraction as it was typed: 4.505 for 4.5049999999999999."""
+    return repr(float(number)) if "." in number else number
+
+
 def _column_number(letters: str) -> int:
     number = 0
     for letter in letters:

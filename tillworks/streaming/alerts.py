@@ -4,30 +4,35 @@ The stream remembers spells, not sales: a spell runs from one sale to another wi
 between. Further sales can only extend or join spells, so the order of arrival does not matter.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.calendar import date_of
-from tillworks.sources.warehouse import Draft, Table, Warehouse
+from tillworks.runtime import concurrently, staging
+from tillworks.sources.updates import Update
+from tillworks.sources.warehouse import Table, Warehouse
 from tillworks.streaming.sink import publish_batches
 
-SPELLS = Table("live_selling_spells")
-GAP_ALERTS = Table("live_gap_alerts")
+# A gap that has ended lies in the month of its end, which only a late sale touches again. Those
+# that still last, one for each product, are spread over buckets.
+_BY_END = "coalesce(left(cast(next_sale as string), 7), concat('open-', pmod(producto_id, 32)))"
+
+SPELLS = Table("live_selling_spells", key=("producto_id", "last_sale"), partition=_BY_END)
+GAP_ALERTS = Table("live_gap_alerts", key=("producto_id", "last_sale"), partition=_BY_END)
+
+_CLOCK = "live_gap_alerts_clock"
+_EPOCH = "timestamp_ntz '1970-01-01'"
 
 
 def start_gap_alerts(
     sales: DataFrame, warehouse: Warehouse, interval: str | None = None, max_gap_days: int = 14
 ) -> StreamingQuery:
     """Keep a table of all gaps longer than `max_gap_days`; late sales split or withdraw them."""
-
-    def update(draft: Draft, batch: DataFrame) -> None:
-        fresh = short_spells(batch, max_gap_days)
-        known = draft.read_or_empty(SPELLS, fresh.schema)
-        spells = draft.replace(SPELLS, join_spells(known.unionByName(fresh), max_gap_days))
-        draft.replace(GAP_ALERTS, gap_alerts(spells, max_gap_days))
-
-    return publish_batches(sales, warehouse, GAP_ALERTS.name, update, interval)
+    step = partial(_update_alerts, max_gap_days=max_gap_days)
+    return publish_batches(sales, warehouse, GAP_ALERTS.name, step, interval)
 
 
 def short_spells(sales: DataFrame, max_gap_days: int) -> DataFrame:
@@ -53,16 +58,49 @@ def join_spells(spells: DataFrame, max_gap_days: int) -> DataFrame:
     )
 
 
-def gap_alerts(spells: DataFrame, max_gap_days: int) -> DataFrame:
-    """The gaps between spells, and with a null `next_sale` those still open at the latest sale."""
-    # Sales without a product raise no alert, but they do advance the clock.
-    now = spells.agg(F.max("last_sale")).scalar()
-    next_sale = F.lead("first_sale").over(Window.partitionBy("producto_id").orderBy("first_sale"))
-    return (
-        spells.where(F.col("producto_id").isNotNull())
-        .select("producto_id", "last_sale", next_sale.alias("next_sale"))
-        .where(F.col("next_sale").isNotNull() | _is_gap(F.col("last_sale"), now, max_gap_days))
-    )
+def _update_alerts(update: Update, batch: DataFrame, max_gap_days: int) -> None:
+    """Rework the spells that the batch or the clock can change, and store the difference."""
+    with staging(update.spark) as park:
+        fresh = park(short_spells(batch, max_gap_days))
+        earliest, latest = fresh.agg(_micros("min(first_sale)"), _micros("max(last_sale)")).first()
+        # Sales without a product raise no alert, but they do advance the clock.
+        if latest is not None:
+            update.marks[_CLOCK] = max(latest, update.marks.get(_CLOCK, latest))
+        is_overdue = _is_gap(F.col("last_sale"), _time(update.marks.get(_CLOCK, 0)), max_gap_days)
+        fresh = fresh.where(F.col("producto_id").isNotNull())
+
+        def with_alerts(spells: DataFrame) -> DataFrame:
+            in_order = Window.partitionBy("producto_id").orderBy("first_sale")
+            spells = spells.withColumn("next_sale", F.lead("first_sale").over(in_order))
+            return spells.withColumn("is_alert", F.col("next_sale").isNotNull() | is_overdue)
+
+        stored = update.warehouse.read_or_empty(SPELLS, with_alerts(fresh).schema)
+        is_open = F.col("next_sale").isNull()
+        in_reach = stored.where(is_open | (F.col("next_sale") >= _time(earliest or 0)))
+        fallen_due = stored.where(is_open & ~F.col("is_alert") & is_overdue)
+        touched = in_reach.join(fresh, "producto_id", "left_semi").select(*stored.columns)
+        before = park(touched.union(fallen_due).distinct())
+        spells = join_spells(before.select(*fresh.columns).union(fresh), max_gap_days)
+        after = park(with_alerts(spells))
+
+        def store(table: Table, old: DataFrame, new: DataFrame) -> None:
+            signed = old.withColumn("change", F.lit(-1)).union(new.withColumn("change", F.lit(1)))
+            net = signed.groupBy(*old.columns).agg(F.sum("change").alias("change"))
+            changed = park(net.where("change != 0"))
+            update.upsert(table, changed.where("change > 0").drop("change"), replacing=changed)
+
+        columns = "producto_id", "last_sale", "next_sale"
+        alerts = [rows.where("is_alert").select(*columns) for rows in (before, after)]
+        writes = [partial(store, SPELLS, before, after), partial(store, GAP_ALERTS, *alerts)]
+        concurrently(update.spark, writes)
+
+
+def _micros(time: str) -> Column:
+    return F.expr(f"cast({time} - {_EPOCH} as decimal(24, 6)) * 1000000").cast("bigint")
+
+
+def _time(micros: int) -> Column:
+    return F.expr(f"{_EPOCH} + {micros}L * interval 1 microsecond")
 
 
 def _is_gap(earlier: Column, later: Column, max_gap_days: int) -> Column:

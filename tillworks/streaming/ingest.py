@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks import schemas
 from tillworks.plans.ingest import MALFORMED_LINES
 from tillworks.runtime import concurrently
 from tillworks.sources import till_csv
+from tillworks.sources.drop_folder import DropFolder
 from tillworks.sources.tables import RAW_SALES
-from tillworks.sources.upserts import accumulate
-from tillworks.sources.warehouse import Draft, Table, Warehouse
+from tillworks.sources.updates import Update
+from tillworks.sources.warehouse import Table, Warehouse
 from tillworks.streaming.sink import BatchStep, publish_batches
 
 FILE_LOG = Table("registro_archivos", key=("archivo",))
+SKIPPED_FILES = Table("archivos_omitidos")
 
 _LAST_LINE = "file_ingest_last_line"
 
@@ -36,24 +37,27 @@ def start_file_ingest(
 ) -> StreamingQuery:
     """Ingest the CSV files that are dropped into a folder, numbering lines in order of arrival.
 
-    `next_step`, such as `load_batch`, receives each batch's raw sales and is published with them.
+    `next_step`, such as `load_batch`, receives each batch's raw sales and is stored with them.
+    The files that a stream cannot take are listed in `SKIPPED_FILES` each time that it starts.
     """
+    drops = DropFolder(warehouse.spark, folder)
+    warehouse.replace(SKIPPED_FILES, drops.not_streamed())
 
-    def ingest_files(draft: Draft, text: DataFrame) -> None:
-        lines = till_csv.number_lines(text, after_id=_last_position(draft))
-        raw = _ingest_lines(draft, lines)
-        draft.progress[_LAST_LINE] = _highest(lines, "linea_id") or _last_position(draft)
+    def ingest_files(update: Update, text: DataFrame) -> None:
+        lines = till_csv.number_lines(text, after_id=_last_position(update))
+        raw = _ingest_lines(update, lines)
+        update.marks[_LAST_LINE] = _highest(lines, "linea_id") or _last_position(update)
         if next_step:
-            next_step(draft, raw)
+            next_step(update, raw)
 
-    text = till_csv.stream_text(warehouse.spark, folder, files_per_batch)
+    text = drops.stream_csv_text(files_per_batch)
     return publish_batches(text, warehouse, "file_ingest", ingest_files, interval)
 
 
-def _last_position(draft: Draft) -> int:
+def _last_position(update: Update) -> int:
     """The position after which new lines are numbered, whichever job stored the earlier ones."""
-    streamed = draft.progress.get(_LAST_LINE, 0)
-    stored = draft.read_or_empty(RAW_SALES, schemas.RAW_SALES)
+    streamed = update.marks.get(_LAST_LINE, 0)
+    stored = update.warehouse.read_or_empty(RAW_SALES)
     # File statistics answer this filter, so the stream's own rows are not read again.
     return _highest(stored.where(F.col("secuencia") > streamed), "secuencia") or streamed
 
@@ -62,7 +66,7 @@ def _highest(rows: DataFrame, column: str) -> int | None:
     return rows.agg(F.max(column)).first()[0]
 
 
-def _ingest_lines(draft: Draft, lines: DataFrame) -> DataFrame:
+def _ingest_lines(update: Update, lines: DataFrame) -> DataFrame:
     """Append to the raw table, the quarantine and the log; returns the new raw sales."""
     parsed = till_csv.parse_lines(lines)
     status = F.col("status")
@@ -75,9 +79,9 @@ def _ingest_lines(draft: Draft, lines: DataFrame) -> DataFrame:
         F.max("venta_id").alias("max_venta_id"),
     )
     writes = [
-        partial(draft.append, RAW_SALES, till_csv.records(lines)),
-        partial(draft.append, MALFORMED_LINES, till_csv.malformed(lines)),
-        partial(accumulate, draft, FILE_LOG, per_file, min_venta_id="min", max_venta_id="max"),
+        partial(update.append, RAW_SALES, till_csv.records(lines)),
+        partial(update.append, MALFORMED_LINES, till_csv.malformed(lines)),
+        partial(update.accumulate, FILE_LOG, per_file, min_venta_id="min", max_venta_id="max"),
     ]
-    raw, *_ = concurrently(draft.spark, writes)
+    raw, *_ = concurrently(update.spark, writes)
     return raw

@@ -1,100 +1,146 @@
-"""Continuous cleaning and loading of raw sales, whose batches arrive in `secuencia` order.
+"""Continuous cleaning and loading of raw sales, in `secuencia` order.
 
 A repeat may come months after its first copy, so no watermark can retire a sale id. The ids seen
 so far are therefore kept in a table rather than in executor memory.
 """
 
-import logging
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks import schemas
+from tillworks.analytics.summaries import extend_daily_summary
 from tillworks.operators import cleaning
-from tillworks.operators.joins import join_matching_nulls
+from tillworks.operators.joins import join_matching_nulls, near_keys
 from tillworks.operators.merging import new_products
-from tillworks.operators.modelling import sales_fact
+from tillworks.operators.modelling import sales_fact, supplier_dimension
+from tillworks.plans import outputs
+from tillworks.plans.incremental import merge_suppliers
 from tillworks.plans.load import UNREADABLE_SALES
 from tillworks.runtime import concurrently, staging
-from tillworks.sources.tables import BY_ID_RANGE, DAILY_SUMMARY, FACT, OFFERED_IDS, PRODUCTS
-from tillworks.sources.warehouse import Draft, Table, Warehouse
+from tillworks.sources import extracts
+from tillworks.sources.catalog import publish_star
+from tillworks.sources.tables import FACT, PRODUCTS, STAR, SUPPLIERS, Tables
+from tillworks.sources.updates import Update, updating
+from tillworks.sources.warehouse import Table, Warehouse
+from tillworks.streaming.feed_order import LINES_PER_BATCH, in_feed_order
 from tillworks.streaming.sink import publish_batches
 
-log = logging.getLogger(__name__)
-
-CLEAN_SALES = Table("ventas_limpias")
-CLEANED_IDS = Table("ventas_limpias_ids", partition=BY_ID_RANGE, rebalance=False)
+CLEAN_SALES = Table("ventas_limpias", schemas.CLEAN_SALES, key=("venta_id",))
+CLEANED_IDS = outputs.id_table("ventas_limpias_ids")
 
 
 def start_cleaning(
-    raw: DataFrame, warehouse: Warehouse, interval: str | None = None
+    raw: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    lines_per_batch: int = LINES_PER_BATCH,
 ) -> StreamingQuery:
     """Append clean sales to `ventas_limpias`. An invalid first copy blocks all later ones."""
-    return publish_batches(raw, warehouse, "cleaning", clean_batch, interval)
 
+    def store(update: Update, batch: DataFrame) -> None:
+        in_feed_order(update, batch, CLEAN_SALES.name, clean_batch, lines_per_batch)
 
-def start_star_load(
-    raw: DataFrame, warehouse: Warehouse, interval: str | None = None
-) -> StreamingQuery:
-    """Append clean sales to the fact, giving new products the next ids as they appear."""
-    return publish_batches(raw, warehouse, "star_load", load_batch, interval)
+    return publish_batches(raw, warehouse, "cleaning", store, interval)
 
 
-def clean_batch(draft: Draft, raw: DataFrame) -> None:
+def start_star_load(
+    raw: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    lines_per_batch: int = LINES_PER_BATCH,
+    *,
+    supplier_master: DataFrame | None = None,
+    supplier_changes: DataFrame | None = None,
+    database: str | None = None,
+) -> StreamingQuery:
+    """Keep the star, its views and its extracts current, giving new products the next ids.
+
+    A warehouse without suppliers starts with `supplier_master`. `supplier_changes` is a second
+    stream, in any order; one query follows both, so the warehouse keeps a single writer. The views
+    are published in `database`, if one is given.
+    """
+    with updating(warehouse) as update:
+        if supplier_master is not None and not warehouse.has(SUPPLIERS):
+            update.replace(SUPPLIERS, supplier_dimension(supplier_master))
+            update.commit()
+        _complete_star(update)
+    if database:
+        publish_star(Tables(warehouse.spark, warehouse.location), database)
+
+    def store(update: Update, batch: DataFrame) -> None:
+        sales = batch.where("secuencia is not null").select(*raw.columns)
+        in_feed_order(update, sales, FACT.name, load_batch, lines_per_batch)
+        if supplier_changes is not None:
+            changes = batch.where("secuencia is null").select(*supplier_changes.columns)
+            if not changes.isEmpty():
+                merge_suppliers(update, changes)
+
+    both = raw if supplier_changes is None else supplier_changes.unionByName(raw, True)
+    return publish_batches(both, warehouse, "star_load", store, interval)
+
+
+def clean_batch(update: Update, raw: DataFrame) -> None:
     """One batch of `start_cleaning`."""
 
     def store(clean: DataFrame) -> None:
-        draft.append(CLEAN_SALES, clean.select(*schemas.CLEAN_SALES.names))
+        update.append(CLEAN_SALES, clean.select(*schemas.CLEAN_SALES.names))
 
-    _admit_new_sales(draft, raw, CLEAN_SALES, CLEANED_IDS, store)
+    _admit_new_sales(update, raw, CLEAN_SALES, CLEANED_IDS, store)
 
 
-def load_batch(draft: Draft, raw: DataFrame) -> None:
-    """One batch of `start_star_load`. It outdates the daily summary that merges keep."""
+def load_batch(update: Update, raw: DataFrame) -> None:
+    """One batch of `start_star_load`."""
+    warehouse = update.warehouse
+
+    def store_star(clean: DataFrame) -> None:
+        known = warehouse.read(PRODUCTS)
+        added = update.append(PRODUCTS, new_products(clean, known))
+        update.append(extracts.PRODUCTS_EXTRACT, added)
+        update.append(FACT, sales_fact(clean, known.unionByName(added)))
+
+    def store_extracts(clean: DataFrame) -> None:
+        update.append(extracts.SALES_EXTRACT, clean.select(*schemas.CLEAN_SALES.names))
+        days = extend_daily_summary(warehouse.read(outputs.DAILY_SUMMARY), clean)
+        days = update.replace(outputs.DAILY_SUMMARY, days).select(*schemas.DAILY_SUMMARY.names)
+        update.replace(extracts.DAILY_EXTRACT, days.orderBy("fecha"))
+
+    _complete_star(update)
+    _admit_new_sales(update, raw, FACT, outputs.OFFERED_IDS, store_star, store_extracts)
 
-    def store(clean: DataFrame) -> None:
-        known = draft.read_or_empty(PRODUCTS, schemas.PRODUCTS)
-        draft.append(PRODUCTS, new_products(clean, known))
-        draft.append(FACT, sales_fact(clean, draft.read(PRODUCTS)))
 
-    draft.forget(DAILY_SUMMARY)
-    _admit_new_sales(draft, raw, FACT, OFFERED_IDS, store)
+def _complete_star(update: Update) -> None:
+    """Add whichever of the three tables, the daily summary and the extracts are missing."""
+    for table in reversed(STAR):
+        if not update.warehouse.has(table):
+            update.warehouse.replace(table, update.warehouse.read_or_empty(table))
+    outputs.export_star(update)
 
 
 def _admit_new_sales(
-    draft: Draft, raw: DataFrame, target: Table, seen_ids: Table, store: Callable[[DataFrame], None]
+    update: Update,
+    raw: DataFrame,
+    target: Table,
+    seen_ids: Table,
+    *stores: Callable[[DataFrame], None],
 ) -> None:
-    """Hand to `store` the valid sales whose id has never been offered to the `target` table."""
-    screened = cleaning.screen_sales(raw)
-    if draft.has(target):
-        if not draft.has(seen_ids):
-            draft.replace(seen_ids, draft.read(target).select("venta_id"))
-        seen = draft.read(seen_ids, seen_ids.partitions_of(raw))
-        # Narrowing the history to the batch's ids first spares it a shuffle if those are few.
-        ids = raw.select("venta_id").distinct()
-        repeats = join_matching_nulls(seen, ids, ["venta_id"], "left_semi")
-        screened = join_matching_nulls(screened, repeats, ["venta_id"], "left_anti")
-    with staging(draft.spark) as park:
-        screened = park(screened)
-        steps = [
-            partial(store, cleaning.accepted(screened)),
-            partial(draft.append, seen_ids, screened.select("venta_id")),
-            partial(draft.append, UNREADABLE_SALES, cleaning.unreadable(screened)),
-            partial(_watch_order, draft, raw, target),
+    """Hand to the `stores` the valid sales whose id has never been offered to the `target`."""
+    warehouse = update.warehouse
+    update.derive(seen_ids, lambda: warehouse.read_or_empty(target).select("venta_id"))
+    with staging(update.spark) as park:
+        screened = park(cleaning.screen_sales(raw))
+        ids = screened.select("venta_id")
+        seen = warehouse.read(seen_ids, seen_ids.partitions_of(ids))
+        seen = seen.where(near_keys(ids, "venta_id"))
+        # The repeats are few, which usually spares the sales a second shuffle.
+        repeats = park(join_matching_nulls(seen, ids, ["venta_id"], "left_semi"))
+        if not repeats.isEmpty():
+            screened = park(join_matching_nulls(screened, repeats, ["venta_id"], "left_anti"))
+        steps = [partial(store, cleaning.accepted(screened)) for store in stores]
+        steps += [
+            partial(update.append, seen_ids, screened.select("venta_id").orderBy("venta_id")),
+            partial(update.append, UNREADABLE_SALES, cleaning.unreadable(screened)),
         ]
-        concurrently(draft.spark, steps)
-
-
-def _watch_order(draft: Draft, raw: DataFrame, target: Table) -> None:
-    """Warn if a batch steps back in the feed: the copy that arrived first is then the one kept."""
-    lowest, highest = raw.agg(F.min("secuencia"), F.max("secuencia")).first()
-    if lowest is None:
-        return
-    mark = f"{target.name}_last_line"
-    reached = draft.progress.get(mark, lowest)
-    if lowest < reached:
-        log.warning("%s: line %d arrived after line %d", target.name, lowest, reached)
-    draft.progress[mark] = max(reached, highest)
+        concurrently(update.spark, steps)

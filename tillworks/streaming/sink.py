@@ -1,7 +1,7 @@
 """Exactly-once delivery of a stream into a warehouse.
 
-Each micro-batch becomes one release, which also records the batch's number. A batch that Spark
-repeats after a stop is therefore either unpublished, and redone, or recognised and skipped.
+Each micro-batch becomes one update, which also marks the batch's number. A batch that Spark repeats
+after a stop has therefore either changed nothing, and is redone, or is recognised and skipped.
 """
 
 from collections.abc import Callable
@@ -9,9 +9,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.sources.warehouse import Draft, Warehouse
+from tillworks.sources.updates import Update, updating
+from tillworks.sources.warehouse import Warehouse
 
-BatchStep = Callable[[Draft, DataFrame], object]
+BatchStep = Callable[[Update, DataFrame], object]
 
 
 def publish_batches(
@@ -27,20 +28,20 @@ def publish_batches(
     arrived and ends.
     """
     state = f"_streams/{name}"
-    if name in warehouse.current().progress and not warehouse.folder.exists(state):
+    if name in Update(warehouse).marks and not warehouse.folder.exists(state):
         raise RuntimeError(
             f"{warehouse.folder.child(state)} is gone, so the stream cannot tell which input it "
             "has stored. Restore it, or start again in a new warehouse."
         )
 
     def publish(batch: DataFrame, batch_no: int) -> None:
-        if batch_no <= warehouse.current().progress.get(name, -1):
-            # The rows are stored already, but Spark rebuilds its own state only if they are read.
-            batch.write.format("noop").mode("append").save()
-            return
-        with warehouse.publishing() as draft:
-            apply_batch(draft, batch)
-            draft.progress[name] = batch_no
+        with updating(warehouse) as update:
+            if batch_no > update.marks.get(name, -1):
+                apply_batch(update, batch)
+                update.marks[name] = batch_no
+            else:
+                # The rows are stored already, but Spark rebuilds its state only if they are read.
+                batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

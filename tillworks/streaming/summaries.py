@@ -13,19 +13,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.analytics.summaries import daily_summary
 from tillworks.functions.calendar import month_start, time_segment
-from tillworks.operators.joins import lookup
 from tillworks.operators.totals import product_totals, supplier_totals, totals
-from tillworks.runtime import staging
-from tillworks.sources.upserts import accumulate, upsert
-from tillworks.sources.warehouse import Draft, Table, Warehouse
+from tillworks.runtime import shuffle_partitions, staging
+from tillworks.schemas import MONEY_SUM
+from tillworks.sources.updates import Update
+from tillworks.sources.warehouse import Table, Warehouse
 from tillworks.streaming.sink import publish_batches
 
-LIVE_DAYS = Table("live_daily_summary", ("fecha",), "year(fecha)")
-LIVE_HOURS = Table("live_hourly_traffic", ("window_start",), "year(window_start)")
-SUPPLIER_MONTHS = Table("live_supplier_revenue", ("proveedor_id", "month_start"), "month_start")
-CATEGORY_WINDOWS = Table("live_category_revenue", ("categoria", "last_day"), "year(last_day)")
-PRODUCT_DAYS = Table("live_product_revenue", ("fecha", "producto"), "trunc(fecha, 'month')")
-LEADERBOARD = Table("live_top_products", ("fecha",), "year(fecha)")
+LIVE_DAYS = Table("live_daily_summary", key=("fecha",), partition="year(fecha)")
+LIVE_HOURS = Table("live_hourly_traffic", key=("window_start",), partition="year(window_start)")
+SUPPLIER_MONTHS = Table(
+    "live_supplier_revenue", key=("proveedor_id", "month_start"), partition="month_start"
+)
+CATEGORY_WINDOWS = Table(
+    "live_category_revenue", key=("categoria", "last_day"), partition="year(last_day)"
+)
+PRODUCT_DAYS = Table("live_product_revenue", partition="fecha", rebalance=False)
+LEADERBOARD = Table("live_top_products", key=("fecha",), partition="trunc(fecha, 'month')")
 
 
 def start_daily_summary(
@@ -108,18 +112,23 @@ def start_top_products(
     # Spark applies the limit before the shuffle too, so a day never gathers all of its names.
     place = F.row_number().over(Window.partitionBy("fecha").orderBy(F.desc("revenue"), "producto"))
 
-    def rank_changed_days(draft: Draft, batch: DataFrame) -> None:
-        named = lookup(batch, names, "producto_id", spread_by="venta_id", how="inner")
-        daily = totals(named, *PRODUCT_DAYS.key).select(*PRODUCT_DAYS.key, "revenue")
-        with staging(draft.spark) as park:
-            days = park(totals(batch, "fecha").select("fecha"))
-            board = (
-                accumulate(draft, PRODUCT_DAYS, daily, PRODUCT_DAYS.partitions_of(days))
-                .join(days, "fecha", "left_semi")
-                .select("fecha", place.alias("place"), "producto", "revenue")
-                .where(F.col("place") <= k)
-            )
-            upsert(draft, LEADERBOARD, board, replacing=days)
+    def rank_changed_days(update: Update, batch: DataFrame) -> None:
+        with staging(update.spark) as park:
+            sold = park(product_totals(batch, names, "fecha")["fecha", "producto", "revenue"])
+            days = None
+            if warehouse.has(PRODUCT_DAYS):
+                days = PRODUCT_DAYS.partitions_of(sold)
+                sold = sold.union(warehouse.read(PRODUCT_DAYS, days, sold.schema))
+            # Each day's file comes from one task, and a day has one row per name at most.
+            daily = totals_by_name(sold).repartition(shuffle_partitions(update.spark), "fecha")
+            daily = update.replace(PRODUCT_DAYS, daily, days)
+        board = daily.select("fecha", place.alias("place"), "producto", "revenue")
+        changed_days = daily.select("fecha").distinct()
+        update.upsert(LEADERBOARD, board.where(F.col("place") <= k), replacing=changed_days)
+
+    def totals_by_name(sold: DataFrame) -> DataFrame:
+        revenue = F.sum("revenue").cast(MONEY_SUM).alias("revenue")
+        return sold.groupBy("fecha", "producto").agg(revenue)
 
     return publish_batches(sales, warehouse, LEADERBOARD.name, rank_changed_days, interval)
 
@@ -127,9 +136,9 @@ def start_top_products(
 def _upsert_changes(
     aggregated: DataFrame, warehouse: Warehouse, table: Table, interval: str | None
 ) -> StreamingQuery:
-    def store(draft: Draft, changed: DataFrame) -> None:
-        with staging(draft.spark) as park:
-            upsert(draft, table, park(changed))
+    def store(update: Update, changed: DataFrame) -> None:
+        with staging(update.spark) as park:
+            update.upsert(table, park(changed))
 
     return publish_batches(aggregated, warehouse, table.name, store, interval)
 
@@ -142,8 +151,8 @@ def _fold_batches(
     interval: str | None,
     **functions: str,
 ) -> StreamingQuery:
-    def store(draft: Draft, batch: DataFrame) -> None:
-        with staging(draft.spark) as park:
-            accumulate(draft, table, park(summarise(batch)), **functions)
+    def store(update: Update, batch: DataFrame) -> None:
+        with staging(update.spark) as park:
+            update.accumulate(table, park(summarise(batch)), **functions)
 
     return publish_batches(sales, warehouse, table.name, store, interval)
