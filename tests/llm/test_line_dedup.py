@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, in_order
 from tests.samples import frame, listed, unordered
-from tillworks.llm import line_dedup
+from tillworks.llm import crowded_lines, line_dedup
 from tillworks.llm.edit_distance import bounded_edit_distance
 from tillworks.llm.line_dedup import dedup_lines
 
@@ -49,16 +49,22 @@ def plain_dedup(rows, max_edits, min_length):
 @pytest.mark.parametrize("limit", [0, 1, 2, 5])
 def test_the_banded_distance_equals_the_full_one_up_to_its_limit(limit):
     chance = random.Random(limit)
-    lines = ["".join(chance.choices(LETTERS, k=chance.choice([0, 1, 3, 9, 90]))) for _ in range(3000)]
+    lines = ["".join(chance.choices(LETTERS, k=size)) for size in [0, 1, 3, 9, 90] * 600]
     pairs = [(line, garbled(chance, line, chance.randint(0, limit + 4))) for line in lines]
     a, b = F.col("a"), F.col("b")
     agrees = bounded_edit_distance(a, b, limit) == F.least(F.levenshtein(a, b), F.lit(limit + 1))
     assert frame(pairs, "a string, b string").where(agrees).count() == len(pairs)
 
 
-@pytest.mark.parametrize(("max_edits", "min_length"), [(1, 2), (2, 8), (3, 4)])
-def test_the_kept_lines_equal_those_of_a_full_comparison(max_edits, min_length, monkeypatch):
+@pytest.mark.parametrize(
+    ("max_edits", "min_length", "max_tiles"), [(1, 2, 999), (2, 8, 999), (3, 4, 999), (2, 8, 1)]
+)
+def test_the_kept_lines_equal_those_of_a_full_comparison(
+    max_edits, min_length, max_tiles, monkeypatch
+):
     monkeypatch.setattr(line_dedup, "_TILE_SIDE", 6)
+    monkeypatch.setattr(line_dedup, "_MAX_TILES", max_tiles)
+    monkeypatch.setattr(crowded_lines, "_FIRST_ROUND", 8)
     chance = random.Random(max_edits)
     bases = ["".join(chance.choices(LETTERS, k=size)) for size in (0, 3, 8, 9, 20, 31, 75) * 2]
 
@@ -70,10 +76,21 @@ def test_the_kept_lines_equal_those_of_a_full_comparison(max_edits, min_length,
     assert unordered(found) == list(plain_dedup(rows, max_edits, min_length))
 
 
+def test_lines_from_one_template_are_not_compared_pair_by_pair():
+    # Pair by pair, these made-up lines would take a billion comparisons.
+    chance, count = random.Random(7), 30_000
+    template = "This page was printed for the holder of ticket"
+    lines = [f"{template} {chance.randbytes(8).hex()}" for _ in range(count)]
+    found = dedup_lines(documents(enumerate([*lines, f"{lines[5]}!", lines[9][2:]])))
+    assert unordered(found.where("n_near_repeats > 0"), "doc_id") == [(count,), (count + 1,)]
+
+
 def test_odd_rows_keep_their_lines_and_their_repeats_go():
     long_line, unnamed = ODD_ROWS[6][1], ODD_ROWS[8][1]
     repeats = (1, f"x{long_line}x\n\n{unnamed}!\n" + "again\n" * 20_000)
-    expected = [(n, text, len(text.split("\n")) if text is not None else 0, 0, 0) for n, text in ODD_ROWS]
+    expected = [
+        (n, text, 0 if text is None else text.count("\n") + 1, 0, 0) for n, text in ODD_ROWS
+    ]
     expected[8] = (None, "", 1, 0, 1)
     expected.append((1, f"\n{unnamed}!\nagain\n", 20_004, 19_999, 1))
     assert unordered(dedup_lines(documents([*ODD_ROWS, repeats]))) == in_order(expected)

@@ -6,17 +6,20 @@ and content. Each line probes that index with the few substrings at which a segm
 long or slightly shorter line could lie. Lines that meet are checked by their edit distance.
 
 Equal lines are reduced to one before that, and the search runs on hashes: only the lines that meet
-another one are fetched as text.
+another one are fetched as text. A bucket that is too crowded to compare is searched in another way.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.llm.crowded_lines import near_repeats_in_crowd
 from tillworks.llm.edit_distance import bounded_edit_distance, characters, code_points
 from tillworks.llm.tiles import join_in_tiles, tile_counts
 from tillworks.runtime import Park, staging, store
 
 _TILE_SIDE = 128
+# A bucket that would take more tiles than this is crowded.
+_MAX_TILES = 16
 _LAST_ID = (1 << 63) - 1
 _DOCUMENT = ("rank", "text_hash")
 
@@ -24,13 +27,14 @@ _DOCUMENT = ("rank", "text_hash")
 def dedup_lines(docs: DataFrame, *, max_edits: int = 2, min_length: int = 20) -> DataFrame:
     """Drop each line that is within `max_edits` of an earlier one, by id and then line number.
 
-    Lines end at line feeds, and an edit inserts, deletes or replaces one character. The earlier line
-    counts even if it is dropped itself. Lines shorter than `min_length` only repeat equal lines,
-    since a few edits turn them into something else. Blank lines always stay.
+    Lines end at line feeds, and an edit inserts, deletes or replaces one character. The earlier
+    line counts even if it is dropped itself. Lines shorter than `min_length` only repeat equal
+    lines, since a few edits turn them into something else. Blank lines always stay.
 
     Returns per row `doc_id`, the remaining `text`, `n_lines` before, `n_exact_repeats` and
-    `n_near_repeats`. A null text stays null and has no lines. A null id ranks last. Rows equal in id
-    and text are one document and get the same result; others with one id rank by a hash of the text.
+    `n_near_repeats`. A null text stays null and has no lines. A null id ranks last. Rows equal in
+    id and text are one document and get the same result; others with one id rank by a hash of the
+    text.
     """
     if not 0 <= max_edits < min_length:
         raise ValueError("max_edits must be at least 0 and less than min_length.")
@@ -42,7 +46,7 @@ def dedup_lines(docs: DataFrame, *, max_edits: int = 2, min_length: int = 20) ->
     )
     with staging(docs.sparkSession, release_shuffles=True) as park:
         firsts = park(_first_occurrences(keyed, max_edits, min_length))
-        near = _near_repeats(firsts, keyed, max_edits, park)
+        near = _near_repeats(firsts, keyed, max_edits, min_length, park)
         marks = firsts.select("place.*", F.lit(False).alias("is_near")).unionByName(
             near.select("place.*", F.lit(True).alias("is_near"))
         )
@@ -91,6 +95,7 @@ def _first_occurrences(keyed: DataFrame, max_edits: int, min_length: int) -> Dat
         start, end = ((other * cut / (max_edits + 1)).cast("int") for cut in (segment, segment + 1))
         return F.xxhash64(other, F.lit(segment), characters(points, start + shift, end - start))
 
+    place = F.struct(*_DOCUMENT, "line_no").alias("place")
     keys = F.when(length >= min_length, F.array(*[key(*probe) for probe in _probes(max_edits)]))
     return (
         keyed.select(*_DOCUMENT, F.posexplode(_lines("text")).alias("line_no", "line"))
@@ -98,15 +103,17 @@ def _first_occurrences(keyed: DataFrame, max_edits: int, min_length: int) -> Dat
         .withColumn("points", code_points("line"))
         .select(
             F.unhex(F.sha2("line", 256)).alias("digest"),
-            F.struct(F.struct(*_DOCUMENT, "line_no").alias("place"), keys.alias("keys")).alias("it"),
+            F.struct(place, keys.alias("keys")).alias("occurrence"),
         )
         .groupBy("digest")
-        .agg(F.min("it").alias("first"))
+        .agg(F.min("occurrence").alias("first"))
         .select(F.monotonically_increasing_id().alias("line_id"), "first.*")
     )
 
 
-def _near_repeats(firsts: DataFrame, keyed: DataFrame, max_edits: int, park: Park) -> DataFrame:
+def _near_repeats(
+    firsts: DataFrame, keyed: DataFrame, max_edits: int, min_length: int, park: Park
+) -> DataFrame:
     """The `place` of each distinct line that is within `max_edits` of an earlier one."""
     entries = firsts.select("line_id", F.posexplode("keys").alias("probe", "key")).select(
         "line_id", "key", (F.col("probe") <= max_edits).alias("is_indexed")
@@ -131,8 +138,14 @@ def _near_repeats(firsts: DataFrame, keyed: DataFrame, max_edits: int, park: Par
         F.expr("a.length < b.length or a.length = b.length and a.line_id < b.line_id"),
         bounded_edit_distance(F.col("a.line"), F.col("b.line"), max_edits) <= max_edits,
     )
-    links = join_in_tiles(lines.where("is_indexed"), lines, "key", "line_id", is_near)
-    return links.select(F.greatest("a.place", "b.place").alias("place")).distinct()
+    is_crowded = F.col("tile_rows").cast("long") * F.col("tile_columns") > _MAX_TILES
+    roomy, crowd = lines.where(~is_crowded), lines.where(is_crowded)
+    links = join_in_tiles(roomy.where("is_indexed"), roomy, "key", "line_id", is_near)
+    places = links.select(F.greatest("a.place", "b.place").alias("place"))
+    if not crowd.isEmpty():
+        crowd = park(crowd.select("line_id", "place", "line").distinct())
+        places = places.union(near_repeats_in_crowd(crowd, max_edits, min_length, park))
+    return places.distinct()
 
 
 def _with_text(wanted: DataFrame, keyed: DataFrame) -> DataFrame:

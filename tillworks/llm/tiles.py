@@ -13,7 +13,12 @@ def tile_counts(left_rows: Column, right_rows: Column, side: int) -> list[Column
 
 
 def join_in_tiles(
-    left: DataFrame, right: DataFrame, bucket: str, spread_by: str, condition: Column
+    left: DataFrame,
+    right: DataFrame,
+    bucket: str,
+    spread_by: str,
+    condition: Column,
+    how: str = "inner",
 ) -> DataFrame:
     """The rows of `left`, as `a`, and `right`, as `b`, that share a bucket and meet `condition`.
 
@@ -29,4 +34,4 @@ def join_in_tiles(
     keys = (bucket, "tile_row", "tile_column")
     same_tile = [F.col(f"a.{key}") == F.col(f"b.{key}") for key in keys]
     rows, columns = placed(left, "row", "column"), placed(right, "column", "row")
-    return rows.alias("a").join(columns.alias("b"), [*same_tile, condition])
+    return rows.alias("a").join(columns.alias("b"), [*same_tile, condition], how)
