@@ -28,7 +28,7 @@ def test_glued_pieces_and_runs_are_encoded_as_by_the_library(model, library):
     chance = random.Random(9)
     pieces = [library.id_to_piece(n).replace(SPACE_MARK, " ") for n in range(len(library))]
     texts = [*pieces, *("".join(chance.choices(pieces, k=4)) for _ in range(10_000))]
-    texts += [f"x{run * count}y" for run in (" ", "=", "-", "a", "ab", " \n") for count in range(70)]
+    texts += [f"x{run * n}y" for run in (" ", "=", "-", "a", "ab", " \n") for n in range(70)]
     assert encode(pa.array(texts), model).to_pylist() == library.encode(texts)
 
 

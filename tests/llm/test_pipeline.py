@@ -46,7 +46,8 @@ def test_each_stage_drops_what_was_planted_for_it_and_nothing_else(spark, tmp_pa
     planted = [clean[0].replace(" ", "\n"), f"{clean[1]} and more", f"{prose(chance, 300)} {item}"]
     rows = [*enumerate(clean + toxic + planted), *ODD_ROWS]
     labels = [(n, int(n >= 200)) for n in range(225)] + [(None, None)]
-    encoded = corpus_pipeline.run(spark, write_corpus(tmp_path, rows, labels, [(1, item), (2, None)]))
+    folder = write_corpus(tmp_path, rows, labels, [(1, item), (2, None)])
+    encoded = corpus_pipeline.run(spark, folder)
     assert dropped == {
         "toxicity": set(range(200, 230)),
         "exact_dedup": {230, -8, -6, None},

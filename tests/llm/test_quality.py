@@ -60,7 +60,8 @@ def test_odd_rows_are_all_scored_and_blank_ones_lowest(rated):
 
 def test_without_examples_every_text_has_grade_zero(rated):
     docs, ratings, _ = rated
-    for model in (fit_quality_model(docs.limit(0), ratings), fit_quality_model(docs, ratings_of([]))):
+    for inputs in ((docs.limit(0), ratings), (docs, ratings_of([]))):
+        model = fit_quality_model(*inputs)
         assert listed(score_quality(docs.limit(1), model, min_grade=1)) == [(0, 0, 0, [1], False)]
     assert score_quality(documents([]), model, min_grade=1).collect() == []
 

@@ -26,7 +26,8 @@ def plain_counts():
     other.encode_special_tokens, other.post_processor = True, None
 
     def count(doc_id, text, sections, rule="middle"):
-        spans = [range(*span) for span in other.encode(text or "", add_special_tokens=False).offsets]
+        encoding = other.encode(text or "", add_special_tokens=False)
+        spans = [range(*span) for span in encoding.offsets]
         anchors = [
             span[{"first": 0, "middle": (len(span) - 1) // 2, "last": -1}[rule]] for span in spans
         ]
@@ -74,9 +75,11 @@ def test_odd_sections_are_clipped_or_empty(tokenizer):
 
 
 def test_a_token_across_two_fields_goes_to_the_one_with_most_of_it(tokenizer):
-    records = frame([(1, "in", "formation", None)], "doc_id bigint, text string, spans string, x int")
+    columns = "doc_id bigint, text string, spans string, x int"
+    records = frame([(1, "in", "formation", None)], columns)
     found = count_field_tokens(records, ["text", "spans", "x"], tokenizer, separator="")
-    assert listed(found) == [(1, 1, 1, 0, [("text", 0, 2, 0), ("spans", 2, 11, 1), ("x", 11, 11, 0)])]
+    sections = [("text", 0, 2, 0), ("spans", 2, 11, 1), ("x", 11, 11, 0)]
+    assert listed(found) == [(1, 1, 1, 0, sections)]
 
 
 def test_a_run_of_a_million_spaces_is_counted(tokenizer):

@@ -42,7 +42,8 @@ def test_held_out_texts_are_classed_and_their_scores_calibrated(fitted):
     scores = score_toxicity(documents(rows[TRAINING:]), model).collect()
     assert [row.predicted for row in scores] == [is_toxic(row.doc_id) for row in scores]
     assert np.mean([(row.score - is_toxic(row.doc_id)) ** 2 for row in scores]) < 0.01
-    assert [(row.score, row.evidence) for row in scores if row.doc_id in (-9, -8, -7)] == [(0, [])] * 3
+    wordless = [(row.score, row.evidence) for row in scores if row.doc_id in (-9, -8, -7)]
+    assert wordless == [(0, [])] * 3
 
 
 def test_the_evidence_is_the_nearest_examples_by_plain_tf_idf(fitted):

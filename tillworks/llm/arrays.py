@@ -95,7 +95,9 @@ def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def from_binary(column: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
+def from_binary(
+    column: pa.Array | pa.ChunkedArray, dtype: type = np.uint8
+) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of a binary or string column without nulls."""
     column = column.cast(pa.large_binary())
     if isinstance(column, pa.ChunkedArray):

@@ -28,7 +28,7 @@ class Vectors:
         return Vectors(self.terms[places], self.weights[places], arrays.offsets_of(sizes))
 
     def distinct(self) -> tuple["Vectors", np.ndarray]:
-        """The different vectors in order of their terms, and the place of each vector among them."""
+        """The different vectors in order of their terms, and each vector's place among them."""
         pairs = np.stack([self.terms, self.weights], 1).astype(">f8").ravel()
         keys = arrays.to_binary(pairs, 2 * self.offsets).to_numpy(zero_copy_only=False)
         _, firsts, places = np.unique(keys, return_index=True, return_inverse=True)
@@ -54,7 +54,8 @@ class BlockMaxIndex:
         Ties go to the lower number. Places that no vector with a shared term fills hold -1 and 0.
         Each query visits its blocks from the highest bound down, until none can enter its top k.
         """
-        bounds = arrays.sums(self._maxima[queries.terms] * queries.weights[:, None], queries.offsets)
+        per_term = self._maxima[queries.terms] * queries.weights[:, None]
+        bounds = arrays.sums(per_term, queries.offsets)
         best, products = np.full((len(queries), k), -1), np.zeros((len(queries), k))
         active = np.arange(len(queries))
         for next_blocks in np.argsort(-bounds, axis=1).T:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
     """`doc_id`, `text`, `label` and `draw` of the `max_examples` labelled ids that draw lowest.
 
-    The draw is a hash of the id. Null ids and null labels are ignored. An id that has several labels
-    takes the highest, and one with several texts the first in sort order; a null text is empty.
+    The draw is a hash of the id. Null ids and null labels are ignored. An id that has several
+    labels takes the highest, and one with several texts the first in sort order; a null text is
+    empty.
     """
     chosen = (
         labels.select("doc_id", F.col(label).cast("int").alias("label"))

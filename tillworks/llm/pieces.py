@@ -26,7 +26,7 @@ _LINE_FEED, _SPACE = b"\n "
 
 
 def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Per row: `doc_id`, `token_ids`, `n_tokens`, and `round_trip`: whether they decode to the text.
+    """Per row: `doc_id`, `token_ids`, `n_tokens` and `round_trip`, whether they decode to the text.
 
     No start or end mark is added, and characters outside the vocabulary become their bytes. Only a
     text that holds the model's own space mark fails the round trip, since that reads as a space.

@@ -113,10 +113,11 @@ def score_quality(
     def score(texts: pa.Array) -> Columns:
         grades, chances = shared.value.grades, shared.value.grade_probabilities(texts)
         tail = np.minimum(chances[:, grades >= min_grade].sum(axis=1), 1)
+        rows = len(grades) * np.arange(len(texts) + 1)
         return {
             "expected_grade": (chances * grades).sum(axis=1),
             "tail_probability": tail,
-            "grade_probabilities": to_lists(chances.ravel(), len(grades) * np.arange(len(tail) + 1)),
+            "grade_probabilities": to_lists(chances.ravel(), rows),
             "keep": tail >= min_probability,
         }
 
@@ -170,7 +171,7 @@ def _fit(
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, cuts = point[n_cuts:], np.array([-np.inf, *thresholds(point), np.inf])
-        # sigmoid(u) - sigmoid(l) = sigmoid(u) * sigmoid(-l) * (1 - exp(l - u)), without cancellation.
+        # Without cancellation, sigmoid(u) - sigmoid(l) is sigmoid(u) sigmoid(-l) (1 - exp(l - u)).
         spans = -np.expm1(-np.diff(cuts))
         loss = penalty / 2 * dot(weights, weights) - per_grade @ np.log(spans)
         by_weight, by_cut = penalty * weights, np.diff(per_grade * (1 / spans - 1))

@@ -34,7 +34,7 @@ def toxicity_training_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
-    """Grade each document as junk, offensive prose or clean prose, and keep what is likely prose."""
+    """Grade each document as junk, offensive prose or clean prose; keep what is likely prose."""
     docs = read_table(spark, folder, "documents")
     quality, toxic = F.col("quality"), F.col("toxic")
     grade = (
@@ -72,10 +72,11 @@ with recursive words as (
     from documents),
 shingles as (
     select distinct doc_id, unnest(list_transform(
-        range(1, greatest(len(w) - 3, 1) + 1), lambda i: array_to_string(w[i:i + 3], ' '))) as shingle
+        range(1, greatest(len(w) - 2, 2)), lambda i: array_to_string(w[i:i + 3], ' '))) as shingle
     from words where len(w) > 0),
 sizes as (
-    select doc_id, count(shingle) as n from documents left join shingles using (doc_id) group by all),
+    select doc_id, count(shingle) as n
+    from documents left join shingles using (doc_id) group by all),
 shared as (
     select a.doc_id as one, b.doc_id as other, count(*) as overlap
     from shingles a join shingles b on a.shingle = b.shingle and a.doc_id != b.doc_id group by all),

@@ -58,7 +58,8 @@ def shard_documents(
         rows = park(rows)
         edges, degrees = _edges(_links_to_first_copy(rows, park) if links is None else links, park)
         total = rows.agg(F.sum("size")).first()[0] or 0
-        nodes = park(rows.groupBy("doc_id").agg(F.sum("size").alias("size")).join(degrees, "doc_id"))
+        sizes = rows.groupBy("doc_id").agg(F.sum("size").alias("size"))
+        nodes = park(sizes.join(degrees, "doc_id"))
         linked_size, ends = (value or 0 for value in nodes.groupBy().sum("size", "degree").first())
 
         placed = park(_pour(nodes, ["doc_id"], [0] * shards, linked_size))
@@ -76,7 +77,8 @@ def shard_documents(
 
 
 def _links_to_first_copy(rows: DataFrame, park: Park) -> DataFrame:
-    groups = rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    first, copies = F.min("doc_id").alias("first"), F.count("*").alias("copies")
+    groups = rows.groupBy("digest").agg(first, copies)
     firsts = park(groups.where("copies > 1"))
     return lookup(rows, firsts, "digest", spread_by="doc_id", how="inner").select("doc_id", "first")
 
@@ -87,7 +89,7 @@ def _salts(degree: Column) -> Column:
 
 def _edges(links: DataFrame, park: Park) -> tuple[DataFrame, DataFrame]:
     """Each link in both directions, salted to spread a hub's edges, and each document's degree."""
-    ends = [F.struct(F.col(a).alias("doc_id"), F.col(b).alias("neighbour")) for a, b in ("ab", "ba")]
+    ends = [F.expr(f"struct({a} as doc_id, {b} as neighbour)") for a, b in ("ab", "ba")]
     edges = park(links.toDF("a", "b").where("a != b").select(F.inline(F.array(*ends))).distinct())
     degrees = park(edges.groupBy("neighbour").agg(F.count("*").alias("degree")))
     salt = F.pmod(F.xxhash64("neighbour", "doc_id"), _salts(F.col("degree"))).alias("salt")
@@ -191,7 +193,8 @@ def _pour(rows: DataFrame, order: Sequence[str], loads: Sequence[int], amount: i
     middle = F.col("running_size") - F.col("size") / 2
 
     def halve(shard: Column, step: Column) -> Column:
-        return F.when(F.get(F.lit(limits), shard + step - 1) < middle, shard + step).otherwise(shard)
+        is_beyond = F.get(F.lit(limits), shard + step - 1) < middle
+        return F.when(is_beyond, shard + step).otherwise(shard)
 
     steps = F.lit([1 << bit for bit in reversed(range(len(loads).bit_length()))])
     return poured.select(*rows.columns, F.aggregate(steps, F.lit(0), halve).alias("shard"))

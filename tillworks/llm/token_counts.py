@@ -80,8 +80,8 @@ def count_tokens(
 
     `sections` is an array of (name, start, end) in characters from 0, the end excluded. By default
     each line, with its line feed, is a section named by its number from 1. A token belongs to the
-    sections that hold its `first`, `middle` or `last` character, as `rule` says. Between two sections,
-    `middle` picks the one that has most of the token, and the earlier one on a tie.
+    sections that hold its `first`, `middle` or `last` character, as `rule` says. Between two
+    sections, `middle` picks the one that has most of the token, and the earlier one on a tie.
 
     Returns per row `doc_id`, `n_tokens`, `n_crossing` (tokens that a section's edge cuts),
     `n_unassigned` (tokens in no section) and the `sections`, each with its `n_tokens`.
@@ -110,7 +110,7 @@ def count_field_tokens(
     separator: str = "\n",
     rule: str = "middle",
 ) -> DataFrame:
-    """`count_tokens` for the `fields` joined by `separator`, which is in no field. Null is empty."""
+    """`count_tokens` for the `fields` joined by `separator`, which is in none. Null is empty."""
     values = [valid_text(F.coalesce(F.col(field).cast("string"), F.lit(""))) for field in fields]
     spans, start = [], F.lit(0)
     for field, value in zip(fields, values):

@@ -75,7 +75,8 @@ class Examples:
 
         nearest, cosines = (found[entry] for found in self._search(distinct, k + 1))
         is_own = nearest == entry[:, None]
-        counts, toxic = self._counts[nearest] - is_own, self._toxic[nearest] - is_own * labels[:, None]
+        counts = self._counts[nearest] - is_own
+        toxic = self._toxic[nearest] - is_own * labels[:, None]
         is_among_k = np.cumsum(counts > 0, axis=1) <= k
         votes = _vote(cosines, counts * is_among_k, toxic * is_among_k)
         self._slope, self._intercept = _calibrate(votes, labels)
@@ -122,8 +123,9 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Index labelled documents. `labels` has `doc_id` and `toxic`, which is 0 or 1.
 
-    At most `max_examples` are drawn, with odd rows treated as `labelled_sample` says. They choose at
-    most `max_terms` terms; together these bound the model. Document frequencies cover all `docs`.
+    At most `max_examples` are drawn, with odd rows treated as `labelled_sample` says. They choose
+    at most `max_terms` terms; together these bound the model. Document frequencies cover all
+    `docs`.
     """
     with staging(docs.sparkSession, release_shuffles=True) as park:
         sample = park(labelled_sample(docs, labels, "toxic", max_examples))
@@ -150,7 +152,9 @@ def fit_toxicity_model(
     return ToxicityModel(vocabulary, idf, examples)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Per row: `doc_id`, `score` from 0 to 1, `predicted` (1 from `threshold` up) and `evidence`.
 
     The evidence lists the neighbours, nearest first: the lowest `example_id` with that vector, its
@@ -242,7 +246,7 @@ def _tf_idf(counts: Vectors, idf: np.ndarray) -> Vectors:
 
 
 def _vote(cosines: np.ndarray, counts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """The toxic share of the neighbours' votes. Examples that are one neighbour vote sublinearly."""
+    """The toxic share of the votes. Examples that are one neighbour vote sublinearly."""
     weights = np.log1p(counts) / (1 - cosines + _NEAREST_DISTANCE)
     in_favour, total = (weights * toxic / np.maximum(counts, 1)).sum(axis=1), weights.sum(axis=1)
     return np.divide(in_favour, total, out=np.zeros_like(total), where=total > 0)

@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 from tillworks.llm.arrays import GOLDEN, from_binary, mix, offsets_of, ranges, sums
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
-_ASCII_SIGNS_TO_SPACES = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+_ASCII_SIGNS = string.punctuation.encode()
+_ASCII_SIGNS_TO_SPACES = bytes.maketrans(_ASCII_SIGNS, b" " * len(_ASCII_SIGNS))
 _OTHER_SIGNS = r"[^\x00-\x7F\pL\pM\pN]"
 
 
