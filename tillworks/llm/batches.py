@@ -24,14 +24,6 @@ def valid_text(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(text)
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that no column of `rows` has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def slices(sizes: pa.Array, limit: int) -> list[slice]:
     """Consecutive rows whose sizes add up to `limit` at most, apart from each slice's last row."""
     starts = offsets_of(sizes.fill_null(0).to_numpy())[:-1]

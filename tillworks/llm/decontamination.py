@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm import arrays
-from tillworks.llm.batches import Columns, sliced_udf, unused_name, valid_text
+from tillworks.llm.batches import Columns, sliced_udf, valid_text
+from tillworks.llm.selection import unused_name
 from tillworks.llm.words import bare_words, shingles
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordering import with_running_sums

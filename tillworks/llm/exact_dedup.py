@@ -12,10 +12,10 @@ stage, so its text crosses the network once.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.batches import unused_name
+from tillworks.llm.selection import keep_chosen
 from tillworks.operators.joins import HOT_KEYS, lookup, with_group_values
 from tillworks.runtime import staging, store
 
@@ -71,13 +71,9 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """Keep one unchanged row for each text of `exact_duplicates`, even if that row is repeated."""
-    key, place = unused_name(docs, "key"), unused_name(docs, "place")
-    winners = exact_duplicates(docs).where("kept").select(F.struct("doc_id", "digest").alias(key))
+    winners = exact_duplicates(docs).where("kept").select(F.struct("doc_id", "digest"))
     identity = F.struct("doc_id", sha256(even_spaces(F.col("text"))).alias("digest"))
-    same_row = Window.partitionBy(key).orderBy(F.to_json(F.struct("*")))
-    kept = docs.withColumn(key, identity).join(winners, key, "left_semi")
-    kept = kept.withColumn(place, F.row_number().over(same_row))
-    return kept.where(F.col(place) == 1).drop(key, place)
+    return keep_chosen(docs, identity, winners)
 
 
 def _hot_digests(rows: DataFrame) -> DataFrame:

@@ -14,12 +14,13 @@ from fractions import Fraction
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm import arrays
-from tillworks.llm.batches import Columns, unused_name, valid_text
+from tillworks.llm.batches import Columns, valid_text
 from tillworks.llm.corpus_counts import Chunk, corpus_totals, map_with_totals, word_chunks
+from tillworks.llm.selection import keep_chosen
 from tillworks.llm.tiles import join_in_tiles, tile_counts
 from tillworks.llm.words import shingles
 from tillworks.operators.components import connected_components
@@ -110,14 +111,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Rows are chosen by id, null being one id: a row stays if its id names any component. Of rows
     equal in id and text, one stays. Null and blank texts link with nothing, so they stay.
     """
-    key, place = unused_name(docs, "key"), unused_name(docs, "place")
-    as_key = F.struct(F.col("doc_id").cast("long").alias("id")).alias(key)
     components = similarity_components(docs, similarity)
-    firsts = components.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(as_key)
-    same_row = Window.partitionBy(key, "text").orderBy(F.to_json(F.struct("*")))
-    kept = docs.select("*", as_key).join(firsts, key, "left_semi")
-    kept = kept.withColumn(place, F.row_number().over(same_row))
-    return kept.where(F.col(place) == 1).drop(key, place)
+    firsts = components.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    # Within a struct, null equals null.
+    identity = F.struct(F.col("doc_id").cast("long").alias("id"))
+    return keep_chosen(docs, identity, firsts.select(identity), "text")
 
 
 def _index(
