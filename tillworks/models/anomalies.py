@@ -57,6 +57,10 @@ def unusual_sale_scores(fact: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def _habit(aspect: str) -> tuple[Column, Column]:
+    return F.col(f"{aspect}_centre"), F.col(f"{aspect}_spread")
+
+
 def _log_distance(value: Column, centre: Column, spread: Column) -> Column:
     distance = F.coalesce(F.abs(F.log(F.abs(value)) - centre) / spread, F.lit(0.0))
     return F.when(value > 0, distance).otherwise(IMPOSSIBLE + distance)
