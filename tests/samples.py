@@ -3,7 +3,8 @@
 import csv
 import io
 import random
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -83,6 +84,20 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def run_losing_shuffles(spark: SparkSession, *checks: Callable[[], object]) -> None:
+    """Run checks side by side while all shuffle output keeps vanishing, as with lost executors."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(check) for check in checks]
+        # The pauses grow, so that even a slow machine gets through in the end.
+        pause = 0.5
+        while wait(running, timeout=pause).not_done:
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.15
+    for finished in running:
+        finished.result()
+
+
 def arrow_table(rows: Iterable[tuple], schema: StructType) -> pa.Table:
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))

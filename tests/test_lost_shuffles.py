@@ -1,11 +1,11 @@
 """Results must not change when shuffle output disappears, as it does with a lost executor."""
 
-from concurrent.futures import ThreadPoolExecutor, wait
+from functools import partial
 
 import pytest
 
 from tests.comparison import assert_matches_sql
-from tests.samples import awkward_tables, write_tables
+from tests.samples import awkward_tables, run_losing_shuffles, write_tables
 from tillworks.queries import all_queries, equivalent_sql
 
 # The queries that sample range bounds, number rows or depend on which rows share a task.
@@ -15,18 +15,8 @@ SENSITIVE = ("product_abc", "sales_fact", "product_attribute_history", "product_
 @pytest.mark.usefixtures("cluster_like")
 def test_queries_survive_repeated_losses(spark, tmp_path):
     folder = write_tables(tmp_path, awkward_tables(seed=2), files=3)
-    shuffles = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
-    executor = spark._jvm.org.apache.spark.SparkEnv.get().executorId()
 
     def check(query):
         assert_matches_sql(query(spark, folder), equivalent_sql(query), folder)
 
-    with ThreadPoolExecutor() as pool:
-        checks = [pool.submit(check, all_queries()[name]) for name in SENSITIVE]
-        # The pauses grow, so that even a slow machine gets through in the end.
-        pause = 0.5
-        while wait(checks, timeout=pause).not_done:
-            shuffles.removeOutputsOnExecutor(executor)
-            pause *= 1.15
-    for finished in checks:
-        finished.result()
+    run_losing_shuffles(spark, *[partial(check, all_queries()[name]) for name in SENSITIVE])

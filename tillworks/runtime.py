@@ -73,14 +73,14 @@ def staging(spark: SparkSession, *, release_shuffles: bool = False) -> Iterator[
     def park(rows: DataFrame, *partition_by: str) -> DataFrame:
         return _written(rows, shared.child(f"{area}/{uuid.uuid4().hex}"), *partition_by)
 
-    released_before = spark.conf.get(_RELEASE_SHUFFLES)
-    if release_shuffles:
+    switches_on = release_shuffles and spark.conf.get(_RELEASE_SHUFFLES).lower() != "true"
+    if switches_on:
         spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         yield park
     finally:
-        if release_shuffles:
-            spark.conf.set(_RELEASE_SHUFFLES, released_before)
+        if switches_on:
+            spark.conf.set(_RELEASE_SHUFFLES, "false")
         shared.remove(area)
 
 

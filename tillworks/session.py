@@ -1,4 +1,4 @@
-"""A Spark session suited to the jobs. Any other session works too: no job changes its settings."""
+"""A Spark session suited to the jobs. Any other session works too."""
 
 from collections.abc import Mapping
 

@@ -119,17 +119,15 @@ def start_top_products(
             if warehouse.has(PRODUCT_DAYS):
                 days = PRODUCT_DAYS.partitions_of(sold)
                 sold = sold.union(warehouse.read(PRODUCT_DAYS, days, sold.schema))
+            revenue = F.sum("revenue").cast(MONEY_SUM).alias("revenue")
+            daily = sold.groupBy("fecha", "producto").agg(revenue)
             # Each day's file comes from one task, and a day has one row per name at most.
-            daily = totals_by_name(sold).repartition(shuffle_partitions(update.spark), "fecha")
+            daily = daily.repartition(shuffle_partitions(update.spark), "fecha")
             daily = update.replace(PRODUCT_DAYS, daily, days)
         board = daily.select("fecha", place.alias("place"), "producto", "revenue")
         changed_days = daily.select("fecha").distinct()
         update.upsert(LEADERBOARD, board.where(F.col("place") <= k), replacing=changed_days)
 
-    def totals_by_name(sold: DataFrame) -> DataFrame:
-        revenue = F.sum("revenue").cast(MONEY_SUM).alias("revenue")
-        return sold.groupBy("fecha", "producto").agg(revenue)
-
     return publish_batches(sales, warehouse, LEADERBOARD.name, rank_changed_days, interval)
 
 
