@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql
+from tests.samples import run_losing_shuffles
 from tillworks.llm import queries
 
 
@@ -20,8 +21,8 @@ def folder(data_dir):
     ],
     ids=["near", "exact"],
 )
-def test_duplicate_groups_are_those_of_their_sql(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), sql, folder)
+def test_duplicate_groups_are_those_of_their_sql_despite_lost_executors(spark, folder, query, sql):
+    run_losing_shuffles(spark, lambda: assert_matches_sql(query(spark, folder), sql, folder))
 
 
 @pytest.mark.parametrize(
