@@ -29,6 +29,7 @@ _CHUNK_FIELDS = (
     "part int, n_docs long, n_words long, doc_ids array<long>, "
     "lengths binary, vocabulary binary, words binary"
 )
+_REQUEST_FIELDS = "chunk long, shard int, is_apart boolean, keys binary, counts binary"
 
 
 @dataclass(frozen=True)
@@ -41,51 +42,58 @@ class Chunk:
     offsets: np.ndarray
 
 
-# Gives a chunk's distinct n-gram hashes in ascending order, and one row of counts for each.
+# Gives a chunk's distinct n-gram hashes in ascending order, and a count for each.
 Tally = Callable[[Chunk], tuple[np.ndarray, np.ndarray]]
 
 
 def word_chunks(docs: DataFrame) -> DataFrame:
-    """Pack rows of `doc_id`, `text` and an integer `part`. Store the result to fix its numbering."""
+    """Pack rows of `doc_id`, `text` and an integer `part`. Store the result to fix its numbers."""
     chunks = flat_map_slices(docs, _pack, _CHUNK_FIELDS, CHUNK_BYTES)
     return chunks.withColumn("chunk", F.monotonically_increasing_id())
 
 
-def corpus_totals(chunks: DataFrame, tally: Tally, n_words: int) -> DataFrame:
+def corpus_totals(
+    chunks: DataFrame, tally: Tally, n_words: int, set_apart: int | None = None
+) -> DataFrame:
     """The shards' answers to all chunks, for `map_with_totals`.
 
-    Their column `n_distinct` adds up to the number of n-grams that have any count above zero.
+    Besides the `totals`, chunks of the part that is `set_apart` get the totals `elsewhere`, in all
+    other parts. `n_distinct` adds up to the number of n-grams whose total is above zero.
     """
     partitions = shuffle_partitions(chunks.sparkSession)
     shards = partitions * (n_words // (partitions * WORDS_PER_SHARD) + 1)
-    fields = "chunk long, shard int, totals binary, n_distinct long"
+    fields = "chunk long, shard int, totals binary, elsewhere binary, n_distinct long"
     schema = arrow_schema(fields)
 
     def ask(row: pa.RecordBatch) -> Iterator[Columns]:
-        keys, counts = tally(_unpack(row))
+        keys, counts = tally(chunk := _unpack(row))
         shard = (keys >> 32) * np.uint64(shards) >> 32
         firsts = np.flatnonzero(arrays.run_starts(shard))
         bounds = np.append(firsts, len(keys))
         yield {
             "chunk": np.full(len(firsts), row["chunk"][0].as_py()),
             "shard": shard[firsts],
+            "is_apart": np.full(len(firsts), chunk.part == set_apart),
             "keys": arrays.to_binary(keys, bounds),
-            "counts": arrays.to_varints(counts.ravel(), bounds * counts.shape[1]),
+            "counts": arrays.to_varints(counts, bounds),
         }
 
     def answer(asked: pa.Table) -> pa.Table:
         keys, bounds = arrays.from_binary(asked["keys"], np.uint64)
-        counts = arrays.from_varints(asked["counts"]).reshape(len(keys), -1)
+        counts = arrays.from_varints(asked["counts"])
         _, which = np.unique(keys, return_inverse=True)
-        totals = np.stack([np.bincount(which, column) for column in counts.T], 1).astype(np.int64)
+        totals = np.bincount(which, counts).astype(np.int64)
+        is_apart = np.repeat(asked["is_apart"].to_numpy(), np.diff(bounds))
+        elsewhere = np.bincount(which, counts * ~is_apart).astype(np.int64)[which[is_apart]]
+        packed = [
+            arrays.to_varints(totals[which], bounds),
+            arrays.to_varints(elsewhere, arrays.offsets_of(is_apart)[bounds]),
+        ]
         n_distinct = np.zeros(len(asked), np.int64)
-        n_distinct[0] = np.count_nonzero(totals.any(axis=1))
-        packed = arrays.to_varints(totals.take(which, axis=0).ravel(), bounds * counts.shape[1])
-        return pa.table([asked["chunk"], asked["shard"], packed, n_distinct], schema=schema)
+        n_distinct[0] = np.count_nonzero(totals)
+        return pa.table([asked["chunk"], asked["shard"], *packed, n_distinct], schema=schema)
 
-    requests = flat_map_slices(
-        chunks, ask, "chunk long, shard int, keys binary, counts binary", 1, sized_by="lengths"
-    )
+    requests = flat_map_slices(chunks, ask, _REQUEST_FIELDS, limit=1, sized_by="lengths")
     by_shard = requests.repartitionById(partitions, "shard").groupBy("shard")
     return by_shard.applyInArrow(answer, fields)
 
@@ -96,10 +104,7 @@ def map_with_totals(
     function: Callable[[Chunk, list[np.ndarray]], Columns],
     fields: str,
 ) -> DataFrame:
-    """Call `function` with each chunk and, per table of `totals`, its tally summed over the corpus.
-
-    Each tally comes as a flat array, row after row.
-    """
+    """Call `function` with each chunk and, per table of `totals`, the totals of its n-grams."""
     schema, tables = arrow_schema(fields), range(len(totals))
     labelled = [
         table.select("chunk", F.lit(number).alias("table"), "shard", "totals")

@@ -92,13 +92,14 @@ def similar_pairs(
 ) -> tuple[DataFrame, DataFrame]:
     """Every link between different sets, and the documents that have each set.
 
-    A set goes by the lowest id that has it. Links are `left_id` <= `right_id` and `jaccard`; members
-    are `doc_id`, `n_shingles` and `set_id`, one per row. Links grow with the square of a group of
-    near copies, so prefer `similarity_components` for finding groups.
+    A set goes by the lowest id that has it. Links are `left_id` <= `right_id` and `jaccard`;
+    members are `doc_id`, `n_shingles` and `set_id`, one per row. Links grow with the square of a
+    group of near copies, so prefer `similarity_components` for finding groups.
     """
     with staging(docs.sparkSession, release_shuffles=True) as park:
         profiles, sets, postings = _index(docs, similarity, park)
-        others = _open_pairs(postings, sets.withColumn("component", F.col("node")), similarity, park)
+        unconnected = sets.withColumn("component", F.col("node"))
+        others = _open_pairs(postings, unconnected, similarity, park)
         pairs = park(_hub_pairs(postings, similarity).union(others).distinct())
         links = _links(pairs, sets, similarity).select("left_id", "right_id", "jaccard")
         names = sets.select("digest", F.col("first_id").alias("set_id"))
@@ -158,8 +159,7 @@ def _shingle_sets(chunk: Chunk, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _document_counts(chunk: Chunk, width: int) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = np.unique(_shingle_sets(chunk, width)[0], return_counts=True)
-    return keys, counts[:, None]
+    return np.unique(_shingle_sets(chunk, width)[0], return_counts=True)
 
 
 def _profile(chunk: Chunk, totals: list[np.ndarray], similarity: Similarity) -> Columns:
@@ -199,7 +199,7 @@ def _profile(chunk: Chunk, totals: list[np.ndarray], similarity: Similarity) ->
 
 
 def _could_link(a: Column, b: Column, similarity: Similarity) -> Column:
-    """Whether enough of both sets lies at and after a shingle, were it the first that they share."""
+    """Whether enough of both sets lies from a shingle on, were it the first that they share."""
     rest = F.least(a["size"] - a["place"], b["size"] - b["place"])
     return similarity.is_reached(rest, a["size"] + b["size"])
 
@@ -234,7 +234,8 @@ def _open_pairs(
 
     a, b = (F.struct(f"{side}.size", f"{side}.place") for side in "ab")
     sketches = F.col("a.sketch"), F.col("b.sketch")
-    apart = sum(F.bit_count(sketches[0][i].bitwiseXOR(sketches[1][i])) for i in range(_SKETCH_WORDS))
+    differences = [sketches[0][word].bitwiseXOR(sketches[1][word]) for word in range(_SKETCH_WORDS)]
+    apart = sum(map(F.bit_count, differences))
     both_sizes = a["size"] + b["size"]
     is_open = (
         F.expr("b.component = b.largest or a.component < b.component")

@@ -3,7 +3,7 @@
 The model is that of Jelinek and Mercer (1980). Each order mixes its maximum-likelihood estimate
 with the order below, down to a uniform distribution over the vocabulary and one unknown word:
 
-    P_n(w | h) = weight * count(h w) / count(h) + (1 - weight) * P_(n-1)(w | h without its first word)
+    P(w | h) = weight * count(h w) / count(h) + (1 - weight) * P(w | h without its first word)
 
 The weight depends on the order and on a bucket of count(h). It is learned by expectation-
 maximisation, lowest order first, on training documents whose counts are deleted for that purpose.
@@ -78,10 +78,11 @@ def score_documents(
             return _Size(n_docs, n_docs + sum(row[2] for row in parts if row.part in wanted))
 
         n_tokens = size(_RETAINED, _DELETED, _NOT_TRAINING).tokens
+        # The largest shuffle comes first, while least is stored.
         totals = [
-            park(corpus_totals(chunks, partial(_tally, order=n), n_tokens))
-            for n in range(1, order + 1)
-        ]
+            park(corpus_totals(chunks, partial(_tally, order=n), n_tokens, set_apart=_DELETED))
+            for n in range(order, 0, -1)
+        ][::-1]
         vocabulary = totals[0].agg(F.sum("n_distinct")).first()[0] or 0
         events = park(_deleted_events(chunks, totals, size(_RETAINED)))
         score = partial(
@@ -139,10 +140,13 @@ def _expectation_maximisation(
 def _deleted_events(chunks: DataFrame, totals: Sequence[DataFrame], retained: _Size) -> DataFrame:
     """What the retained documents predict for each token of the deleted ones."""
     deleted = chunks.where(F.col("part") == _DELETED)
-    answers = [table.join(deleted.select("chunk"), "chunk", "left_semi") for table in totals]
+    elsewhere = F.col("elsewhere")
+    answers = [
+        table.where(F.length(elsewhere) > 0).withColumn("totals", elsewhere) for table in totals
+    ]
 
     def events(chunk: Chunk, tallies: list[np.ndarray]) -> Columns:
-        counts, offsets = _counts_per_token(chunk, [tally[_RETAINED::2] for tally in tallies])
+        counts, offsets = _counts_per_token(chunk, tallies)
         columns = {}
         for n, (bucket, estimate) in enumerate(_estimates(counts, offsets, retained), 1):
             columns |= {f"bucket_{n}": bucket, f"estimate_{n}": estimate}
@@ -159,8 +163,7 @@ def _score(
     training: _Size,
     vocabulary: int,
 ) -> Columns:
-    in_training = [tally[_RETAINED::2] + tally[_DELETED::2] for tally in tallies]
-    counts, offsets = _counts_per_token(chunk, in_training)
+    counts, offsets = _counts_per_token(chunk, tallies)
     probability = 1 / (vocabulary + 1)
     for weight, (bucket, estimate) in zip(weights, _estimates(counts, offsets, training)):
         probability = weight[bucket] * estimate + (1 - weight[bucket]) * probability
@@ -184,9 +187,9 @@ def _tokens(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _tally(chunk: Chunk, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The chunk's n-grams, with their counts in retained and in deleted documents."""
+    """The chunk's n-grams, which count only if it is for training."""
     keys, counts = np.unique(ngram_hashes(*_tokens(chunk), order), return_counts=True)
-    return keys, np.stack([counts * (chunk.part == part) for part in (_RETAINED, _DELETED)], 1)
+    return keys, counts * (chunk.part != _NOT_TRAINING)
 
 
 def _counts_per_token(
