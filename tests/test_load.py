@@ -145,6 +145,14 @@ def test_published_views_follow_a_star_that_is_stored_again(spark, source, wareh
     assert listed(view_totals(spark, "followed"), "revenue") == [(4.0,)] * 3
 
 
+def test_the_stored_suppliers_can_be_the_master_of_the_next_load(warehouse):
+    warehouse.replace(tables.SUPPLIERS, frame(SUPPLIERS, schemas.SUPPLIERS))
+    clean = load.store_clean_sales(warehouse, frame(FEED[:1], schemas.RAW_SALES))
+    load.store_star(warehouse, clean, warehouse.read(tables.SUPPLIERS))
+    load.store_star(warehouse, clean, warehouse.read(tables.SUPPLIERS).where("ciudad = 'Sur'"))
+    assert unordered(warehouse.read(tables.SUPPLIERS)) == SUPPLIERS[1:]
+
+
 def test_publishing_leaves_a_table_with_data_of_its_own_alone(spark, source, warehouse):
     spark.sql("create database occupied")
     frame(SUPPLIERS, schemas.SUPPLIERS).write.saveAsTable("occupied.dim_proveedores")

@@ -159,7 +159,7 @@ def _write_star(warehouse: Warehouse, clean: CleanSales, master: DataFrame) -> d
         warehouse.spark,
         [
             lambda: warehouse.replace(PRODUCTS, modelling.product_dimension(clean.rows)),
-            lambda: warehouse.replace(SUPPLIERS, modelling.supplier_dimension(master)),
+            lambda: _write_suppliers(warehouse, master),
         ],
     )
 
@@ -176,6 +176,16 @@ def _write_star(warehouse: Warehouse, clean: CleanSales, master: DataFrame) -> d
     return loaded
 
 
+def _write_suppliers(warehouse: Warehouse, master: DataFrame) -> DataFrame:
+    """Store the master, which may be the stored dimension itself or be made from it."""
+    stored = warehouse.read_or_empty(SUPPLIERS)
+    if set(master.inputFiles()) & set(stored.inputFiles()):
+        if master.sameSemantics(stored):
+            return stored
+        master = store(master)
+    return warehouse.replace(SUPPLIERS, modelling.supplier_dimension(master))
+
+
 def _refuse_unreadable(screened: DataFrame) -> None:
     count, first = cleaning.unreadable(screened).agg(F.count("*"), F.min("secuencia")).first()
     if count:

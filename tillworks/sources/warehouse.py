@@ -4,6 +4,7 @@ Tables are plain Parquet or CSV, written and replaced by Spark's own writers. On
 write to a warehouse.
 """
 
+import re
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 
@@ -15,6 +16,8 @@ from tillworks.sources.files import Folder
 
 # Spark's name for the partition of null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# How the files and folders that Spark writes into a table begin.
+_WRITTEN_BY_SPARK = re.compile(r"[_.]|part-|\w+=")
 
 
 @dataclass(frozen=True)
@@ -99,6 +102,8 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Store `rows` in place of the whole table. Returns them as stored."""
+        if self.has(table) and not self._is_spark_output(table):
+            raise FileExistsError(f"{self.path(table)} is not a stored table, and is left as it is")
         table.writer(rows).save(self.path(table), mode="overwrite", partitionOverwriteMode="static")
         self._finish(table, rows)
         return self.read(table, schema=rows.schema)
@@ -118,6 +123,10 @@ class Warehouse:
         table.writer(rows).save(self.path(table), mode="append")
         self._finish(table, rows)
 
+    def _is_spark_output(self, table: Table) -> bool:
+        entries = [name.rpartition("/")[2] for name in self.folder.glob(f"{table.name}/*")]
+        return self.folder.is_folder(table.name) and all(map(_WRITTEN_BY_SPARK.match, entries))
+
     def _finish(self, table: Table, rows: DataFrame) -> None:
         # Without any partition there would be no file to tell a reader the columns.
         if table.partition and not self.folder.matches(f"{table.name}/{table.partition_column}=*"):
