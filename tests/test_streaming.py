@@ -112,7 +112,7 @@ def interrupted(spark, tmp_path_factory):
 @pytest.mark.parametrize("job", STREAMS)
 def test_neither_batches_nor_stops_change_the_result(interrupted, job):
     folder, warehouse = interrupted[job].result()
-    assert len(warehouse.folder.glob("_streams/*/commits/*")) == 3
+    assert len(warehouse.folder.glob("_streams/*/commits/[0-9]*")) == 3
     for table, sql, *columns in OUTCOMES[job]:
         assert_matches_sql(reported(warehouse.read(table), *columns), sql, folder)
 

@@ -1,15 +1,17 @@
 """Workbooks put together by hand, the damaged ones included, are made up for these tests."""
 
 import zipfile
+from datetime import datetime
 
-from tests.samples import HEADER, SUPPLIERS, frame, listed, raw_line, unordered
+from tests.samples import HEADER, SUPPLIERS, frame, listed, raw_line, unordered, write_tables
 from tillworks import schemas
 from tillworks.operators.cleaning import clean_sales
 from tillworks.plans import ingest, load
+from tillworks.queries.loading import etl_folder_run
 from tillworks.sources.drops import Drops
 from tillworks.sources.extracts import SALES_EXTRACT
 from tillworks.sources.sales import read_sales
-from tillworks.sources.tables import Tables
+from tillworks.sources.tables import CSV_LINES, RAW_SALES, WORKBOOKS, Tables
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINKS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -168,3 +170,25 @@ def test_a_folder_gives_the_same_raw_sales_as_the_tables_of_its_files(
     )
     assert from_folder == from_tables
     assert {row[-1].rpartition(".")[2] for row in from_folder} == {"csv", "xlsx", "XLSX"}
+
+
+def test_each_loaded_sale_is_traced_to_the_file_of_its_first_copy(spark, tmp_path):
+    def workbook(*rows):
+        write_workbook(tmp_path / "book.xlsx", {"sales": [HEADINGS, *rows]})
+        return (tmp_path / "book.xlsx").read_bytes()
+
+    contents = {
+        RAW_SALES: [raw_line(1, 99, producto="Earlier")],
+        CSV_LINES: [(7, "b", 1, "2,2024-01-01 07:05:00,Pan,Bakery,1,1,1,2")],
+        WORKBOOKS: [
+            (1, "b", workbook(sale_row(2), sale_row("", name="Pan"))),
+            (3, "a", workbook(sale_row(1, name="Later copy"))),
+            (2, "a", workbook(sale_row(1))),
+        ],
+    }
+    time = datetime(2024, 1, 1, 7, 5)
+    assert unordered(etl_folder_run(spark, write_tables(tmp_path, contents))) == [
+        (None, time, 2, 2, 4.2, "Pan", "Drinks", "b"),
+        (1, time, 1, 2, 4.2, "Té", "Drinks", "a"),
+        (2, time, 2, 1, 1.0, "Pan", "Bakery", "b"),
+    ]

@@ -136,7 +136,7 @@ def _upsert_changes(
 ) -> StreamingQuery:
     def store(update: Update, changed: DataFrame) -> None:
         with staging(update.spark) as park:
-            update.upsert(table, park(changed))
+            update.upsert(table, park(changed) if warehouse.has(table) else changed)
 
     return publish_batches(aggregated, warehouse, table.name, store, interval)
 
