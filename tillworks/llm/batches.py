@@ -57,6 +57,8 @@ def sliced_udf(
             record_batch(function(*[column[rows] for column in columns]), schema).to_struct_array()
             for rows in slices(size_of(columns[0]), limit)
         ]
+        # Workers are reused, and would otherwise hold their largest slice's memory for good.
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array(parts, pa.struct(schema)).combine_chunks()
 
     return F.arrow_udf(run, StructType.fromDDL(fields))

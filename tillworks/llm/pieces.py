@@ -21,7 +21,7 @@ from tillworks.llm.piece_model import NO_MERGE, SPACE_MARK, PieceModel
 from tillworks.llm.suffix_array import occurrences
 
 # Large batches repeat more of their words; small lattices stay in the processor's cache.
-_BATCH_BYTES, _LATTICE_BYTES, _TOKENS_AT_ONCE = 8 << 20, 1 << 18, 1 << 19
+_BATCH_BYTES, _LATTICE_BYTES, _TOKENS_AT_ONCE = 4 << 20, 1 << 18, 1 << 19
 _LINE_FEED, _SPACE = b"\n "
 
 
