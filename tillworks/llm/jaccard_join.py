@@ -24,7 +24,7 @@ from tillworks.llm.selection import keep_chosen
 from tillworks.llm.tiles import join_in_tiles, tile_counts
 from tillworks.llm.words import shingles
 from tillworks.operators.components import connected_components
-from tillworks.operators.joins import lookup, with_group_values
+from tillworks.operators.joins import lookup
 from tillworks.runtime import Park, shuffle_partitions, staging, store
 
 _SKETCH_WORDS = 16
@@ -80,10 +80,9 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
         if not open_pairs.isEmpty():
             components = _components(links.union(park(_links(open_pairs, sets, similarity))))
 
-        members = _in_components(sets, components).select("digest", "first_id", "component")
-        named = with_group_values(
-            members, ["component"], spread_by="digest", component_id=("min", "first_id")
-        )
+        members = park(_in_components(sets, components).select("digest", "first_id", "component"))
+        names = park(members.groupBy("component").agg(F.min("first_id").alias("component_id")))
+        named = lookup(members, names, "component", spread_by="digest")
         return store(_per_document(profiles, park(named.select("digest", "component_id"))))
 
 
@@ -144,13 +143,10 @@ def _index(
         "shingle", "node", "size", place.alias("place")
     )
     # The set with the fewest rarer shingles is the most typical of those that share this one.
-    postings = with_group_values(
-        postings,
-        ["shingle"],
-        spread_by="node",
-        hub=("min", F.struct("place", "node", "size")),
-        sharers=("sum", F.lit(1)),
-    )
+    hub = F.min(F.struct("place", "node", "size")).alias("hub")
+    shared = postings.groupBy("shingle").agg(hub, F.count("*").alias("sharers"))
+    shared = park(shared.where("sharers > 1"))
+    postings = lookup(postings, shared, "shingle", spread_by="node", how="inner")
     return profiles, sets, park(postings.where("node != hub.node"))
 
 
