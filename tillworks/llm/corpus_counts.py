@@ -3,13 +3,20 @@
 The counts are as large as the corpus, so they are neither broadcast nor joined word by word.
 Documents are stored in chunks of a few megabytes. Each chunk counts its own n-grams and sends
 every distinct one to the shard that owns its hash. A shard adds up what it receives and answers
-each chunk with the totals, in the order asked. However frequent an n-gram is, it travels once per
-chunk, and the number of shards grows with the corpus.
+each chunk with the totals, in the order asked. The number of shards grows with the corpus.
+
+If millions of chunks each wrote to millions of shards, a row would hold a single n-gram, and the
+shard of a frequent one would hear from every chunk. So beyond `FAN_OUT` shards, requests pass
+through relays. A relay merges what some senders ask about one range of hashes, asks about narrower
+ranges as if it were a chunk, and hands the answers back. At any size, rows stay well filled and an
+n-gram reaches a task some thousand times at most.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +27,21 @@ from pyspark.sql import functions as F
 from tillworks.llm import arrays
 from tillworks.llm.batches import Columns, arrow_schema, flat_map_slices, record_batch
 from tillworks.llm.words import lower_words
-from tillworks.runtime import shuffle_partitions
+from tillworks.runtime import Park, shuffle_partitions, staging
 
 CHUNK_BYTES = 4 << 20
 WORDS_PER_SHARD = 1_000_000
+# Cut into this many requests, a chunk still has some eighty n-grams in each.
+FAN_OUT = 8192
 
 _CHUNK_FIELDS = (
     "part int, n_docs long, n_words long, doc_ids array<long>, "
     "lengths binary, vocabulary binary, words binary"
 )
 _REQUEST_FIELDS = "chunk long, shard int, is_apart boolean, keys binary, counts binary"
+_ANSWER_FIELDS = "chunk long, shard int, totals binary, elsewhere binary, n_distinct long"
+# A relay's own requests, and its notes of where each sender's keys lie among those that it merged.
+_RELAY_FIELDS = f"{_REQUEST_FIELDS}, relay long, n_keys long, places binary"
 
 
 @dataclass(frozen=True)
@@ -53,49 +65,23 @@ def word_chunks(docs: DataFrame) -> DataFrame:
 
 
 def corpus_totals(
-    chunks: DataFrame, tally: Tally, n_words: int, set_apart: int | None = None
+    chunks: DataFrame, tally: Tally, n_words: int, park: Park, set_apart: int | None = None
 ) -> DataFrame:
-    """The shards' answers to all chunks, for `map_with_totals`.
+    """The shards' answers to all chunks, stored with `park`, for `map_with_totals`.
 
     Besides the `totals`, chunks of the part that is `set_apart` get the totals `elsewhere`, in all
     other parts. `n_distinct` adds up to the number of n-grams whose total is above zero.
     """
     partitions = shuffle_partitions(chunks.sparkSession)
-    shards = partitions * (n_words // (partitions * WORDS_PER_SHARD) + 1)
-    fields = "chunk long, shard int, totals binary, elsewhere binary, n_distinct long"
-    schema = arrow_schema(fields)
+    route = _route(partitions * (n_words // (partitions * WORDS_PER_SHARD) + 1))
 
     def ask(row: pa.RecordBatch) -> Iterator[Columns]:
-        keys, counts = tally(chunk := _unpack(row))
-        shard = (keys >> 32) * np.uint64(shards) >> 32
-        firsts = np.flatnonzero(arrays.run_starts(shard))
-        bounds = np.append(firsts, len(keys))
-        yield {
-            "chunk": np.full(len(firsts), row["chunk"][0].as_py()),
-            "shard": shard[firsts],
-            "is_apart": np.full(len(firsts), chunk.part == set_apart),
-            "keys": arrays.to_binary(keys, bounds),
-            "counts": arrays.to_varints(counts, bounds),
-        }
-
-    def answer(asked: pa.Table) -> pa.Table:
-        keys, bounds = arrays.from_binary(asked["keys"], np.uint64)
-        counts = arrays.from_varints(asked["counts"])
-        _, which = np.unique(keys, return_inverse=True)
-        totals = np.bincount(which, counts).astype(np.int64)
-        is_apart = np.repeat(asked["is_apart"].to_numpy(), np.diff(bounds))
-        elsewhere = np.bincount(which, counts * ~is_apart).astype(np.int64)[which[is_apart]]
-        packed = [
-            arrays.to_varints(totals[which], bounds),
-            arrays.to_varints(elsewhere, arrays.offsets_of(is_apart)[bounds]),
-        ]
-        n_distinct = np.zeros(len(asked), np.int64)
-        n_distinct[0] = np.count_nonzero(totals)
-        return pa.table([asked["chunk"], asked["shard"], *packed, n_distinct], schema=schema)
+        chunk = _unpack(row)
+        yield _requests(row["chunk"][0].as_py(), chunk.part == set_apart, *tally(chunk), route[0])
 
     requests = flat_map_slices(chunks, ask, _REQUEST_FIELDS, limit=1, sized_by="lengths")
-    by_shard = requests.repartitionById(partitions, "shard").groupBy("shard")
-    return by_shard.applyInArrow(answer, fields)
+    with staging(chunks.sparkSession) as park_briefly:
+        return park(_answers(requests, route, park_briefly))
 
 
 def map_with_totals(
@@ -123,6 +109,102 @@ def map_with_totals(
     return chunks.groupBy("chunk").cogroup(answers).applyInArrow(run, fields)
 
 
+def _route(shards: int) -> list[int]:
+    """Into how many ranges the hashes are cut at each hop. The last hop's ranges are the shards."""
+    hops = next(hops for hops in count(1) if FAN_OUT**hops >= shards)
+    return [math.ceil(shards ** (hop / hops)) for hop in range(1, hops)] + [shards]
+
+
+def _requests(
+    sender: int, is_apart: bool, keys: np.ndarray, counts: np.ndarray, ranges: int
+) -> Columns:
+    """Ascending keys with their counts, as one row for each range of hashes that has any."""
+    shard = (keys >> 32) * np.uint64(ranges) >> 32
+    firsts = np.flatnonzero(arrays.run_starts(shard))
+    bounds = np.append(firsts, len(keys))
+    return {
+        "chunk": np.full(len(firsts), sender),
+        "shard": shard[firsts].astype(np.int32),
+        "is_apart": np.full(len(firsts), is_apart),
+        "keys": arrays.to_binary(keys, bounds),
+        "counts": arrays.to_varints(counts, bounds),
+    }
+
+
+def _answers(requests: DataFrame, route: Sequence[int], park: Park) -> DataFrame:
+    """One answer to each request, by way of a relay for every hop but the last."""
+    ranges, *onward = route
+    if not onward:
+        return _answers_of_shards(requests)
+    team = F.pmod(F.xxhash64("chunk"), F.lit(math.ceil(route[-1] / ranges)))
+    relay = (team * ranges + F.col("shard")) * 2 + F.col("is_apart").cast("int")
+    relayed = park(_merged_by_relays(requests.withColumn("relay", relay), onward[0]))
+    notes = relayed.where("relay is not null").select("relay", "chunk", "shard", "n_keys", "places")
+    merged = relayed.where("relay is null").select(*requests.columns)
+    return _handed_back(notes, _answers(merged, onward, park))
+
+
+def _answers_of_shards(requests: DataFrame) -> DataFrame:
+    schema = arrow_schema(_ANSWER_FIELDS)
+
+    def answer(asked: pa.Table) -> pa.Table:
+        keys, bounds = arrays.from_binary(asked["keys"], np.uint64)
+        counts = arrays.from_varints(asked["counts"])
+        _, which = np.unique(keys, return_inverse=True)
+        totals = np.bincount(which, counts).astype(np.int64)
+        is_apart = np.repeat(asked["is_apart"].to_numpy(), np.diff(bounds))
+        elsewhere = np.bincount(which, counts * ~is_apart).astype(np.int64)[which[is_apart]]
+        packed = [
+            arrays.to_varints(totals[which], bounds),
+            arrays.to_varints(elsewhere, arrays.offsets_of(is_apart)[bounds]),
+        ]
+        return _reply(asked, packed, np.count_nonzero(totals), schema)
+
+    by_shard = requests.repartitionById(shuffle_partitions(requests.sparkSession), "shard")
+    return by_shard.groupBy("shard").applyInArrow(answer, _ANSWER_FIELDS)
+
+
+def _merged_by_relays(requests: DataFrame, ranges: int) -> DataFrame:
+    schema = arrow_schema(_RELAY_FIELDS)
+
+    def merge(asked: pa.Table) -> pa.Table:
+        keys, bounds = arrays.from_binary(asked["keys"], np.uint64)
+        keys, places = np.unique(keys, return_inverse=True)
+        counts = np.bincount(places, arrays.from_varints(asked["counts"])).astype(np.int64)
+        relay, is_apart = (asked[name][0].as_py() for name in ("relay", "is_apart"))
+        notes = {name: asked[name] for name in ("relay", "chunk", "shard")}
+        notes |= {"n_keys": np.diff(bounds), "places": arrays.to_varints(places, bounds)}
+        both = [pa.table(_requests(relay, is_apart, keys, counts, ranges)), pa.table(notes)]
+        return pa.concat_tables(both, promote_options="default").select(schema.names).cast(schema)
+
+    return requests.groupBy("relay").applyInArrow(merge, _RELAY_FIELDS)
+
+
+def _handed_back(notes: DataFrame, answers: DataFrame) -> DataFrame:
+    schema = arrow_schema(_ANSWER_FIELDS)
+
+    def hand_back(asked: pa.Table, told: pa.Table) -> pa.Table:
+        told, places = told.sort_by("shard"), arrays.from_varints(asked["places"])
+        bounds = arrays.offsets_of(asked["n_keys"].to_numpy())
+
+        def per_sender(name: str) -> pa.Array:
+            if len(totals := arrays.from_varints(told[name])):
+                return arrays.to_varints(totals[places], bounds)
+            return pa.repeat(b"", len(asked))
+
+        packed = [per_sender("totals"), per_sender("elsewhere")]
+        return _reply(asked, packed, pc.sum(told["n_distinct"]).as_py(), schema)
+
+    both = notes.groupBy("relay").cogroup(answers.groupBy("chunk"))
+    return both.applyInArrow(hand_back, _ANSWER_FIELDS)
+
+
+def _reply(asked: pa.Table, packed: list[pa.Array], n_distinct: int, schema: pa.Schema) -> pa.Table:
+    in_first_row = np.zeros(len(asked), np.int64)
+    in_first_row[0] = n_distinct
+    return pa.table([asked["chunk"], asked["shard"], *packed, in_first_row], schema=schema)
+
+
 def _pack(batch: pa.RecordBatch) -> Iterator[Columns]:
     for part in pc.unique(batch["part"]).to_pylist():
         docs = batch.filter(pc.equal(batch["part"], part))

@@ -127,7 +127,7 @@ def _index(
         chunks = park_briefly(word_chunks(rows))
         n_words = chunks.agg(F.sum("n_words")).first()[0] or 0
         tally = partial(_document_counts, width=similarity.width)
-        frequencies = park_briefly(corpus_totals(chunks, tally, n_words))
+        frequencies = corpus_totals(chunks, tally, n_words, park_briefly)
         profile = partial(_profile, similarity=similarity)
         profiles = map_with_totals(chunks, [frequencies], profile, _PROFILE_FIELDS)
         profiles = park(profiles.withColumn("node", F.monotonically_increasing_id()))

@@ -80,7 +80,7 @@ def score_documents(
         n_tokens = size(_RETAINED, _DELETED, _NOT_TRAINING).tokens
         # The largest shuffle comes first, while least is stored.
         totals = [
-            park(corpus_totals(chunks, partial(_tally, order=n), n_tokens, set_apart=_DELETED))
+            corpus_totals(chunks, partial(_tally, order=n), n_tokens, park, set_apart=_DELETED)
             for n in range(order, 0, -1)
         ][::-1]
         vocabulary = totals[0].agg(F.sum("n_distinct")).first()[0] or 0
