@@ -7,6 +7,7 @@ import pytest
 
 from tests.brute_force import components
 from tests.samples import fact_of, frame, listed, products_of, unordered
+from tillworks.analytics import bundles
 from tillworks.analytics.bundles import cross_sell_groups, supplier_bundle_pairs
 from tillworks.analytics.cross_sell import cross_sell_pairs
 
@@ -101,11 +102,24 @@ def test_bundle_pairs_do_not_depend_on_the_block_size(range_of_products, block_p
     assert unordered(supplier_bundle_pairs(fact, catalogue, block_products=block_products)) == pairs
 
 
-def test_groups_chain_the_pairs_with_high_lift(range_of_products):
+@pytest.mark.parametrize("block_products", [4, 512])
+def test_groups_chain_the_pairs_with_high_lift(range_of_products, block_products):
     fact, catalogue, pairs = star_and_pairs(range_of_products)
     links = [(a, b) for _, a, b, *_, lift in pairs if lift >= 1.5]
     group = components(links)
     degree, size = Counter(key for link in links for key in link), Counter(group.values())
     assert len(size) > 1
     expected = sorted((key, degree[key], root, size[root]) for key, root in group.items())
-    assert unordered(cross_sell_groups(fact, catalogue)) == expected
+    assert unordered(cross_sell_groups(fact, catalogue, block_products=block_products)) == expected
+
+
+def test_a_range_that_always_sells_together_is_grouped_without_listing_pairs(monkeypatch):
+    joined, connect = [], bundles.connected_components
+    monkeypatch.setattr(
+        bundles, "connected_components", lambda rows: joined.append(rows.count()) or connect(rows)
+    )
+    season = [(on_day(day), key, 1) for key in range(1500) for day in range(10)]
+    fact = fact_of([*season, *[(on_day(day), None, 1) for day in range(20)]])
+    found = cross_sell_groups(fact, products_of((key, None) for key in range(1500)))
+    assert unordered(found) == [(key, 1499, 0, 1500) for key in range(1500)]
+    assert joined == [2 * 1500]

@@ -5,19 +5,19 @@ pairs that qualify ever become rows. A supplier with a large range is cut into b
 blocks is a tile that one task compares.
 """
 
-from collections.abc import Callable
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillworks.functions import bitsets
-from tillworks.operators.components import connected_components
+from tillworks.operators.components import connected_components, lowest_reachable
 from tillworks.operators.joins import with_group_values
 from tillworks.operators.totals import as_totals
-from tillworks.runtime import checkpoint, shuffle_partitions
+from tillworks.runtime import checkpoint, ship_package, shuffle_partitions
 
 BLOCK_PRODUCTS = 1024
 
@@ -25,6 +25,32 @@ _TILE = ("proveedor_id", "low_block", "high_block")
 _PAIR = ("proveedor_id", "product_id_a", "product_id_b", "days_a", "days_b", "shared_days")
 
 
+@dataclass(frozen=True)
+class _LinkRule:
+    min_shared_days: int
+    min_lift: Fraction
+    trading_days: int
+
+    def links_in(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The two row numbers of each of a tile's linked pairs, and the days that it shares."""
+        low_block, high_block = (tile[name][0].as_py() for name in ("low_block", "high_block"))
+        days, block = (tile[name].to_numpy() for name in ("days", "block"))
+        words, bits = (tile[name].combine_chunks() for name in ("word", "bits"))
+        calendar, slot = np.unique(words.flatten(), return_inverse=True)
+        bitmaps = np.zeros((len(calendar), len(tile)), np.uint64)
+        bitmaps[slot, words.value_parent_indices()] = bits.flatten().to_numpy().view(np.uint64)
+
+        rows, columns = np.flatnonzero(block == low_block), np.flatnonzero(block == high_block)
+        shared = np.zeros((len(rows), len(columns)), np.int64)
+        for word in bitmaps:
+            shared += np.bitwise_count(word[rows, None] & word[columns])
+        min_rate = self.min_lift / self.trading_days
+        expected = days[rows, None] * days[columns] * min_rate.numerator
+        linked = (shared >= self.min_shared_days) & (shared * min_rate.denominator >= expected)
+        at_row, at_column = np.nonzero(np.triu(linked, 1) if low_block == high_block else linked)
+        return np.stack([rows[at_row], columns[at_column]], axis=1), shared[at_row, at_column]
+
+
 def supplier_bundle_pairs(
     sales: DataFrame,
     products: DataFrame,
@@ -37,19 +63,17 @@ def supplier_bundle_pairs(
     Lift is the number of shared days relative to that of two independent products.
     `block_products` sizes the tasks and has no effect on the result.
     """
-    bitmaps, trading_days = _selling_days(sales)
-    # A product shares at most its own days, which rules out the rare and the ubiquitous.
-    eligible = bitmaps.where(
-        (F.col("days") >= min_shared_days)
-        & (F.col("days") * min_lift.numerator <= trading_days * min_lift.denominator)
-    )
-    supplied = products.select("producto_id", "proveedor_id").dropna()
-    tiles = _tiles(checkpoint(eligible.join(supplied, "producto_id")), block_products)
-    pairs = tiles.groupBy(*_TILE).applyInArrow(
-        _tile_search(min_shared_days, min_lift / max(trading_days, 1)),
-        ", ".join(f"{name} bigint" for name in _PAIR),
-    )
-    lift = F.col("shared_days") * trading_days / (F.col("days_a") * F.col("days_b"))
+    tiles, rule = _search(sales, products, min_shared_days, min_lift, block_products)
+
+    def pairs_in(tile: pa.Table) -> pa.Table:
+        ends, shared = rule.links_in(tile)
+        supplier, ids, days = map(np.asarray, tile.select(["proveedor_id", "producto_id", "days"]))
+        one, other = ends.T
+        a, b = np.where(ids[one] < ids[other], [one, other], [other, one])
+        return pa.table([supplier[a], ids[a], ids[b], days[a], days[b], shared], names=_PAIR)
+
+    pairs = tiles.applyInArrow(pairs_in, ", ".join(f"{name} bigint" for name in _PAIR))
+    lift = F.col("shared_days") * rule.trading_days / (F.col("days_a") * F.col("days_b"))
     return pairs.withColumn("lift", lift)
 
 
@@ -58,26 +82,53 @@ def cross_sell_groups(
     products: DataFrame,
     min_shared_days: int = 10,
     min_lift: Fraction = Fraction(3, 2),
+    block_products: int = BLOCK_PRODUCTS,
 ) -> DataFrame:
-    """Chain the pairs with high lift into groups, each named by its lowest product id."""
-    pairs = supplier_bundle_pairs(sales, products, min_shared_days, min_lift)
-    links = checkpoint(pairs.select("product_id_a", "product_id_b"))
-    degrees = (
-        links.select(F.explode(F.array(*links.columns)).alias("node"))
-        .groupBy("node")
-        .agg(F.count("*").alias("links"))
-    )
-    groups = with_group_values(
-        connected_components(links), ["component"], spread_by="node", group_size=("sum", F.lit(1))
-    )
-    return groups.join(degrees, "node").select(
+    """Chain the pairs with high lift into groups, each named by its lowest product id.
+
+    No pair becomes a row. For each of its products, a tile gives the number of links and one
+    product that stands for all that they connect.
+    """
+    tiles, rule = _search(sales, products, min_shared_days, min_lift, block_products)
+
+    def stars_in(tile: pa.Table) -> pa.Table:
+        ends, _ = rule.links_in(tile)
+        ids, links = tile["producto_id"].to_numpy(), np.bincount(ends.ravel(), minlength=len(tile))
+        centres = ids[lowest_reachable(ends, len(tile))]
+        return pa.table({"node": ids, "centre": centres, "links": links}).filter(links > 0)
+
+    stars = checkpoint(tiles.applyInArrow(stars_in, "node bigint, centre bigint, links bigint"))
+    degrees = stars.groupBy("node").agg(F.sum("links").alias("links"))
+    members = connected_components(stars.select("node", "centre"))
+    sized = with_group_values(members, ["component"], spread_by="node", size=("sum", F.lit(1)))
+    return sized.join(degrees, "node").select(
         F.col("node").alias("producto_id"),
         "links",
         F.col("component").alias("group_id"),
-        "group_size",
+        F.col("size").alias("group_size"),
     )
 
 
+def _search(
+    sales: DataFrame,
+    products: DataFrame,
+    min_shared_days: int,
+    min_lift: Fraction,
+    block_products: int,
+) -> tuple[GroupedData, _LinkRule]:
+    """The tiles of the products that can have a link, and the rule to compare them by."""
+    ship_package(sales.sparkSession)
+    bitmaps, trading_days = _selling_days(sales)
+    # A product shares at most its own days, which rules out the rare and the ubiquitous.
+    eligible = bitmaps.where(
+        (F.col("days") >= min_shared_days)
+        & (F.col("days") * min_lift.numerator <= trading_days * min_lift.denominator)
+    )
+    supplied = products.select("producto_id", "proveedor_id").dropna()
+    tiles = _tiles(checkpoint(eligible.join(supplied, "producto_id")), block_products)
+    return tiles.groupBy(*_TILE), _LinkRule(min_shared_days, min_lift, trading_days)
+
+
 def _selling_days(sales: DataFrame) -> tuple[DataFrame, int]:
     """Each product's number of `days` and their sparse bitmap, and the number of trading days."""
     day = F.unix_date("fecha")
@@ -114,30 +165,3 @@ def _tiles(items: DataFrame, block_products: int) -> DataFrame:
         # A fixed number of partitions, because a tile's work far exceeds its size in bytes.
         .repartition(shuffle_partitions(items.sparkSession), *_TILE)
     )
-
-
-def _tile_search(min_shared: int, min_rate: Fraction) -> Callable[[tuple, pa.Table], pa.Table]:
-    """The task that lists a tile's pairs sharing `min_rate` times the product of their days."""
-
-    def pairs_in_tile(key: tuple, tile: pa.Table) -> pa.Table:
-        supplier, low_block, high_block = (part.as_py() for part in key)
-        ids, days, block = (tile[name].to_numpy() for name in ("producto_id", "days", "block"))
-        words, bits = (tile[name].combine_chunks() for name in ("word", "bits"))
-        calendar, slot = np.unique(words.flatten(), return_inverse=True)
-        bitmaps = np.zeros((len(calendar), len(ids)), np.uint64)
-        bitmaps[slot, words.value_parent_indices()] = bits.flatten().to_numpy().view(np.uint64)
-
-        rows, columns = np.flatnonzero(block == low_block), np.flatnonzero(block == high_block)
-        shared = np.zeros((len(rows), len(columns)), np.int64)
-        for word in bitmaps:
-            shared += np.bitwise_count(word[rows, None] & word[columns])
-        expected = days[rows, None] * days[columns] * min_rate.numerator
-        linked = (shared >= min_shared) & (shared * min_rate.denominator >= expected)
-        at_row, at_column = np.nonzero(np.triu(linked, 1) if low_block == high_block else linked)
-
-        one, other = rows[at_row], columns[at_column]
-        a, b = np.where(ids[one] < ids[other], [one, other], [other, one])
-        values = np.full(len(a), supplier), ids[a], ids[b], days[a], days[b]
-        return pa.table([*values, shared[at_row, at_column]], names=_PAIR)
-
-    return pairs_in_tile

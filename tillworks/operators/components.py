@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import with_group_values
-from tillworks.runtime import checkpoint, staging
+from tillworks.runtime import checkpoint, ship_package, staging
 
 # A task reduces this many Arrow batches at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 50
@@ -25,6 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Links have no direction and may repeat. A node that is linked only to itself gets no row.
     """
+    ship_package(links.sparkSession)
     one, other = links.columns
     edges = _stars_within_tasks(links.where(F.col(one) != F.col(other)))
     with staging(links.sparkSession) as park:
@@ -35,6 +36,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         return checkpoint(edges.select(nodes, F.col("low").alias("component")).distinct())
 
 
+def lowest_reachable(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+    """The same within one task, for nodes numbered from 0 and one row of two `ends` per link."""
+    root = np.arange(n_nodes)
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+    return root
+
+
 def _neighbours(edges: DataFrame) -> DataFrame:
     ends = [("high", "low"), ("low", "high")]
     pairs = [F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in ends]
@@ -74,12 +86,7 @@ def _stars_within_tasks(links: DataFrame) -> DataFrame:
     def to_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in batched(batches, _BATCHES_AT_ONCE):
             nodes, ends = np.unique(pd.concat(chunk).to_numpy().ravel(), return_inverse=True)
-            ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
-            while len(ends := ends[ends[:, 0] != ends[:, 1]]):
-                np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-                while (root[root] != root).any():
-                    root = root[root]
-                ends = root[ends]
+            root = lowest_reachable(ends.reshape(-1, 2), len(nodes))
             is_leaf = root != np.arange(len(nodes))
             yield pd.DataFrame({"high": nodes[is_leaf], "low": nodes[root[is_leaf]]})
 
