@@ -46,6 +46,14 @@ def test_every_dropped_line_is_rejected_with_its_text_and_reason(raw):
     ]
 
 
+@pytest.mark.usefixtures("cluster_like")
+def test_later_copies_are_rejected_at_any_position():
+    positions = [-(2**63), -65, -64, -1, 0, 63, 64, 127, 2**63 - 1]
+    lines = [raw_line(position, [7, None][n % 2]) for n, position in enumerate(positions)]
+    rejected = cleaning.rejected_sales(frame(lines, schemas.RAW_SALES))
+    assert unordered(rejected, "secuencia", "reason") == [(n, "duplicate") for n in positions[2:]]
+
+
 def test_all_null_ids_are_one_sale():
     assert listed(clean_of([raw_line(5, None), raw_line(3, None)]), "secuencia") == [(3,)]
 

@@ -9,8 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions import bitsets
 from tillworks.functions.calendar import calendar_parts
 from tillworks.functions.parsing import parse_money, parse_quantity, parse_time
+from tillworks.operators.joins import fits_broadcast
+from tillworks.runtime import checkpoint
 
 PARSERS = {
     "fecha_hora": parse_time,
@@ -95,24 +98,41 @@ def clean_sales(raw: DataFrame) -> DataFrame:
 
 
 def rejected_sales(raw: DataFrame) -> DataFrame:
-    """Every raw line that cleaning drops, unchanged, with the `reason`."""
-    # Matching on the unique `secuencia`, not the sale id, spreads a much-repeated sale evenly.
-    first_copies = (
-        raw.groupBy("venta_id")
-        .agg(F.min("secuencia").alias("secuencia"))
-        .select("secuencia", F.lit(True).alias("is_first"))
-    )
+    """Every raw line that cleaning drops, unchanged, with the `reason`.
+
+    Later copies are marked in a bitmap of positions. The lines stay where they are if that is small
+    enough to broadcast. Otherwise they go to it, evenly however often one sale is repeated.
+    """
+    position = F.col("secuencia")
+    repeats = checkpoint(_later_copies(raw))
+    if fits_broadcast(repeats):
+        repeats = F.broadcast(repeats)
     checked = coerce_types(raw.withColumn("line", F.struct(*raw.columns))).select(
-        "line.*", fault().alias("reason")
+        "line.*", fault().alias("reason"), bitsets.word_of(position).alias("_word")
     )
-    reason = F.when(F.col("is_first"), F.col("reason")).otherwise("duplicate")
+    is_repeat = F.col("_bits").bitwiseAND(bitsets.bit_of(position)) != 0
+    reason = F.when(is_repeat, "duplicate").otherwise(F.col("reason"))
     return (
-        checked.join(first_copies, "secuencia", "left")
+        checked.join(repeats, "_word", "left")
         .select(*raw.columns, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 
 
+def _later_copies(raw: DataFrame) -> DataFrame:
+    """The `secuencia` of every line but the first of its sale, as `_bits` per `_word`."""
+    position = F.col("secuencia")
+    firsts = raw.groupBy("venta_id").agg(F.min(position).alias("secuencia"))
+    # A first copy is listed twice, which clears its bit again.
+    return (
+        raw.select(position)
+        .union(firsts.select(position))
+        .groupBy(bitsets.word_of(position).alias("_word"))
+        .agg(F.bit_xor(bitsets.bit_of(position)).alias("_bits"))
+        .where(F.col("_bits") != 0)
+    )
+
+
 def _typed_with_fault(raw: DataFrame) -> DataFrame:
     typed = coerce_types(raw.withColumn("as_sent", F.struct(*PARSERS)))
     checked = typed.withColumn("reason", fault())
