@@ -1,37 +1,37 @@
 """Audits of the feed and the star: what was loaded, repeated, late, missing or unmatched."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks import schemas
 from tillworks.functions import bitsets
 from tillworks.functions.calendar import date_of, month_start
 from tillworks.functions.money import sum_if
-from tillworks.operators.cleaning import coerce_types, fault
+from tillworks.operators.cleaning import clean_sales, coerce_types, fault
 from tillworks.operators.ordering import with_previous
 from tillworks.operators.totals import totals
 
 
-def load_audit(
-    raw: DataFrame, clean: DataFrame, fact: DataFrame, products: DataFrame, suppliers: DataFrame
-) -> DataFrame:
-    """The row counts of a load, from raw input to loaded tables, as one row."""
+def load_audit(raw: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """The row counts of a load of `raw`, from input to loaded tables, as one row.
 
-    def rows_of(table: DataFrame) -> Column:
-        return table.agg(F.count("*")).scalar()
-
-    feed = raw.agg(
-        F.count("*").alias("raw_rows"), F.count_distinct("categoria").alias("raw_categories")
-    )
-    return feed.withColumn("clean_rows", rows_of(clean)).select(
-        "raw_rows",
-        "raw_categories",
-        (F.col("raw_rows") - F.col("clean_rows")).alias("dropped_rows"),
-        "clean_rows",
+    The fact has a row per clean sale and the product dimension one per name, null included, so
+    neither is built in order to count it.
+    """
+    by_name = clean_sales(raw).groupBy("producto").count()
+    sizes = F.struct(F.sum("count").alias("sales"), F.count("*").alias("names"))
+    by_category = raw.groupBy("categoria").count()
+    feed = by_category.agg(F.sum("count").alias("lines"), F.count("categoria").alias("categories"))
+    lines, sales = (F.coalesce(name, F.lit(0)) for name in ("lines", "clean.sales"))
+    return feed.withColumn("clean", by_name.agg(sizes).scalar()).select(
+        lines.alias("raw_rows"),
+        F.col("categories").alias("raw_categories"),
+        (lines - sales).alias("dropped_rows"),
+        sales.alias("clean_rows"),
         F.lit(len(schemas.CLEAN_SALES)).alias("clean_columns"),
-        rows_of(products).alias("product_rows"),
-        rows_of(suppliers).alias("supplier_rows"),
-        rows_of(fact).alias("fact_rows"),
+        F.col("clean.names").alias("product_rows"),
+        suppliers.agg(F.count("*")).scalar().alias("supplier_rows"),
+        sales.alias("fact_rows"),
     )
 
 

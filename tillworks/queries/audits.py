@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators import audits, modelling, quality
+from tillworks.operators import audits, quality
 from tillworks.operators.cleaning import clean_sales
 from tillworks.queries.common import reported
 from tillworks.queries.sql_parts import CATALOGUE, CLEAN, MONTH_START, VALID, typed_sql
@@ -75,8 +75,7 @@ STAR_INTEGRITY_REPORT_SQL = _rules_sql(
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of a load, from raw input to the tables built from it."""
     tables = Tables(spark, data_dir)
-    clean, products, fact = modelling.build_star(tables.raw)
-    return reported(audits.load_audit(tables.raw, clean, fact, products, tables.suppliers))
+    return reported(audits.load_audit(tables.raw, tables.suppliers))
 
 
 LOAD_AUDIT_SQL = f"""
