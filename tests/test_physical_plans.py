@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.samples import frame, listed, products_of, unordered
 from tillworks.analytics import categories, products
+from tillworks.operators.cleaning import rejected_sales
 from tillworks.operators.joins import near_keys
 from tillworks.operators.ordering import with_running_sums
 from tillworks.queries import all_queries
@@ -15,7 +16,12 @@ from tillworks.sources.tables import Tables
 
 
 @pytest.fixture
-def plan_of(spark, data_dir, capsys):
+def plan_of(spark, data_dir, capsys, monkeypatch):
+    """Gives the plans of a query's checkpoints, followed by that of its result."""
+    frames = type(spark.range(0))
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda rows: rows.explain() or checkpoint(rows))
+
     def explain(name: str) -> str:
         all_queries()[name](spark, str(data_dir / "sf0.001")).explain()
         return capsys.readouterr().out
@@ -54,6 +60,22 @@ def test_the_fact_is_scanned_once_for_only_the_columns_needed(plan_of, name, col
     assert re.findall(r"(\w+)#", scan) == columns
 
 
+@pytest.mark.parametrize("name", ["category_kpis", "city_revenue", "supplier_revenue"])
+def test_revenue_shares_need_no_window_over_all_groups(plan_of, name):
+    assert "Window" not in plan_of(name)
+
+
+def test_the_load_audit_cleans_the_feed_once_and_stores_nothing(plan_of):
+    plan = plan_of("load_audit")
+    assert plan.count("RLIKE(fecha_hora") == 1
+    assert "ExistingRDD" not in plan
+
+
+def test_only_positions_are_shuffled_to_find_the_rejected_lines(spark, data_dir, capsys):
+    rejected_sales(Tables(spark, str(data_dir / "sf0.001")).raw).explain()
+    assert re.findall(r"\w*Exchange", capsys.readouterr().out) == ["BroadcastExchange"]
+
+
 def test_copies_of_a_sale_are_dropped_before_the_only_shuffle(plan_of):
     steps = re.findall(r"\b(?:Exchange|Partial|Final)\b", plan_of("dedupe_first_sale"))
     assert steps == ["Final", "Exchange", "Partial"]

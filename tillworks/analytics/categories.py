@@ -7,26 +7,26 @@ from pyspark.sql import functions as F
 
 from tillworks.analytics.revenue import month_keys
 from tillworks.functions.calendar import MONTHS, date_of
-from tillworks.functions.money import growth_pct, percent, quotient, sum_if
+from tillworks.functions.money import growth_pct, quotient, sum_if
 from tillworks.operators.joins import join_matching_nulls, lookup
 from tillworks.operators.ordering import with_running_sums
-from tillworks.operators.totals import product_totals, totals
+from tillworks.operators.totals import product_totals, totals, with_revenue_share
 from tillworks.runtime import checkpoint
 
 
 def category_kpis(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's volume, revenue, share and number of product names sold."""
     by_name = totals(product_totals(sales, products), "categoria", "producto")
-    all_categories = F.sum("revenue").over(Window.partitionBy())
+    by_category = totals(by_name, "categoria", distinct_skus=F.count("producto"))
     return (
-        totals(by_name, "categoria", distinct_skus=F.count("producto"))
+        with_revenue_share(by_category.drop("min_ticket", "max_ticket"))
         .select(
             "categoria",
             "transactions",
             F.col("units").alias("units_sold"),
             "revenue",
             quotient("revenue", "transactions").alias("avg_ticket"),
-            percent("revenue", all_categories).alias("revenue_share_pct"),
+            "revenue_share_pct",
             "distinct_skus",
         )
         .orderBy(F.desc("revenue"), "categoria")

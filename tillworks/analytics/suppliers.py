@@ -1,11 +1,10 @@
 """Revenue by supplier and by supplier city. Sales without a known supplier are left out."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import percent, quotient
-from tillworks.operators.totals import product_totals, supplier_totals, totals
-from tillworks.runtime import checkpoint
+from tillworks.functions.money import quotient
+from tillworks.operators.totals import product_totals, supplier_totals, totals, with_revenue_share
 
 
 def firm_totals(sales: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -16,34 +15,22 @@ def firm_totals(sales: DataFrame, products: DataFrame, suppliers: DataFrame) ->
 
 def supplier_revenue(sales: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Each supplier's revenue, share and range; ids that share name and city are one supplier."""
-    firms = checkpoint(
-        firm_totals(sales, products, suppliers).select(
-            F.col("nombre").alias("supplier"),
-            "ciudad",
-            F.col("skus").alias("skus_supplied"),
-            "transactions",
-            "revenue",
-        )
+    firms = firm_totals(sales, products, suppliers).select(
+        F.col("nombre").alias("supplier"),
+        "ciudad",
+        F.col("skus").alias("skus_supplied"),
+        "transactions",
+        "revenue",
+    )
+    return (
+        with_revenue_share(firms)
+        .withColumn("avg_ticket", quotient("revenue", "transactions"))
+        .orderBy(F.desc("revenue"), "supplier", "ciudad")
     )
-    overall = firms.agg(F.sum("revenue")).scalar()
-    return firms.withColumns(
-        {
-            "revenue_share_pct": percent("revenue", overall),
-            "avg_ticket": quotient("revenue", "transactions"),
-        }
-    ).orderBy(F.desc("revenue"), "supplier", "ciudad")
 
 
 def city_revenue(sales: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Revenue, its share and the number of selling suppliers per city."""
-    all_cities = F.sum("revenue").over(Window.partitionBy())
-    return (
-        totals(firm_totals(sales, products, suppliers), "ciudad", suppliers=F.count("*"))
-        .select(
-            "ciudad",
-            "suppliers",
-            "revenue",
-            percent("revenue", all_cities).alias("revenue_share_pct"),
-        )
-        .orderBy(F.desc("revenue"), "ciudad")
-    )
+    cities = totals(firm_totals(sales, products, suppliers), "ciudad", suppliers=F.count("*"))
+    shares = with_revenue_share(cities.select("ciudad", "suppliers", "revenue"))
+    return shares.orderBy(F.desc("revenue"), "ciudad")

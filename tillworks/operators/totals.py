@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.calendar import date_of
-from tillworks.functions.money import sum_money
+from tillworks.functions.money import percent, sum_money
+from tillworks.runtime import checkpoint
 from tillworks.schemas import MONEY, MONEY_SUM
 
 # How each measure combines over a group.
@@ -63,3 +64,10 @@ def supplier_totals(by_product: DataFrame, suppliers: DataFrame, *keys: str) ->
     """Roll product totals up to known suppliers, with their columns; `skus` counts the rows."""
     by_supplier = totals(by_product, "proveedor_id", *keys, skus=F.count("*"))
     return by_supplier.join(suppliers, "proveedor_id")
+
+
+def with_revenue_share(groups: DataFrame) -> DataFrame:
+    """Add each row's `revenue_share_pct`. Unlike a window, this never gathers them in one task."""
+    groups = checkpoint(groups)
+    overall = groups.agg(F.sum("revenue")).scalar()
+    return groups.withColumn("revenue_share_pct", percent("revenue", overall))
