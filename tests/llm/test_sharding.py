@@ -2,17 +2,19 @@ import random
 import zlib
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
-from tests.samples import frame, listed
+from tests.samples import frame, listed, unordered
 from tillworks.llm import sharding
-from tillworks.llm.sharding import shard_documents
+from tillworks.llm.sharding import Propagation, shard_documents, write_shards
 
 
-def checked_shards(rows, shards, slack=0.01, **options):
+def checked_shards(rows, shards, slack=0.01, links=None, **options):
     """The shard of each id, after checking sizes, balance and slots."""
-    found = shard_documents(documents(rows), shards, slack=slack, **options).collect()
+    found = shard_documents(documents(rows), shards, links, Propagation(slack, **options)).collect()
     contents = [(doc_id, (text or "").encode()) for doc_id, text in rows]
     expected = [(doc_id, len(data) + 8, zlib.crc32(data)) for doc_id, data in contents]
     assert in_order(row[:3] for row in found) == in_order(expected)
@@ -56,3 +58,27 @@ def test_odd_rows_all_get_a_slot():
 
 def test_an_empty_table_has_no_slots():
     assert listed(shard_documents(documents([]), 3)) == []
+
+
+@pytest.mark.usefixtures("cluster_like")
+def test_written_shards_hold_every_row_in_the_order_of_its_slot(spark, tmp_path):
+    rows = [(n, prose(random.Random(n % 40), 900)) for n in range(120)] + ODD_ROWS
+    docs, location = documents(rows), tmp_path / "shards"
+    write_shards(docs, 3, str(location))
+
+    stored, kept = spark.read.parquet(str(location)), docs.drop("shard").columns
+    assert unordered(stored, *kept) == unordered(docs, *kept)
+    places = "doc_id", "shard", "slot"
+    assert unordered(stored, *places) == unordered(shard_documents(docs, 3), *places)
+    for shard in range(3):
+        files = sorted(location.glob(f"shard={shard}/*.parquet"))
+        slots = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
+        assert slots and slots == list(range(len(slots)))
+
+
+def test_an_empty_table_writes_no_shard_and_nothing_is_overwritten(tmp_path):
+    docs, location = documents([]).select("doc_id", "text"), tmp_path / "shards"
+    write_shards(docs, 3, str(location))
+    assert not list(location.glob("shard=*"))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_shards(docs, 3, str(location))

@@ -6,6 +6,7 @@ largest gains that its remaining capacity allows. Documents without links then l
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,57 +24,96 @@ _EDGES_PER_SALT = 1000
 _GAIN_CLASSES, _LOTS = 64, 4096
 
 
+@dataclass(frozen=True)
+class Propagation:
+    """No shard exceeds the mean size by more than `slack` of it plus one document.
+
+    So a group that is too large is split. The rounds end when one uncuts less than `tolerance` of
+    the links. If nearly all documents have links, only the slack leaves room to move: allow more of
+    it, or more rounds.
+    """
+
+    slack: float = 0.01
+    max_rounds: int = 10
+    tolerance: float = 0.01
+
+
 def shard_documents(
     docs: DataFrame,
     shards: int,
     links: DataFrame | None = None,
-    *,
-    slack: float = 0.01,
-    max_rounds: int = 10,
-    tolerance: float = 0.01,
+    rounds: Propagation = Propagation(),
 ) -> DataFrame:
     """Give every row a `shard` and a `slot` in it, both counted from 0 without gaps in the slots.
 
     `links` has two columns of ids. By default each text is linked with the first copy of it. Also
     returns `doc_id`, `size` (UTF-8 bytes plus `RECORD_OVERHEAD`) and `text_crc32`.
 
-    No shard exceeds the mean size by more than `slack` of it plus one document, so a group that is
-    too large is split. The rounds end when one uncuts less than `tolerance` of the links. If nearly
-    all documents have links, only the slack leaves room to move: allow more of it, or more rounds.
-
     A null text counts as empty. Rows that share a linked id move together and get a slot each. Rows
     without an id have no links. Repeated links, loops and links to unknown ids have no effect.
     """
+    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    with staging(docs.sparkSession, release_shuffles=True) as park:
+        return store(_places(numbered, shards, links, park, rounds).drop("row"))
+
+
+def write_shards(
+    docs: DataFrame,
+    shards: int,
+    location: str,
+    links: DataFrame | None = None,
+    rounds: Propagation = Propagation(),
+) -> None:
+    """Write every row, placed as by `shard_documents`, as Parquet under `location/shard=<n>`.
+
+    A shard of any size is written by many tasks; its files, in the order of their numbers, hold its
+    slots in order. Rows keep their columns, except any already named `shard` or `slot`. An empty
+    shard gets no folder. `location` must not exist yet.
+    """
+    record = F.struct("*").dropFields("shard", "slot").alias("record")
+    with staging(docs.sparkSession, release_shuffles=True) as park:
+        # Ids may be null or repeated, so rows find their places by a stored number.
+        records = park(docs.select(record, F.monotonically_increasing_id().alias("row")))
+        numbered = records.select("record.doc_id", "record.text", "row")
+        places = park(_places(numbered, shards, links, park, rounds).select("row", "shard", "slot"))
+        placed = records.join(places, "row").select("record.*", "shard", "slot")
+        in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+        in_order.write.parquet(location, partitionBy="shard")
+
+
+def _places(
+    numbered: DataFrame, shards: int, links: DataFrame | None, park: Park, rounds: Propagation
+) -> DataFrame:
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     content = F.coalesce("text", F.lit("")).cast("binary")
-    rows = docs.select(
-        "doc_id",
-        (F.length(content).cast("long") + RECORD_OVERHEAD).alias("size"),
-        F.crc32(content).alias("text_crc32"),
-        F.unhex(F.sha2(content, 256)).alias("digest"),
-        F.monotonically_increasing_id().alias("row"),
+    rows = park(
+        numbered.select(
+            "doc_id",
+            (F.length(content).cast("long") + RECORD_OVERHEAD).alias("size"),
+            F.crc32(content).alias("text_crc32"),
+            F.unhex(F.sha2(content, 256)).alias("digest"),
+            "row",
+        )
     )
-    with staging(docs.sparkSession, release_shuffles=True) as park:
-        rows = park(rows)
-        edges, degrees = _edges(_links_to_first_copy(rows, park) if links is None else links, park)
-        total = rows.agg(F.sum("size")).first()[0] or 0
-        sizes = rows.groupBy("doc_id").agg(F.sum("size").alias("size"))
-        nodes = park(sizes.join(degrees, "doc_id"))
-        linked_size, ends = (value or 0 for value in nodes.groupBy().sum("size", "degree").first())
-
-        placed = park(_pour(nodes, ["doc_id"], [0] * shards, linked_size))
-        capacity = total / shards * (1 + slack)
-        placed = _propagate(placed, edges, shards, capacity, max_rounds, tolerance * ends / 2, park)
-
-        rows = park(rows.drop("digest").join(placed.select("doc_id", "shard"), "doc_id", "left"))
-        order = ["doc_id", "text_crc32", "row"]
-        free = rows.where("shard is null").drop("shard")
-        levelled = _pour(free, order, _loads(placed, shards), total - linked_size)
-        everyone = park(rows.where("shard is not null").unionByName(levelled))
-        numbered = with_running_sums(everyone, _shuffled(order), ["shard"], count=F.lit(1))
-        slot = (F.col("running_count") - 1).alias("slot")
-        return store(numbered.select("doc_id", "size", "text_crc32", "shard", slot))
+    edges, degrees = _edges(_links_to_first_copy(rows, park) if links is None else links, park)
+    total = rows.agg(F.sum("size")).first()[0] or 0
+    sizes = rows.groupBy("doc_id").agg(F.sum("size").alias("size"))
+    nodes = park(sizes.join(degrees, "doc_id"))
+    linked_size, ends = (value or 0 for value in nodes.groupBy().sum("size", "degree").first())
+
+    placed = park(_pour(nodes, ["doc_id"], [0] * shards, linked_size))
+    capacity, least_gain = total / shards * (1 + rounds.slack), rounds.tolerance * ends / 2
+    placed = _propagate(placed, edges, shards, capacity, rounds.max_rounds, least_gain, park)
+
+    rows = park(rows.drop("digest").join(placed.select("doc_id", "shard"), "doc_id", "left"))
+    order = ["doc_id", "text_crc32", "row"]
+    free = rows.where("shard is null").drop("shard")
+    levelled = _pour(free, order, _loads(placed, shards), total - linked_size)
+    everyone = park(rows.where("shard is not null").unionByName(levelled))
+    counted = with_running_sums(everyone, _shuffled(order), ["shard"], count=F.lit(1))
+    slot = (F.col("running_count") - 1).alias("slot")
+    return counted.select("doc_id", "size", "text_crc32", "shard", slot, "row")
 
 
 def _links_to_first_copy(rows: DataFrame, park: Park) -> DataFrame:
