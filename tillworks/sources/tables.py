@@ -10,11 +10,15 @@ from tillworks.sources.files import arriving_files
 from tillworks.sources.warehouse import Table, Warehouse
 
 BY_SALE_MONTH = "left(cast(cast(fecha_hora as date) as string), 7)"
+# Four million neighbouring ids fill a file, whose statistics then let a search for others skip it.
+BY_ID_RANGE = "shiftright(venta_id, 22)"
 
 RAW_SALES = Table("ventas_raw", schemas.RAW_SALES, key=("secuencia",))
 CSV_LINES = Table("ventas_csv", schemas.CSV_LINES)
 WORKBOOKS = Table("ventas_xlsx", schemas.WORKBOOKS)
-FACT = Table("fact_ventas", schemas.FACT, key=("venta_id",), partition=BY_SALE_MONTH)
+FACT = Table(
+    "fact_ventas", schemas.FACT, key=("venta_id",), partition=BY_SALE_MONTH, block=BY_ID_RANGE
+)
 PRODUCTS = Table("dim_productos", schemas.PRODUCTS, key=("producto_id",))
 SUPPLIERS = Table("dim_proveedores", schemas.SUPPLIERS, key=("proveedor_id",))
 SUPPLIER_CHANGES = Table("proveedores_cambios", schemas.SUPPLIER_CHANGES)

@@ -27,6 +27,7 @@ class Table:
     `key` names the columns that identify a row. `partition` is a SQL expression with a bounded
     number of plain values, such as a month, which is stored as the partition column `periodo`.
     `rebalance` shuffles before a write, to give small partitions few files and large ones many.
+    `block` is a SQL expression that divides a partition in that shuffle, whatever its size.
     """
 
     name: str
@@ -35,6 +36,7 @@ class Table:
     partition: str | None = None
     partition_column: str = "periodo"
     rebalance: bool = True
+    block: str | None = None
 
     def partitions_of(self, rows: DataFrame) -> list[str] | None:
         """The partitions that `rows` fall into; None, meaning all, for an unpartitioned table."""
@@ -48,7 +50,8 @@ class Table:
             return rows.write.format("parquet")
         labelled = rows.withColumn(self.partition_column, self._partition_value())
         if self.rebalance:
-            labelled = labelled.hint("rebalance", self.partition_column)
+            blocks = labelled.withColumn("_block", F.expr(self.block or "0"))
+            labelled = blocks.hint("rebalance", self.partition_column, "_block").drop("_block")
         return labelled.write.format("parquet").partitionBy(self.partition_column)
 
     def reader(self, spark: SparkSession) -> DataFrameReader:
