@@ -24,6 +24,9 @@ CONCURRENT_ACTIONS = 6
 Park = Callable[..., DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Writers and readers hold a whole row group in memory, and one stored row may take megabytes. So
+# groups are small, and their size is checked from the first row on.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 _contexts_with_package = WeakSet()
 
 
@@ -113,7 +116,7 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -
 
 
 def _written(rows: DataFrame, location: str, *partition_by: str) -> DataFrame:
-    rows.write.parquet(location, partitionBy=[*partition_by] or None)
+    rows.write.options(**_SMALL_ROW_GROUPS).parquet(location, partitionBy=[*partition_by] or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
