@@ -71,9 +71,7 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """Keep one unchanged row for each text of `exact_duplicates`, even if that row is repeated."""
-    winners = exact_duplicates(docs).where("kept").select(F.struct("doc_id", "digest"))
-    identity = F.struct("doc_id", sha256(even_spaces(F.col("text"))).alias("digest"))
-    return keep_chosen(docs, identity, winners)
+    return keep_chosen(docs, exact_duplicates(docs), sha256(even_spaces(F.col("text"))))
 
 
 def _hot_digests(rows: DataFrame) -> DataFrame:

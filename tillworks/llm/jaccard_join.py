@@ -111,11 +111,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Rows are chosen by id, null being one id: a row stays if its id names any component. Of rows
     equal in id and text, one stays. Null and blank texts link with nothing, so they stay.
     """
-    components = similarity_components(docs, similarity)
-    firsts = components.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    # Within a struct, null equals null.
-    identity = F.struct(F.col("doc_id").cast("long").alias("id"))
-    return keep_chosen(docs, identity, firsts.select(identity), "text")
+    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return keep_chosen(docs, similarity_components(docs, similarity).withColumn("kept", is_first))
 
 
 def _index(

@@ -1,8 +1,12 @@
 """Applying a decision about documents to the rows that hold them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.cleaning import dedupe_first
+from tillworks.operators.joins import join_matching_nulls, lookup
+from tillworks.runtime import store
+
 
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that no column of `rows` has."""
@@ -12,15 +16,37 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def keep_chosen(docs: DataFrame, identity: Column, chosen: DataFrame, *apart_by: str) -> DataFrame:
-    """One unchanged row for each `identity` that the one column of `chosen` lists.
+def keep_chosen(docs: DataFrame, verdicts: DataFrame, digest: Column | None = None) -> DataFrame:
+    """The unchanged rows that `verdicts`, with a `doc_id` and `kept` for each of them, lets stay.
 
-    Rows that differ in a column of `apart_by` each stay. Among the others, the text and then the
-    remaining columns decide, so the choice does not depend on the order of the rows.
+    An id that occurs once decides alone, so only the other ids are looked up. Rows that share an
+    id, null being one, are matched by `digest` to the verdicts' column of that name. Without a
+    digest, all texts of an id stay if any does. Of rows that cannot be told apart so, one stays.
     """
-    key, place = unused_name(docs, "key"), unused_name(docs, "place")
-    rest = F.to_json(F.struct("*").dropFields("text"))
-    same = Window.partitionBy(key, *apart_by).orderBy(F.xxhash64("text"), rest)
-    kept = docs.withColumn(key, identity).join(chosen.toDF(key), key, "left_semi")
-    kept = kept.withColumn(place, F.row_number().over(same))
-    return kept.where(F.col(place) == 1).drop(key, place)
+    per_id = verdicts.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("kept").alias("kept"))
+    exceptions = store(per_id.where("rows > 1 or not kept"))
+    # Salting by input partition spreads a frequent id even if its rows are all equal.
+    rows = docs.select("doc_id", F.struct("*").alias("row"), F.spark_partition_id().alias("part"))
+
+    def matched(ids: DataFrame, how: str) -> DataFrame:
+        ids = ids.select("doc_id")
+        found = lookup(rows, ids, "doc_id", spread_by="part", how=how, match_nulls=True)
+        return found.select("row.*")
+
+    alone, shared_ids = matched(exceptions, "left_anti"), exceptions.where("kept")
+    if shared_ids.isEmpty():
+        return alone
+    sharing = matched(shared_ids, "left_semi")
+    if digest is None:
+        firsts = _one_per_digest(sharing, F.sha2("text", 256))
+    else:
+        chosen = verdicts.where("kept").select("doc_id", "digest").distinct()
+        firsts = join_matching_nulls(_one_per_digest(sharing, digest), chosen, chosen.columns)
+    return alone.union(firsts.select("row.*"))
+
+
+def _one_per_digest(docs: DataFrame, digest: Column) -> DataFrame:
+    """One `row` per id and digest. Its text and other columns decide, not the order of the rows."""
+    rows = docs.select("doc_id", digest.alias("digest"), F.struct("*").alias("row"))
+    order = F.xxhash64("row.text"), F.to_json(F.col("row").dropFields("text"))
+    return dedupe_first(rows, ["doc_id", "digest"], order)
