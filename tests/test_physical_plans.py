@@ -81,6 +81,17 @@ def test_copies_of_a_sale_are_dropped_before_the_only_shuffle(plan_of):
     assert steps == ["Final", "Exchange", "Partial"]
 
 
+def test_product_ids_take_one_shuffle_of_the_products(plan_of):
+    plan = plan_of("product_dimension")
+    assert re.findall(r"Exchange (range|shufflepartitionid)", plan) == ["range"]
+
+
+def test_sorted_sales_are_reduced_to_versions_before_they_are_shuffled_again(plan_of):
+    above_the_sort = plan_of("product_attribute_history").split("Exchange rangepartitioning")[0]
+    steps = re.findall(r"\b(?:Exchange|HashAggregate|Sort)\b", above_the_sort)
+    assert steps[-3:] == ["HashAggregate", "Sort", "Sort"]
+
+
 def test_filters_after_cleaning_do_not_repeat_the_parsing(plan_of):
     assert plan_of("top_products").count("RLIKE(fecha_hora") == 1
 

@@ -18,6 +18,8 @@ from tillworks.runtime import checkpoint, shuffle_partitions
 Ordering = Sequence[Column | str]
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
+# The lower 33 bits of `monotonically_increasing_id` count the rows of a partition.
+_IDS_PER_PARTITION = 1 << 33
 
 
 def with_running_sums(
@@ -43,8 +45,12 @@ def with_running_sums(
 
 def with_position(rows: DataFrame, order_by: Ordering, name: str) -> DataFrame:
     """Number the rows from 1, without gaps."""
-    numbered = with_running_sums(rows, order_by, position=F.lit(1))
-    return numbered.withColumnRenamed("running_position", name).drop("overall_position")
+    sliced = checkpoint(_counted_in_task(_ranged(rows, order_by), order_by, name))
+    per_slice = sliced.groupBy("_slice").agg(F.max(name).alias("_rows"))
+    carried = {"_before": F.sum("_rows").over(_slices_of_group(()).rowsBetween(_START, -1))}
+    position = F.coalesce("_before", F.lit(0)) + F.col(name)
+    joined = _with_carried(sliced, per_slice, (), carried)
+    return joined.withColumn(name, position).drop("_slice", "_before")
 
 
 def with_previous(rows: DataFrame, order_by: Ordering, value: Column, name: str) -> DataFrame:
@@ -69,17 +75,16 @@ def collapse_runs(
     `run_no` counts a group's runs from 1. Each value is aggregated over the run and given as
     `name=(function, input)`, the function being 'min', 'max' or 'sum'.
     """
-    in_slice = _rows_of_slice(order_by, within)
-    state = F.struct(*same)
-    starts = (~state.eqNullSafe(F.lag(state).over(in_slice))).cast("int")
-    so_far = in_slice.rowsBetween(_START, 0)
-    pieces = checkpoint(
-        _task_per_slice(_slice(rows, order_by, within))
-        .withColumn("_starts", starts)
-        .withColumn("_piece", F.sum("_starts").over(so_far))
-        .groupBy("_slice", *within, "_piece", *same)
-        .agg(*[F.call_function(*value).alias(name) for name, value in values.items()])
+    state, ordering = F.struct(*same), [*within, *order_by]
+    counted = _counted_in_task(_ranged(rows, ordering), ordering, "_row")
+    counted = _counted_in_task(counted, [*within, *same, "_row"], "_row_of_state")
+    # Both counts advance in step along a run, so it is aggregated before the next shuffle.
+    pieces = counted.groupBy("_slice", *within, *same, F.expr("_row - _row_of_state as _lead")).agg(
+        F.min("_row").alias("_row"),
+        *[F.call_function(*value).alias(name) for name, value in values.items()],
     )
+    piece = F.row_number().over(_rows_of_slice(["_row"], within)).cast("long")
+    pieces = checkpoint(_task_per_slice(pieces).withColumn("_piece", piece).drop("_row", "_lead"))
 
     # A slice's first piece continues the run before it if the previous slice ended in its state.
     slices = _slices_of_group(within)
@@ -118,10 +123,18 @@ def _with_carried(
 
 
 def _slice(rows: DataFrame, order_by: Ordering, within: Sequence[str]) -> DataFrame:
-    # Range bounds come from a sample. The checkpoint pins them, so that every reader and every
-    # retried task sees the same slices.
-    ranged = rows.repartitionByRange(*within, *order_by)
-    return checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
+    return checkpoint(_ranged(rows, [*within, *order_by]))
+
+
+def _ranged(rows: DataFrame, order_by: Ordering) -> DataFrame:
+    """One `_slice` per task. The bounds come from a sample, so checkpoint before reading twice."""
+    return rows.repartitionByRange(*order_by).withColumn("_slice", F.spark_partition_id())
+
+
+def _counted_in_task(rows: DataFrame, order_by: Ordering, name: str) -> DataFrame:
+    """Number each task's rows from 1. A window would shuffle them first."""
+    number = F.monotonically_increasing_id() % _IDS_PER_PARTITION + 1
+    return rows.sortWithinPartitions(*order_by).withColumn(name, number)
 
 
 def _task_per_slice(sliced: DataFrame) -> DataFrame:
