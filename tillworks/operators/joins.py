@@ -2,19 +2,21 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
-from tillworks.runtime import checkpoint, shuffle_partitions
+from tillworks.runtime import checkpoint, shuffle_partitions, store
 
 # This many of the most frequent keys are salted, so no other key has over 0.1% of the rows.
 HOT_KEYS = 1000
 # Salts land on partitions at random, so it takes several for each to fill them evenly.
 _SALTS_PER_PARTITION = 8
 _KEY_RANGES = 64
+_USE_LEVELS_PER_OCTAVE = 8
 
 
 def join_matching_nulls(
@@ -34,6 +36,7 @@ def lookup(
     spread_by: str,
     how: str = "left",
     match_nulls: bool = False,
+    in_place: bool = False,
 ) -> DataFrame:
     """Add to many rows the columns of a table that has one row per key.
 
@@ -41,16 +44,20 @@ def lookup(
     Otherwise the rows of the most frequent keys are dealt over all partitions by `spread_by`, a
     column with many values, and only those keys' table rows are copied. Both inputs may be read
     twice, so pass stored or checkpointed ones.
+
+    With `in_place`, the most used part of a larger table is still broadcast, within the same
+    threshold. Only the rows of the other keys are shuffled, for two more reads of `rows`.
     """
-    keys = [key]
+    join = join_matching_nulls if match_nulls else DataFrame.join
     if fits_broadcast(table):
-        table = F.broadcast(table)
-    else:
-        rows, table = _salt_hot_keys(rows, table, key, spread_by)
-        keys.append("_salt")
-    if match_nulls:
-        return join_matching_nulls(rows, table, keys, how).drop("_salt")
-    return rows.join(table, keys, how).drop("_salt")
+        return join(rows, F.broadcast(table), [key], how).drop("_salt")
+    if not in_place or broadcast_limit(rows.sparkSession) <= 0:
+        return join(*_salt_hot_keys(rows, table, key, spread_by), [key, "_salt"], how).drop("_salt")
+    frequent, rare = _split_by_use(rows, table, key)
+    others = join(rows, F.broadcast(frequent.select(key)), [key], "left_anti")
+    return join(rows, F.broadcast(frequent), [key], "inner").unionByName(
+        lookup(others, rare, key, spread_by=spread_by, how=how, match_nulls=match_nulls)
+    )
 
 
 def in_key_range(other: DataFrame, key: str) -> Column:
@@ -78,18 +85,15 @@ def near_keys(other: DataFrame, key: str) -> Column:
     return reduce(or_, tests, F.lit(False))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes; negative if broadcasts are switched off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's uncompressed size is within the session's broadcast threshold."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if limit < 0:
-        return False
-    row_bytes = F.lit(8 * (len(table.columns) + 1))
-    for field in table.schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType):
-            row_bytes += 8 * F.coalesce(F.array_size(field.name), F.lit(0))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    limit = broadcast_limit(table.sparkSession)
+    return limit >= 0 and (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= limit
 
 
 def with_group_values(
@@ -112,6 +116,30 @@ def with_group_values(
     return join_matching_nulls(salted, combined, [*keys, "_salt"]).drop("_salt")
 
 
+def _row_bytes(table: DataFrame) -> Column:
+    row_bytes = F.lit(8 * (len(table.columns) + 1))
+    for field in table.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, ArrayType):
+            row_bytes += 8 * F.coalesce(F.array_size(field.name), F.lit(0))
+    return row_bytes
+
+
+def _split_by_use(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """As many of a large table's most used rows as fit a broadcast, and all its other rows."""
+    # Levels of use are logarithmic, so there are a few hundred at most.
+    level = F.floor(F.log2(F.count("*")) * _USE_LEVELS_PER_OCTAVE)
+    uses = rows.groupBy(F.xxhash64(key).alias("_hash")).agg(level.alias("_use"))
+    matched = table.join(uses, F.xxhash64(key) == F.col("_hash"), "left")
+    rated = store(matched.drop("_hash").fillna({"_use": -1}))
+    sizes = sorted(rated.groupBy("_use").agg(F.sum(_row_bytes(table))).collect(), reverse=True)
+    totals, limit = accumulate(size for _, size in sizes), broadcast_limit(rows.sparkSession)
+    fitting = [use for (use, _), total in zip(sizes, totals) if total <= limit]
+    is_frequent = F.col("_use").isin(fitting)
+    return rated.where(is_frequent).drop("_use"), rated.where(~is_frequent).drop("_use")
+
+
 def _salt_count(rows: DataFrame) -> int:
     return _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 

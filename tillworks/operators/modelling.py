@@ -42,7 +42,7 @@ def supplier_dimension(master: DataFrame) -> DataFrame:
 def sales_fact(clean: DataFrame, products: DataFrame) -> DataFrame:
     """The ten fact columns. A name listed twice gives its lowest id, an unknown name a null id."""
     ids = products.groupBy("producto").agg(F.min("producto_id").alias("producto_id"))
-    keyed = lookup(clean, ids, "producto", spread_by="venta_id", match_nulls=True)
+    keyed = lookup(clean, ids, "producto", spread_by="venta_id", match_nulls=True, in_place=True)
     return keyed.select(*schemas.FACT.names)
 
 
@@ -56,7 +56,7 @@ def build_star(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 def described_sales(fact: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Every sale with the columns of its product and supplier, null where they are unknown."""
     catalogue = lookup(products, suppliers, "proveedor_id", spread_by="producto_id")
-    return lookup(fact, catalogue, "producto_id", spread_by="venta_id")
+    return lookup(fact, catalogue, "producto_id", spread_by="venta_id", in_place=True)
 
 
 def product_attribute_history(clean: DataFrame) -> DataFrame:

@@ -13,11 +13,11 @@ from tillworks import schemas
 from tillworks.analytics.summaries import extensible_daily_summary
 from tillworks.functions.calendar import date_of
 from tillworks.operators import merging
-from tillworks.operators.joins import near_keys
+from tillworks.operators.joins import in_key_range, near_keys
 from tillworks.plans import outputs
 from tillworks.plans.load import CleanSales, store_clean_sales
 from tillworks.plans.outputs import DAILY_SUMMARY, OFFERED_IDS, SUPPLIER_VERSIONS
-from tillworks.runtime import checkpoint, concurrently
+from tillworks.runtime import checkpoint, concurrently, staging, store
 from tillworks.sources.catalog import refresh_published
 from tillworks.sources.extracts import SUPPLIERS_EXTRACT
 from tillworks.sources.tables import FACT, PRODUCTS, STAR, SUPPLIERS, Tables
@@ -98,9 +98,11 @@ def merge_sales(update: Update, clean: DataFrame, products: DataFrame) -> DataFr
 
     Only the months that a feed sale belongs to, or used to belong to, are rewritten.
     """
-    feed = checkpoint(merging.feed_fact(clean, products))
-    months = FACT.partitions_of(_with_replaced(feed, update.warehouse.read(FACT)))
-    update.upsert(FACT, feed, partitions=months)
+    feed = store(merging.feed_fact(clean, products))
+    with staging(update.spark) as park:
+        replaced = park(_replaced(feed, update.warehouse.read(FACT)))
+        months = FACT.partitions_of(replaced.union(feed.select(*replaced.columns)))
+        update.upsert(FACT, feed, replacing=replaced, partitions=months)
     if OFFERED_IDS.name in update.marks:
         update.append(OFFERED_IDS, feed.select("venta_id"))
     return feed
@@ -122,24 +124,28 @@ def refresh_daily_summary(
         return update.warehouse.read(FACT, months)
 
     update.derive(DAILY_SUMMARY, lambda: extensible_daily_summary(stored_sales()))
-    feed = checkpoint(clean.where(F.col("venta_id").isNotNull()).select(*_SUMMARISED))
     sale_date = date_of("fecha_hora")
-    changed = _with_replaced(feed, stored_sales())
-    touched = checkpoint(changed.select(sale_date.alias("fecha")).distinct())
-    current = (
-        stored_sales(touched)
-        .select(*_SUMMARISED)
-        # The calendar bounds this broadcast.
-        .join(F.broadcast(touched), sale_date == F.col("fecha"), "left_semi")
-        .join(feed, "venta_id", "left_anti")
-        .unionByName(feed)
-    )
-    update.upsert(DAILY_SUMMARY, extensible_daily_summary(current), replacing=touched)
+    with staging(update.spark) as park:
+        feed = park(clean.where(F.col("venta_id").isNotNull()).select(*_SUMMARISED))
+        replaced = park(_replaced(feed, stored_sales()))
+        changed = replaced.union(feed.select(*replaced.columns))
+        touched = checkpoint(changed.select(sale_date.alias("fecha")).distinct())
+        current = (
+            stored_sales(touched)
+            .select(*_SUMMARISED)
+            # The calendar bounds this broadcast.
+            .join(F.broadcast(touched), sale_date == F.col("fecha"), "left_semi")
+            .join(replaced, "venta_id", "left_anti")
+            .unionByName(feed)
+        )
+        update.upsert(DAILY_SUMMARY, extensible_daily_summary(current), replacing=touched)
     return touched
 
 
-def _with_replaced(feed: DataFrame, fact: DataFrame) -> DataFrame:
-    """The id and time of every feed sale and of every stored sale that it replaces."""
-    new = feed.select("venta_id", "fecha_hora")
-    stored = fact.where(near_keys(feed, "venta_id")).select(*new.columns)
-    return new.unionByName(stored.join(new, "venta_id", "left_semi"))
+def _replaced(feed: DataFrame, fact: DataFrame) -> DataFrame:
+    """The id and time of every stored sale that a feed sale replaces.
+
+    They are usually far fewer than the feed, and can then be taken out without a shuffle.
+    """
+    stored = fact.where(near_keys(feed, "venta_id")).select("venta_id", "fecha_hora")
+    return stored.join(feed.where(in_key_range(stored, "venta_id")), "venta_id", "left_semi")

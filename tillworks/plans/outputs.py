@@ -82,7 +82,7 @@ def export_star(update: Update) -> None:
     if EXPORTED in update.marks:
         return
     fact, products, suppliers = map(warehouse.read, STAR)
-    sales = lookup(fact, products, "producto_id", spread_by="venta_id")
+    sales = lookup(fact, products, "producto_id", spread_by="venta_id", in_place=True)
     exports = [
         partial(export_sales, warehouse, sales.withColumn("fecha", date_of("fecha_hora"))),
         partial(export_days, warehouse, warehouse.read(DAILY_SUMMARY)),

@@ -47,12 +47,12 @@ class Table:
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.partition is None:
-            return rows.write.format("parquet")
+            return _parquet_writer(rows)
         labelled = rows.withColumn(self.partition_column, self._partition_value())
         if self.rebalance:
             blocks = labelled.withColumn("_block", F.expr(self.block or "0"))
             labelled = blocks.hint("rebalance", self.partition_column, "_block").drop("_block")
-        return labelled.write.format("parquet").partitionBy(self.partition_column)
+        return _parquet_writer(labelled).partitionBy(self.partition_column)
 
     def reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("parquet")
@@ -142,6 +142,10 @@ class Warehouse:
         _no_rows(self.spark, schema).write.parquet(location, mode="overwrite")
 
 
+def _parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.format("parquet").option("compression", "zstd")
+
+
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
     return spark.range(1).select(*nulls).limit(0)
