@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.samples import frame, products_of, raw_line, sale, settings, unordered
 from tillworks import runtime, schemas
 from tillworks.operators import cleaning, joins, modelling
-from tillworks.plans import incremental
+from tillworks.plans import incremental, load
 from tillworks.sources.tables import FACT
 from tillworks.sources.updates import updating
 
@@ -63,3 +63,35 @@ def test_a_merge_keeps_only_compressed_copies_of_the_sales(spark, warehouse):
     layouts = [pq.read_metadata(file) for file in local_files(stored)]
     codecs = {layout.row_group(0).column(0).compression for layout in layouts if layout.num_rows}
     assert codecs == {"ZSTD"}
+
+
+def test_a_load_shuffles_only_the_lines_that_may_have_a_copy(warehouse, monkeypatch):
+    shuffled, dedupe = [], cleaning.dedupe_first
+
+    def counting(rows, keys):
+        shuffled.append(rows.count())
+        return dedupe(rows, keys)
+
+    monkeypatch.setattr(cleaning, "dedupe_first", counting)
+    lines = [raw_line(n, n % 990) for n in range(1000)]
+    clean = load.store_clean_sales(warehouse, frame(lines, schemas.RAW_SALES))
+    assert shuffled == [20]
+    assert (clean.raw_rows, clean.clean_rows) == (1000, 990)
+    assert unordered(clean.rows, "secuencia") == [(n,) for n in range(990)]
+
+
+@pytest.mark.parametrize("limit", ["-1", "24", "200", "10m"])
+def test_a_full_filter_of_repeats_changes_no_first_copy(spark, limit):
+    ids = [None, -3, None, *range(300), *range(0, 300, 4), -3]
+    lines = [raw_line(-n, key, total="4" if n % 9 else "?") for n, key in enumerate(ids)]
+    raw = frame([*lines, lines[8]], schemas.RAW_SALES)
+    expected = unordered(cleaning.clean_sales(raw))
+    with settings(spark, {THRESHOLD: limit}):
+        assert unordered(cleaning.clean_sales(raw, in_place=True)) == expected
+
+
+@pytest.mark.parametrize("ids", [[], [1, 2], [1, 1]])
+def test_a_load_counts_feeds_without_lines_repeats_or_single_lines(warehouse, ids):
+    raw = frame([raw_line(n, key) for n, key in enumerate(ids)], schemas.RAW_SALES)
+    clean = load.store_clean_sales(warehouse, raw)
+    assert (clean.raw_rows, clean.clean_rows) == (len(ids), len(set(ids)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillworks.functions import bitsets
 from tillworks.functions.calendar import calendar_parts
 from tillworks.functions.parsing import parse_money, parse_quantity, parse_time
-from tillworks.operators.joins import fits_broadcast
+from tillworks.operators.joins import broadcast_limit, fits_broadcast
 from tillworks.runtime import checkpoint
 
 PARSERS = {
@@ -25,6 +25,8 @@ PARSERS = {
 # Faults that point to a broken till rather than a void sale. A strict load refuses them.
 UNREADABLE = ("bad_time", "bad_quantity")
 
+_BYTES_PER_FILTER_WORD = 24
+
 
 def dedupe_first(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str] = ("secuencia",)
@@ -70,11 +72,20 @@ def fault() -> Column:
     )
 
 
-def screen_sales(raw: DataFrame, keys: Sequence[str] = ("venta_id",)) -> DataFrame:
+def screen_sales(
+    raw: DataFrame, keys: Sequence[str] = ("venta_id",), *, in_place: bool = False
+) -> DataFrame:
     """The first copy of every sale, typed, with its fault as `reason`.
 
     Faulty sales keep their original text in the struct `as_sent`.
+
+    With `in_place`, the keys are counted at once, and only lines that may have a copy are shuffled.
+    That takes three reads of `raw`, and pays off if most columns are kept.
     """
+    words = broadcast_limit(raw.sparkSession) // _BYTES_PER_FILTER_WORD if in_place else 0
+    if words > 0:
+        single, doubtful = _split_off_repeats(raw, keys, words)
+        return _typed_with_fault(single).unionByName(screen_sales(doubtful, keys))
     # Typing comes before the shuffle, which then moves compact values, and later filters cannot
     # be pushed into the parsing and repeat it.
     return dedupe_first(_typed_with_fault(raw), keys)
@@ -92,9 +103,9 @@ def unreadable(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reason").isin(*UNREADABLE)).withColumns(sent).drop("as_sent")
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
+def clean_sales(raw: DataFrame, *, in_place: bool = False) -> DataFrame:
     """The 13 clean columns of every valid first copy, plus any further columns of `raw`."""
-    return accepted(screen_sales(raw))
+    return accepted(screen_sales(raw, in_place=in_place))
 
 
 def rejected_sales(raw: DataFrame) -> DataFrame:
@@ -133,6 +144,24 @@ def _later_copies(raw: DataFrame) -> DataFrame:
     )
 
 
+def _split_off_repeats(
+    raw: DataFrame, keys: Sequence[str], words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The lines whose key surely occurs once, and the others.
+
+    Repeated keys go into a Bloom filter of at most `words` 64-bit words. However full it gets, it
+    misses no repeat: it only counts more single lines among the others.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(words))
+    first, second, third = (bitsets.bit_of(F.shiftright(hashed, shift)) for shift in (0, 6, 12))
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    repeated = raw.groupBy(*keys).agg(F.count("*").alias("_copies")).where("_copies > 1")
+    marks = checkpoint(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return tuple(raw.join(F.broadcast(marks), is_marked, how) for how in ("left_anti", "left_semi"))
+
+
 def _typed_with_fault(raw: DataFrame) -> DataFrame:
     typed = coerce_types(raw.withColumn("as_sent", F.struct(*PARSERS)))
     checked = typed.withColumn("reason", fault())

@@ -123,8 +123,9 @@ def store_clean_sales(warehouse: Warehouse, raw: DataFrame, strict: bool = False
 
     In strict mode an unreadable sale fails the run before anything is stored.
     """
-    read, firsts = Observation(), Observation()
-    screened = cleaning.screen_sales(raw.observe(read, F.count("*").alias("rows")))
+    firsts = Observation()
+    screen = partial(cleaning.screen_sales, raw, in_place=True)
+    screened, raw_rows = concurrently(warehouse.spark, [screen, raw.count])
     counts = F.count("*").alias("rows"), F.count("reason").alias("faulty")
     screened = screened.observe(firsts, *counts)
     with staging(warehouse.spark) as park:
@@ -133,8 +134,6 @@ def store_clean_sales(warehouse: Warehouse, raw: DataFrame, strict: bool = False
             _refuse_unreadable(screened)
         screened = warehouse.replace(SCREENED_SALES, screened)
     warehouse.replace(UNREADABLE_SALES, cleaning.unreadable(screened))
-    # Spark drops an empty input from the plan, and with it what was to be observed there.
-    raw_rows = firsts.get["rows"] and read.get["rows"]
     clean_rows = firsts.get["rows"] - firsts.get["faulty"]
     clean = CleanSales(cleaning.accepted(screened), raw_rows, clean_rows)
     log.info("%d raw rows: %d dropped, %d clean", raw_rows, clean.dropped_rows, clean_rows)

@@ -67,7 +67,7 @@ def etl_folder_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     star = Tables(spark, warehouse.location)
     names = star.products.select("producto_id", "producto")
-    sales = lookup(star.fact, names, "producto_id", spread_by="venta_id")
+    sales = lookup(star.fact, names, "producto_id", spread_by="venta_id", in_place=True)
     for table, column in ((SALES_EXTRACT, "categoria"), (load.SCREENED_SALES, "archivo")):
         sales = join_matching_nulls(sales, warehouse.read(table)["venta_id", column], ["venta_id"])
     return reported(
