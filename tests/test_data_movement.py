@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.samples import frame, products_of, raw_line, sale, settings, unordered
 from tillworks import runtime, schemas
-from tillworks.operators import cleaning, joins, modelling
+from tillworks.operators import cleaning, joins, merging, modelling
 from tillworks.plans import incremental, load
 from tillworks.sources.tables import FACT
 from tillworks.sources.updates import updating
@@ -95,3 +95,39 @@ def test_a_load_counts_feeds_without_lines_repeats_or_single_lines(warehouse, id
     raw = frame([raw_line(n, key) for n, key in enumerate(ids)], schemas.RAW_SALES)
     clean = load.store_clean_sales(warehouse, raw)
     assert (clean.raw_rows, clean.clean_rows) == (len(ids), len(set(ids)))
+
+
+def test_an_import_writes_each_month_without_sorting_the_sales(spark, warehouse):
+    folder = Path(urlparse(warehouse.path(FACT)).path)
+
+    def expect_files_before_the_last_row(batches):
+        yield from batches
+        assert any(folder.rglob("*.parquet")), "every row was held back"
+
+    one_sale = frame([sale(1, "2024-01-05", 1, 2)], FACT.schema).drop("venta_id")
+    sales = spark.range(300_000, numPartitions=1).toDF("venta_id").crossJoin(F.broadcast(one_sale))
+    watched = sales.mapInArrow(expect_files_before_the_last_row, FACT.schema)
+    incremental.import_table(warehouse, FACT, watched)
+    assert warehouse.read(FACT, ["2024-01"]).count() == 300_000
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.mark.parametrize(
+    ("stored", "fed"),
+    [([1, 3, 4, 6], [0, 3, 5, 6, 9]), ([1, 2], [5, 6]), ([1, 9], [5]), ([], [1]), ([1], [])],
+)
+def test_merge_actions_inside_and_outside_the_overlap(stored, fed):
+    actions = dict.fromkeys(stored, "kept")
+    actions |= {key: "updated" if key in stored else "inserted" for key in fed}
+    sides = [frame([(key,) for key in keys], "key bigint") for keys in (actions, stored, fed)]
+    assert unordered(merging.with_merge_action(*sides, "key")) == sorted(actions.items())
+
+
+@pytest.mark.usefixtures("cluster_like")
+def test_sales_beyond_the_stored_ids_are_labelled_without_a_shuffle(spark):
+    merged = runtime.store(spark.range(1000))
+    labelled = merging.with_merge_action(merged, spark.range(100), spark.range(90, 1000), "id")
+    tagged = labelled.withColumn("task", F.spark_partition_id()).collect()
+    tasks = [row.task for row in tagged if row.action == "inserted"]
+    assert len(tasks) == 900
+    assert len(set(tasks)) <= len(merged.inputFiles())

@@ -30,13 +30,18 @@ def winning_supplier_changes(changes: DataFrame) -> DataFrame:
 def with_merge_action(
     merged: DataFrame, before: DataFrame, changes: DataFrame, key: str
 ) -> DataFrame:
-    """Label each merged row's `action` as 'kept', 'inserted' or 'updated'."""
+    """Label each merged row's `action` as 'kept', 'inserted' or 'updated'.
+
+    `merged` has the keys of `before` and of `changes`, so only rows where the ranges of the two
+    overlap need a join.
+    """
     in_reach = in_key_range(changes, key)
     existing = before.where(in_reach).select(key, F.lit("updated").alias("action"))
-    changed = changes.select(key).join(existing, key, "left").fillna({"action": "inserted"})
+    in_overlap = in_key_range(existing, key)
+    changed = changes.where(in_overlap).select(key).join(existing, key, "left")
     return (
-        merged.where(in_reach)
-        .join(changed, key, "left")
-        .unionByName(merged.where(~in_reach), allowMissingColumns=True)
+        merged.where(in_overlap)
+        .join(changed.fillna({"action": "inserted"}), key, "left")
+        .unionByName(merged.where(~in_overlap).withColumn("action", F.when(in_reach, "inserted")))
         .fillna({"action": "kept"})
     )

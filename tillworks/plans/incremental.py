@@ -17,7 +17,7 @@ from tillworks.operators.joins import in_key_range, near_keys
 from tillworks.plans import outputs
 from tillworks.plans.load import CleanSales, store_clean_sales
 from tillworks.plans.outputs import DAILY_SUMMARY, OFFERED_IDS, SUPPLIER_VERSIONS
-from tillworks.runtime import checkpoint, concurrently, staging, store
+from tillworks.runtime import checkpoint, concurrently, session_setting, staging, store
 from tillworks.sources.catalog import refresh_published
 from tillworks.sources.extracts import SUPPLIERS_EXTRACT
 from tillworks.sources.tables import FACT, PRODUCTS, STAR, SUPPLIERS, Tables
@@ -25,6 +25,7 @@ from tillworks.sources.updates import Update, updating
 from tillworks.sources.warehouse import Table, Warehouse
 
 _SUMMARISED = ("venta_id", "fecha_hora", "cantidad", "total")
+_OPEN_FILES_PER_TASK = 32
 
 
 def import_star(star: Tables, warehouse: Warehouse) -> None:
@@ -40,8 +41,13 @@ def import_star(star: Tables, warehouse: Warehouse) -> None:
 
 
 def import_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
-    """Store a copy without a shuffle: stored sales already lie roughly in order of time."""
-    warehouse.replace(dataclasses.replace(table, rebalance=False), rows)
+    """Store a copy without a shuffle: stored sales already lie roughly in order of time.
+
+    A task keeps a file open for each of its months. Only one that meets very many sorts its rows.
+    """
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+    with session_setting(warehouse.spark, open_files, _OPEN_FILES_PER_TASK):
+        warehouse.replace(dataclasses.replace(table, rebalance=False), rows)
 
 
 def merge_feed(

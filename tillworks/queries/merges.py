@@ -8,6 +8,7 @@ from tillworks.operators.merging import with_merge_action
 from tillworks.plans import incremental, outputs
 from tillworks.queries.common import new_warehouse, reported
 from tillworks.queries.sql_parts import CATALOGUE, CLEAN, DAY_FIGURES, breakdown_sql
+from tillworks.runtime import staging
 from tillworks.sources.catalog import publish_star
 from tillworks.sources.tables import FACT, PRODUCTS, SUPPLIERS, Tables
 from tillworks.sources.updates import updating
@@ -20,8 +21,10 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after adding the feed's new sales and applying its corrections."""
     tables = Tables(spark, data_dir)
     warehouse = _warehouse_with(FACT, tables.fact)
-    with updating(warehouse) as update:
-        feed = incremental.merge_sales(update, clean_sales(tables.raw), tables.products)
+    with updating(warehouse) as update, staging(spark) as park:
+        clean = clean_sales(tables.raw, in_place=True)
+        clean = park(clean.drop("secuencia", "recibido", "categoria", "proveedor_id", "fecha"))
+        feed = incremental.merge_sales(update, clean, tables.products)
     return reported(with_merge_action(warehouse.read(FACT), tables.fact, feed, "venta_id"))
 
 
