@@ -201,6 +201,16 @@ def test_a_restart_ends_like_an_uninterrupted_run(spark, source, loaded, warehou
     assert outputs(warehouse) == outputs(loaded[0])
 
 
+def test_a_load_that_stops_at_the_dimensions_exports_nothing(spark, source, warehouse):
+    def cut_power(table_name):
+        if table_name == tables.PRODUCTS.name:
+            raise PowerCut
+
+    with pytest.raises(PowerCut):
+        load.run_load(spark, source, warehouse.location, on_stored=cut_power)
+    assert [extract.name for extract in EXTRACTS if warehouse.has(extract)] == []
+
+
 def test_old_sales_are_gone_before_new_product_ids_appear(spark, source, warehouse):
     warehouse.replace(tables.FACT, fact_of([("2020-05-05", 1, 1)]))
     sales_beside_new_products = []

@@ -98,9 +98,12 @@ def load_sales(
     """Replace the warehouse's star and extracts by those of `raw`, and publish the views."""
     clean = store_clean_sales(warehouse, raw, strict)
     outputs.retire_star(warehouse)
+    # Steps that run side by side all run to their end, even if one fails. So the sales extract, by
+    # far the largest output, is not begun before the dimensions are stored.
+    products, suppliers = _write_dimensions(warehouse, clean, supplier_master)
 
     def star() -> dict[str, int]:
-        loaded_rows = _write_star(warehouse, clean, supplier_master)
+        loaded_rows = _write_fact(warehouse, clean, products, suppliers)
         publish = partial(publish_star, Tables(warehouse.spark, warehouse.location), database)
         dimensions = map(warehouse.read, (PRODUCTS, SUPPLIERS))
         export = partial(outputs.export_dimensions, warehouse, *dimensions)
@@ -145,7 +148,7 @@ def store_star(
 ) -> dict[str, int]:
     """Replace both dimensions and the fact. Returns the rows stored in each."""
     outputs.retire_star(warehouse)
-    return _write_star(warehouse, clean, supplier_master)
+    return _write_fact(warehouse, clean, *_write_dimensions(warehouse, clean, supplier_master))
 
 
 def quarantine_rejected_sales(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -153,8 +156,10 @@ def quarantine_rejected_sales(raw: DataFrame, warehouse: Warehouse) -> DataFrame
     return warehouse.replace(REJECTED_SALES, cleaning.rejected_sales(raw))
 
 
-def _write_star(warehouse: Warehouse, clean: CleanSales, master: DataFrame) -> dict[str, int]:
-    products, suppliers = concurrently(
+def _write_dimensions(
+    warehouse: Warehouse, clean: CleanSales, master: DataFrame
+) -> list[DataFrame]:
+    return concurrently(
         warehouse.spark,
         [
             lambda: warehouse.replace(PRODUCTS, modelling.product_dimension(clean.rows)),
@@ -162,6 +167,10 @@ def _write_star(warehouse: Warehouse, clean: CleanSales, master: DataFrame) -> d
         ],
     )
 
+
+def _write_fact(
+    warehouse: Warehouse, clean: CleanSales, products: DataFrame, suppliers: DataFrame
+) -> dict[str, int]:
     def store_fact() -> int:
         return warehouse.replace(FACT, modelling.sales_fact(clean.rows, products)).count()
 
