@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, words_of
 from tests.samples import unordered
 from tillworks.llm import arrays, corpus_counts
+from tillworks.llm.batches import batches_within
 from tillworks.llm.corpus_counts import corpus_totals, map_with_totals, word_chunks
 from tillworks.llm.language_model import score_documents
 from tillworks.runtime import store
@@ -73,3 +74,24 @@ def test_relays_do_not_change_the_scores_of_a_language_model(monkeypatch):
 
 def test_a_hundred_terabytes_need_one_relay():
     assert corpus_counts._route(16_000_000) == [4000, 16_000_000]
+
+
+def test_long_texts_reach_python_a_chunk_at_a_time_while_they_are_scored(spark):
+    def at_most_a_chunk(batches):
+        for batch in batches:
+            assert batch.nbytes < 1.1 * corpus_counts.CHUNK_BYTES
+            yield batch
+
+    docs = spark.range(160, numPartitions=1)
+    docs = docs.selectExpr("id as doc_id", "repeat(repeat('x', 49) || ' ', 2000) as text")
+    scored = score_documents(docs.mapInArrow(at_most_a_chunk, docs.schema), F.lit(True), order=1)
+    assert unordered(scored, "doc_id", "n_known") == [(n, 2001) for n in range(160)]
+
+
+def test_totals_are_the_same_when_a_group_arrives_in_many_batches(spark, monkeypatch):
+    monkeypatch.setattr(corpus_counts, "CHUNK_BYTES", 1000)
+    monkeypatch.setattr(corpus_counts, "FAN_OUT", 3)
+    counts = Counter(word for _, text in ROWS for word in words_of(text))
+    expected = [(doc_id, [counts[word] for word in words_of(text)]) for doc_id, text in ROWS]
+    with batches_within(spark, 100):
+        assert word_totals(ROWS) == in_order(expected)

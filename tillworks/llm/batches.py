@@ -1,6 +1,7 @@
 """Running NumPy code over a text column in slices of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillworks.llm.arrays import offsets_of, run_starts
-from tillworks.runtime import ship_package
+from tillworks.runtime import session_setting, ship_package
 
 # A slice's working arrays are some tens of times its size, and this many fit the processor's cache.
 SLICE_BYTES = 1 << 20
@@ -24,6 +25,14 @@ def valid_text(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(text)
 
 
+def batches_within(spark: SparkSession, limit: int) -> AbstractContextManager[None]:
+    """Have Spark hand rows to Python in batches of about `limit` bytes while the block lasts.
+
+    A batch is held both outside the executor's heap and by the worker, however it is sliced there.
+    """
+    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", limit)
+
+
 def slices(sizes: pa.Array, limit: int) -> list[slice]:
     """Consecutive rows whose sizes add up to `limit` at most, apart from each slice's last row."""
     starts = offsets_of(sizes.fill_null(0).to_numpy())[:-1]

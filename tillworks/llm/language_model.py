@@ -19,8 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import sums
-from tillworks.llm.batches import Columns, valid_text
-from tillworks.llm.corpus_counts import Chunk, corpus_totals, map_with_totals, word_chunks
+from tillworks.llm.batches import Columns, batches_within, valid_text
+from tillworks.llm.corpus_counts import (
+    CHUNK_BYTES,
+    Chunk,
+    corpus_totals,
+    map_with_totals,
+    word_chunks,
+)
 from tillworks.llm.words import ngram_hashes, previous
 from tillworks.runtime import staging, store
 
@@ -69,7 +75,8 @@ def score_documents(
     rows = docs.select(
         "doc_id", valid_text().alias("text"), part.otherwise(_NOT_TRAINING).alias("part")
     )
-    with staging(docs.sparkSession, release_shuffles=True) as park:
+    spark = docs.sparkSession
+    with batches_within(spark, CHUNK_BYTES), staging(spark, release_shuffles=True) as park:
         chunks = park(word_chunks(rows))
         parts = chunks.groupBy("part").agg(F.sum("n_docs"), F.sum("n_words")).collect()
 
