@@ -84,6 +84,27 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+class ReadCounter:
+    """Counts the rows that jobs read from the DataFrames that it watches."""
+
+    def __init__(self):
+        self._rows = SparkSession.active().sparkContext.accumulator(0)
+
+    @property
+    def rows(self) -> int:
+        return self._rows.value
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        rows_read = self._rows
+
+        def count(batches):
+            for batch in batches:
+                rows_read.add(len(batch))
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema)
+
+
 def run_losing_shuffles(spark: SparkSession, *checks: Callable[[], object]) -> None:
     """Run checks side by side while all shuffle output keeps vanishing, as with lost executors."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()

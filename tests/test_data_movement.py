@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.samples import frame, products_of, raw_line, sale, settings, unordered
+from tests.samples import ReadCounter, frame, products_of, raw_line, sale, settings, unordered
 from tillworks import runtime, schemas
+from tillworks.analytics.summaries import load_totals
 from tillworks.operators import cleaning, joins, merging, modelling
-from tillworks.plans import incremental, load
+from tillworks.plans import incremental, ingest, load
+from tillworks.sources.drops import Drops
 from tillworks.sources.tables import FACT
 from tillworks.sources.updates import updating
 
@@ -52,6 +54,62 @@ def test_a_split_lookup_equals_a_whole_one(spark, how, match_nulls, limit):
         assert unordered(joins.lookup(rows, table, "key", in_place=True, **options)) == expected
 
 
+def test_a_split_lookup_counts_the_keys_once(spark):
+    reads, keys = ReadCounter(), [*[1] * 150, *range(50)]
+    rows = reads.watch(frame(list(enumerate(keys)), "position bigint, key bigint"))
+    table = frame([(key, str(key)) for key in range(50)] * 2, "key bigint, label string")
+    with settings(spark, {THRESHOLD: "200"}):
+        found = joins.lookup(rows, table, "key", spread_by="position", in_place=True)
+        found = unordered(found, "position", "label")
+    assert found == sorted([(n, str(key)) for n, key in enumerate(keys)] * 2)
+    assert reads.rows <= 3 * 200
+
+
+@pytest.mark.usefixtures("cluster_like")
+@pytest.mark.parametrize("hot_key", [None, -5])
+def test_a_split_lookup_spreads_a_hot_key_that_matches_nothing(spark, hot_key):
+    rows = frame(list(enumerate([*[hot_key] * 800, *range(50)])), "position bigint, key bigint")
+    table = frame([(key, str(key)) for key in (None, *range(50))], "key bigint, label string")
+    with settings(spark, {THRESHOLD: "200"}):
+        found = joins.lookup(rows, table, "key", spread_by="position", in_place=True)
+        tasks = [task for _, task in found.select("label", F.spark_partition_id()).collect()]
+    assert len(tasks) == 850
+    assert max(map(tasks.count, set(tasks))) < 400
+
+
+@pytest.mark.parametrize("lines", [0, 60])
+def test_the_totals_of_a_load_give_the_same_products_as_its_sales(lines):
+    feed = [
+        raw_line(
+            None if n == 21 else -n,
+            n % 55 or None,
+            producto=[None, "", "Té", "té", "Pan"][n % 5],
+            categoria=[None, "Drinks", "Bakery"][n % 3],
+            precio_unit=str(n),
+            proveedor_id=n if n % 2 else None,
+        )
+        for n in range(lines)
+    ]
+    clean = cleaning.clean_sales(frame(feed * 2, schemas.RAW_SALES))
+    from_totals = modelling.product_dimension(load_totals(clean).where("not by_time"))
+    assert unordered(from_totals) == unordered(modelling.product_dimension(clean))
+
+
+def test_csv_lines_are_read_once_for_sales_quarantine_and_outcomes(warehouse):
+    # These lines, the broken one included, are made up for the test.
+    record = "2,2024-01-01 07:05:00,Pan,Bakery,1,1,1,2"
+    texts = [record, record, "", 'cut,"off', None, ",,,,,,,"]
+    reads = ReadCounter()
+    lines = frame([(n, "a.csv", n, text) for n, text in enumerate(texts)], schemas.CSV_LINES)
+    files = frame([("a.csv", "csv")], "archivo string, formato string")
+    drops = Drops(reads.watch(lines), frame([], schemas.WORKBOOKS), files)
+    raw = ingest.ingest_drops(drops, warehouse)
+    assert unordered(raw, "secuencia", "venta_id") == [(1, 2), (2, 2), (3, None)]
+    assert unordered(warehouse.read(ingest.MALFORMED_LINES)) == [(3, "a.csv", 3, 'cut,"off')]
+    assert unordered(warehouse.read(ingest.FILE_OUTCOMES)) == [("a.csv", "read", 3, 2)]
+    assert reads.rows == len(texts)
+
+
 def test_a_merge_keeps_only_compressed_copies_of_the_sales(spark, warehouse):
     warehouse.replace(FACT, frame([sale(1, "2023-12-01", 1, 2)], FACT.schema))
     clean = cleaning.clean_sales(frame([raw_line(n, n) for n in range(5000)], schemas.RAW_SALES))

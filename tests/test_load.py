@@ -171,7 +171,7 @@ def test_reading_one_month_touches_only_its_folder(spark, loaded):
 
 
 @pytest.mark.usefixtures("cluster_like")
-def test_a_load_reads_the_screened_feed_six_times_at_most(spark, source, warehouse, monkeypatch):
+def test_a_load_reads_the_screened_feed_four_times_at_most(spark, source, warehouse, monkeypatch):
     rows_read = spark.sparkContext.accumulator(0)
 
     def count_rows(batches):
@@ -185,7 +185,7 @@ def test_a_load_reads_the_screened_feed_six_times_at_most(spark, source, warehou
     for name in ("accepted", "unreadable"):
         monkeypatch.setattr(cleaning, name, counting(getattr(cleaning, name)))
     load.run_load(spark, source, warehouse.location).summary.collect()
-    assert 0 < rows_read.value <= 6 * warehouse.read(load.SCREENED_SALES).count()
+    assert 0 < rows_read.value <= 4 * warehouse.read(load.SCREENED_SALES).count()
 
 
 @pytest.mark.parametrize("last_table", ["dim_productos", "fact_ventas", "ventas"])

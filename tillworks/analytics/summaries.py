@@ -10,6 +10,8 @@ from tillworks.operators.ordering import with_position
 from tillworks.operators.totals import as_totals, totals
 from tillworks.runtime import checkpoint
 
+_BEFORE_EVERY_LINE = -(2**63)
+
 
 def daily_summary(sales: DataFrame) -> DataFrame:
     """Per day: sales with an id, revenue, the mean ticket of all sales, and units.
@@ -70,13 +72,21 @@ def peak_hours(clean: DataFrame, k: int = 5) -> DataFrame:
 
 
 def load_totals(clean: DataFrame) -> DataFrame:
-    """Totals by day and hour (`by_time`) and by name and category, from one pass over the sales."""
+    """Totals by day and hour (`by_time`) and by name and category, from one pass over the sales.
+
+    Those by time have `units`. Those by name have the `secuencia`, price and supplier of their
+    first sale, so products can be described and numbered from them as from the sales.
+    """
     by_time = F.col("by_time")
     keys = {name: F.when(by_time, F.col(name)) for name in ("fecha", "hora")}
     keys |= {name: F.when(~by_time, F.col(name)) for name in ("producto", "categoria")}
+    # A line without a position comes first, as it does in a sort.
+    line = F.when(~by_time, F.coalesce("secuencia", F.lit(_BEFORE_EVERY_LINE)))
+    first = {name: F.min_by(name, line) for name in ("secuencia", "precio_unit", "proveedor_id")}
     twice = as_totals(clean).withColumn("by_time", F.explode(F.lit([True, False])))
-    return _with_identified(twice.withColumns(keys), "by_time", *keys).select(
-        "by_time", *keys, "identified", "transactions", "units", "revenue"
+    twice = twice.withColumns({**keys, "units": F.when(by_time, F.col("units"))})
+    return _with_identified(twice, "by_time", *keys, **first).select(
+        "by_time", *keys, "identified", "transactions", "units", "revenue", *first
     )
 
 
@@ -136,11 +146,11 @@ def category_revenue_drift(clean: DataFrame) -> DataFrame:
     )
 
 
-def _with_identified(sales: DataFrame, *keys: str) -> DataFrame:
+def _with_identified(sales: DataFrame, *keys: str, **extra: Column) -> DataFrame:
     """Totals that also count the sales that have an id."""
     is_summary = "identified" in sales.columns
     identified = F.sum("identified") if is_summary else F.count("venta_id")
-    return totals(sales, *keys, identified=identified)
+    return totals(sales, *keys, identified=identified, **extra)
 
 
 def _figures() -> list[Column]:

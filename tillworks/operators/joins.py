@@ -37,6 +37,7 @@ def lookup(
     how: str = "left",
     match_nulls: bool = False,
     in_place: bool = False,
+    uses: DataFrame | None = None,
 ) -> DataFrame:
     """Add to many rows the columns of a table that has one row per key.
 
@@ -46,20 +47,34 @@ def lookup(
     twice, so pass stored or checkpointed ones.
 
     With `in_place`, the most used part of a larger table is still broadcast, within the same
-    threshold. Only the rows of the other keys are shuffled, for two more reads of `rows`.
+    threshold. Only the rows of the other keys are shuffled, for one more read of `rows`.
+
+    `uses` are the `key_uses` of `rows`, where totals can give them and so spare a read. They decide
+    only how the rows travel, never the result.
     """
     join = join_matching_nulls if match_nulls else DataFrame.join
     if fits_broadcast(table):
         return join(rows, F.broadcast(table), [key], how).drop("_salt")
+    if uses is None:
+        uses = key_uses(rows, key)
     if not in_place or broadcast_limit(rows.sparkSession) <= 0:
-        return join(*_salt_hot_keys(rows, table, key, spread_by), [key, "_salt"], how).drop("_salt")
-    frequent, rare = _split_by_use(rows, table, key)
+        salted = _salt_hot_keys(rows, table, key, spread_by, uses)
+        return join(*salted, [key, "_salt"], how).drop("_salt")
+    if not match_nulls:
+        table = table.where(F.col(key).isNotNull())
+    frequent, rare, uses = _split_by_use(table, key, uses)
     others = join(rows, F.broadcast(frequent.select(key)), [key], "left_anti")
     return join(rows, F.broadcast(frequent), [key], "inner").unionByName(
-        lookup(others, rare, key, spread_by=spread_by, how=how, match_nulls=match_nulls)
+        lookup(others, rare, key, spread_by=spread_by, how=how, match_nulls=match_nulls, uses=uses)
     )
 
 
+def key_uses(rows: DataFrame, key: str, weight: str | None = None) -> DataFrame:
+    """How often each key occurs, as `_uses` per `_hash`. A row counts once, or `weight` times."""
+    uses = F.sum(weight) if weight else F.count("*")
+    return rows.groupBy(F.xxhash64(key).alias("_hash")).agg(uses.alias("_uses"))
+
+
 def in_key_range(other: DataFrame, key: str) -> Column:
     """Whether `key` lies between its lowest and highest value in `other`.
 
@@ -126,18 +141,30 @@ def _row_bytes(table: DataFrame) -> Column:
     return row_bytes
 
 
-def _split_by_use(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """As many of a large table's most used rows as fit a broadcast, and all its other rows."""
+def _split_by_use(
+    table: DataFrame, key: str, uses: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """As many of a large table's most used rows as fit a broadcast, and all its other rows.
+
+    Third come the uses of all keys outside the broadcast. Those that the table lacks are among
+    them, since an unknown key may be as hot as any.
+    """
     # Levels of use are logarithmic, so there are a few hundred at most.
-    level = F.floor(F.log2(F.count("*")) * _USE_LEVELS_PER_OCTAVE)
-    uses = rows.groupBy(F.xxhash64(key).alias("_hash")).agg(level.alias("_use"))
-    matched = table.join(uses, F.xxhash64(key) == F.col("_hash"), "left")
-    rated = store(matched.drop("_hash").fillna({"_use": -1}))
-    sizes = sorted(rated.groupBy("_use").agg(F.sum(_row_bytes(table))).collect(), reverse=True)
-    totals, limit = accumulate(size for _, size in sizes), broadcast_limit(rows.sparkSession)
+    level = F.coalesce(F.floor(F.log2("_uses") * _USE_LEVELS_PER_OCTAVE), F.lit(-1))
+    listed = table.withColumns({"_hash": F.xxhash64(key), "_listed": F.lit(True)})
+    matched = listed.join(uses, "_hash", "full").fillna({"_listed": False})
+    rated = store(matched.withColumn("_level", level))
+    by_level = rated.where("_listed").groupBy("_level").agg(F.sum(_row_bytes(table)))
+    sizes = sorted(by_level.collect(), reverse=True)
+    totals, limit = accumulate(size for _, size in sizes), broadcast_limit(table.sparkSession)
     fitting = [use for (use, _), total in zip(sizes, totals) if total <= limit]
-    is_frequent = F.col("_use").isin(fitting)
-    return rated.where(is_frequent).drop("_use"), rated.where(~is_frequent).drop("_use")
+    is_frequent = F.col("_listed") & F.col("_level").isin(fitting)
+    others = rated.where(~is_frequent)
+    return (
+        rated.where(is_frequent).select(*table.columns),
+        others.where("_listed").select(*table.columns),
+        others.where("_uses > 0").select(*uses.columns),
+    )
 
 
 def _salt_count(rows: DataFrame) -> int:
@@ -149,18 +176,14 @@ def _salt(spread_by: str, ways: Column) -> Column:
 
 
 def _salt_hot_keys(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, uses: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     # Hashes stand for the keys, which bounds the broadcast whatever their length. Each key gets
-    # salts in proportion to its rows.
-    share = F.col("count") / F.sum("count").over(Window.partitionBy())
-    hot = checkpoint(
-        rows.groupBy(F.xxhash64(key).alias("_hot"))
-        .count()
-        .orderBy(F.desc("count"), "_hot")
-        .limit(HOT_KEYS)
-        .select("_hot", F.ceil(share * _salt_count(rows)).cast("int").alias("_ways"))
-    )
+    # salts in proportion to its rows. A hash that two table rows share may be in `uses` twice.
+    share = F.col("_uses") / F.sum("_uses").over(Window.partitionBy())
+    salts = F.ceil(share * _salt_count(rows)).cast("int")
+    hottest = uses.orderBy(F.desc("_uses"), "_hash").limit(HOT_KEYS).distinct()
+    hot = checkpoint(hottest.select(F.col("_hash").alias("_hot"), salts.alias("_ways")))
     ways = F.coalesce("_ways", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks import schemas
 from tillworks.operators.cleaning import accepted, dedupe_first, screen_sales
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import key_uses, lookup
 from tillworks.operators.ordering import collapse_runs, with_position
 from tillworks.runtime import checkpoint
 
@@ -39,10 +39,16 @@ def supplier_dimension(master: DataFrame) -> DataFrame:
     return master.select(*[F.col(field.name).cast(field.dataType) for field in schemas.SUPPLIERS])
 
 
-def sales_fact(clean: DataFrame, products: DataFrame) -> DataFrame:
-    """The ten fact columns. A name listed twice gives its lowest id, an unknown name a null id."""
+def sales_fact(clean: DataFrame, products: DataFrame, sold: DataFrame | None = None) -> DataFrame:
+    """The ten fact columns. A name listed twice gives its lowest id, an unknown name a null id.
+
+    `sold`, totals of the sales with `producto` and `transactions`, spares counting them again.
+    """
     ids = products.groupBy("producto").agg(F.min("producto_id").alias("producto_id"))
-    keyed = lookup(clean, ids, "producto", spread_by="venta_id", match_nulls=True, in_place=True)
+    uses = None if sold is None else key_uses(sold, "producto", "transactions")
+    keyed = lookup(
+        clean, ids, "producto", spread_by="venta_id", match_nulls=True, in_place=True, uses=uses
+    )
     return keyed.select(*schemas.FACT.names)
 
 

@@ -77,24 +77,19 @@ def ingest_drops(source: Drops | str, warehouse: Warehouse) -> DataFrame:
     file.
     """
     drops = Drops.in_folder(warehouse.spark, source) if isinstance(source, str) else source
-    rows = {CSV: till_csv.parse_lines(drops.csv_lines), XLSX: workbook_rows(drops.workbooks)}
-    from_csv = rows[CSV].where("status = 'ok'").select("archivo", "linea_id", *_RECORD)
-    from_workbooks = rows[XLSX].where("status = 'ok'").select(*ROW_ORDER, *_RECORD)
-    both = from_csv.unionByName(from_workbooks, allowMissingColumns=True)
-
-    def store_sales() -> DataFrame:
-        # A CSV line has no `libro_id`, and nulls come first.
-        sales = with_position(both, [*ROW_ORDER, "linea_id"], "secuencia")
-        sales = sales.withColumn("recibido", F.localtimestamp())
-        return warehouse.replace(RAW_SALES, sales.select(*schemas.RAW_SALES.names, "archivo"))
-
-    writes = [
-        store_sales,
-        partial(warehouse.replace, MALFORMED_LINES, till_csv.malformed(drops.csv_lines)),
-        partial(warehouse.replace, UNUSABLE_ROWS, rows[XLSX].where("status != 'ok'")),
-        partial(_log_outcomes, warehouse, drops.files, rows),
-    ]
-    return concurrently(warehouse.spark, writes)[0]
+    # The lines are parsed once for all four tables. Only the quarantine needs their text.
+    bad_text = F.when(F.col("status") == "malformed", F.col("texto"))
+    parsed = till_csv.parse_lines(drops.csv_lines).withColumn("texto", bad_text)
+    with staging(warehouse.spark) as park:
+        reads = [partial(park, parsed), partial(workbook_rows, drops.workbooks)]
+        lines, sheet_rows = concurrently(warehouse.spark, reads)
+        writes = [
+            partial(_store_sales, warehouse, lines, sheet_rows),
+            partial(warehouse.replace, MALFORMED_LINES, till_csv.malformed(lines)),
+            partial(warehouse.replace, UNUSABLE_ROWS, sheet_rows.where("status != 'ok'")),
+            partial(_log_outcomes, warehouse, drops.files, {CSV: lines, XLSX: sheet_rows}),
+        ]
+        return concurrently(warehouse.spark, writes)[0]
 
 
 def load_through_gate(source: DataFrame | str, warehouse: Warehouse) -> DataFrame:
@@ -126,6 +121,16 @@ def load_through_gate(source: DataFrame | str, warehouse: Warehouse) -> DataFram
     return verdicts
 
 
+def _store_sales(warehouse: Warehouse, lines: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    from_csv = lines.where("status = 'ok'").select("archivo", "linea_id", *_RECORD)
+    from_workbooks = sheet_rows.where("status = 'ok'").select(*ROW_ORDER, *_RECORD)
+    both = from_csv.unionByName(from_workbooks, allowMissingColumns=True)
+    # A CSV line has no `libro_id`, and nulls come first.
+    sales = with_position(both, [*ROW_ORDER, "linea_id"], "secuencia")
+    sales = sales.withColumn("recibido", F.localtimestamp())
+    return warehouse.replace(RAW_SALES, sales.select(*schemas.RAW_SALES.names, "archivo"))
+
+
 def _lines_and_files(
     source: DataFrame | str, warehouse: Warehouse
 ) -> tuple[DataFrame, DataFrame | None]:

@@ -97,13 +97,15 @@ def load_sales(
 ) -> LoadResult:
     """Replace the warehouse's star and extracts by those of `raw`, and publish the views."""
     clean = store_clean_sales(warehouse, raw, strict)
+    totals = store(load_totals(clean.rows))
+    sold = totals.where("not by_time")
     outputs.retire_star(warehouse)
     # Steps that run side by side all run to their end, even if one fails. So the sales extract, by
     # far the largest output, is not begun before the dimensions are stored.
-    products, suppliers = _write_dimensions(warehouse, clean, supplier_master)
+    products, suppliers = _write_dimensions(warehouse, sold, supplier_master)
 
     def star() -> dict[str, int]:
-        loaded_rows = _write_fact(warehouse, clean, products, suppliers)
+        loaded_rows = _write_fact(warehouse, clean, products, suppliers, sold)
         publish = partial(publish_star, Tables(warehouse.spark, warehouse.location), database)
         dimensions = map(warehouse.read, (PRODUCTS, SUPPLIERS))
         export = partial(outputs.export_dimensions, warehouse, *dimensions)
@@ -111,7 +113,6 @@ def load_sales(
         return loaded_rows
 
     def summaries() -> DataFrame:
-        totals = store(load_totals(clean.rows))
         outputs.export_days(warehouse, daily_summary(totals.where("by_time")))
         return load_summary(totals)
 
@@ -148,7 +149,7 @@ def store_star(
 ) -> dict[str, int]:
     """Replace both dimensions and the fact. Returns the rows stored in each."""
     outputs.retire_star(warehouse)
-    return _write_fact(warehouse, clean, *_write_dimensions(warehouse, clean, supplier_master))
+    return _write_fact(warehouse, clean, *_write_dimensions(warehouse, clean.rows, supplier_master))
 
 
 def quarantine_rejected_sales(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -156,23 +157,26 @@ def quarantine_rejected_sales(raw: DataFrame, warehouse: Warehouse) -> DataFrame
     return warehouse.replace(REJECTED_SALES, cleaning.rejected_sales(raw))
 
 
-def _write_dimensions(
-    warehouse: Warehouse, clean: CleanSales, master: DataFrame
-) -> list[DataFrame]:
+def _write_dimensions(warehouse: Warehouse, sales: DataFrame, master: DataFrame) -> list[DataFrame]:
+    """Store both dimensions. `sales` are the clean sales, or their `load_totals` by name."""
     return concurrently(
         warehouse.spark,
         [
-            lambda: warehouse.replace(PRODUCTS, modelling.product_dimension(clean.rows)),
+            lambda: warehouse.replace(PRODUCTS, modelling.product_dimension(sales)),
             lambda: _write_suppliers(warehouse, master),
         ],
     )
 
 
 def _write_fact(
-    warehouse: Warehouse, clean: CleanSales, products: DataFrame, suppliers: DataFrame
+    warehouse: Warehouse,
+    clean: CleanSales,
+    products: DataFrame,
+    suppliers: DataFrame,
+    sold: DataFrame | None = None,
 ) -> dict[str, int]:
     def store_fact() -> int:
-        return warehouse.replace(FACT, modelling.sales_fact(clean.rows, products)).count()
+        return warehouse.replace(FACT, modelling.sales_fact(clean.rows, products, sold)).count()
 
     counts = concurrently(warehouse.spark, [store_fact, products.count, suppliers.count])
     loaded = dict(zip((FACT.name, PRODUCTS.name, SUPPLIERS.name), counts))

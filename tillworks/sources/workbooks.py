@@ -15,7 +15,7 @@ from tillworks import schemas
 from tillworks.functions.parsing import parse_id
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordering import with_position
-from tillworks.runtime import ship_package, store
+from tillworks.runtime import checkpoint, ship_package, store
 from tillworks.sources.xlsx import DAMAGE, Row, Workbook
 
 ROW_ORDER = ("archivo", "libro_id", "nro_hoja", "fila")
@@ -60,7 +60,7 @@ def workbook_rows(workbooks: DataFrame) -> DataFrame:
         .otherwise(F.col("status"))
     )
     typed = {**ids, "fecha_hora": _time_text()}
-    return lookup(cells, damaged, "libro_id", spread_by="fila").select(
+    return lookup(cells, checkpoint(damaged), "libro_id", spread_by="fila").select(
         *("libro_id", "archivo", "nro_hoja", "hoja", "fila"),
         status.alias("status"),
         *[typed.get(name, F.col(name)).alias(name) for name in _FIELDS],
