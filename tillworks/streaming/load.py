@@ -8,12 +8,13 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks import schemas
-from tillworks.analytics.summaries import extend_daily_summary
+from tillworks.analytics.summaries import extend_daily_summary, load_totals
 from tillworks.operators import cleaning
-from tillworks.operators.joins import join_matching_nulls, near_keys
+from tillworks.operators.joins import in_key_range, join_matching_nulls, near_keys
 from tillworks.operators.merging import new_products
 from tillworks.operators.modelling import sales_fact, supplier_dimension
 from tillworks.plans import outputs
@@ -75,8 +76,11 @@ def start_star_load(
         in_feed_order(update, sales, FACT.name, load_batch, lines_per_batch)
         if supplier_changes is not None:
             changes = batch.where("secuencia is null").select(*supplier_changes.columns)
-            if not changes.isEmpty():
-                merge_suppliers(update, changes)
+            # No filter reaches a batch's files, so each look at its changes reads all its sales.
+            with staging(update.spark) as park:
+                changes = park(changes)
+                if not changes.isEmpty():
+                    merge_suppliers(update, changes)
 
     both = raw if supplier_changes is None else supplier_changes.unionByName(raw, True)
     return publish_batches(both, warehouse, "star_load", store, interval)
@@ -93,22 +97,35 @@ def clean_batch(update: Update, raw: DataFrame) -> None:
 
 def load_batch(update: Update, raw: DataFrame) -> None:
     """One batch of `start_star_load`."""
-    warehouse = update.warehouse
 
     def store_star(clean: DataFrame) -> None:
-        known = warehouse.read(PRODUCTS)
-        added = update.append(PRODUCTS, new_products(clean, known))
-        update.append(extracts.PRODUCTS_EXTRACT, added)
-        update.append(FACT, sales_fact(clean, known.unionByName(added)))
-
-    def store_extracts(clean: DataFrame) -> None:
+        with staging(update.spark) as park:
+            totals = park(load_totals(clean))
+            steps = [
+                partial(_extend_star, update, clean, totals.where("not by_time")),
+                partial(_extend_days, update, totals.where("by_time")),
+            ]
+            concurrently(update.spark, steps)
+
+    def store_extract(clean: DataFrame) -> None:
         update.append(extracts.SALES_EXTRACT, clean.select(*schemas.CLEAN_SALES.names))
-        days = extend_daily_summary(warehouse.read(outputs.DAILY_SUMMARY), clean)
-        days = update.replace(outputs.DAILY_SUMMARY, days).select(*schemas.DAILY_SUMMARY.names)
-        update.replace(extracts.DAILY_EXTRACT, days.orderBy("fecha"))
 
     _complete_star(update)
-    _admit_new_sales(update, raw, FACT, outputs.OFFERED_IDS, store_star, store_extracts)
+    _admit_new_sales(update, raw, FACT, outputs.OFFERED_IDS, store_star, store_extract)
+
+
+def _extend_star(update: Update, clean: DataFrame, sold: DataFrame) -> None:
+    """Append the sales and their new products, given the sales' `load_totals` by name."""
+    known = update.warehouse.read(PRODUCTS)
+    added = update.append(PRODUCTS, new_products(sold, known))
+    update.append(extracts.PRODUCTS_EXTRACT, added)
+    update.append(FACT, sales_fact(clean, known.unionByName(added), sold))
+
+
+def _extend_days(update: Update, by_time: DataFrame) -> None:
+    days = extend_daily_summary(update.warehouse.read(outputs.DAILY_SUMMARY), by_time)
+    days = update.replace(outputs.DAILY_SUMMARY, days).select(*schemas.DAILY_SUMMARY.names)
+    update.replace(extracts.DAILY_EXTRACT, days.orderBy("fecha"))
 
 
 def _complete_star(update: Update) -> None:
@@ -134,6 +151,8 @@ def _admit_new_sales(
         ids = screened.select("venta_id")
         seen = warehouse.read(seen_ids, seen_ids.partitions_of(ids))
         seen = seen.where(near_keys(ids, "venta_id"))
+        # Ids rise over time, so most lie beyond the stored ones and need not enter the join.
+        ids = ids.where(in_key_range(seen, "venta_id") | F.isnull("venta_id"))
         # The repeats are few, which usually spares the sales a second shuffle.
         repeats = park(join_matching_nulls(seen, ids, ["venta_id"], "left_semi"))
         if not repeats.isEmpty():
