@@ -13,7 +13,7 @@ from tillworks.functions import bitsets
 from tillworks.functions.calendar import calendar_parts
 from tillworks.functions.parsing import parse_money, parse_quantity, parse_time
 from tillworks.operators.joins import broadcast_limit, fits_broadcast
-from tillworks.runtime import checkpoint
+from tillworks.runtime import Park, checkpoint
 
 PARSERS = {
     "fecha_hora": parse_time,
@@ -103,9 +103,14 @@ def unreadable(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reason").isin(*UNREADABLE)).withColumns(sent).drop("as_sent")
 
 
-def clean_sales(raw: DataFrame, *, in_place: bool = False) -> DataFrame:
-    """The 13 clean columns of every valid first copy, plus any further columns of `raw`."""
-    return accepted(screen_sales(raw, in_place=in_place))
+def clean_sales(raw: DataFrame, *, in_place: bool = False, park: Park | None = None) -> DataFrame:
+    """The 13 clean columns of every valid first copy, plus any further columns of `raw`.
+
+    `park` stores the first copies with their verdict, for a result that is read several times. With
+    `in_place` that costs less than storing the result, whose filter parses every line over again.
+    """
+    screened = screen_sales(raw, in_place=in_place)
+    return accepted(park(screened.drop("as_sent")) if park else screened)
 
 
 def rejected_sales(raw: DataFrame) -> DataFrame:

@@ -22,8 +22,8 @@ def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     warehouse = _warehouse_with(FACT, tables.fact)
     with updating(warehouse) as update, staging(spark) as park:
-        clean = clean_sales(tables.raw, in_place=True)
-        clean = park(clean.drop("secuencia", "recibido", "categoria", "proveedor_id", "fecha"))
+        unused = "secuencia", "recibido", "categoria", "proveedor_id"
+        clean = clean_sales(tables.raw, in_place=True, park=lambda rows: park(rows.drop(*unused)))
         feed = incremental.merge_sales(update, clean, tables.products)
     return reported(with_merge_action(warehouse.read(FACT), tables.fact, feed, "venta_id"))
 

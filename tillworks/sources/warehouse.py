@@ -114,11 +114,13 @@ class Warehouse:
     def replace_partitions(
         self, table: Table, rows: DataFrame, partitions: Collection[str]
     ) -> None:
-        """Store `rows`, which are read twice, in place of their own and the given partitions."""
-        emptied = set(partitions) - set(table.partitions_of(rows))
+        """Store `rows` in place of their own and the given partitions."""
+        old_files = self._data_files(table, partitions)
         writer = table.writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.save(self.path(table), mode="overwrite")
-        for partition in emptied:
+        # Each write names its files anew, so only a partition that got no rows still has old ones.
+        left_over = old_files & self._data_files(table, partitions)
+        for partition in {partition for partition, _ in left_over}:
             self._leave_empty(table, rows.schema, partition)
         self._finish(table, rows)
 
@@ -126,6 +128,12 @@ class Warehouse:
         table.writer(rows).save(self.path(table), mode="append")
         self._finish(table, rows)
 
+    def _data_files(self, table: Table, partitions: Collection[str]) -> set[tuple[str, ...]]:
+        """The partition and name of every file that holds rows of the given partitions."""
+        prefix = f"{table.name}/{table.partition_column}="
+        paths = self.folder.glob(f"{prefix}{{{','.join(partitions)}}}/[!_.]*")
+        return {tuple(path.removeprefix(prefix).split("/")) for path in paths}
+
     def _is_spark_output(self, table: Table) -> bool:
         entries = [name.rpartition("/")[2] for name in self.folder.glob(f"{table.name}/*")]
         return self.folder.is_folder(table.name) and all(map(_WRITTEN_BY_SPARK.match, entries))
